@@ -1,0 +1,120 @@
+"""Sigma clipping: the report's trim, repeated until it removes nothing.
+
+The survivors of a group are always the durations between two bounds. A Spark pass sums them up
+into a bounded number of cells, and a task then tightens the bounds on those cells for as long as
+no bound cuts through one. Most groups finish in one pass; the largest take one per trim.
+"""
+
+import sys
+from functools import reduce
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulsemill.operators import report
+from pulsemill.operators.durations import measured_rows
+from pulsemill.operators.report import STANDARD, ReportRules
+from pulsemill.schema import DAY_AND_TYPE
+from pulsemill.skew import limits
+from pulsemill.skew.lookup import Lookup
+from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantiles
+from pulsemill.workspace import materialize
+
+# Send the task code with the job, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Beyond this many rows per cell nearly every bound cuts a cell, so one cell does just as well.
+_USEFUL_CELL_ROWS = 20
+
+
+def sigma_clip(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
+    """For each group that passes the volume gate, what repeated trimming removes and leaves."""
+    sigmas = rules.sigmas
+    if sigmas < 1:
+        raise ValueError("Clipping at less than one deviation can remove every row.")
+    rows = measured_rows(events, rules)
+    reach = sigmas * F.col("std_duration")
+    first_bounds = report.min_volume_gate(report.daily_statistics(rows), rules).select(
+        *DAY_AND_TYPE,
+        F.lit(0).alias("rounds"),
+        F.lit(0).cast("long").alias("removed_rows"),
+        F.col("event_rows").alias("surviving_rows"),
+        "mean_duration",
+        "std_duration",
+        (F.col("mean_duration") - reach).alias("low"),
+        (F.col("mean_duration") + reach).alias("high"),
+        F.lit(False).alias("finished"),
+    )
+    durations = rows.select(*DAY_AND_TYPE, "event_duration")
+    states = [materialize(first_bounds)]
+    while not (active := Lookup(states[-1].where(~F.col("finished")), DAY_AND_TYPE)).is_empty:
+        groups = _cells(durations, active).groupBy(*DAY_AND_TYPE)
+        tightened = groups.applyInPandas(lambda cells: _tighten(cells, sigmas), states[0].schema)
+        states.append(materialize(tightened))
+
+    final = reduce(DataFrame.unionByName, states).where("finished")
+    return exact_quantiles(
+        _between_bounds(durations, Lookup(final, DAY_AND_TYPE)),
+        final.drop("low", "high", "finished").columns,
+        F.col("event_duration"),
+        {rules.percentile_column: rules.percentile},
+    ).drop(GROUP_ROWS)
+
+
+def _between_bounds(durations: DataFrame, states: Lookup) -> DataFrame:
+    inside = F.col("event_duration").between(F.col("low"), F.col("high"))
+    return states.attach(durations).where(inside)
+
+
+def _cells(durations: DataFrame, active: Lookup) -> DataFrame:
+    duration, size = F.col("event_duration"), F.col("surviving_rows")
+    most_cells = limits.group_rows(durations.sparkSession)
+    position = F.try_divide(duration - F.col("low"), F.col("high") - F.col("low"))
+    cell = F.when(size <= most_cells, duration).when(
+        size <= most_cells * _USEFUL_CELL_ROWS, F.rint(position * most_cells)
+    )
+    return (
+        _between_bounds(durations, active)
+        .groupBy(*active.table.columns, cell.alias("cell"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg(duration).alias("centre"),
+            F.var_pop(duration).alias("variance"),
+            F.min(duration).alias("least"),
+            F.max(duration).alias("most"),
+        )
+    )
+
+
+def _tighten(cells: pd.DataFrame, sigmas: float) -> pd.DataFrame:
+    """Advance one group's state, which each of its cells carries in the columns before ``cell``."""
+    state = cells.loc[:0, :"finished"].to_dict("records")[0]
+    cells = cells.loc[:, "rows":]
+    while cells["least"].min() >= state["low"] and cells["most"].max() <= state["high"]:
+        removed = state["surviving_rows"] - cells["rows"].sum()
+        if not removed:
+            state["finished"] = True
+            break
+        mean, deviation = _pooled_moments(cells)
+        state.update(
+            rounds=state["rounds"] + 1,
+            removed_rows=state["removed_rows"] + removed,
+            surviving_rows=state["surviving_rows"] - removed,
+            mean_duration=mean,
+            std_duration=deviation,
+            low=max(state["low"], mean - sigmas * deviation),
+            high=min(state["high"], mean + sigmas * deviation),
+        )
+        cells = cells[(cells["most"] >= state["low"]) & (cells["least"] <= state["high"])]
+    return pd.DataFrame([state])
+
+
+def _pooled_moments(cells: pd.DataFrame) -> tuple[float, float]:
+    if cells["least"].min() == cells["most"].max():
+        return cells["least"].min(), 0.0
+    rows = cells["rows"].sum()
+    mean = (cells["rows"] * cells["centre"]).sum() / rows
+    squares = cells["rows"] * (cells["variance"] + (cells["centre"] - mean) ** 2)
+    return mean, (squares.sum() / (rows - 1)) ** 0.5
