@@ -16,10 +16,10 @@ _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 # time of day to the day the job runs, and read a short number as a year.
 _TO_THE_MINUTE = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d{1,6})?"
-_ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE = rf"^{_TO_THE_MINUTE}{_SECONDS}(?:{_ZONE})\z"
-_WITH_CLOCK = rf"^({_TO_THE_MINUTE}(?:{_SECONDS})?)({_ZONE})?\z"
-_WITHOUT_CLOCK = r"^\d{4}(?:-\d\d){0,2}\z"
+_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_COMPLETE = rf"^{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"
+_WITHOUT_ZONE = rf"^(?:{_TO_THE_MINUTE}(?:{_SECONDS})?|\d{{4}}(?:-\d\d){{0,2}})\z"
+_WITHOUT_SECONDS = rf"^({_TO_THE_MINUTE})({_ZONE})\z"
 _FIRST_INSTANT = "0000-01-01T00:00:00"
 
 
@@ -28,25 +28,15 @@ def parse_event_time(text: Column) -> Column:
 
     Offsets are honoured, no zone means UTC, and a date, month or year means its first instant.
     """
-    zone = F.regexp_extract(text, _WITH_CLOCK, 2)
+    omitted = F.substr(F.lit(_FIRST_INSTANT), F.length(text) + 1)
     complete = (
         F.when(text.rlike(_COMPLETE), text)
-        .when(
-            text.rlike(_WITH_CLOCK),
-            F.concat(
-                _down_to_seconds(F.regexp_extract(text, _WITH_CLOCK, 1)),
-                F.when(zone == "", "Z").otherwise(zone),
-            ),
-        )
-        .when(text.rlike(_WITHOUT_CLOCK), F.concat(_down_to_seconds(text), F.lit("Z")))
+        .when(text.rlike(_WITHOUT_ZONE), F.concat(text, omitted, F.lit("Z")))
+        .when(text.rlike(_WITHOUT_SECONDS), F.regexp_replace(text, _WITHOUT_SECONDS, "$1:00$2"))
     )
     return complete.try_cast("timestamp_ltz")
 
 
-def _down_to_seconds(text: Column) -> Column:
-    return F.concat(text, F.substr(F.lit(_FIRST_INSTANT), F.length(text) + 1))
-
-
 def format_event_time(time: Column) -> Column:
     """ISO-8601 text in UTC with six decimals, such as ``2025-03-24T10:11:12.000000+00:00``."""
     # date_format would render the session's zone, so the clock is spelled out from the epoch.
