@@ -5,7 +5,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.plans import learning, monitoring, quality, reports, steps, streams, upkeep
+from pulsemill.plans.learning import queries as learning
+from pulsemill.plans.monitoring import queries as monitoring
+from pulsemill.plans.quality import queries as quality
+from pulsemill.plans.reports import queries as reports
+from pulsemill.plans.steps import queries as steps
+from pulsemill.plans.streams import queries as streams
+from pulsemill.plans.upkeep import queries as upkeep
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -1,62 +1 @@
-"""Models learned from the stored events and applied to events that they have not seen."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pulsemill.functions.times import day_start
-from pulsemill.models import clusters
-from pulsemill.models.daily_cycle import forecast_day
-from pulsemill.models.device_types import TypeClassifier
-from pulsemill.models.norms import DurationLimits
-from pulsemill.operators.durations import measured_rows
-from pulsemill.operators.events import has_time
-from pulsemill.plans import tables
-from pulsemill.schema import SENSOR
-from pulsemill.sources.tables import read_table
-from pulsemill.streaming.alerts import start_anomaly_scores
-from pulsemill.streaming.sinks import Sink, finish
-from pulsemill.workspace import new_folder
-
-# Models learn from the events before this UTC day.
-HELD_OUT_DAY = date(2025, 4, 2)
-
-
-def cluster_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four classes of devices by how slow and erratic they are, to find faulty batches."""
-    return clusters.cluster_devices(tables.stored_events(spark, data_dir))
-
-
-def infer_device_type(spark: SparkSession, data_dir: str, day: date = HELD_OUT_DAY) -> DataFrame:
-    """A predicted type for every event that lacks a type or a time, or is not before ``day``."""
-    events = tables.stored_events(spark, data_dir)
-    is_past = has_time() & (F.col("event_time") < day_start(F.lit(day)))
-    is_example = is_past & F.col("device_type").isNotNull()
-    predicted = TypeClassifier.fit(events.where(is_example)).predict(events.where(~is_example))
-    return predicted.select("event_id", "device_id", "event_time", "device_type", "predicted_type")
-
-
-def forecast_hourly_value(
-    spark: SparkSession, data_dir: str, day: date = HELD_OUT_DAY
-) -> DataFrame:
-    """Each type's hourly average forecast a day ahead, as a baseline for the live metrics."""
-    return forecast_day(tables.stored_events(spark, data_dir), day)
-
-
-def learn_duration_limits(
-    spark: SparkSession, data_dir: str, day: date = HELD_OUT_DAY
-) -> DataFrame:
-    """The events from ``day`` on, each with the duration it should stay below 95% of the time."""
-    rows = measured_rows(tables.stored_events(spark, data_dir))
-    rows = rows.select("event_id", *SENSOR, "event_time", "event_duration")
-    is_past = F.col("event_time") < day_start(F.lit(day))
-    return DurationLimits.fit(rows.where(is_past)).apply(rows.where(~is_past))
-
-
-def score_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every arriving event, scored by how unusual it is for its device, type and time of day."""
-    sink = Sink.under(new_folder(spark, "stream"), "anomaly_scores")
-    messages, history = tables.topic(data_dir).stream(spark), tables.stored_events(spark, data_dir)
-    finish(start_anomaly_scores(messages, history, sink))
-    return read_table(spark, sink.path)
+"""Queries that fit a model and apply it."""

@@ -1,55 +1 @@
-"""The health of the topic, of its consumers and of the published metrics."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from pulsemill.operators import lateness, level_shifts, offsets, series
-from pulsemill.operators.events import clean_messages
-from pulsemill.plans import tables
-
-
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each sink was behind in every partition whenever it committed a batch."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
-    return offsets.consumer_lag(messages, commit_log)
-
-
-def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long messages waited between the broker and each sink's commit, minute by minute."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
-    return offsets.processing_latency(messages, commit_log)
-
-
-def sink_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many messages reached both sinks, one of them or neither."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
-    return offsets.sink_coverage(messages, commit_log)
-
-
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges missing from the topic, as a sign of lost messages."""
-    return offsets.offset_gaps(tables.messages(spark, data_dir))
-
-
-def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each type's events reach the broker, against the two-minute allowance."""
-    return lateness.delay_profile(clean_messages(tables.messages(spark, data_dir)))
-
-
-def watermark_delay_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events each candidate lateness allowance would keep out of the metrics."""
-    return lateness.watermark_losses(clean_messages(tables.messages(spark, data_dir)))
-
-
-def device_clock_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each device's clock is off, and how many of its events arrive out of order."""
-    return lateness.clock_audit(clean_messages(tables.messages(spark, data_dir)))
-
-
-def window_average_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published averages more than three deviations from their preceding half hour."""
-    return series.level_alerts(tables.window_history(spark, data_dir))
-
-
-def window_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's published averages cut into stretches of similar level."""
-    return level_shifts.level_segments(tables.window_history(spark, data_dir))
+"""Queries on the health of the pipeline, with the SQL that states their results."""

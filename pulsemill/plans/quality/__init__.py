@@ -1,54 +1 @@
-"""Validation of the stored tables and of what devices send."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from pulsemill.jobs.validate import run_validation
-from pulsemill.operators import quality, series
-from pulsemill.operators.events import parse_messages
-from pulsemill.plans import tables
-from pulsemill.schema import EVENT_COLUMNS, POSITION
-
-
-def validate_window_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the validation job: read the metrics in full and report each column's type and nulls."""
-    return run_validation(spark, tables.path(data_dir, "window_history"))
-
-
-def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message as typed fields beside its position, so that any one can be traced."""
-    return parse_messages(tables.messages(spark, data_dir)).select(*POSITION, *EVENT_COLUMNS)
-
-
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types in the payloads, marking those that ingest ignores or nulls."""
-    return quality.schema_drift(tables.messages(spark, data_dir))
-
-
-def device_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which devices send the messages that cleaning rejects, and for which fault."""
-    return quality.reject_rates(tables.messages(spark, data_dir))
-
-
-def profile_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and distinct values of every column of the event table, day by day."""
-    return quality.daily_profile(tables.stored_events(spark, data_dir))
-
-
-def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event ids that are not unique, telling redeliveries from conflicting versions."""
-    return quality.repeated_ids(tables.stored_events(spark, data_dir))
-
-
-def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that keep reporting one value and so distort the averages."""
-    return quality.stuck_runs(tables.stored_events(spark, data_dir))
-
-
-def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that were published more than once, and whether their copies disagree."""
-    return series.repeated_windows(tables.window_history(spark, data_dir))
-
-
-def window_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of minutes missing from each type's published metrics."""
-    return series.window_gaps(tables.window_history(spark, data_dir))
+"""Queries that audit the data, with the SQL that states their results."""

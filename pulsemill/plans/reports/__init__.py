@@ -1,112 +1 @@
-"""The daily report and the analyses of stored events that go with it."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from pulsemill.jobs.report import run_daily_report
-from pulsemill.jobs.upkeep import sketch_table
-from pulsemill.operators import clipping, durations, report, volumes
-from pulsemill.plans import tables
-from pulsemill.workspace import new_folder
-
-
-def daily_p95_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily report: the trimmed 95th percentile of duration per busy type and day."""
-    events = tables.path(data_dir, "stored_events")
-    return run_daily_report(spark, events, new_folder(spark, "report"))
-
-
-def daily_p95_report_from_text_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily report on an export that has only the devices' clock text."""
-    export = tables.path(data_dir, "exported_events")
-    return run_daily_report(spark, export, new_folder(spark, "report"))
-
-
-def daily_p95_local_days(
-    spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin"
-) -> DataFrame:
-    """The daily report by the calendar days of a chosen time zone."""
-    rules = report.ReportRules(zone=zone)
-    return report.local_daily_report(tables.stored_events(spark, data_dir), rules)
-
-
-def daily_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The untrimmed size, volume, mean and deviation of each type and day, null type included."""
-    return report.daily_statistics(report.dated_events(tables.stored_events(spark, data_dir)))
-
-
-def flag_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event beside its day's statistics, and whether the trim keeps it."""
-    return report.flag_outliers(tables.stored_events(spark, data_dir))
-
-
-def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows reach the report's percentile, and why the others do not."""
-    return report.exclusions(tables.stored_events(spark, data_dir))
-
-
-def daily_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact trimmed percentiles for the report's groups, to audit the sketched figure."""
-    return durations.trimmed_quantiles(tables.stored_events(spark, data_dir))
-
-
-def robust_daily_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily percentile with an outlier limit based on medians."""
-    return durations.robust_percentile(tables.stored_events(spark, data_dir))
-
-
-def trim_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How limits of two to five deviations change the rows removed and the percentile."""
-    return durations.trim_sensitivity(tables.stored_events(spark, data_dir))
-
-
-def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trim repeated to the end, so that huge outliers cannot hide smaller ones."""
-    return clipping.sigma_clip(tables.stored_events(spark, data_dir))
-
-
-def slowest_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five devices with the highest 95th percentile in each type and day."""
-    return durations.slowest_devices(tables.stored_events(spark, data_dir))
-
-
-def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's daily durations in doubling buckets, for heat maps."""
-    return durations.doubling_histogram(tables.stored_events(spark, data_dir))
-
-
-def duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each type's distribution of durations moved since the day before."""
-    return durations.daily_drift(tables.stored_events(spark, data_dir))
-
-
-def rolling_week_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each type's 95th percentile of duration over the trailing seven days."""
-    return durations.rolling_percentile(tables.stored_events(spark, data_dir))
-
-
-def type_qualification(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2025, 3, 31),
-    last_day: date = date(2025, 4, 2),
-) -> DataFrame:
-    """How steadily each type passes the volume gate, and whether throughout a reporting period."""
-    return volumes.type_qualification(tables.stored_events(spark, data_dir), first_day, last_day)
-
-
-def heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that send at least 1% of a day's events and so dominate its statistics."""
-    return volumes.heavy_devices(tables.stored_events(spark, data_dir))
-
-
-def value_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements summarised by hour and by day, for longer-range dashboards."""
-    return volumes.value_rollups(tables.stored_events(spark, data_dir))
-
-
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct events and devices per type, by day and overall, from stored daily sketches."""
-    events = tables.path(data_dir, "stored_events")
-    return sketch_table(spark, events, new_folder(spark, "sketches"))
+"""Queries that report on stored events, with the SQL that states their results."""

@@ -1,325 +1 @@
-"""The steps of the ingest job and the daily report, each runnable alone to inspect its output."""
-
-from collections.abc import Iterator
-from datetime import datetime, timezone
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pulsemill.functions import measures, payloads, times
-from pulsemill.jobs.publish import start_publishing
-from pulsemill.jobs.validate import run_validation
-from pulsemill.operators import events, quality, report, windows
-from pulsemill.plans import tables
-from pulsemill.plans.streams import RESTARTED_AT, SUBSCRIBED_AT
-from pulsemill.schema import DAY_AND_TYPE, PAYLOAD_FIELDS, POSITION
-from pulsemill.skew.lookup import null_safe_join
-from pulsemill.sources.synthetic import Fleet
-from pulsemill.sources.tables import read_csv_report, read_table, write_csv_report, write_table
-from pulsemill.sources.topics import FolderTopic, replay
-from pulsemill.sources.versioned import VersionedTable
-from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.sinks import Sink, finish
-from pulsemill.workspace import materialize, new_folder
-
-_MEASURED = (*DAY_AND_TYPE, "event_id", "event_duration")
-
-
-# Sources and sinks
-
-
-def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe to the topic and store each message as received; payloads are shown by hash."""
-    sink = Sink.under(new_folder(spark, "stream"), "archive")
-    finish(sink.append(tables.topic(data_dir).stream(spark)))
-    archived = FolderTopic(sink.path).read(spark)
-    return archived.select(*POSITION, "broker_time", F.md5("value").alias("payload_md5"))
-
-
-def republish_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean events into a second topic, and decode what that topic then holds."""
-    root = new_folder(spark, "stream")
-    cleaned = FolderTopic(f"{root}/topic")
-    stream = events.clean_events(tables.topic(data_dir).stream(spark))
-    finish(start_publishing(stream, cleaned, root))
-    return events.clean_events(cleaned.read(spark))
-
-
-def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table with its stored schema."""
-    return tables.stored_events(spark, data_dir)
-
-
-def event_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the clean events into one folder per day, and read them back."""
-    ingest = Ingest(new_folder(spark, "ingest"), by_day=True)
-    finish(ingest.start_events(tables.topic(data_dir).stream(spark)))
-    return read_table(spark, ingest.events.path)
-
-
-def window_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the closed windows into the metrics table, and read them back."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    finish(ingest.start_metrics(tables.topic(data_dir).stream(spark)))
-    return windows.flatten_window(read_table(spark, ingest.metrics.path))
-
-
-def csv_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily statistics as one CSV file, and read it back."""
-    statistics = materialize(report.daily_statistics(_report_input(spark, data_dir)))
-    path = new_folder(spark, "report")
-    write_csv_report(statistics, path, DAY_AND_TYPE)
-    return read_csv_report(spark, path, statistics.schema)
-
-
-def store_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the metrics, nested bounds and all, to the object store and read them back."""
-    stored = write_table(tables.window_history(spark, data_dir), tables.new_store_folder(spark))
-    return windows.flatten_window(stored)
-
-
-def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test as large as the event table, which holds none of its data."""
-    return Fleet().table(spark, tables.stored_events(spark, data_dir).count(), SUBSCRIBED_AT)
-
-
-def validate_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the validation job on the event table."""
-    return run_validation(spark, tables.path(data_dir, "stored_events"), preview=0)
-
-
-# Parsing and cleaning
-
-
-def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payload as text, shown as null if it is not UTF-8."""
-    text = F.try_validate_utf8(payloads.decode_payload(F.col("value")))
-    return tables.messages(spark, data_dir).select(*POSITION, text.alias("payload"))
-
-
-def parse_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each payload is a JSON object, and the fields read from it."""
-    parsed = events.flatten_event(events.parse_event_json(tables.messages(spark, data_dir)))
-    return parsed.select(*POSITION, "is_object", *PAYLOAD_FIELDS)
-
-
-def flatten_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned events of the topic, in the six columns of an export."""
-    parsed = events.flatten_event(events.parse_event_json(tables.messages(spark, data_dir)))
-    return parsed.where("is_object").select(*PAYLOAD_FIELDS)
-
-
-def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The instant that each stored event's clock text names."""
-    parsed = events.with_event_time(tables.stored_events(spark, data_dir))
-    return parsed.select("event_id", "event_timestamp", "event_time")
-
-
-def ensure_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export with the event time and day that it lacks."""
-    return events.with_event_date(events.ensure_event_time(tables.exported_events(spark, data_dir)))
-
-
-def derive_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The UTC day of each stored event."""
-    dated = events.with_event_date(tables.stored_events(spark, data_dir))
-    return dated.select("event_id", "event_time", "event_date")
-
-
-def filter_valid_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported events whose clock text is readable."""
-    export = tables.exported_events(spark, data_dir)
-    return events.filter_valid_time(events.with_event_time(export))
-
-
-def filter_positive_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported events whose duration is above zero."""
-    return events.filter_positive_duration(tables.exported_events(spark, data_dir))
-
-
-def format_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored event's time as it is written into a published message."""
-    text = times.format_event_time(F.col("event_time")).alias("event_timestamp")
-    return tables.stored_events(spark, data_dir).select("event_id", text)
-
-
-def encode_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a consumer reads from the messages that the export is encoded to."""
-    encoded = events.encode_events(tables.exported_events(spark, data_dir))
-    return events.parse_event_json(encoded).select("event.*")
-
-
-# The daily report
-
-
-def filter_report_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored events that pass the report's second check of time and duration."""
-    return events.with_event_date(events.valid_events(tables.stored_events(spark, data_dir)))
-
-
-def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean duration of each type and day, outliers included."""
-    return report.daily_moments(_report_input(spark, data_dir)).drop("std_duration")
-
-
-def daily_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample standard deviation of duration of each type and day."""
-    return report.daily_moments(_report_input(spark, data_dir)).drop("mean_duration")
-
-
-def daily_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct event ids of each type and day before trimming."""
-    return report.daily_volume(_report_input(spark, data_dir))
-
-
-def min_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups with enough distinct events to be reported."""
-    return report.min_volume_gate(daily_distinct_events(spark, data_dir))
-
-
-def attach_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each duration with the statistics of its type and day."""
-    rows = _report_input(spark, data_dir)
-    return report.attach_daily_stats(rows, report.daily_moments(rows))
-
-
-def absolute_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each duration lies from its group's mean, and how far it may."""
-    distance = measures.absolute_deviation(F.col("event_duration"), F.col("mean_duration"))
-    allowed = report.STANDARD.sigmas * F.col("std_duration")
-    return attach_daily_stats(spark, data_dir).select(
-        *_MEASURED, distance.alias("deviation"), allowed.alias("allowed_deviation")
-    )
-
-
-def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The durations that survive the trim, in groups of any volume."""
-    return report.trim_outliers(attach_daily_stats(spark, data_dir)).select(*_MEASURED)
-
-
-def daily_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 95th percentile of each group's surviving durations."""
-    return report.daily_percentile(trim_outliers(spark, data_dir))
-
-
-def daily_distinct_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct event ids of each group after trimming."""
-    return report.daily_volume(trim_outliers(spark, data_dir), "events_after_filter")
-
-
-def attach_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's percentile with its volume before trimming."""
-    volumes = daily_distinct_events(spark, data_dir)
-    return report.attach_daily_volume(daily_percentile(spark, data_dir), volumes)
-
-
-def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's columns for every group, including those that the volume gate withholds."""
-    return report.report_projection(report.trimmed_groups(attach_daily_stats(spark, data_dir)))
-
-
-def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report in its published order, without writing it."""
-    return report.sort_report(report.daily_report(tables.stored_events(spark, data_dir)))
-
-
-def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 50 rows of the report before the volume gate, in published order."""
-    return quality.preview_rows(report_projection(spark, data_dir), 50, DAY_AND_TYPE)
-
-
-# Windows and streaming
-
-
-def tumbling_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute that each stored event with a time belongs to."""
-    stored = tables.stored_events(spark, data_dir)
-    assigned = stored.select(windows.tumbling_window(), "event_id", "event_time")
-    return windows.flatten_window(assigned)
-
-
-def window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute averages of the whole topic as a batch, with no window held back."""
-    clean = events.clean_events(tables.messages(spark, data_dir))
-    return windows.flatten_window(windows.window_average(clean))
-
-
-def event_time_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that the watermark still holds open once the metrics have caught up."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    finish(ingest.start_metrics(tables.topic(data_dir).stream(spark)))
-    return windows.flatten_window(ingest.open_windows(spark))
-
-
-def finalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each published window, and whether it closed before or after a restart."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    published = []
-    for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
-        finish(ingest.start_metrics(messages))
-        published.append(read_table(spark, ingest.metrics.path))
-    early = published[0].select("window", "device_type", F.lit(True).alias("before_restart"))
-    marked = null_safe_join(published[-1], early, ["window", "device_type"], "left")
-    return windows.flatten_window(marked.fillna(False, ["before_restart"]))
-
-
-def late_event_handling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that never reach the metrics because all of their events came too late."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
-        ingest.run(messages)
-    accepted = read_table(spark, ingest.metrics.path).unionByName(ingest.open_windows(spark))
-    reconciled = windows.reconcile_windows(read_table(spark, ingest.events.path), accepted)
-    return windows.flatten_window(reconciled.where(~F.col("closed")).drop("closed", "avg_value"))
-
-
-def micro_batch_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean events that each micro-batch takes when the topic arrives in three deliveries."""
-    root = new_folder(spark, "stream")
-    sink = Sink.under(root, "batches")
-    batches = VersionedTable(spark, sink.path)
-
-    def record(arrivals: DataFrame, batch: int) -> None:
-        summary = arrivals.groupBy(F.lit(batch).cast("long").alias("batch_id")).agg(
-            F.count("*").alias("clean_events"),
-            F.min("broker_time").alias("first_arrival"),
-            F.max("broker_time").alias("last_arrival"),
-        )
-        batches.upsert(summary, batch)
-
-    for messages in _deliveries(spark, data_dir, root, SUBSCRIBED_AT, RESTARTED_AT):
-        finish(sink.for_each_batch(events.clean_messages(messages), record))
-    return batches.read()
-
-
-def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table after a stop halfway, a restart, and one more restart without new input."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
-        finish(ingest.start_events(messages))
-    finish(ingest.start_events(messages))
-    return read_table(spark, ingest.events.path)
-
-
-def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each output receives when one stream feeds events, metrics and quarantine."""
-    ingest = Ingest(new_folder(spark, "ingest"), keep_rejects=True)
-    ingest.run(tables.topic(data_dir).stream(spark))
-    sinks = {"events": ingest.events, "metrics": ingest.metrics, "quarantine": ingest.quarantine}
-    counts = (
-        read_table(spark, sink.path).agg(F.lit(name).alias("sink_name"), F.count("*").alias("rows"))
-        for name, sink in sinks.items()
-    )
-    return reduce(DataFrame.union, counts)
-
-
-def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.report_input(tables.stored_events(spark, data_dir)).select(*_MEASURED)
-
-
-def _deliveries(
-    spark: SparkSession, data_dir: str, root: str, *pauses: datetime
-) -> Iterator[DataFrame]:
-    for topic in replay(tables.messages(spark, data_dir), f"{root}/topic", pauses):
-        yield topic.stream(spark)
+"""Queries for single steps of the main jobs, with the SQL that states their results."""

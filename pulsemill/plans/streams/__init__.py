@@ -1,184 +1 @@
-"""The streaming jobs, each run over the archived topic until it has caught up."""
-
-import os
-import uuid
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from pulsemill.functions.payloads import decode_payload
-from pulsemill.jobs import publish
-from pulsemill.jobs.flow import run_flow
-from pulsemill.operators.events import parse_event_json
-from pulsemill.operators.offsets import latest_offsets
-from pulsemill.operators.windows import flatten_window, reconcile_windows
-from pulsemill.plans import tables
-from pulsemill.sources.tables import read_table
-from pulsemill.sources.topics import FolderTopic, KafkaTopic, replay
-from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
-from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.silences import SilenceWatch
-from pulsemill.streaming.sinks import Sink, finish
-from pulsemill.workspace import new_folder
-
-SUBSCRIBED_AT = datetime(2025, 4, 3, tzinfo=timezone.utc)
-RESTARTED_AT = datetime(2025, 4, 3, 2, 0, 30, tzinfo=timezone.utc)
-
-
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest job and show, for every window with events, what the metrics hold."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    ingest.run(tables.topic(data_dir).stream(spark))
-    return _reconciled(spark, ingest)
-
-
-def stream_ingest_restart(
-    spark: SparkSession, data_dir: str, restarted_at: datetime = RESTARTED_AT
-) -> DataFrame:
-    """Stop and restart the ingest job, and show which windows late events could not reach."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    for topic in replay(tables.messages(spark, data_dir), f"{ingest.root}/topic", [restarted_at]):
-        ingest.run(topic.stream(spark))
-    return _reconciled(spark, ingest).drop("window_end").withColumnRenamed("closed", "in_metrics")
-
-
-def stream_clean_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Land every valid event in the event table over several batches, and read the table back."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    topic = tables.topic(data_dir).in_batches(spark, batches, f"{ingest.root}/topic")
-    finish(ingest.start_events(topic.stream(spark)))
-    return read_table(spark, ingest.events.path)
-
-
-def ingest_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic, validate the metrics, and report on the events just stored."""
-    return run_flow(spark, tables.topic(data_dir), new_folder(spark, "flow"))
-
-
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the messages that ingest drops, and list each with its reason."""
-    ingest = Ingest(new_folder(spark, "ingest"))
-    finish(ingest.start_quarantine(tables.topic(data_dir).stream(spark)))
-    return read_table(spark, ingest.quarantine.path).drop("payload")
-
-
-def subscribe_from_latest(
-    spark: SparkSession, data_dir: str, subscribed_at: datetime = SUBSCRIBED_AT
-) -> DataFrame:
-    """What a subscriber receives from each partition if it joins at the latest offsets."""
-    sink = _new_sink(spark, "partition_totals")
-    offsets = latest_offsets(tables.messages(spark, data_dir), subscribed_at)
-    messages = subscriptions.stream_from(tables.topic(data_dir), offsets, sink)
-    finish(views.PARTITION_TOTALS.start(messages, sink))
-    return views.PARTITION_TOTALS.read(spark, sink)
-
-
-def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over from a stopped ingest run and land the events that it had not committed."""
-    sink = _new_sink(spark, "pending_events")
-    commit_log = tables.sink_batches(spark, data_dir)
-    finish(subscriptions.start_takeover(tables.topic(data_dir), commit_log, sink))
-    return read_table(spark, sink.path)
-
-
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the event table to a message folder, and show each payload with what it decodes to."""
-    topic = FolderTopic(new_folder(spark, "topic"))
-    publish.publish_events(tables.stored_events(spark, data_dir), topic)
-    text = decode_payload(F.col("payload")).alias("payload")
-    return parse_event_json(topic.read(spark)).select("event.*", text)
-
-
-def live_broker_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the event table through a new topic and the ingest job, and count losses per type.
-
-    The topic is on the brokers in ``PULSEMILL_BROKERS``. Without them a folder stands in, which
-    checks encoding and ingestion but says nothing about a broker.
-    """
-    root = new_folder(spark, "delivery")
-    if servers := os.environ.get("PULSEMILL_BROKERS"):
-        topic = KafkaTopic(servers, f"delivery-check-{uuid.uuid4().hex}", starting="earliest")
-    else:
-        topic = FolderTopic(f"{root}/topic")
-    return publish.check_delivery(tables.stored_events(spark, data_dir), topic, root)
-
-
-def upsert_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stream into the event table by id, so that redeliveries take effect once."""
-    sink = _new_sink(spark, "events")
-    messages, history = tables.topic(data_dir).stream(spark), tables.stored_events(spark, data_dir)
-    finish(upserts.start_event_upserts(messages, history, sink))
-    return upserts.read_upserted_events(spark, sink)
-
-
-def refresh_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored events' report up to date with the stream, redoing touched groups only."""
-    sink = _new_sink(spark, "daily_report")
-    messages, history = tables.topic(data_dir).stream(spark), tables.stored_events(spark, data_dir)
-    finish(refresh.start_report_refresh(messages, history, sink))
-    return refresh.read_refreshed_report(spark, sink)
-
-
-def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on arriving durations more than three deviations from their type's history."""
-    sink = _new_sink(spark, "alerts")
-    messages, history = tables.topic(data_dir).stream(spark), tables.stored_events(spark, data_dir)
-    finish(alerts.start_outlier_alerts(messages, history, sink))
-    return read_table(spark, sink.path)
-
-
-def stream_dedup_window_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-minute averages in which a redelivered event weighs once."""
-    closed = _caught_up(spark, data_dir, views.DEDUPLICATED_AVERAGES)
-    return flatten_window(closed).drop("window_end")
-
-
-def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A five-minute view of each type's measurements, renewed every minute."""
-    return flatten_window(_caught_up(spark, data_dir, views.SLIDING_AVERAGES))
-
-
-def stream_window_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 95th percentile of duration and the active devices per type, every five minutes."""
-    return flatten_window(_caught_up(spark, data_dir, views.WINDOW_PERCENTILES)).drop("window_end")
-
-
-def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each device's finished bursts of activity, parted by pauses of more than five minutes."""
-    return _caught_up(spark, data_dir, views.DEVICE_SESSIONS)
-
-
-def stream_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's daily statistics and volume gate, kept current as events arrive."""
-    return _caught_up(spark, data_dir, views.DAILY_STATISTICS)
-
-
-def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's newest reading, which late events cannot set back."""
-    return _caught_up(spark, data_dir, views.LATEST_READINGS)
-
-
-def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that fell silent for more than half an hour, and when they came back."""
-    return _caught_up(spark, data_dir, SilenceWatch())
-
-
-def ingest_rate_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, bytes and rejects per minute of arrival, for the ingestion dashboards."""
-    return _caught_up(spark, data_dir, views.INGEST_RATES)
-
-
-def _new_sink(spark: SparkSession, name: str) -> Sink:
-    return Sink.under(new_folder(spark, "stream"), name)
-
-
-def _caught_up(spark: SparkSession, data_dir: str, view: views.View) -> DataFrame:
-    sink = _new_sink(spark, "view")
-    finish(view.start(tables.topic(data_dir).stream(spark), sink))
-    return view.read(spark, sink)
-
-
-def _reconciled(spark: SparkSession, ingest: Ingest) -> DataFrame:
-    events, metrics = read_table(spark, ingest.events.path), read_table(spark, ingest.metrics.path)
-    return flatten_window(reconcile_windows(events, metrics))
+"""Queries that run a streaming job, with the SQL that states their results."""

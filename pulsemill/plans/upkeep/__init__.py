@@ -1,66 +1 @@
-"""The maintenance jobs, each run on the stored tables."""
-
-from datetime import datetime, timezone
-
-from pyspark.sql import DataFrame, SparkSession
-
-from pulsemill.jobs import metrics, upkeep
-from pulsemill.operators.windows import flatten_window
-from pulsemill.plans import tables
-from pulsemill.workspace import new_folder
-
-RETAINED_FROM = datetime(2025, 3, 27, tzinfo=timezone.utc)
-
-
-def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table rewritten with only the latest version of each id."""
-    return upkeep.deduplicate_table(spark, _events(data_dir), new_folder(spark, "deduplicated"))
-
-
-def merge_exported_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export's unknown events into the event table, and count them per day and type."""
-    export = tables.path(data_dir, "exported_events")
-    return upkeep.merge_export(spark, _events(data_dir), export, new_folder(spark, "merged"))
-
-
-def repair_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair event times that are missing or were read in the wrong zone, and list the changes."""
-    return upkeep.repair_table(spark, _events(data_dir), new_folder(spark, "repaired"))
-
-
-def compact_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the event table into few files laid out by day, and describe each day."""
-    return upkeep.compact_table(spark, _events(data_dir), new_folder(spark, "compacted"))
-
-
-def expire_old_events(
-    spark: SparkSession, data_dir: str, cutoff: datetime = RETAINED_FROM
-) -> DataFrame:
-    """Replace old events with hourly summaries, and show the hourly view over both tiers."""
-    return upkeep.expire_events(spark, _events(data_dir), new_folder(spark, "expired"), cutoff)
-
-
-def sample_events_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 200 rows of every type and day, for trying queries locally."""
-    return upkeep.sample_table(spark, _events(data_dir), new_folder(spark, "sample"))
-
-
-def object_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the event table to the object store and read it back unchanged."""
-    return upkeep.copy_table(spark, _events(data_dir), tables.new_store_folder(spark))
-
-
-def backfill_window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-minute averages rebuilt from the stored events, late arrivals included."""
-    output = new_folder(spark, "metrics")
-    return flatten_window(metrics.backfill_metrics(spark, _events(data_dir), output))
-
-
-def correct_late_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the averages that missed late events, and show how far each was off."""
-    messages, output = tables.messages(spark, data_dir), new_folder(spark, "metrics")
-    return flatten_window(metrics.correct_late_windows(messages, output)).drop("window_end")
-
-
-def _events(data_dir: str) -> str:
-    return tables.path(data_dir, "stored_events")
+"""Queries that run a maintenance job, with the SQL that states their results."""
