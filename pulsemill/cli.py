@@ -21,7 +21,6 @@ from pulsemill.sources.tables import read_table, write_table
 from pulsemill.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from pulsemill.streaming import alerts, refresh, upserts, views
 from pulsemill.streaming.ingest import EVENTS_FOLDER, METRICS_FOLDER, REPORT_FOLDER, Ingest
-from pulsemill.streaming.silences import SilenceWatch
 from pulsemill.streaming.sinks import TRIGGER_INTERVAL, Sink, finish
 from pulsemill.streaming.subscriptions import start_takeover
 from pulsemill.workspace import temporary_steps
@@ -35,7 +34,7 @@ _VIEWS: dict[str, views.View] = {
     "ingest_rates": views.INGEST_RATES,
     "daily_statistics": views.DAILY_STATISTICS,
     "latest_readings": views.LATEST_READINGS,
-    "silences": SilenceWatch(),
+    "silences": views.SILENCES,
 }
 _FOLLOWERS = {
     "outlier_alerts": alerts.start_outlier_alerts,

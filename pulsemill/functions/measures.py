@@ -5,9 +5,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Keeps a sketched percentile within one ten-thousandth of its rank, with room to spare.
-PERCENTILE_ACCURACY = 20_000
-
 
 def is_finite(number: Column) -> Column:
     """False for NaN and infinity, null for null. Spark orders NaN above infinity."""
@@ -49,8 +46,3 @@ def within_sigmas(number: Column, centre: Column, spread: Column, sigmas: float)
 def nearest_rank(share: float, size: Column) -> Column:
     """The rank ``ceil(share * size)``, in decimal arithmetic so that it is exact."""
     return F.greatest(F.ceil(F.lit(Decimal(str(share))) * size).cast("long"), F.lit(1))
-
-
-def sketched_percentile(number: Column, share: float) -> Column:
-    """Aggregate: an observed number close to the nearest rank, from a mergeable sketch."""
-    return F.percentile_approx(number, share, PERCENTILE_ACCURACY)

@@ -7,16 +7,20 @@ from pulsemill.schema import NUMBER_FIELDS, PAYLOAD_FIELDS, TEXT_FIELDS
 
 # Number fields are first read as variants. A value of the wrong type is then no parser error,
 # which leaves broken JSON as the only one, and the last of a repeated name always counts.
-_RAW_EVENT = "struct<{}>".format(
-    ", ".join(
-        [f"{name} string" for name in TEXT_FIELDS] + [f"{name} variant" for name in NUMBER_FIELDS]
-    )
+_RAW_EVENT = ", ".join(
+    [f"{name} string" for name in TEXT_FIELDS] + [f"{name} variant" for name in NUMBER_FIELDS]
 )
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 # The only strings that count as numbers.
 _QUOTED_NUMBERS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
 
+# Members from the start of an object, one after the other, for as long as their values are plain.
+_UP_TO_VALUE = r'(?:[{,]\s*+"[^"\\]*+":\s*+(?:null|true|false)?)++'
+_PLAIN_STRING = r'(")[^"\\\x00-\x1f]*+"'
+_PLAIN_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[\s,}])"
+_PLAIN_MEMBER = rf"\G({_UP_TO_VALUE})(?:{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
 _TYPE_BY_FIRST_CHARACTER = {
@@ -45,7 +49,11 @@ def encode_event_json() -> Column:
 
 def scan_event(text: Column) -> Column:
     """Parse ``text`` for the event fields. Pass the result to :func:`scanned_event`."""
-    return _scan(text, _RAW_EVENT)
+    # from_json ignores what follows an object. Nothing can if no brace closes before the last
+    # byte, so only the few other payloads are parsed a second time to rule that out.
+    all_but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    is_alone = ~all_but_last_byte.cast("string").contains("}") | is_one_object(text)
+    return _parse(F.when(is_alone, text), _RAW_EVENT)
 
 
 def scanned_event(scan: Column) -> Column:
@@ -53,25 +61,39 @@ def scanned_event(scan: Column) -> Column:
 
     A number field that holds anything but a number is null; the other fields are unaffected.
     """
-    raw = F.get(scan["items"], 0)
-    fields = [raw[name].alias(name) for name in TEXT_FIELDS]
-    fields += [_number(raw[name]).alias(name) for name in NUMBER_FIELDS]
-    return F.when(_is_one_object(scan), F.struct(*fields))
+    fields = [scan[name].alias(name) for name in TEXT_FIELDS]
+    fields += [_number(scan[name]).alias(name) for name in NUMBER_FIELDS]
+    return F.when(scan.isNotNull() & scan["unreadable"].isNull(), F.struct(*fields))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object and nothing else; null for null."""
+    # Inside this envelope, trailing text is an error and a second value is a second item.
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    outline = F.to_json(_parse(envelope, "items array<struct<>>, closed boolean"))
+    return outline == '{"items":[{}],"closed":true}'
+
+
+def payload_shape(text: Column) -> Column:
+    """``text`` with its leading plain values set to ``0`` or ``"0"``.
+
+    Names, types and faults stay as they are, so payloads of one shape need be parsed only once.
+    """
+    return F.regexp_replace(text, _PLAIN_MEMBER, r"$1$2\0$2")
 
 
 def scan_members(text: Column) -> Column:
     """Parse ``text`` for all of its members. Pass the result to :func:`scanned_member_types`."""
     # Read into a map of strings, 1 and "1" would look alike, so every string is marked first.
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1"')
-    return _scan(marked, "map<string, string>")
+    return F.from_json(F.when(is_one_object(text), marked), "map<string, string>")
 
 
-def scanned_member_types(scan: Column) -> Column:
+def scanned_member_types(members: Column) -> Column:
     """An array of ``field_name`` and ``json_type``, or null if the text was not one object.
 
     Of a repeated name only the last member is listed.
     """
-    members = F.get(scan["items"], 0)
     entries, names = F.map_entries(members), F.map_keys(members)
 
     def is_last(entry: Column, index: Column) -> Column:
@@ -82,25 +104,11 @@ def scanned_member_types(scan: Column) -> Column:
         return F.struct(name.alias("field_name"), _json_type(entry["value"]).alias("json_type"))
 
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
-    effective = F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
-    return F.when(_is_one_object(scan), F.transform(effective, describe))
-
-
-def _scan(text: Column, object_type: str) -> Column:
-    # from_json stops after the first value and ignores what follows it. Inside this envelope,
-    # trailing text is an error and a second value is a second item.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<{object_type}>, closed boolean, unreadable string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
 
 
-def _is_one_object(scan: Column) -> Column:
-    return (
-        scan["unreadable"].isNull()
-        & scan["closed"]
-        & (F.size(scan["items"]) == 1)
-        & F.get(scan["items"], 0).isNotNull()
-    )
+def _parse(text: Column, fields: str) -> Column:
+    return F.from_json(text, f"{fields}, unreadable string", _STRICT_JSON)
 
 
 def _number(variant: Column) -> Column:

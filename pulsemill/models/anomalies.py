@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import is_finite, within_sigmas
 from pulsemill.models.norms import Norm, log_duration
-from pulsemill.operators.durations import measured_rows
 from pulsemill.operators.events import valid_events
-from pulsemill.operators.report import duration_moments
+from pulsemill.operators.report import duration_moments, measured_rows
 from pulsemill.skew.lookup import Lookup
 
 # How many deviations it is worth that a device sends a type it has never sent before, and that a

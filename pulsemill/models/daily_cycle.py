@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import is_finite
-from pulsemill.functions.times import HOUR, day_start, hour_of_day, period_start, seconds
+from pulsemill.functions.times import HOUR, day_start, hour_of_day, period_start
 from pulsemill.models.shrinkage import shrunk_mean
 
 TYPE_AND_HOUR = ("device_type", "hour_of_day")
 _HOURS = 24
+_SUMS = ("rows", "total", "squares")
 # Neighbouring hours lend their events with a weight that falls to zero at this distance.
 _REACH = 3
 # How many events an hour needs before it counts as much as its neighbourhood, and how many the
@@ -19,8 +20,8 @@ _HOUR_PRIOR = 30
 _NEIGHBOURHOOD_PRIOR = 0.5
 
 
-def hourly_moments(events: DataFrame, measure: Column) -> DataFrame:
-    """The ``rows``, ``mean`` and ``variance`` of a finite measure per type and ``hour_start``."""
+def hourly_sums(events: DataFrame, measure: Column) -> DataFrame:
+    """The ``rows``, ``total`` and ``squares`` of a finite measure per type and ``hour_start``."""
     hour = period_start(F.col("event_time"), HOUR).alias("hour_start")
     return (
         events.dropna(subset=["device_type", "event_time"])
@@ -29,34 +30,35 @@ def hourly_moments(events: DataFrame, measure: Column) -> DataFrame:
         .groupBy("device_type", "hour_start")
         .agg(
             F.count("*").alias("rows"),
-            F.avg("measure").alias("mean"),
-            F.var_pop("measure").alias("variance"),
+            F.sum("measure").alias("total"),
+            F.sum(F.col("measure") * F.col("measure")).alias("squares"),
         )
     )
 
 
 def daily_cycle(hourly: DataFrame) -> DataFrame:
-    """For each type and all 24 hours of the day, the ``expected`` measure.
+    """For each type and all 24 hours of the day, the ``expected`` measure and that hour's sums.
 
     An hour with many events gets its own mean. One with few leans on the hours around it, and
     those on the whole day. ``hours_seen`` is the number of hourly means that the type has.
     """
-    rows, total = F.col("rows"), F.col("total")
     seen = hourly.groupBy("device_type", hour_of_day(F.col("hour_start")).alias("seen_hour")).agg(
-        F.count("*").alias("hours_seen"),
-        F.sum(rows).alias("rows"),
-        F.sum(rows * F.col("mean")).alias("total"),
+        F.count("*").alias("hours_seen"), *(F.sum(name).alias(name) for name in _SUMS)
     )
+    rows, total = F.col("rows"), F.col("total")
     apart = F.abs(F.col("seen_hour") - F.col("hour_of_day"))
     near = F.greatest(1 - F.least(apart, _HOURS - apart) / _REACH, F.lit(0))
-    same = (apart == 0).cast("int")
+    own = {name: F.sum(F.when(apart == 0, F.col(name))) for name in _SUMS}
     day = F.sum(total) / F.sum(rows)
     around = shrunk_mean(F.sum(near * total), F.sum(near * rows), day, _NEIGHBOURHOOD_PRIOR)
-    expected = shrunk_mean(F.sum(same * total), F.sum(same * rows), around, _HOUR_PRIOR)
     return (
         seen.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
         .groupBy(*TYPE_AND_HOUR)
-        .agg(expected.alias("expected"), F.sum("hours_seen").alias("hours_seen"))
+        .agg(
+            shrunk_mean(own["total"], own["rows"], around, _HOUR_PRIOR).alias("expected"),
+            F.sum("hours_seen").alias("hours_seen"),
+            *(column.alias(name) for name, column in own.items()),
+        )
     )
 
 
@@ -68,16 +70,16 @@ def forecast_day(events: DataFrame, day: date, min_hours: int = 24) -> DataFrame
     midnight = day_start(F.lit(day))
     value, is_past = F.col("value"), F.col("event_time") < midnight
     on_day = ~is_past & (F.col("event_time") < day_start(F.date_add(F.lit(day), 1)))
-    hour_start = F.timestamp_seconds(F.unix_seconds(midnight) + F.col("hour_of_day") * seconds(HOUR))
+    hour_start = F.unix_seconds(midnight) + F.col("hour_of_day") * HOUR.seconds
     forecasts = (
-        daily_cycle(hourly_moments(events.where(is_past), value))
+        daily_cycle(hourly_sums(events.where(is_past), value))
         .where(F.col("hours_seen") >= min_hours)
-        .withColumn("hour_start", hour_start)
+        .select("device_type", F.timestamp_seconds(hour_start).alias("hour_start"), "expected")
     )
-    actuals = hourly_moments(events.where(on_day), value)
+    actuals = hourly_sums(events.where(on_day), value)
     return forecasts.join(actuals, ["device_type", "hour_start"], "left").select(
         "device_type",
         "hour_start",
-        F.col("mean").alias("actual_value"),
+        (F.col("total") / F.col("rows")).alias("actual_value"),
         F.col("expected").alias("forecast_value"),
     )

@@ -4,12 +4,13 @@ import sys
 from dataclasses import dataclass
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import finite, sketched_percentile
+from pulsemill.functions.measures import finite
+from pulsemill.functions.sketches import sketched_percentile
 from pulsemill.functions.times import hour_of_day
-from pulsemill.models.daily_cycle import TYPE_AND_HOUR, daily_cycle, hourly_moments
+from pulsemill.models.daily_cycle import TYPE_AND_HOUR, daily_cycle, hourly_sums
 from pulsemill.models.shrinkage import shrunk_mean
 from pulsemill.schema import SENSOR
 from pulsemill.skew.lookup import Lookup
@@ -20,6 +21,7 @@ _OFFSET_PRIOR = 2
 _VARIANCE_PRIOR = 8
 # Keeps scores finite for a measure that has never varied.
 _LEAST_VARIANCE = 1e-12
+_CYCLE = ("expected", "type_rows", "type_scatter")
 
 
 def log_duration() -> Column:
@@ -37,8 +39,7 @@ class Norm:
         measure: The modelled expression, null where it is not finite.
         fleet_mean: The mean over all training events.
         fleet_variance: Their variance.
-        cycles: The expected measure per type and hour of day.
-        types: The variance around the cycle per type.
+        cycles: The expected measure per type and hour of day, and the type's scatter around it.
         sensors: The count, mean and variance of the distances from the cycle per sensor.
     """
 
@@ -46,25 +47,22 @@ class Norm:
     fleet_mean: float
     fleet_variance: float
     cycles: Lookup
-    types: Lookup
     sensors: Lookup
 
     @classmethod
     def fit(cls, events: DataFrame, measure: Column) -> "Norm":
         """Learn from the events that have a type, a time and the measure, in two scans."""
         measure = finite(measure)
-        hourly = materialize(hourly_moments(events, measure))
-        rows, mean = F.col("rows"), F.col("mean")
-        mean_square = F.sum(rows * (F.col("variance") + mean**2)) / F.sum(rows)
-        overall = F.sum(rows * mean) / F.sum(rows)
-        fleet_mean, fleet_variance = hourly.agg(overall, mean_square - overall**2).first()
+        hours = materialize(_with_type_scatter(daily_cycle(hourly_sums(events, measure))))
+        overall = F.sum("total") / F.sum("rows")
+        mean, variance = hours.agg(overall, F.sum("squares") / F.sum("rows") - overall**2).first()
+        cycles = Lookup(hours.select(*TYPE_AND_HOUR, *_CYCLE), TYPE_AND_HOUR)
 
-        cycles = Lookup.of(daily_cycle(hourly).drop("hours_seen"), TYPE_AND_HOUR)
         distances = cycles.attach(_with_hour(events)).select(
             *SENSOR, (measure - F.col("expected")).alias("distance")
         )
-        sensors = materialize(
-            distances.where(F.col("distance").isNotNull())
+        sensors = (
+            distances.dropna()
             .groupBy(*SENSOR)
             .agg(
                 F.count("*").alias("rows"),
@@ -72,26 +70,16 @@ class Norm:
                 F.var_pop("distance").alias("variance"),
             )
         )
-        types = sensors.groupBy("device_type").agg(
-            F.sum(rows).alias("type_rows"), mean_square.alias("type_variance")
-        )
-        return cls(
-            measure,
-            fleet_mean or 0.0,
-            1.0 if fleet_variance is None else fleet_variance,
-            cycles,
-            Lookup.of(types, ["device_type"]),
-            Lookup(sensors.where(F.col("device_id").isNotNull()), SENSOR),
-        )
+        variance = 1.0 if variance is None else variance
+        return cls(measure, mean or 0.0, variance, cycles, Lookup.of(sensors, SENSOR))
 
     def apply(self, events: DataFrame) -> DataFrame:
         """Add ``centre``, ``spread``, the measure's ``z_score`` and the ``sensor_rows`` seen."""
-        known = self.cycles.attach(_with_hour(events), "left")
-        known = self.sensors.attach(self.types.attach(known, "left"), "left")
-        rows, type_rows = F.col("rows"), F.col("type_rows")
+        known = self.sensors.attach(self.cycles.attach(_with_hour(events), "left"), "left")
+        rows = F.col("rows")
         offset = shrunk_mean(rows * F.col("mean"), rows, F.lit(0.0), _OFFSET_PRIOR)
         type_variance = shrunk_mean(
-            type_rows * F.col("type_variance"), type_rows - 1, F.lit(self.fleet_variance), 1
+            F.col("type_scatter"), F.col("type_rows") - 1, F.lit(self.fleet_variance), 1
         )
         variance = shrunk_mean(rows * F.col("variance"), rows - 1, type_variance, _VARIANCE_PRIOR)
         return known.select(
@@ -102,6 +90,15 @@ class Norm:
         ).withColumn("z_score", (self.measure - F.col("centre")) / F.col("spread"))
 
 
+def _with_type_scatter(cycle: DataFrame) -> DataFrame:
+    """Add each type's rows and their summed squared distances from the cycle to its 24 hours."""
+    expected, all_hours = F.col("expected"), Window.partitionBy("device_type")
+    scatter = F.col("squares") - expected * (2 * F.col("total") - F.col("rows") * expected)
+    return cycle.withColumns(
+        {"type_rows": F.sum("rows").over(all_hours), "type_scatter": F.sum(scatter).over(all_hours)}
+    )
+
+
 def _with_hour(events: DataFrame) -> DataFrame:
     return events.withColumn("hour_of_day", hour_of_day(F.col("event_time")))
 

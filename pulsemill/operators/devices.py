@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.times import period_number, seconds_between
+from pulsemill.operators.events import clean_messages
 from pulsemill.schema import ARRIVAL, SENSOR
 
 SILENCE = timedelta(minutes=30)
 
 
-def latest_readings(arrivals: DataFrame) -> DataFrame:
-    """Each sensor's newest event, by event time and then by arrival, with its count so far."""
+def latest_readings(messages: DataFrame) -> DataFrame:
+    """Each sensor's newest clean event, by its own time and then by arrival, and their count."""
     newest = F.max(F.struct("event_time", *ARRIVAL, "event_id", "event_duration", "value"))
     return (
-        arrivals.dropna(subset=list(SENSOR))
+        clean_messages(messages)
+        .dropna(subset=list(SENSOR))
         .groupBy(*SENSOR)
         .agg(
             newest["event_id"].alias("last_event_id"),

@@ -1,112 +1,28 @@
-"""Views of the duration distribution that audit or extend the daily report."""
-
-from collections.abc import Sequence
+"""Views of the untrimmed duration distribution that extend the daily report."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import (
-    absolute_deviation,
-    is_finite,
-    sketched_percentile,
-    within_sigmas,
-)
-from pulsemill.operators import report
-from pulsemill.operators.report import STANDARD, ReportRules
+from pulsemill.operators.report import STANDARD, ReportRules, measured_rows
 from pulsemill.schema import DAY_AND_TYPE
+from pulsemill.skew.groups import Groups
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import first_rows, with_preceding
-from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantiles
+from pulsemill.skew.ordered import Running, first_rows, with_preceding_in_groups
+from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
 from pulsemill.workspace import materialize
 
-# Turns the median absolute deviation of normal data into its standard deviation.
-_MEDIAN_DEVIATION_TO_SIGMA = 1.4826
 # A KLL sketch of this size is exact up to as many rows, and then errs by about 0.1% in rank.
 _SKETCH_SIZE = 4096
 
 
-def measured_rows(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The report's input without NaN and infinite durations, which have no place on a scale."""
-    return report.report_input(events, rules.zone).where(is_finite(F.col("event_duration")))
-
-
-def trimmed_quantiles(
-    events: DataFrame,
-    shares: Sequence[float] = (0.5, 0.9, 0.95, 0.99),
-    rules: ReportRules = STANDARD,
-) -> DataFrame:
-    """Exact percentiles and the maximum of the durations that the report keeps."""
-    qualified = report.qualified_rows(measured_rows(events, rules), rules)
-    wanted = {f"{report.percentile_label(share)}_duration": share for share in shares}
-    return exact_quantiles(
-        report.trim_outliers(qualified, rules),
-        DAY_AND_TYPE,
-        F.col("event_duration"),
-        {**wanted, "max_duration": 1},
-    ).withColumnRenamed(GROUP_ROWS, "surviving_rows")
-
-
-def robust_percentile(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The exact daily percentile after a trim by medians, which huge durations cannot widen."""
-    duration, median = F.col("event_duration"), F.col("median_duration")
-    rows = report.qualified_rows(measured_rows(events, rules), rules)
-    rows = rows.select(*DAY_AND_TYPE, "event_duration")
-
-    def quantile(of: DataFrame, number: Column, name: str, share: float) -> DataFrame:
-        # What earlier passes found is constant within a group, so it rides along as a key.
-        return exact_quantiles(of, of.drop("event_duration").columns, number, {name: share})
-
-    centres = quantile(rows, duration, "median_duration", 0.5).drop(GROUP_ROWS)
-    centred = report.attach_daily_stats(rows, centres)
-    spreads = quantile(centred, absolute_deviation(duration, median), "median_deviation", 0.5)
-    scaled = report.attach_daily_stats(rows, spreads.withColumnRenamed(GROUP_ROWS, "event_rows"))
-    reach = rules.sigmas * _MEDIAN_DEVIATION_TO_SIGMA
-    survivors = scaled.where(within_sigmas(duration, median, F.col("median_deviation"), reach))
-    return quantile(survivors, duration, rules.percentile_column, rules.percentile).select(
-        *DAY_AND_TYPE,
-        "median_duration",
-        "median_deviation",
-        F.col(GROUP_ROWS).alias("surviving_rows"),
-        (F.col("event_rows") - F.col(GROUP_ROWS)).alias("removed_rows"),
-        rules.percentile_column,
-    )
-
-
-def trim_sensitivity(
-    events: DataFrame, limits: Sequence[int] = (2, 3, 4, 5), rules: ReportRules = STANDARD
-) -> DataFrame:
-    """What each outlier limit would remove and report, for all limits in one aggregation."""
-    duration = F.col("event_duration")
-    is_high = duration > F.col("mean_duration")
-
-    def outcome(sigmas: int) -> Column:
-        kept = report.survives(sigmas)
-        percentile = sketched_percentile(F.when(kept, duration), rules.percentile)
-        return F.struct(
-            F.lit(sigmas).alias("sigmas"),
-            F.count_if(~kept & ~is_high).alias("removed_low"),
-            F.count_if(~kept & is_high).alias("removed_high"),
-            F.count_if(kept).alias("surviving_rows"),
-            percentile.alias(rules.percentile_column),
-        )
-
-    return (
-        report.qualified_rows(measured_rows(events, rules), rules)
-        .groupBy(*DAY_AND_TYPE)
-        .agg(F.array(*map(outcome, limits)).alias("outcomes"))
-        .select(*DAY_AND_TYPE, F.inline("outcomes"))
-    )
-
-
 def slowest_devices(
     events: DataFrame, count: int = 5, min_rows: int = 20, rules: ReportRules = STANDARD
 ) -> DataFrame:
     """The devices with the highest exact, untrimmed percentile within each type and day."""
     percentile = rules.percentile_column
-    rows = measured_rows(events, rules).where(F.col("device_id").isNotNull())
-    per_device = exact_quantiles(
-        rows, (*DAY_AND_TYPE, "device_id"), F.col("event_duration"), {percentile: rules.percentile}
-    )
+    rows = measured_rows(events, rules.zone).where(F.col("device_id").isNotNull())
+    devices = Groups.measure(rows, (*DAY_AND_TYPE, "device_id"))
+    per_device = exact_quantile(devices, F.col("event_duration"), rules.percentile, percentile)
     contenders = per_device.where(F.col(GROUP_ROWS) >= min_rows)
     placed = first_rows(contenders, DAY_AND_TYPE, [F.desc(percentile), "device_id"], count, "place")
     return placed.select(
@@ -158,12 +74,9 @@ def daily_drift(events: DataFrame) -> DataFrame:
         F.sum("now").alias("event_rows"), F.sum("before").alias("previous_rows")
     )
     comparable = sizes.where((F.col("event_rows") > 0) & (F.col("previous_rows") > 0))
-    climbed = with_preceding(
-        steps,
-        DAY_AND_TYPE,
-        ["event_duration"],
-        sums={"now_below": F.col("now"), "before_below": F.col("before")},
-    )
+    below = {f"{name}_below": Running(F.sum, F.col(name)) for name in ("now", "before")}
+    pairs = Groups.measure(steps, DAY_AND_TYPE)
+    climbed = with_preceding_in_groups(pairs, ["event_duration"], below).fillna(0, list(below))
     share_now = (F.col("now_below") + F.col("now")) / F.col("event_rows")
     share_before = (F.col("before_below") + F.col("before")) / F.col("previous_rows")
     return (
@@ -178,7 +91,7 @@ def rolling_percentile(
     events: DataFrame, days: int = 7, rules: ReportRules = STANDARD
 ) -> DataFrame:
     """The untrimmed percentile over each day and those before it, from one sketch per day."""
-    daily = measured_rows(events, rules).groupBy(*DAY_AND_TYPE)
+    daily = measured_rows(events, rules.zone).groupBy(*DAY_AND_TYPE)
     sketches = daily.agg(
         F.count("*").alias("event_rows"),
         F.kll_sketch_agg_double("event_duration", _SKETCH_SIZE).alias("sketch"),

@@ -77,12 +77,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """The valid events among the messages, each with its arrival time and position."""
-    return valid_events(parse_messages(messages)).select(*ARRIVAL, *EVENT_COLUMNS)
+    return parse_messages(messages).where(is_clean()).select(*ARRIVAL, *EVENT_COLUMNS)
 
 
 def clean_events(messages: DataFrame) -> DataFrame:
     """The valid events among the messages, as rows of the event table."""
-    return valid_events(parse_messages(messages)).select(*EVENT_COLUMNS)
+    return parse_messages(messages).where(is_clean()).select(*EVENT_COLUMNS)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:

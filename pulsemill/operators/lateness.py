@@ -9,12 +9,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import PERCENTILE_ACCURACY
+from pulsemill.functions.sketches import PERCENTILE_ACCURACY
 from pulsemill.functions.times import DAY, period_number, seconds_between
 from pulsemill.operators.report import percentile_label
 from pulsemill.operators.windows import tumbling_window
-from pulsemill.skew.ordered import with_preceding
-from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantiles
+from pulsemill.skew.groups import Groups
+from pulsemill.skew.ordered import Running, with_preceding, with_preceding_in_groups
+from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
 from pulsemill.workspace import materialize
 
 # The ingest job's defaults: how long a window waits, and how often new input is taken.
@@ -62,8 +63,8 @@ def watermark_losses(
         cells,
         [],
         ["batch", "window"],
-        maxima={"newest": F.col("newest")},
         slices=[F.floor(F.col("batch") / (DAY / batch_interval)), F.col("batch")],
+        totals={"newest": Running(F.max, F.col("newest"))},
     )
     overdue = seconds_between(F.col("window.end"), F.col("newest"))
     lost = [F.sum(F.when(overdue >= delay, F.col("events"))) for delay in delays]
@@ -87,10 +88,11 @@ def clock_audit(arrivals: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFr
     """Per device, how far its clock leads the broker's and how many events came out of order."""
     clocks = materialize(arrivals.select("device_id", "broker_time", "event_time").dropna())
     lead = seconds_between(F.col("broker_time"), F.col("event_time"))
-    medians = exact_quantiles(clocks, ["device_id"], lead, {"median_lead_seconds": 0.5})
+    devices = Groups.measure(clocks, ["device_id"])
+    medians = exact_quantile(devices, lead, 0.5, "median_lead_seconds")
     # Events that arrive together sort by their own time, so none of them overtakes another.
-    timeline = with_preceding(
-        clocks, ["device_id"], ["broker_time", "event_time"], maxima={"newest": F.col("event_time")}
+    timeline = with_preceding_in_groups(
+        devices, ["broker_time", "event_time"], {"newest": Running(F.max, F.col("event_time"))}
     )
     counts = timeline.groupBy("device_id").agg(
         F.max(lead).alias("max_lead_seconds"),

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pulsemill.functions import measures
 from pulsemill.operators.series import series_points
 from pulsemill.skew import limits
+from pulsemill.skew.groups import Groups
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import with_preceding
+from pulsemill.skew.ordered import Running, with_preceding_in_groups
 from pulsemill.workspace import materialize
 
 # Send the task code with the job, so that executors need not have this package installed.
@@ -79,7 +80,8 @@ def _long_segments(points: DataFrame) -> DataFrame:
 def _best_splits(points: DataFrame, min_points: int, min_saving: float) -> DataFrame:
     """One row per segment, with the time at which its second half starts, if it splits."""
     distance = F.col("level") - F.col("mean_value")
-    summed = with_preceding(points, _SEGMENT, ["time"], sums={"left": F.lit(1), "lead": distance})
+    sums = {"left": Running(F.sum, F.lit(1)), "lead": Running(F.sum, distance)}
+    summed = with_preceding_in_groups(Groups.measure(points, _SEGMENT), ["time"], sums)
     size, left = F.col("points"), F.col("left")
     saving = F.try_divide(F.col("lead") ** 2 * size, F.col("cost") * left * (size - left))
     saving = F.round(saving, _DECIMALS)

@@ -21,7 +21,7 @@ from pulsemill.functions.times import (
 )
 from pulsemill.schema import POSITION
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import with_preceding
+from pulsemill.skew.ordered import Running, with_preceding
 from pulsemill.workspace import materialize
 
 EVENTS_SINK = "events"
@@ -55,8 +55,8 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         messages.select(*POSITION, "broker_time"),
         ["partition_id"],
         ["message_offset"],
-        maxima={"previous": F.struct("message_offset", "broker_time")},
         slices=_offset_slices(offset),
+        totals={"previous": Running(F.max, F.struct("message_offset", "broker_time"))},
     )
     return linked.where(offset - previous > 1).select(
         "partition_id",
@@ -79,8 +79,8 @@ def consumer_lag(messages: DataFrame, log: DataFrame) -> DataFrame:
         arrivals.unionByName(commits, allowMissingColumns=True),
         ["partition_id"],
         ["time", "is_commit"],
-        maxima={"end_offset": F.col("end_offset")},
         slices=[period_number(time, DAY), period_number(time, MINUTE)],
+        totals={"end_offset": Running(F.max, F.col("end_offset"))},
     )
     lag = F.greatest(F.col("end_offset") - F.col("until_offset"), F.lit(0)).alias("offset_lag")
     return timeline.where("is_commit").select(
@@ -112,8 +112,8 @@ def sink_coverage(messages: DataFrame, log: DataFrame) -> DataFrame:
         held.join(starts, ["partition_id", "word"], "full").fillna(0, ["held", *sinks]),
         ["partition_id"],
         ["word"],
-        maxima={f"{sink}_reach": F.col(f"{sink}_reach") for sink in sinks},
         slices=[F.shiftright(word, 22)],
+        totals={f"{sink}_reach": Running(F.max, F.col(f"{sink}_reach")) for sink in sinks},
     )
 
     events, metrics = (F.col(sink).bitwiseOR(_bits_below(F.col(f"{sink}_reach"))) for sink in sinks)
@@ -144,8 +144,8 @@ def processing_latency(messages: DataFrame, log: DataFrame) -> DataFrame:
         deliveries.unionByName(steps.select(*_CONSUMER, "message_offset", step), True),
         _CONSUMER,
         ["message_offset", "broker_time"],
-        maxima={"step": F.col("step")},
         slices=_offset_slices(F.col("message_offset")),
+        totals={"step": Running(F.max, F.col("step"))},
     )
     latency = seconds_between(F.col("broker_time"), F.col("step.committed_at"))
     return (

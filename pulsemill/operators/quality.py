@@ -12,8 +12,8 @@ from pulsemill.functions.rows import once
 from pulsemill.functions.times import calendar_day
 from pulsemill.operators.events import has_positive_duration, has_time, is_clean, parse_messages
 from pulsemill.schema import EVENT_COLUMNS, NUMBER_FIELDS, SENSOR, TEXT_FIELDS
+from pulsemill.skew.groups import SLICE, Groups
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import SLICE, slice_groups
 
 
 def preview_rows(table: DataFrame, count: int, order: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +99,7 @@ def stuck_runs(events: DataFrame, min_readings: int = 10) -> DataFrame:
     """
     order = ["event_time", "value"]
     readings = events.select(*SENSOR, *order).dropna().where(is_finite(F.col("value")))
-    pieces = _runs_within_slices(slice_groups(readings, SENSOR, order), order)
+    pieces = _runs_within_slices(Groups.measure(readings, SENSOR).in_slices(order), order)
     long_enough = F.col("readings") >= min_readings
     return _join_pieces(pieces.where(long_enough | F.col("at_edge"))).where(long_enough)
 
@@ -170,19 +170,23 @@ def reject_rates(messages: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every top-level field and JSON type in the payloads, and whether the schema expects it."""
-    scan = payloads.scan_members(payloads.decode_payload(F.col("value")))
-    members = messages.select("broker_time", once(scan).alias("scan")).select(
-        "broker_time", F.inline(payloads.scanned_member_types(F.col("scan")))
+    shape = payloads.payload_shape(payloads.decode_payload(F.col("value")))
+    shapes = messages.groupBy(shape.alias("shape")).agg(
+        F.count("*").alias("messages"),
+        F.min("broker_time").alias("first_seen"),
+        F.max("broker_time").alias("last_seen"),
     )
+    scanned = shapes.withColumn("scan", once(payloads.scan_members(F.col("shape"))))
+    members = scanned.select("*", F.inline(payloads.scanned_member_types(F.col("scan"))))
     name, json_type = F.col("field_name"), F.col("json_type")
     expected_text = name.isin(*TEXT_FIELDS) & json_type.isin("string", "null")
     expected_number = name.isin(*NUMBER_FIELDS) & json_type.isin("number", "null")
     return (
         members.groupBy("field_name", "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("broker_time").alias("first_seen"),
-            F.max("broker_time").alias("last_seen"),
+            F.sum("messages").alias("messages"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
         .withColumn("expected", expected_text | expected_number)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions import measures
+from pulsemill.functions.sketches import has_distinct, sketched_percentile
 from pulsemill.functions.times import UTC, day_hours
 from pulsemill.operators.events import (
     ensure_event_time,
@@ -64,6 +65,11 @@ def report_input(events: DataFrame, zone: str = UTC) -> DataFrame:
     return dated_events(events, zone).where(F.col("device_type").isNotNull())
 
 
+def measured_rows(events: DataFrame, zone: str = UTC) -> DataFrame:
+    """The report's input without NaN and infinite durations, which have no place on a scale."""
+    return report_input(events, zone).where(measures.is_finite(F.col("event_duration")))
+
+
 def duration_moments() -> list[Column]:
     """Aggregates: ``event_rows``, ``mean_duration`` and ``std_duration``, repeats included."""
     duration = F.col("event_duration")
@@ -96,16 +102,18 @@ def min_volume_gate(groups: DataFrame, rules: ReportRules = STANDARD) -> DataFra
     return groups.where(F.col("events_per_day") >= rules.min_events)
 
 
+def qualified_moments(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
+    """The moments of the groups that pass the volume gate, found without shuffling any id."""
+    passes = has_distinct("event_id", rules.min_events).alias("passes")
+    groups = rows.groupBy(*DAY_AND_TYPE).agg(*duration_moments(), passes)
+    return groups.where("passes").drop("passes")
+
+
 def attach_daily_stats(rows: DataFrame, statistics: DataFrame) -> DataFrame:
     """Put each group's statistics on its rows, and drop the rows of other groups."""
     return Lookup.of(statistics, DAY_AND_TYPE).attach(rows)
 
 
-def qualified_rows(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The rows of the groups that pass the volume gate, each with its group's statistics."""
-    return attach_daily_stats(rows, min_volume_gate(daily_statistics(rows), rules))
-
-
 def survives(sigmas: float) -> Column:
     """Whether a row that carries its group's statistics is kept; null in a one-row group."""
     return measures.within_sigmas(
@@ -120,7 +128,7 @@ def trim_outliers(rows_with_stats: DataFrame, rules: ReportRules = STANDARD) ->
 
 def daily_percentile(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     """The percentile of each group's durations."""
-    percentile = measures.sketched_percentile(F.col("event_duration"), rules.percentile)
+    percentile = sketched_percentile(F.col("event_duration"), rules.percentile)
     return rows.groupBy(*DAY_AND_TYPE).agg(percentile.alias(rules.percentile_column))
 
 
@@ -205,7 +213,7 @@ def flag_outliers(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame
 
 def exclusions(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     """Count every row under the first reason that keeps it from the percentile, or as used."""
-    passed = min_volume_gate(daily_statistics(report_input(events, rules.zone)), rules)
+    passed = qualified_moments(report_input(events, rules.zone), rules)
     rows = with_event_date(ensure_event_time(events), rules.zone)
     outcome = (
         F.when(~has_time(), "no_time")

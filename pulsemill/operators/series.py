@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions import measures
 from pulsemill.functions.times import DAY, MINUTE, micros, period_number, seconds
-from pulsemill.skew.ordered import with_preceding
+from pulsemill.skew.ordered import Running, with_preceding
 
 # How many baselines long the stretches are into which a series is cut to look for alerts.
 _BASELINES_PER_STRETCH = 24
@@ -49,7 +49,7 @@ def window_gaps(metrics: DataFrame) -> DataFrame:
     )
     day = F.floor(minute / (DAY // MINUTE))
     linked = with_preceding(
-        present, ["device_type"], ["minute"], maxima={"previous": minute}, slices=[day]
+        present, ["device_type"], ["minute"], [day], {"previous": Running(F.max, minute)}
     )
     return linked.where(minute - previous > 1).select(
         "device_type",

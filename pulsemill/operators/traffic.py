@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.payloads import payload_bytes
 from pulsemill.functions.rows import fingerprint
 from pulsemill.functions.times import MINUTE, period_start, seconds
-from pulsemill.operators.durations import measured_rows
 from pulsemill.operators.events import is_clean, parse_messages
-from pulsemill.operators.report import STANDARD, ReportRules, duration_moments
-from pulsemill.schema import DAY_AND_TYPE
 
 
 def partition_totals(messages: DataFrame) -> DataFrame:
@@ -38,30 +35,6 @@ def ingest_rates(messages: DataFrame) -> DataFrame:
     )
 
 
-def running_daily_statistics(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The report's untrimmed statistics and whether each group has passed the volume gate.
-
-    A stream cannot count distinct values, so the first sighting of each id is added as a row of
-    its own and those rows are counted. Exactness at any lateness keeps every id in the state.
-    """
-    rows = measured_rows(events, rules)
-    first_sightings = rows.select(*DAY_AND_TYPE, "event_id").dropDuplicates()
-    event_rows, mean, deviation = duration_moments()
-    volume = F.count("event_id")
-    return (
-        rows.select(*DAY_AND_TYPE, "event_duration")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*DAY_AND_TYPE)
-        .agg(
-            event_rows,
-            volume.alias("events_per_day"),
-            (volume >= rules.min_events).alias("qualified"),
-            mean,
-            deviation,
-        )
-    )
-
-
 def delivery_balance(sent: DataFrame, received: DataFrame) -> DataFrame:
     """Per type, the events sent and received, and how many were lost or came too often."""
     # The clock text is rewritten on publishing, so an event is recognised by everything else.

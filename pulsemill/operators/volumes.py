@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import finite
+from pulsemill.functions.sketches import distinct_sketch
 from pulsemill.functions.times import DAY, HOUR, period_start
 from pulsemill.operators import report
 from pulsemill.operators.events import filter_valid_time, valid_events, with_event_date
@@ -13,15 +14,6 @@ from pulsemill.operators.report import STANDARD, ReportRules
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.ordered import first_rows
 
-# 2**14 registers give a standard error of 0.8%, in at most 16 KB per sketch.
-_REGISTER_BITS = 14
-
-
-def distinct_sketch(name: str) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of a column's non-null values."""
-    # The sketch would skip empty text, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _REGISTER_BITS)
-
 
 def daily_sketches(events: DataFrame) -> DataFrame:
     """Per type and day, the row count and sketches of the event ids and device ids."""

@@ -7,9 +7,9 @@ an append sink receives each window once, when the watermark reaches its end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import finite, sketched_percentile
+from pulsemill.functions.measures import finite
+from pulsemill.functions.sketches import distinct_sketch, sketched_percentile
 from pulsemill.operators.report import STANDARD, ReportRules
-from pulsemill.operators.volumes import distinct_sketch
 from pulsemill.schema import POSITION
 from pulsemill.skew.lookup import null_safe_join
 
@@ -57,7 +57,8 @@ def deduplicated_window_average(events: DataFrame, size: str = WINDOW) -> DataFr
     remembered for exactly as long as its window is open.
     """
     anonymous = F.col("event_id").isNull()
-    distinct = events.select(
+    # Unlike dropDuplicates, an aggregate merges a flood of copies before they are shuffled.
+    distinct = events.groupBy(
         tumbling_window(size),
         "device_type",
         "event_id",
@@ -65,7 +66,7 @@ def deduplicated_window_average(events: DataFrame, size: str = WINDOW) -> DataFr
         # Stream state compares bytes, and adding zero gives -0.0 the bytes of 0.0.
         (F.col("value") + 0.0).alias("value"),
         *(F.when(anonymous, F.col(name)).alias(name) for name in POSITION),
-    ).dropDuplicates()
+    ).count()
     return distinct.groupBy("window", "device_type").agg(
         F.count("*").alias("event_rows"), F.avg("value").alias("avg_value")
     )

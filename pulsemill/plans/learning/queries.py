@@ -10,8 +10,8 @@ from pulsemill.models import clusters
 from pulsemill.models.daily_cycle import forecast_day
 from pulsemill.models.device_types import TypeClassifier
 from pulsemill.models.norms import DurationLimits
-from pulsemill.operators.durations import measured_rows
 from pulsemill.operators.events import has_time
+from pulsemill.operators.report import measured_rows
 from pulsemill.plans import tables
 from pulsemill.schema import SENSOR
 from pulsemill.sources.tables import read_table

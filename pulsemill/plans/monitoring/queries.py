@@ -9,25 +9,25 @@ from pulsemill.plans import tables
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sink was behind in every partition whenever it committed a batch."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
+    messages, commit_log = tables.positions(spark, data_dir), tables.sink_batches(spark, data_dir)
     return offsets.consumer_lag(messages, commit_log)
 
 
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages waited between the broker and each sink's commit, minute by minute."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
+    messages, commit_log = tables.positions(spark, data_dir), tables.sink_batches(spark, data_dir)
     return offsets.processing_latency(messages, commit_log)
 
 
 def sink_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages reached both sinks, one of them or neither."""
-    messages, commit_log = tables.messages(spark, data_dir), tables.sink_batches(spark, data_dir)
+    messages, commit_log = tables.positions(spark, data_dir), tables.sink_batches(spark, data_dir)
     return offsets.sink_coverage(messages, commit_log)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the topic, as a sign of lost messages."""
-    return offsets.offset_gaps(tables.messages(spark, data_dir))
+    return offsets.offset_gaps(tables.positions(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

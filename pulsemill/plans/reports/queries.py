@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.report import run_daily_report
 from pulsemill.jobs.upkeep import sketch_table
-from pulsemill.operators import clipping, durations, report, volumes
+from pulsemill.operators import durations, report, trims, volumes
 from pulsemill.plans import tables
 from pulsemill.workspace import new_folder
 
@@ -48,22 +48,22 @@ def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact trimmed percentiles for the report's groups, to audit the sketched figure."""
-    return durations.trimmed_quantiles(tables.stored_events(spark, data_dir))
+    return trims.trimmed_quantiles(tables.stored_events(spark, data_dir))
 
 
 def robust_daily_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily percentile with an outlier limit based on medians."""
-    return durations.robust_percentile(tables.stored_events(spark, data_dir))
+    return trims.robust_percentile(tables.stored_events(spark, data_dir))
 
 
 def trim_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How limits of two to five deviations change the rows removed and the percentile."""
-    return durations.trim_sensitivity(tables.stored_events(spark, data_dir))
+    return trims.trim_sensitivity(tables.stored_events(spark, data_dir))
 
 
 def iterative_sigma_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trim repeated to the end, so that huge outliers cannot hide smaller ones."""
-    return clipping.sigma_clip(tables.stored_events(spark, data_dir))
+    return trims.sigma_clip(tables.stored_events(spark, data_dir))
 
 
 def slowest_devices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pulsemill.jobs.publish import start_publishing
 from pulsemill.jobs.validate import run_validation
 from pulsemill.operators import events, quality, report, windows
 from pulsemill.plans import tables
-from pulsemill.plans.streams.queries import RESTARTED_AT, SUBSCRIBED_AT
+from pulsemill.plans.streams.queries import RESTARTED_AT, SUBSCRIBED_AT, stream_ingest
 from pulsemill.schema import DAY_AND_TYPE, PAYLOAD_FIELDS, POSITION
 from pulsemill.skew.lookup import null_safe_join
 from pulsemill.sources.synthetic import Fleet
@@ -80,8 +80,8 @@ def store_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A load test as large as the event table, which holds none of its data."""
-    return Fleet().table(spark, tables.stored_events(spark, data_dir).count(), SUBSCRIBED_AT)
+    """Synthetic events with the peaks and lulls of the stored ones, to share as a load test."""
+    return Fleet().paced_like(tables.stored_events(spark, data_dir))
 
 
 def validate_output(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,6 +314,21 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def ingest_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type, the events that the ingest job stored and how many windows it has published."""
+    closed = F.col("closed")
+    return (
+        stream_ingest(spark, data_dir)
+        .groupBy("device_type")
+        .agg(
+            F.sum("event_rows").alias("event_rows"),
+            F.count_if(closed).alias("closed_windows"),
+            F.count_if(~closed).alias("open_windows"),
+            F.max(F.when(closed, F.col("window_end"))).alias("published_until"),
+        )
+    )
+
+
 def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.report_input(tables.stored_events(spark, data_dir)).select(*_MEASURED)
 

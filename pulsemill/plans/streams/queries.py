@@ -18,7 +18,6 @@ from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic, KafkaTopic, replay
 from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
 from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.silences import SilenceWatch
 from pulsemill.streaming.sinks import Sink, finish
 from pulsemill.workspace import new_folder
 
@@ -68,7 +67,7 @@ def subscribe_from_latest(
 ) -> DataFrame:
     """What a subscriber receives from each partition if it joins at the latest offsets."""
     sink = _new_sink(spark, "partition_totals")
-    offsets = latest_offsets(tables.messages(spark, data_dir), subscribed_at)
+    offsets = latest_offsets(tables.positions(spark, data_dir), subscribed_at)
     messages = subscriptions.stream_from(tables.topic(data_dir), offsets, sink)
     finish(views.PARTITION_TOTALS.start(messages, sink))
     return views.PARTITION_TOTALS.read(spark, sink)
@@ -83,7 +82,7 @@ def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the event table to a message folder, and show each payload with what it decodes to."""
+    """Publish the event table to a message folder, and show each payload beside its fields."""
     topic = FolderTopic(new_folder(spark, "topic"))
     publish.publish_events(tables.stored_events(spark, data_dir), topic)
     text = decode_payload(F.col("payload")).alias("payload")
@@ -161,7 +160,7 @@ def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that fell silent for more than half an hour, and when they came back."""
-    return _caught_up(spark, data_dir, SilenceWatch())
+    return _caught_up(spark, data_dir, views.SILENCES)
 
 
 def ingest_rate_and_errors(spark: SparkSession, data_dir: str) -> DataFrame:

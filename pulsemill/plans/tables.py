@@ -25,6 +25,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic(data_dir).read(spark)
 
 
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The position and arrival time of all messages of the archived topic."""
+    return topic(data_dir).positions(spark)
+
+
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table."""
     return read_table(spark, path(data_dir, "stored_events"))

@@ -5,29 +5,30 @@ that carries the totals of the slices before it.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.skew import limits
-from pulsemill.skew.lookup import Lookup
-from pulsemill.workspace import materialize
+from pulsemill.skew.groups import SLICE, Groups
 
-SLICE = "_slice"
 _IS_ROW = "_is_row"
 _SOURCE = "_source"
 
-_Folds = Mapping[str, Callable[[str], Column]]
+
+class Running(NamedTuple):
+    """An aggregate that can be applied to its own results, such as ``F.sum``, and its input."""
+
+    fold: Callable[[str], Column]
+    of: Column
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
-    slices: Sequence[Column] = (),
+    slices: Sequence[Column],
+    totals: Mapping[str, Running],
 ) -> DataFrame:
     """Add to each row aggregates over the rows that come before it in its group.
 
@@ -35,31 +36,25 @@ def with_preceding(
         rows: The rows to scan.
         keys: The columns that define a group.
         order: The columns that order a group, ascending.
-        sums: New column names and what to add up; 0 where nothing comes before.
-        maxima: New column names and what to take the greatest of; null where nothing does.
         slices: Expressions, from coarse to fine, that never fall along ``order`` and bound the
-            size of a slice, such as the day of a series with one row per minute. Without them
-            the groups are measured and cut by :func:`slice_groups`, which scans ``rows`` again.
+            size of a slice, such as the day of a series with one row per minute.
+        totals: The columns to set. They are null where nothing comes before.
     """
-    sums, maxima = sums or {}, maxima or {}
-    folds = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
-    rows = rows.withColumns({**sums, **maxima})
-    if slices:
-        levels = {f"{SLICE}{depth}": column for depth, column in enumerate(slices)}
-        scanned = _scan(rows.withColumns(levels), keys, list(levels), order, folds).drop(*levels)
-    else:
-        small, large = _cut_large_groups(rows, keys, order)
-        scanned = _scan(small, keys, [], order, folds)
-        if large is not None:
-            scanned = scanned.unionByName(_scan(large, keys, [SLICE], order, folds).drop(SLICE))
-    return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in sums})
-
-
-def slice_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a ``SLICE`` number that rises along ``order`` and cuts large groups into even pieces."""
-    small, large = _cut_large_groups(rows, keys, order)
-    whole = small.withColumn(SLICE, F.lit(0))
-    return whole if large is None else whole.unionByName(large)
+    levels = {f"{SLICE}{depth}": column for depth, column in enumerate(slices)}
+    inputs = {name: total.of for name, total in totals.items()}
+    return _scan(rows.withColumns(levels | inputs), keys, list(levels), order, totals).drop(*levels)
+
+
+def with_preceding_in_groups(
+    groups: Groups, order: Sequence[str], totals: Mapping[str, Running]
+) -> DataFrame:
+    """:func:`with_preceding` for rows in which no expression bounds the size of a slice."""
+    scanned = with_preceding(groups.small, groups.keys, order, [], totals)
+    if groups.large is None:
+        return scanned
+    sliced = groups.large_in_slices(order)
+    large = with_preceding(sliced, groups.keys, order, [F.col(SLICE)], totals)
+    return scanned.unionByName(large.drop(SLICE))
 
 
 def first_rows(
@@ -77,35 +72,22 @@ def first_rows(
     return first_of(rows.drop(_SOURCE), *keys)
 
 
-def _cut_large_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    sizes = rows.groupBy(*keys).count()
-    large = Lookup.of(sizes.where(F.col("count") > limits.group_rows(rows.sparkSession)), keys)
-    if large.is_empty:
-        return rows, None
-    # The source partition breaks ties, so that even a run of identical rows is cut. Range bounds
-    # come from a sample, hence the result is stored: every reader must see the same slices.
-    ranged = (
-        large.keep(rows)
-        .withColumn(_SOURCE, F.spark_partition_id())
-        .repartitionByRange(*keys, *order, _SOURCE)
-        .withColumn(SLICE, F.spark_partition_id())
-        .drop(_SOURCE)
-    )
-    return large.exclude(rows), materialize(ranged)
-
-
 def _scan(
-    rows: DataFrame, keys: Sequence[str], levels: list[str], order: Sequence[str], folds: _Folds
+    rows: DataFrame,
+    keys: Sequence[str],
+    levels: list[str],
+    order: Sequence[str],
+    totals: Mapping[str, Running],
 ) -> DataFrame:
+    folds = {name: total.fold(name) for name, total in totals.items()}
     if not levels:
-        earlier = (
-            Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return rows.withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: fold.over(earlier) for name, fold in folds.items()})
     piece = [*keys, *levels]
-    totals = rows.groupBy(*piece).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    headers = _scan(totals, keys, levels[:-1], levels[-1:], folds).withColumn(_IS_ROW, F.lit(False))
-    headed = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(headers, allowMissingColumns=True)
-    return _scan(headed, piece, [], [_IS_ROW, *order], folds).where(_IS_ROW).drop(_IS_ROW)
+    pieces = rows.groupBy(*piece).agg(*(fold.alias(name) for name, fold in folds.items()))
+    headers = _scan(pieces, keys, levels[:-1], levels[-1:], totals)
+    headed = rows.withColumn(_IS_ROW, F.lit(True)).unionByName(
+        headers.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True
+    )
+    return _scan(headed, piece, [], [_IS_ROW, *order], totals).where(_IS_ROW).drop(_IS_ROW)

@@ -1,121 +1,43 @@
-"""Exact nearest-rank quantiles for groups of any size.
+"""Exact nearest-rank quantiles where most groups are small and a few may be huge."""
 
-Small groups are sorted. For a large group, each wanted rank has a search: a range of values that
-holds it. A histogram pass shrinks the range to the one bucket with that rank, which shuffles
-only counts, until the range holds a single value or few enough rows to sort.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import nearest_rank
-from pulsemill.skew import limits
-from pulsemill.skew.lookup import Lookup
-from pulsemill.workspace import materialize
+from pulsemill.skew.groups import Groups
+from pulsemill.skew.histograms import describe_groups
 
 GROUP_ROWS = "group_rows"
-_BUCKETS = 2048
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], number: Column, shares: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with ``GROUP_ROWS`` and, per name in ``shares``, that quantile.
+def exact_quantile(groups: Groups, number: Column, share: float, name: str) -> DataFrame:
+    """One row per group: its ``GROUP_ROWS``, and as ``name`` the finite ``number`` at that share.
 
-    A quantile is the value at ascending rank ``ceil(share * n)``. ``number`` must be finite.
+    The rank is ``ceil(share * rows)``. Small groups are sorted, and large ones read off histograms.
     """
-    numbers = rows.select(*keys, number.cast("double").alias("number"))
-    limit = limits.group_rows(rows.sparkSession)
-    large = Lookup.of(numbers.groupBy(*keys).agg(*_range()).where(F.col("inside") > limit), keys)
-    quantiles = _by_sorting(large.exclude(numbers), keys, shares)
-    if large.is_empty:
+    quantiles = _by_sorting(groups.small, groups.keys, number.cast("double"), share, name)
+    if groups.large is None:
         return quantiles
-    return quantiles.unionByName(_by_searching(numbers, large.table, keys, shares, limit))
-
-
-def _range() -> list[Column]:
-    return [
-        F.min("number").alias("low"),
-        F.max("number").alias("high"),
-        F.count("*").alias("inside"),
-    ]
-
-
-def _by_sorting(numbers: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    ascending = Window.partitionBy(*keys).orderBy("number")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = numbers.withColumns(
-        {"place": F.row_number().over(ascending), GROUP_ROWS: F.count("*").over(whole)}
+    of_large_groups = describe_groups(
+        groups.large,
+        groups.keys,
+        number,
+        lambda numbers: {GROUP_ROWS: numbers.size, name: numbers.quantile(share)},
+        f"{GROUP_ROWS} long, {name} double",
     )
+    return quantiles.unionByName(of_large_groups)
 
-    def pick(share: float) -> Column:
-        at_rank = F.col("place") == nearest_rank(share, F.col(GROUP_ROWS))
-        return F.min(F.when(at_rank, F.col("number")))
-
-    return ranked.groupBy(*keys, GROUP_ROWS).agg(
-        *(pick(share).alias(name) for name, share in shares.items())
-    )
 
-
-def _by_searching(
-    numbers: DataFrame,
-    ranges: DataFrame,
-    keys: Sequence[str],
-    shares: Mapping[str, float],
-    limit: int,
+def _by_sorting(
+    rows: DataFrame, keys: Sequence[str], number: Column, share: float, name: str
 ) -> DataFrame:
-    wanted = [
-        F.struct(F.lit(name).alias("name"), nearest_rank(share, F.col("inside")).alias("rank"))
-        for name, share in shares.items()
-    ]
-    searches = ranges.select("*", F.col("inside").alias(GROUP_ROWS), F.inline(F.array(*wanted)))
-    undecided = F.col("low") < F.col("high")
-    too_wide = undecided & (F.col("inside") > limit)
-    while not (wide := Lookup(searches.where(too_wide), keys)).is_empty:
-        narrowed = _narrow(_in_range(numbers, wide), keys)
-        searches = materialize(searches.where(~too_wide).unionByName(narrowed))
-
-    ascending = Window.partitionBy(*keys, "name").orderBy("number")
-    sorted_out = (
-        _in_range(numbers, Lookup(searches.where(undecided), keys))
-        .withColumn("place", F.row_number().over(ascending))
-        .where(F.col("place") == F.col("rank"))
-        .drop("place")
-    )
-    found = searches.where(~undecided).withColumn("number", F.col("low")).unionByName(sorted_out)
-    return found.groupBy(*keys, GROUP_ROWS).agg(
-        *(F.min(F.when(F.col("name") == name, F.col("number"))).alias(name) for name in shares)
-    )
-
-
-def _in_range(numbers: DataFrame, searches: Lookup) -> DataFrame:
-    return searches.attach(numbers).where(F.col("number").between(F.col("low"), F.col("high")))
-
-
-def _narrow(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    histogram = candidates.groupBy(*keys, GROUP_ROWS, "name", "rank", _bucket().alias("bucket"))
-    ascending = Window.partitionBy(*keys, "name").orderBy("bucket")
-    below = F.sum("inside").over(ascending) - F.col("inside")
+    ascending = Window.partitionBy(*keys).orderBy(name)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        histogram.agg(*_range())
-        .withColumn("rank", F.col("rank") - below)
-        .where(F.col("rank").between(1, F.col("inside")))
-        .drop("bucket")
-    )
-
-
-def _bucket() -> Column:
-    """A bucket number that never falls with the value and differs between the range's ends."""
-    number, low, high = F.col("number"), F.col("low"), F.col("high")
-    position = (
-        # Long-tailed data would crowd into the first of evenly spaced buckets.
-        F.when(
-            (low > 0) & (high > 2 * low), (F.log(number) - F.log(low)) / (F.log(high) - F.log(low))
-        )
-        # Across zero the width of a range could overflow.
-        .when(high - low == float("inf"), F.signum(number))
-        .otherwise((number - low) / (high - low))
+        rows.select(*keys, number.alias(name))
+        .withColumns({"place": F.row_number().over(ascending), GROUP_ROWS: F.count("*").over(whole)})
+        .where(F.col("place") == nearest_rank(share, F.col(GROUP_ROWS)))
+        .select(*keys, GROUP_ROWS, name)
     )
-    return F.floor(position * _BUCKETS)

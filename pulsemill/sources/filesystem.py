@@ -1,10 +1,18 @@
 """Folder operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def configure(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Give the file system connectors of a running session further Hadoop settings."""
+    for name, value in options.items():
+        spark._jsc.hadoopConfiguration().set(name, value)
+
+
 class Location:
     """A file or folder, seen through the Hadoop client that Spark itself uses."""
 

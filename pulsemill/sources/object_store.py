@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
+from pulsemill.sources import filesystem
+
 _STATIC_KEYS = "org.apache.hadoop.fs.s3a.SimpleAWSCredentialsProvider"
 _DEFAULT_CHAIN = "software.amazon.awssdk.auth.credentials.DefaultCredentialsProvider"
 
@@ -59,7 +61,5 @@ class ObjectStore:
 
     def connect(self, spark: SparkSession) -> str:
         """Make the bucket reachable from a running session, and return :attr:`root`."""
-        configuration = spark._jsc.hadoopConfiguration()
-        for name, value in self.hadoop_options().items():
-            configuration.set(name, value)
+        filesystem.configure(spark, self.hadoop_options())
         return self.root

@@ -9,15 +9,17 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.functions.times import instant
-from pulsemill.schema import MESSAGE_SCHEMA
+from pulsemill.schema import ARRIVAL, MESSAGE_SCHEMA, POSITION
 from pulsemill.skew.lookup import Lookup
 from pulsemill.sources.filesystem import Location
 
+# Where a local development broker listens, and the topic that devices publish to.
 DEFAULT_SERVERS = "localhost:29092"
 DEFAULT_TOPIC = "iot-events"
 
@@ -31,6 +33,9 @@ _PRODUCER_OPTIONS = {
 _EARLIEST_OFFSET = -2
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
+# Spark gives a task at least the first amount of a file, but the second is worth one to parse.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_PARSING_TASK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,8 @@ class KafkaTopic:
         options: Further connector options, such as those for authentication.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str = DEFAULT_SERVERS
     name: str = DEFAULT_TOPIC
     starting: str = "latest"
@@ -65,20 +72,25 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. A restarted query continues from its checkpoint, whatever ``starting`` is."""
-        options = self._options(subscribe=self.name, startingOffsets=self.starting)
+        options = {"startingOffsets": self.starting, **self._reading_options(spark)}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return _as_messages(spark.readStream.format("kafka").options(**options).load())
+        return _as_messages(spark.readStream.format(self.connector).options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
-        options = self._options(subscribe=self.name)
-        return _as_messages(spark.read.format("kafka").options(**options).load())
+        options = self._reading_options(spark)
+        return _as_messages(spark.read.format(self.connector).options(**options).load())
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each ``value`` without a key. Returns once all are acknowledged, or raises."""
         options = self._options(topic=self.name, **_PRODUCER_OPTIONS)
-        payloads.select("value").write.format("kafka").options(**options).mode("append").save()
+        payloads.select("value").write.save(format=self.connector, mode="append", **options)
+
+    def _reading_options(self, spark: SparkSession) -> dict[str, str]:
+        # With minPartitions, a busy partition is shared among tasks instead of going to one.
+        cores = spark.sparkContext.defaultParallelism
+        return self._options(subscribe=self.name, minPartitions=str(cores))
 
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **specific, **self.options}
@@ -117,14 +129,13 @@ class FolderTopic:
 
         A batch takes whole files, so an archive of too few is first split into ``spare_folder``.
         """
-        messages = self.read(spark)
-        files = len(messages.inputFiles())
-        if files >= batches:
-            return replace(self, files_per_batch=math.ceil(files / batches))
-        split = FolderTopic(spare_folder)
-        split.deliver(messages.repartition(batches * spark.sparkContext.defaultParallelism))
-        files = len(split.read(spark).inputFiles())
-        return replace(split, files_per_batch=math.ceil(files / batches))
+        topic, messages = self, self.read(spark)
+        if len(messages.inputFiles()) < batches:
+            per_file = math.ceil(self.positions(spark).count() / batches)
+            messages.write.option("maxRecordsPerFile", per_file).parquet(spare_folder)
+            topic = FolderTopic(spare_folder)
+        files = len(topic.positions(spark).inputFiles())
+        return replace(topic, files_per_batch=math.ceil(files / batches))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. A restarted query skips the files that its checkpoint lists."""
@@ -135,18 +146,22 @@ class FolderTopic:
         # The file source takes folders and patterns only, so a file is named by a pattern.
         parent, _, name = location.uri.rpartition("/")
         source = f"{parent}/{{{name}}}" if location.is_file() else self.path
-        return self._from_start(reader.parquet(source))
+        return self._on_all_cores(self._from_start(reader.parquet(source)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
-        return self._from_start(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+        return self._on_all_cores(self._scan(spark))
+
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """The position and arrival time of all messages, without reading their payloads."""
+        return self._scan(spark).select(*ARRIVAL)
 
     def publish(self, payloads: DataFrame) -> None:
         """Add each ``value`` at a new position. A folder takes one publisher at a time."""
         spark = payloads.sparkSession
         next_offset = 0
         if Location(spark, self.path).names():
-            next_offset = self.read(spark).agg(F.max("message_offset") + 1).first()[0] or 0
+            next_offset = self.positions(spark).agg(F.max("message_offset") + 1).first()[0] or 0
         row_in_task = F.monotonically_increasing_id() % _ROWS_PER_TASK
         self.deliver(
             payloads.select(
@@ -161,6 +176,9 @@ class FolderTopic:
         """Add messages that already have a position, as when archiving or replaying a topic."""
         messages.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(self.path)
 
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return self._from_start(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
+
     def _from_start(self, messages: DataFrame) -> DataFrame:
         if self.start_offsets is None:
             return messages
@@ -168,6 +186,15 @@ class FolderTopic:
         pending = start.isNull() | (F.col("message_offset") >= start)
         return self.start_offsets.attach(messages, "left").where(pending).drop("start_offset")
 
+    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
+        """Share out a single file that is too small for Spark to split among the cores."""
+        location = Location(messages.sparkSession, self.path)
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        size = location.size() if location.is_file() else 0
+        if not 2 * _PARSING_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
+            return messages
+        return messages.repartition(min(cores, size // _PARSING_TASK_BYTES), *POSITION)
+
 
 Topic = KafkaTopic | FolderTopic
 

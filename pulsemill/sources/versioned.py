@@ -58,6 +58,7 @@ class VersionedTable:
         self._root = Location(spark, path)
         self._merge = merge
         self._compact_every = compact_every
+        self._complete: dict[str, _Layer] = {}
         self._written: list[tuple[int, OwnFolder]] = []
 
     def version(self) -> int | None:
@@ -100,14 +101,19 @@ class VersionedTable:
         """The complete folders from the newest back to the last snapshot."""
         layers: list[_Layer] = []
         for name in reversed(self._root.names()):
-            folder = self._root / name
-            if (folder / SUCCESS_MARKER).exists():
-                version, kind, _ = name.split("-")
-                layers.append(_Layer(int(version), kind, folder))
-                if kind == _SNAPSHOT:
+            if layer := self._layer(name):
+                layers.append(layer)
+                if layer.kind == _SNAPSHOT:
                     break
         return layers
 
+    def _layer(self, name: str) -> _Layer | None:
+        """The named folder if it is complete, which is remembered to spare further requests."""
+        if name not in self._complete and (self._root / name / SUCCESS_MARKER).exists():
+            version, kind, _ = name.split("-")
+            self._complete[name] = _Layer(int(version), kind, self._root / name)
+        return self._complete.get(name)
+
     def _scan(self, layers: list[_Layer], kind: str) -> DataFrame | None:
         paths = [layer.folder.uri for layer in layers if layer.kind == kind]
         return self._spark.read.parquet(*paths) if paths else None

@@ -33,17 +33,15 @@ def start_report_refresh(
     if not report.holds(0):
         report.replace(daily_report(history, rules).withColumn("refreshed", F.lit(False)), 0)
 
-    def apply(events: DataFrame, batch: int) -> None:
-        if report.holds(batch + 1):
-            return
-        arrivals.upsert(events.withColumn("batch", F.lit(batch).cast("long")), batch)
+    def apply(events: DataFrame, version: int) -> None:
+        arrivals.upsert(events.withColumn("batch", F.lit(version).cast("long")), version)
         arrived = arrivals.read()
-        fresh = report_input(arrived.where(F.col("batch") == batch), rules.zone)
+        fresh = report_input(arrived.where(F.col("batch") == version), rules.zone)
         touched = Lookup.of(fresh.select(*DAY_AND_TYPE).distinct(), DAY_AND_TYPE)
         rows = _rows_of(touched, [history, arrived], rules.zone)
-        report.upsert(daily_report(rows, rules).withColumn("refreshed", F.lit(True)), batch + 1)
+        report.upsert(daily_report(rows, rules).withColumn("refreshed", F.lit(True)), version)
 
-    return sink.for_each_batch(clean_events(messages), apply)
+    return sink.update(report, clean_events(messages), apply)
 
 
 def read_refreshed_report(spark: SparkSession, sink: Sink) -> DataFrame:

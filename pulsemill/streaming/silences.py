@@ -30,17 +30,15 @@ class SilenceWatch:
         """Start or resume the watch."""
         table = VersionedTable(messages.sparkSession, sink.path)
 
-        def apply(contacts: DataFrame, batch: int) -> None:
-            if table.holds(batch):
-                return
+        def apply(contacts: DataFrame, version: int) -> None:
             spans = contact_spans(contacts, self.silence)
             if table.version() is not None:
                 spans = spans.unionByName(table.read().select(*spans.columns))
-            table.replace(_timed(materialize(merge_spans(spans, self.silence))), batch)
+            table.replace(_timed(materialize(merge_spans(spans, self.silence))), version)
 
         # Messages without a device stay in as a null device, since they too advance the clock.
         contacts = parse_event_json(messages).select("event.device_id", "broker_time")
-        return sink.for_each_batch(contacts, apply)
+        return sink.update(table, contacts, apply)
 
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The silences so far; ``heard_again`` is null for those that still last."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemill.session import default_settings, is_local
 from pulsemill.sources.filesystem import Location
-from pulsemill.sources.versioned import VersionedTable, newest_by
+from pulsemill.sources.versioned import VersionedTable
 from pulsemill.workspace import temporary_steps
 
 # How often a continuously running job takes new input.
@@ -58,19 +58,28 @@ class Sink:
         writer = rows.writeStream.format("parquet").option("path", self.path)
         return self._start(rows.sparkSession, writer.partitionBy(*partition_by))
 
-    def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep a table current with a running aggregate; :meth:`read_upserted` reads it."""
-        table = VersionedTable(aggregates.sparkSession, self.path, newest_by(keys))
-        return self.for_each_batch(aggregates, table.upsert)
+    def update(
+        self, table: VersionedTable, rows: DataFrame, apply: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Have ``apply`` write each batch's new and changed rows as the next version of ``table``.
+
+        Versions count from 1, which leaves 0 for what the table starts with. A batch that is
+        repeated after a stop is not applied again.
+        """
+
+        def apply_once(batch: DataFrame, number: int) -> None:
+            if table.holds(number + 1):
+                # Spark saves a query's state only for a batch that is computed.
+                batch.write.save(format="noop", mode="append")
+            else:
+                apply(batch, number + 1)
 
-    def read_upserted(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The current rows of the table that :meth:`upsert` maintains."""
-        return VersionedTable(spark, self.path, newest_by(keys)).read()
+        return self.for_each_batch(rows, apply_once)
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
-        """Pass new and changed rows to ``apply`` with a batch number, which a restart may repeat."""
+        """Pass new and changed rows to ``apply`` with a batch number that a restart may repeat."""
 
         def apply_and_tidy(batch: DataFrame, number: int) -> None:
             with temporary_steps():

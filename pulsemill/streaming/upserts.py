@@ -21,9 +21,7 @@ def start_event_upserts(messages: DataFrame, history: DataFrame, sink: Sink) ->
     no_arrival = (F.lit(None).cast(MESSAGE_SCHEMA[name].dataType).alias(name) for name in ARRIVAL)
     stored = history.select(*no_arrival, *EVENT_COLUMNS, F.lit("stored").alias("origin"))
     target.replace(stored, version=0)
-    return sink.for_each_batch(
-        clean_messages(messages), lambda events, batch: target.upsert(events, batch + 1)
-    )
+    return sink.update(target, clean_messages(messages), target.upsert)
 
 
 def read_upserted_events(spark: SparkSession, sink: Sink) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators import devices, traffic, windows
 from pulsemill.operators.events import clean_messages
-from pulsemill.schema import DAY_AND_TYPE, SENSOR
+from pulsemill.schema import SENSOR
 from pulsemill.sources.tables import read_table
+from pulsemill.streaming.silences import SilenceWatch
 from pulsemill.streaming.sinks import Sink
+from pulsemill.streaming.statistics import DailyStatistics
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -52,15 +54,15 @@ class RunningView:
 
     def start(self, messages: DataFrame, sink: Sink) -> StreamingQuery:
         """Start or resume the view; no message is counted twice."""
-        return sink.upsert(self.aggregate(messages), self.keys)
+        table = self._table(messages.sparkSession, sink)
+        return sink.update(table, self.aggregate(messages), table.upsert)
 
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The aggregate as of the last complete batch."""
-        return sink.read_upserted(spark, self.keys)
+        return self._table(spark, sink).read()
 
-
-def _of_clean_events(aggregate: Operator) -> Operator:
-    return lambda messages: aggregate(clean_messages(messages))
+    def _table(self, spark: SparkSession, sink: Sink) -> VersionedTable:
+        return VersionedTable(spark, sink.path, newest_by(self.keys))
 
 
 DEDUPLICATED_AVERAGES = WindowedView(windows.deduplicated_window_average)
@@ -70,5 +72,7 @@ DEVICE_SESSIONS = WindowedView(windows.device_sessions)
 
 PARTITION_TOTALS = RunningView(traffic.partition_totals, ("partition_id",))
 INGEST_RATES = RunningView(traffic.ingest_rates, ("minute_start",))
-DAILY_STATISTICS = RunningView(_of_clean_events(traffic.running_daily_statistics), DAY_AND_TYPE)
-LATEST_READINGS = RunningView(_of_clean_events(devices.latest_readings), SENSOR)
+LATEST_READINGS = RunningView(devices.latest_readings, SENSOR)
+
+DAILY_STATISTICS = DailyStatistics()
+SILENCES = SilenceWatch()
