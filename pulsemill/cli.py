@@ -12,9 +12,11 @@ from pulsemill.jobs.publish import check_delivery, publish_events, start_publish
 from pulsemill.jobs.report import run_daily_report
 from pulsemill.jobs.validate import run_validation
 from pulsemill.operators import windows
+from pulsemill.operators.offsets import EVENTS_SINK, METRICS_SINK
 from pulsemill.operators.report import STANDARD, ReportRules
 from pulsemill.plans.catalog import all_queries
 from pulsemill.session import build_session
+from pulsemill.sources.checkpoints import read_commit_log
 from pulsemill.sources.object_store import ObjectStore
 from pulsemill.sources.synthetic import Fleet
 from pulsemill.sources.tables import read_table, write_table
@@ -36,11 +38,12 @@ _VIEWS: dict[str, views.View] = {
     "latest_readings": views.LATEST_READINGS,
     "silences": views.SILENCES,
 }
+# How to start each job that needs the stored events, and how to read the table that it keeps.
 _FOLLOWERS = {
-    "outlier_alerts": alerts.start_outlier_alerts,
-    "anomaly_scores": alerts.start_anomaly_scores,
-    "upserted_events": upserts.start_event_upserts,
-    "refreshed_report": refresh.start_report_refresh,
+    "outlier_alerts": (alerts.start_outlier_alerts, alerts.read_judged_events),
+    "anomaly_scores": (alerts.start_anomaly_scores, alerts.read_judged_events),
+    "upserted_events": (upserts.start_event_upserts, upserts.read_upserted_events),
+    "refreshed_report": (refresh.start_report_refresh, refresh.read_refreshed_report),
 }
 _REWRITES = {
     "backfill": metrics.backfill_metrics,
@@ -120,11 +123,21 @@ def _view(spark: SparkSession, options: Namespace) -> DataFrame:
     return view.read(spark, sink)
 
 
-def _follow(spark: SparkSession, options: Namespace) -> None:
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     """Set the message stream against the stored events."""
     messages, history = _topic(options).stream(spark), read_table(spark, _events(options))
     sink = Sink.under(_root(options), options.name, options.every)
-    finish(_FOLLOWERS[options.name](messages, history, sink))
+    start, read = _FOLLOWERS[options.name]
+    finish(start(messages, history, sink))
+    return read(spark, sink)
+
+
+def _commit_log(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the batches in the checkpoints of an ingest job on Kafka as a table."""
+    ingest = Ingest(_root(options))
+    checkpoints = {EVENTS_SINK: ingest.events.checkpoint, METRICS_SINK: ingest.metrics.checkpoint}
+    log = read_commit_log(spark, checkpoints)
+    return write_table(log, options.output, inputs=list(checkpoints.values()))
 
 
 def _take_over(spark: SparkSession, options: Namespace) -> None:
@@ -228,6 +241,8 @@ def _parser() -> ArgumentParser:
     follow = command("follow", _follow, _events_option, _topic_options, _pace_options)
     follow.add_argument("name", choices=_FOLLOWERS)
 
+    command("commit-log", _commit_log, _output_option)
+
     take_over = command("take-over", _take_over, _topic_options, _pace_options)
     take_over.add_argument("--commit-log", required=True, help="the stopped run's batches")
 

@@ -3,13 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pulsemill.functions.measures import is_finite
 from pulsemill.schema import NUMBER_FIELDS, PAYLOAD_FIELDS, TEXT_FIELDS
 
-# Number fields are first read as variants. A value of the wrong type is then no parser error,
-# which leaves broken JSON as the only one, and the last of a repeated name always counts.
-_RAW_EVENT = ", ".join(
-    [f"{name} string" for name in TEXT_FIELDS] + [f"{name} variant" for name in NUMBER_FIELDS]
-)
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
 
 # The only strings that count as numbers.
@@ -47,23 +43,37 @@ def encode_event_json() -> Column:
     return F.to_json(F.struct(*PAYLOAD_FIELDS), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def scan_event(text: Column) -> Column:
-    """Parse ``text`` for the event fields. Pass the result to :func:`scanned_event`."""
-    # from_json ignores what follows an object. Nothing can if no brace closes before the last
-    # byte, so only the few other payloads are parsed a second time to rule that out.
+def scan_typed(text: Column) -> Column:
+    """The quick reading of ``text``, which settles nearly all payloads; see :func:`typed_event`."""
+    # from_json ignores what follows an object. Nothing can if no brace closes before the last byte.
     all_but_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
-    is_alone = ~all_but_last_byte.cast("string").contains("}") | is_one_object(text)
-    return _parse(F.when(is_alone, text), _RAW_EVENT)
+    is_alone = ~all_but_last_byte.cast("string").contains("}")
+    return _parse(F.when(is_alone, text), _event_fields("double"))
 
 
-def scanned_event(scan: Column) -> Column:
-    """The typed event, or null if the text was not exactly one JSON object.
+def typed_event(scan: Column) -> Column:
+    """The event, or null if the quick reading met a fault, a nested object, NaN or infinity."""
+    is_settled = _is_intact(scan)
+    for name in NUMBER_FIELDS:
+        is_settled &= scan[name].isNull() | is_finite(scan[name])
+    return F.when(is_settled, F.struct(*(scan[name].alias(name) for name in PAYLOAD_FIELDS)))
+
+
+def scan_untyped(text: Column) -> Column:
+    """The careful reading of ``text``, which settles every payload; see :func:`untyped_event`."""
+    # As a variant, a value of the wrong type is no parser error. That leaves broken JSON as the
+    # only one, and the last of a repeated name always counts.
+    return _parse(F.when(is_one_object(text), text), _event_fields("variant"))
+
+
+def untyped_event(scan: Column) -> Column:
+    """The event, or null if the text was not exactly one JSON object.
 
     A number field that holds anything but a number is null; the other fields are unaffected.
     """
     fields = [scan[name].alias(name) for name in TEXT_FIELDS]
     fields += [_number(scan[name]).alias(name) for name in NUMBER_FIELDS]
-    return F.when(scan.isNotNull() & scan["unreadable"].isNull(), F.struct(*fields))
+    return F.when(_is_intact(scan), F.struct(*fields))
 
 
 def is_one_object(text: Column) -> Column:
@@ -107,6 +117,15 @@ def scanned_member_types(members: Column) -> Column:
     return F.transform(F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries), describe)
 
 
+def _event_fields(number_type: str) -> str:
+    types = dict.fromkeys(TEXT_FIELDS, "string") | dict.fromkeys(NUMBER_FIELDS, number_type)
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+
+
+def _is_intact(scan: Column) -> Column:
+    return scan.isNotNull() & scan["unreadable"].isNull()
+
+
 def _parse(text: Column, fields: str) -> Column:
     return F.from_json(text, f"{fields}, unreadable string", _STRICT_JSON)
 

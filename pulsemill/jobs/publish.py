@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators.events import encode_events, ensure_event_time, valid_events
 from pulsemill.operators.traffic import delivery_balance
-from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import Topic
 from pulsemill.streaming.ingest import Ingest
 from pulsemill.streaming.sinks import Sink
@@ -43,4 +42,4 @@ def check_delivery(events: DataFrame, topic: Topic, root: str) -> DataFrame:
     ingest = Ingest(root)
     ingest.run(topic.stream(spark))
     sent = valid_events(ensure_event_time(events))
-    return delivery_balance(sent, read_table(spark, ingest.events.path))
+    return delivery_balance(sent, ingest.read_events(spark))

@@ -10,6 +10,8 @@ from pulsemill.operators.events import filter_positive_duration
 from pulsemill.workspace import materialize
 
 _FEATURES = ("mean_log", "std_log")
+# A fit ends once no centre moves by more than this many deviations.
+_SETTLED = 0.005
 
 
 def device_features(events: DataFrame, min_rows: int = 20) -> DataFrame:
@@ -43,7 +45,8 @@ def cluster_devices(
     scaled = _standardized(devices)
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     points = assembler.transform(devices.withColumns(dict(zip(_FEATURES, scaled))))
-    fits = (KMeans(k=clusters, maxIter=100, seed=seed + n).fit(points) for n in range(attempts))
+    k_means = KMeans(k=clusters, maxIter=100, tol=_SETTLED)
+    fits = (k_means.setSeed(seed + attempt).fit(points) for attempt in range(attempts))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = sorted(centre.tolist() for centre in best.clusterCenters())
     distances = F.array(

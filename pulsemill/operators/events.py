@@ -26,11 +26,15 @@ def is_clean() -> Column:
 
 def parse_event_json(messages: DataFrame) -> DataFrame:
     """Rename ``value`` to ``payload`` and add the struct ``event``, null for a broken payload."""
-    scan = payloads.scan_event(payloads.decode_payload(F.col("payload")))
+    text = payloads.decode_payload(F.col("payload"))
+    event, scan = F.col("event"), F.col("scan")
     return (
         messages.withColumnRenamed("value", "payload")
-        .withColumn("event", once(scan))
-        .withColumn("event", payloads.scanned_event(F.col("event")))
+        .withColumn("scan", once(payloads.scan_typed(text)))
+        .withColumn("event", payloads.typed_event(scan))
+        .withColumn("scan", once(F.when(event.isNull(), payloads.scan_untyped(text))))
+        .withColumn("event", F.coalesce(event, payloads.untyped_event(scan)))
+        .drop("scan")
     )
 
 

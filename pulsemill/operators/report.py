@@ -16,7 +16,9 @@ from pulsemill.operators.events import (
     with_event_date,
 )
 from pulsemill.schema import DAY_AND_TYPE
+from pulsemill.skew import limits
 from pulsemill.skew.lookup import Lookup
+from pulsemill.skew.quantiles import GROUP_ROWS, quantile_from_histograms
 
 
 @dataclass(frozen=True)
@@ -148,14 +150,31 @@ def attach_daily_volume(percentiles: DataFrame, volumes: DataFrame) -> DataFrame
     return percentiles.join(volumes, list(DAY_AND_TYPE))
 
 
-def trimmed_groups(rows_with_stats: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The percentile and both counts of every group, before the volume gate.
+def trimmed_groups(rows: DataFrame, moments: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
+    """The percentile and both counts of every group in ``moments``, before the volume gate.
 
     The percentile has an aggregation of its own: beside a distinct count, Spark would build and
     shuffle one sketch per event id.
     """
-    percentiles = daily_percentile(trim_outliers(rows_with_stats, rules), rules)
-    return attach_daily_volume(percentiles, volumes_around_trim(rows_with_stats, rules))
+    groups = Lookup.of(moments, DAY_AND_TYPE)
+    judged = groups.attach(rows)
+    percentiles = _percentiles_by_size(trim_outliers(judged, rules), groups.table, rules)
+    return attach_daily_volume(percentiles, volumes_around_trim(judged, rules))
+
+
+def _percentiles_by_size(survivors: DataFrame, moments: DataFrame, rules: ReportRules) -> DataFrame:
+    """One task merges all sketches of a group, so the very largest are read off histograms."""
+    is_huge = F.col("event_rows") > limits.sketch_rows(survivors.sparkSession)
+    if moments.where(is_huge).isEmpty():
+        return daily_percentile(survivors, rules)
+    huge = quantile_from_histograms(
+        survivors.where(is_huge),
+        DAY_AND_TYPE,
+        F.col("event_duration"),
+        rules.percentile,
+        rules.percentile_column,
+    )
+    return daily_percentile(survivors.where(~is_huge), rules).unionByName(huge.drop(GROUP_ROWS))
 
 
 def report_projection(groups: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
@@ -179,8 +198,7 @@ def daily_report(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     rows = report_input(events, rules.zone)
     # A group with too few rows has too few ids, which keeps the long tail out of the lookup.
     candidates = daily_moments(rows).where(F.col("event_rows") >= rules.min_events)
-    groups = trimmed_groups(attach_daily_stats(rows, candidates), rules)
-    return report_projection(min_volume_gate(groups, rules), rules)
+    return report_projection(min_volume_gate(trimmed_groups(rows, candidates, rules), rules), rules)
 
 
 def local_daily_report(events: DataFrame, rules: ReportRules) -> DataFrame:

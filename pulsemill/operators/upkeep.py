@@ -28,10 +28,8 @@ def deduplicate(events: DataFrame) -> DataFrame:
 def missing_events(export: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct valid rows of a six-column export whose id the event table does not hold."""
     identified = export.select(*PAYLOAD_FIELDS).where(F.col("event_id").isNotNull())
-    # Both sides are reduced to distinct ids first, so a much-used id weighs like any other.
-    known = identified.select("event_id").distinct()
-    known = known.join(events.select("event_id").distinct(), "event_id", "left_semi")
-    unknown = Lookup.of(known, ["event_id"]).exclude(identified)
+    exported_ids = Lookup.of(identified.select("event_id").distinct(), ["event_id"])
+    unknown = exported_ids.found_in(events).exclude(identified)
     return valid_events(with_event_time(unknown)).distinct()
 
 

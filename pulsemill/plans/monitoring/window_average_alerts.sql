@@ -1,5 +1,8 @@
 WITH points AS (
-    SELECT device_type, window_start, avg(avg_value) AS avg_value
+    SELECT
+        device_type,
+        window_start,
+        if(min(avg_value) = max(avg_value), min(avg_value), avg(avg_value)) AS avg_value
     FROM {{published}}
     WHERE window_start IS NOT NULL AND isfinite(avg_value)
     GROUP BY device_type, window_start

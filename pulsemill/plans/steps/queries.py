@@ -16,7 +16,7 @@ from pulsemill.plans.streams.queries import RESTARTED_AT, SUBSCRIBED_AT, stream_
 from pulsemill.schema import DAY_AND_TYPE, PAYLOAD_FIELDS, POSITION
 from pulsemill.skew.lookup import null_safe_join
 from pulsemill.sources.synthetic import Fleet
-from pulsemill.sources.tables import read_csv_report, read_table, write_csv_report, write_table
+from pulsemill.sources.tables import read_csv_report, write_csv_report, write_table
 from pulsemill.sources.topics import FolderTopic, replay
 from pulsemill.sources.versioned import VersionedTable
 from pulsemill.streaming.ingest import Ingest
@@ -55,14 +55,14 @@ def event_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the clean events into one folder per day, and read them back."""
     ingest = Ingest(new_folder(spark, "ingest"), by_day=True)
     finish(ingest.start_events(tables.topic(data_dir).stream(spark)))
-    return read_table(spark, ingest.events.path)
+    return ingest.read_events(spark)
 
 
 def window_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the closed windows into the metrics table, and read them back."""
     ingest = Ingest(new_folder(spark, "ingest"))
     finish(ingest.start_metrics(tables.topic(data_dir).stream(spark)))
-    return windows.flatten_window(read_table(spark, ingest.metrics.path))
+    return windows.flatten_window(ingest.read_metrics(spark))
 
 
 def csv_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,8 @@ def attach_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's columns for every group, including those that the volume gate withholds."""
-    return report.report_projection(report.trimmed_groups(attach_daily_stats(spark, data_dir)))
+    rows = _report_input(spark, data_dir)
+    return report.report_projection(report.trimmed_groups(rows, report.daily_moments(rows)))
 
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +259,7 @@ def finalize_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     published = []
     for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
         finish(ingest.start_metrics(messages))
-        published.append(read_table(spark, ingest.metrics.path))
+        published.append(ingest.read_metrics(spark))
     early = published[0].select("window", "device_type", F.lit(True).alias("before_restart"))
     marked = null_safe_join(published[-1], early, ["window", "device_type"], "left")
     return windows.flatten_window(marked.fillna(False, ["before_restart"]))
@@ -269,8 +270,8 @@ def late_event_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest = Ingest(new_folder(spark, "ingest"))
     for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
         ingest.run(messages)
-    accepted = read_table(spark, ingest.metrics.path).unionByName(ingest.open_windows(spark))
-    reconciled = windows.reconcile_windows(read_table(spark, ingest.events.path), accepted)
+    accepted = ingest.read_metrics(spark).unionByName(ingest.open_windows(spark))
+    reconciled = windows.reconcile_windows(ingest.read_events(spark), accepted)
     return windows.flatten_window(reconciled.where(~F.col("closed")).drop("closed", "avg_value"))
 
 
@@ -299,7 +300,7 @@ def checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     for messages in _deliveries(spark, data_dir, ingest.root, RESTARTED_AT):
         finish(ingest.start_events(messages))
     finish(ingest.start_events(messages))
-    return read_table(spark, ingest.events.path)
+    return ingest.read_events(spark)
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def stream_clean_events(spark: SparkSession, data_dir: str, batches: int = 2) ->
     ingest = Ingest(new_folder(spark, "ingest"))
     topic = tables.topic(data_dir).in_batches(spark, batches, f"{ingest.root}/topic")
     finish(ingest.start_events(topic.stream(spark)))
-    return read_table(spark, ingest.events.path)
+    return ingest.read_events(spark)
 
 
 def ingest_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,5 +179,5 @@ def _caught_up(spark: SparkSession, data_dir: str, view: views.View) -> DataFram
 
 
 def _reconciled(spark: SparkSession, ingest: Ingest) -> DataFrame:
-    events, metrics = read_table(spark, ingest.events.path), read_table(spark, ingest.metrics.path)
+    events, metrics = ingest.read_events(spark), ingest.read_metrics(spark)
     return flatten_window(reconcile_windows(events, metrics))

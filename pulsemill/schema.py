@@ -1,6 +1,14 @@
 """Shapes of the messages and tables that the jobs exchange."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 # The wire format: the fields of a device's JSON payload, all of which may be null.
 TEXT_FIELDS = ("event_id", "device_id", "device_type", "event_timestamp")
@@ -8,18 +16,25 @@ NUMBER_FIELDS = ("event_duration", "value")
 PAYLOAD_FIELDS = (*TEXT_FIELDS, *NUMBER_FIELDS)
 
 # A stored event keeps the device's clock text and adds the instant read from it.
-EVENT_COLUMNS = (*PAYLOAD_FIELDS, "event_time")
+EVENT_SCHEMA = StructType(
+    [
+        *(StructField(name, StringType()) for name in TEXT_FIELDS),
+        *(StructField(name, DoubleType()) for name in NUMBER_FIELDS),
+        StructField("event_time", TimestampType()),
+    ]
+)
+EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 
 # A message is identified by its position, and messages arrive in the order of ARRIVAL.
 POSITION = ("partition_id", "message_offset")
 ARRIVAL = ("broker_time", *POSITION)
 
-MESSAGE_SCHEMA = (
-    StructType()
-    .add("partition_id", "long")
-    .add("message_offset", "long")
-    .add("broker_time", "timestamp")
-    .add("value", "binary")
+MESSAGE_SCHEMA = StructType(
+    [
+        *(StructField(name, LongType()) for name in POSITION),
+        StructField("broker_time", TimestampType()),
+        StructField("value", BinaryType()),
+    ]
 )
 
 # Daily figures are kept per day and kind of sensor; one device may carry several sensors.

@@ -20,7 +20,7 @@ class Groups:
 
     Attributes:
         keys: The columns that define a group.
-        small: The rows of the groups within the limit for one task.
+        small: The rows of the groups that make no task much slower than the others.
         large: The rows of the other groups, or None if there are none.
     """
 
@@ -31,8 +31,12 @@ class Groups:
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Count the rows of each group, which takes one scan of the key columns."""
-        sizes = rows.groupBy(*keys).count()
-        large = Lookup.of(sizes.where(F.col("count") > limits.group_rows(rows.sparkSession)), keys)
+        spark, size = rows.sparkSession, F.col("count")
+        large = Lookup.of(rows.groupBy(*keys).count().where(size > limits.group_rows(spark)), keys)
+        if not large.is_empty:
+            # Cutting up a group gains nothing if every task gets as many rows anyway.
+            task_rows = large.table.agg(F.sum(size)).first()[0] / limits.shuffle_tasks(spark)
+            large = Lookup(large.table.where(size >= task_rows), keys)
         if large.is_empty:
             return cls(tuple(keys), rows, None)
         return cls(tuple(keys), large.exclude(rows), large.keep(rows))

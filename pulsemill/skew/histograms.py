@@ -37,12 +37,12 @@ _PARTS_PER_BIN = 4096
 def describe_groups(
     rows: DataFrame, keys: Sequence[str], number: Column, question: Question, answer_schema: str
 ) -> DataFrame:
-    """One row per group with the exact answer to ``question`` about its finite ``number``.
+    """One row per group with the exact answer to ``question`` about its non-null ``number``.
 
     Args:
         rows: The rows to describe. They are scanned once per pass.
         keys: The columns that define a group.
-        number: The value whose distribution is asked about.
+        number: The value asked about. It must be finite, unless the question takes only ranks.
         question: Takes a group's :class:`Distribution` and returns the answer's fields by name.
         answer_schema: The names and types of those fields, in DDL.
     """
@@ -63,9 +63,9 @@ def describe_groups(
 
 
 def _band(number: Column) -> Column:
-    """A label shared by an interval of numbers; null for zero."""
-    magnitude = F.floor(F.log(F.abs(number)) * _BANDS_PER_FACTOR_E)
-    return 2 * magnitude + (number < 0).cast("long")
+    """A label shared by an interval of numbers. Zero, NaN and each infinity have their own."""
+    magnitude = F.rint(F.log(F.abs(number)) * _BANDS_PER_FACTOR_E)
+    return F.signum(number) * (magnitude + 0.25)
 
 
 def _bins(numbers: DataFrame, keys: Sequence[str], *labels: Column) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The sizes at which an operator changes method. They never change a result."""
+"""The sizes at which an operator changes method. They never cost a row or any accuracy."""
 
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pulsemill.broadcastBytes"
 GROUP_ROWS = "spark.pulsemill.groupRows"
+SKETCH_ROWS = "spark.pulsemill.sketchRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -12,5 +13,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is left to sort."""
+    """The size up to which a group is always left to a single task."""
     return int(spark.conf.get(GROUP_ROWS, "50000"))
+
+
+def sketch_rows(spark: SparkSession) -> int:
+    """The most rows of one group whose partial sketches a single task is left to merge."""
+    return int(spark.conf.get(SKETCH_ROWS, "20000000"))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Among how many tasks a shuffle can share its rows."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

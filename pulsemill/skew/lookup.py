@@ -42,6 +42,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self.bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to be sent to every executor."""
+        return self.bytes <= limits.broadcast_bytes(self.table.sparkSession)
+
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with this table's other columns added; ``how`` is ``inner`` or ``left``."""
         return self._join(rows, self.table, how)
@@ -56,8 +61,19 @@ class Lookup:
             return rows
         return self._join(rows, self.table.select(*self.keys), "left_anti")
 
+    def found_in(self, rows: DataFrame) -> "Lookup":
+        """Those of this table's keys that occur in ``rows``, of which only the keys are read.
+
+        Where few keys match, the result can be broadcast even if this table cannot.
+        """
+        keys = rows.select(*self.keys)
+        if self.is_broadcast:
+            return Lookup.of(self.keep(keys).distinct(), self.keys)
+        found = null_safe_join(keys.distinct(), self.table, self.keys, "left_semi")
+        return Lookup.of(found, self.keys)
+
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        if self.bytes <= limits.broadcast_bytes(rows.sparkSession):
+        if self.is_broadcast:
             return null_safe_join(rows, F.broadcast(table), self.keys, how)
         salts = self._salts_per_key(rows)
         # The partition number tells identical rows apart, and a retried task repeats it.

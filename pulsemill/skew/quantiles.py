@@ -13,21 +13,28 @@ GROUP_ROWS = "group_rows"
 
 
 def exact_quantile(groups: Groups, number: Column, share: float, name: str) -> DataFrame:
-    """One row per group: its ``GROUP_ROWS``, and as ``name`` the finite ``number`` at that share.
+    """One row per group: its ``GROUP_ROWS``, and as ``name`` the ``number`` at that share.
 
     The rank is ``ceil(share * rows)``. Small groups are sorted, and large ones read off histograms.
     """
     quantiles = _by_sorting(groups.small, groups.keys, number.cast("double"), share, name)
     if groups.large is None:
         return quantiles
-    of_large_groups = describe_groups(
-        groups.large,
-        groups.keys,
+    of_large_groups = quantile_from_histograms(groups.large, groups.keys, number, share, name)
+    return quantiles.unionByName(of_large_groups)
+
+
+def quantile_from_histograms(
+    rows: DataFrame, keys: Sequence[str], number: Column, share: float, name: str
+) -> DataFrame:
+    """:func:`exact_quantile` for groups known to be large. It shuffles none of their rows."""
+    return describe_groups(
+        rows,
+        keys,
         number,
         lambda numbers: {GROUP_ROWS: numbers.size, name: numbers.quantile(share)},
         f"{GROUP_ROWS} long, {name} double",
     )
-    return quantiles.unionByName(of_large_groups)
 
 
 def _by_sorting(

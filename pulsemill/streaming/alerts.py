@@ -1,11 +1,12 @@
 """Judging arriving events against stored history, which the stream never changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.models.anomalies import AnomalyScorer, DurationBaselines
 from pulsemill.operators.events import clean_messages
 from pulsemill.schema import POSITION, SENSOR
+from pulsemill.sources.tables import read_table
 from pulsemill.streaming.sinks import Sink
 
 _TRACEABLE = (*POSITION, "event_id", *SENSOR, "event_time", "event_duration")
@@ -23,3 +24,8 @@ def start_anomaly_scores(messages: DataFrame, history: DataFrame, sink: Sink) ->
     """Append every clean event with a score of how unusual it is."""
     events = clean_messages(messages).select(*_TRACEABLE, "value")
     return sink.append(AnomalyScorer.fit(history).score(events))
+
+
+def read_judged_events(spark: SparkSession, sink: Sink) -> DataFrame:
+    """The alerts or scores appended so far."""
+    return read_table(spark, sink.path)

@@ -6,9 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from pulsemill.operators import windows
 from pulsemill.operators.events import clean_events, rejected_messages, with_event_date
+from pulsemill.schema import EVENT_SCHEMA
+from pulsemill.sources.tables import read_table
 from pulsemill.streaming.sinks import Sink, run_together
 
 # The folders of a deployment, relative to its root.
@@ -79,6 +82,15 @@ class Ingest:
             outputs.append(self.start_quarantine)
         run_together([partial(start, messages) for start in outputs], self.every is not None)
 
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        """The committed events. The schema is given, as a table by day may have no file yet."""
+        days = [StructField("event_date", DateType())] if self.by_day else []
+        return spark.read.schema(StructType([*EVENT_SCHEMA, *days])).parquet(self.events.path)
+
+    def read_metrics(self, spark: SparkSession) -> DataFrame:
+        """The committed windows."""
+        return read_table(spark, self.metrics.path)
+
     def open_windows(self, spark: SparkSession) -> DataFrame:
         """The averages so far of the windows not yet closed, read from the metrics checkpoint."""
         state = spark.read.format("statestore").load(self.metrics.checkpoint)

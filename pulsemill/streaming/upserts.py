@@ -36,15 +36,18 @@ def event_target(spark: SparkSession, sink: Sink) -> VersionedTable:
 
 def _merge_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Rows keep their arrival, so the winner does not depend on how messages were batched."""
-    has_id = F.col("event_id").isNotNull()
+    has_id, is_stored = F.col("event_id").isNotNull(), F.col("origin") == "stored"
+    stored = table.where(is_stored)
     arrivals = changes.drop(VERSION).withColumn("origin", F.lit("inserted"))
-    identified = arrivals.where(has_id)
-    touched = Lookup.of(identified.select("event_id").distinct(), ["event_id"])
+    streamed = table.where(~is_stored).unionByName(arrivals)
+    # Few arrivals replay a stored id, so the stored rows are seldom shuffled to be rid of those.
+    arrived_ids = Lookup.of(arrivals.where(has_id).select("event_id").distinct(), ["event_id"])
+    replayed = arrived_ids.found_in(stored)
     contents = F.struct(*ARRIVAL, *(name for name in EVENT_COLUMNS if name != "event_id"))
-    was_stored = F.bool_or(F.col("origin") != "inserted")
+    was_stored = F.bool_or(F.col("origin") == "updated")
     winners = (
-        touched.keep(table)
-        .unionByName(identified)
+        streamed.where(has_id)
+        .unionByName(replayed.table.withColumn("origin", F.lit("updated")), allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
             F.max(contents).alias("last"),
@@ -52,4 +55,4 @@ def _merge_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .select("event_id", "last.*", "origin")
     )
-    return touched.exclude(table).unionByName(winners).unionByName(arrivals.where(~has_id))
+    return replayed.exclude(stored).unionByName(winners).unionByName(streamed.where(~has_id))
