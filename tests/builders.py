@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pulsemill.skew import limits
+
 # Tests write instants as zoneless times that mean UTC.
 MIDNIGHT = datetime(2024, 1, 1)
 FIRST_DAY = MIDNIGHT.date()
@@ -27,17 +29,31 @@ COMMIT_LOG = (
 
 NAN, INFINITY = float("nan"), float("inf")
 
+# Limits so low that a few rows take the methods meant for hot keys and large lookups.
+TIGHT_LIMITS = {
+    limits.BROADCAST_BYTES: "0",
+    limits.GROUP_ROWS: "16",
+    limits.SKETCH_ROWS: "16",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(seconds: float = 0, *, minutes: float = 0, hours: float = 0, days: float = 0) -> datetime:
     """The instant that long after ``MIDNIGHT``."""
     return MIDNIGHT + timedelta(days=days, hours=hours, minutes=minutes, seconds=seconds)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
-    """A DataFrame of tuples or dictionaries, spread over several partitions."""
+def arrow_table(schema: str, rows: Iterable[Sequence | Mapping]) -> pa.Table:
+    """An Arrow table of tuples or dictionaries."""
     fields = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return pa.Table.from_pylist(records, to_arrow_schema(fields))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[Sequence | Mapping]) -> DataFrame:
+    """A DataFrame of tuples or dictionaries, spread over several partitions."""
+    return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
 def event(**changes: object) -> dict:

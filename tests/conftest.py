@@ -7,8 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsemill.skew import limits
-from tests.builders import settings
+from tests.builders import TIGHT_LIMITS, settings
+from tests.odd_tables import write_empty_tables, write_odd_tables
+
+# On tables this small, the JVM spends more on optimising code than it gets back.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -17,10 +20,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.log.level": "ERROR",
-        "spark.driver.memory": "4g",
+        "spark.log.level": "OFF",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _QUICK_START,
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
@@ -35,16 +41,40 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The folder of the largest tables, whose groups outgrow the sketches."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables full of awkward rows."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of tables without rows."""
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test once on ordinary tables and once on awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def root(tmp_path: Path) -> str:
+    """An empty folder for a job's outputs."""
+    return str(tmp_path)
+
+
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few rows take the methods meant for hot keys and large lookups."""
-    options = {
-        limits.BROADCAST_BYTES: "0",
-        limits.GROUP_ROWS: "16",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, options):
+    """Makes a few rows take the methods meant for hot keys and large lookups."""
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

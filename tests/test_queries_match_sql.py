@@ -1,15 +1,45 @@
-"""Every ready-made query that has an SQL statement returns what DuckDB makes of it."""
+"""Every ready-made query runs, and returns what DuckDB makes of its SQL statement if it has one.
+
+Each runs on ordinary tables, on empty ones, and on awkward ones with the methods for hot keys.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pulsemill.plans.catalog import all_queries
 from pulsemill.plans.sql import equivalent_sql
+from tests.builders import TIGHT_LIMITS, settings
 from tests.comparison import assert_matches_sql
 
-QUERIES = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
+QUERIES = all_queries()
+SETTINGS = {"data_dir": {}, "odd_dir": TIGHT_LIMITS, "empty_dir": {}}
+
+
+def checked_rows(spark, query, folder, options):
+    session = spark.newSession()
+    with settings(session, options):
+        result = query(session, folder)
+        if statement := equivalent_sql(query):
+            return assert_matches_sql(result, statement, folder)
+        return result.toArrow().num_rows
+
+
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, run side by side, since a small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(5)
+
+    def start(name, tables):
+        folder = request.getfixturevalue(tables)
+        return pool.submit(checked_rows, spark, QUERIES[name], folder, SETTINGS[tables])
+
+    yield {(case["name"], case["tables"]): start(**case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    query = QUERIES[name]
-    assert assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir) > 0
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query_matches_its_sql(runs, tables, name):
+    assert runs[name, tables].result() > 0 or tables == "empty_dir"
