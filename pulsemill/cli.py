@@ -171,7 +171,9 @@ def _expire(spark: SparkSession, options: Namespace) -> DataFrame:
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
     result = all_queries()[options.name](spark, options.tables)
-    return write_table(result, options.output, inputs=[options.tables]) if options.output else result
+    if options.output:
+        return write_table(result, options.output, inputs=[options.tables])
+    return result
 
 
 def _root(options: Namespace) -> str:

@@ -12,7 +12,7 @@ from pulsemill.streaming.ingest import REPORT_FOLDER, Ingest
 def run_flow(
     spark: SparkSession, topic: Topic, root: str, rules: ReportRules = STANDARD
 ) -> DataFrame:
-    """Ingest what has arrived, check that the metrics read back, and report on all events stored."""
+    """Ingest what has arrived, check that the metrics read back, and report on the events."""
     ingest = Ingest(root)
     ingest.run(topic.stream(spark))
     run_validation(spark, ingest.metrics.path)

@@ -52,7 +52,8 @@ def merge_export(spark: SparkSession, source: str, export: str, output: str) ->
     """Write the table plus the export's unknown events, and count the rows per day and type."""
     events = read_table(spark, source)
     added = upkeep.missing_events(read_table(spark, export), events)
-    merged = write_table(events.select(*added.columns).union(added), output, inputs=[source, export])
+    merged = events.select(*added.columns).union(added)
+    merged = write_table(merged, output, inputs=[source, export])
 
     def tallied(rows: DataFrame, state: str) -> DataFrame:
         return with_event_date(rows).select(*DAY_AND_TYPE, F.lit(1).alias(state))

@@ -124,7 +124,7 @@ def survives(sigmas: float) -> Column:
 
 
 def trim_outliers(rows_with_stats: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """Drop outliers on both sides, and one-row groups, which have no deviation to judge by."""
+    """Drop outliers on both sides, and one-row groups, which have no deviation."""
     return rows_with_stats.where(survives(rules.sigmas))
 
 

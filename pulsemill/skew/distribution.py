@@ -85,9 +85,9 @@ class Distribution:
         nearest = np.abs(np.clip(centre, self.least, self.most) - centre)
         return nearest, np.maximum(np.abs(self.least - centre), np.abs(self.most - centre))
 
-    def _doubt_where_cut(self, centre: float, is_beyond: Callable[[np.ndarray], np.ndarray]) -> None:
+    def _doubt_where_cut(self, centre: float, beyond: Callable[[np.ndarray], np.ndarray]) -> None:
         """Note the bins that the bound runs through, and the last ones before it on each side."""
         nearest, furthest = self._distances(centre)
-        outside = np.pad(is_beyond(nearest), 1)
-        at_bound = is_beyond(furthest) | outside[:-2] | outside[2:]
+        outside = np.pad(beyond(nearest), 1)
+        at_bound = beyond(furthest) | outside[:-2] | outside[2:]
         self.doubted[at_bound & ~outside[1:-1] & (self.rows > 0)] = True

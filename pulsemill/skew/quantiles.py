@@ -44,7 +44,8 @@ def _by_sorting(
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         rows.select(*keys, number.alias(name))
-        .withColumns({"place": F.row_number().over(ascending), GROUP_ROWS: F.count("*").over(whole)})
+        .withColumn("place", F.row_number().over(ascending))
+        .withColumn(GROUP_ROWS, F.count("*").over(whole))
         .where(F.col("place") == nearest_rank(share, F.col(GROUP_ROWS)))
         .select(*keys, GROUP_ROWS, name)
     )

@@ -43,11 +43,12 @@ def _merge_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
     # Few arrivals replay a stored id, so the stored rows are seldom shuffled to be rid of those.
     arrived_ids = Lookup.of(arrivals.where(has_id).select("event_id").distinct(), ["event_id"])
     replayed = arrived_ids.found_in(stored)
+    marks = replayed.table.withColumn("origin", F.lit("updated"))
     contents = F.struct(*ARRIVAL, *(name for name in EVENT_COLUMNS if name != "event_id"))
     was_stored = F.bool_or(F.col("origin") == "updated")
     winners = (
         streamed.where(has_id)
-        .unionByName(replayed.table.withColumn("origin", F.lit("updated")), allowMissingColumns=True)
+        .unionByName(marks, allowMissingColumns=True)
         .groupBy("event_id")
         .agg(
             F.max(contents).alias("last"),

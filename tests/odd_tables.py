@@ -65,8 +65,9 @@ def _event(random: Random, time: datetime, **changes: object) -> dict:
         time.isoformat(" "),
     )
     odd_values = (None, NAN, INFINITY, -INFINITY, 0.0, -0.0)
+    ids = (f"{random.getrandbits(64):x}", "0", None, "")
     return {
-        "event_id": random.choices([f"{random.getrandbits(64):x}", "0", None, ""], [60, 33, 5, 2])[0],
+        "event_id": random.choices(ids, [60, 33, 5, 2])[0],
         "device_id": "hub" if random.random() < 1 / 3 else random.choice(_DEVICES),
         "device_type": "probe",
         "event_timestamp": random.choice(stamps),
@@ -159,5 +160,6 @@ def _sink_batches(random: Random) -> Iterator[tuple]:
                 start = first + random.randrange(600)
                 length = random.choice([0, 1, 5, 20, 64, 130])
                 time = _TOPIC_START + timedelta(seconds=20 * random.randrange(-5, 1000))
-                yield sink, batch, partition, start, start + length, random.choice([time] * 5 + [None])
+                committed_at = random.choice([time] * 5 + [None])
+                yield sink, batch, partition, start, start + length, committed_at
     yield "metrics", 30, 7, 0, 2**50, _TOPIC_START + timedelta(hours=3)

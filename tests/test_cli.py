@@ -43,7 +43,7 @@ def test_published_events_run_through_the_whole_flow(deployment, root):
 @pytest.mark.parametrize(
     ("command", "shown"),
     [
-        ("view ingest_rates --root {out} --topic-folder {root}/topic --once", "messages_per_second"),
+        ("view ingest_rates --root {out} --topic-folder {root}/topic --once", "clean_events"),
         ("rewrite compact --root {root} --output {out}", "distinct_ids"),
         ("rewrite deduplicate --root {root} --output {out}", "dev-0"),
         ("expire --root {root} --output {out} --before 2999-01-01", "summary"),

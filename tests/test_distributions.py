@@ -43,7 +43,9 @@ def shaped_events(spark):
 
 
 def test_clipping_runs_to_the_end_whatever_the_shape(spark):
-    expected = [(FIRST_DAY, name, *brute_force.sigma_clip(shape)) for name, shape in shapes().items()]
+    expected = [
+        (FIRST_DAY, name, *brute_force.sigma_clip(shape)) for name, shape in shapes().items()
+    ]
     assert max(row[2] for row in expected) == 39
     assert_rows(trims.sigma_clip(shaped_events(spark), ANY_VOLUME), expected)
 
@@ -94,7 +96,7 @@ def test_approx_distinct_counts(spark, any_dir):
 
 
 def test_sketches_answer_for_any_range_of_days(spark):
-    rows = [event(event_id=f"e{day // 2}", device_id=None, event_time=at(days=day)) for day in range(8)]
+    rows = [event(event_id=f"e{n // 2}", device_id=None, event_time=at(days=n)) for n in range(8)]
     sketches = volumes.daily_sketches(events(spark, rows))
     estimates = volumes.estimate_range(sketches, date(2024, 1, 2), date(2024, 1, 5))
     assert_rows(estimates, [("probe", 4, 3, 0)])

@@ -40,6 +40,10 @@ def deliver(spark, topic, *deliveries):
         topic.deliver(messages(spark, payloads).coalesce(1))
 
 
+def outputs_with_progress(spark):
+    return sum(query.lastProgress is not None for query in spark.streams.active)
+
+
 def minutes(*averages):
     return [((at(minutes=n), at(minutes=n + 1)), "probe", mean) for n, mean in enumerate(averages)]
 
@@ -83,14 +87,15 @@ def test_a_repeated_batch_and_leftover_files_add_nothing(spark, root, topic):
 
     assert ingest.read_events(spark).count() == 2
     assert_rows(ingest.read_metrics(spark), minutes(2.0))
-    assert_rows(spark.read.parquet(ingest.quarantine.path), [(0, 2, at(2), "malformed", 1, b"\xff")])
+    rejected = spark.read.parquet(ingest.quarantine.path)
+    assert_rows(rejected, [(0, 2, at(2), "malformed", 1, b"\xff")])
 
 
 def test_stopping_one_output_of_a_continuous_run_ends_the_other(spark, root, topic):
     deliver(spark, topic, DELIVERIES[0])
     with ThreadPoolExecutor(1) as pool:
         run = pool.submit(Ingest(root, TRIGGER_INTERVAL).run, topic.stream(spark))
-        while sum(bool(query.lastProgress) for query in spark.streams.active) < 2 and not run.done():
+        while outputs_with_progress(spark) < 2 and not run.done():
             time.sleep(0.1)
         spark.streams.active[0].stop()
         run.result(timeout=60)

@@ -72,8 +72,10 @@ def test_cluster_devices(spark, data_dir):
 
 
 def test_devices_that_are_all_alike_share_a_cluster(spark):
-    rows = [row for device in ("a", "b", None) for row in lasting([1.0] * 20 + [NAN], device_id=device)]
-    assert_rows(cluster_devices(events(spark, rows)), [("a", 20, 0.0, 0.0, 0), ("b", 20, 0.0, 0.0, 0)])
+    durations = [1.0] * 20 + [NAN]
+    rows = [row for device in ("a", "b", None) for row in lasting(durations, device_id=device)]
+    clustered = cluster_devices(events(spark, rows))
+    assert_rows(clustered, [("a", 20, 0.0, 0.0, 0), ("b", 20, 0.0, 0.0, 0)])
 
 
 def test_infer_device_type(spark, data_dir):

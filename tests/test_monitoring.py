@@ -9,7 +9,17 @@ from pulsemill.operators.events import clean_messages
 from pulsemill.plans import tables
 from pulsemill.plans.monitoring.queries import window_level_shifts
 from tests import brute_force
-from tests.builders import COMMIT_LOG, MESSAGES, at, event, events, messages, metrics, payload, table
+from tests.builders import (
+    COMMIT_LOG,
+    MESSAGES,
+    at,
+    event,
+    events,
+    messages,
+    metrics,
+    payload,
+    table,
+)
 from tests.comparison import assert_rows, records_of
 
 
@@ -112,7 +122,8 @@ def test_a_baseline_reaches_back_exactly_half_an_hour_also_over_midnight(spark):
     points = {"in reach": [*baseline, (0, 9.0)], "too far": [*baseline, (1, 9.0)]}
     rows = [(minute, name, level) for name, levels in points.items() for minute, level in levels]
     deviation = statistics.stdev(level for _, level in baseline)
-    assert_rows(series.level_alerts(metrics(spark, rows)), [("in reach", at(), 9.0, 10, 0.5, deviation)])
+    alerts = series.level_alerts(metrics(spark, rows))
+    assert_rows(alerts, [("in reach", at(), 9.0, 10, 0.5, deviation)])
 
 
 def test_stuck_runs_are_joined_across_slices(spark, any_limits):

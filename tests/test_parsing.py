@@ -193,7 +193,7 @@ def test_event_time_is_derived_only_if_the_column_is_absent(spark):
     ("text", "fields"),
     [
         (
-            '{"value": "1", "event_id": 1, "a": [{"b": 1}], "b": {}, "c": false, "device_id": null}',
+            '{"value": "1", "event_id": 1, "a": [{"b":1}], "b": {}, "c": false, "device_id": null}',
             [
                 ("value", "string", False),
                 ("event_id", "number", False),

@@ -51,7 +51,7 @@ def test_an_upsert_replaces_by_key_and_a_repeated_version_is_ignored(spark, root
 def test_an_interrupted_write_leaves_the_last_complete_version(spark, root):
     stored = VersionedTable(spark, root)
     stored.replace(spark.range(2), version=0)
-    failing = F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("made-up failure")))
+    failing = F.expr("if(id < 8, id, raise_error('made-up failure'))")
     with pytest.raises(Exception, match="made-up failure"):
         stored.replace(spark.range(9).select(failing.alias("id")), version=1)
 

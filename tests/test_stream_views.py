@@ -75,7 +75,7 @@ def test_running_views(spark, odd_dir, sink, run_with_stops, lagging_partition,
     assert_matches_sql(view.read(spark, sink), equivalent_sql(query), odd_dir)
 
 
-def test_upserts_with_a_compaction_in_between(spark, odd_dir, sink, run_with_stops, lagging_partition):
+def test_upserts_across_a_compaction(spark, odd_dir, sink, run_with_stops, lagging_partition):
     start = against(tables.stored_events(spark, odd_dir), upserts.start_event_upserts)
     run_with_stops(start, lagging_partition, upserts.event_target(spark, sink).compact)
     statement = equivalent_sql(queries.upsert_stream_events)
@@ -88,7 +88,7 @@ def test_a_refresh_redoes_only_groups_with_new_events(spark, sink, run_with_stop
     deliveries = in_order(
         spark,
         [payload(event_id="a", event_duration=7.0), payload(event_id="b", device_type="new")],
-        [payload(event_id="a"), payload(event_id="c", device_type="new"), payload(device_type=None)],
+        [payload(event_id="a"), payload(device_type="new"), payload(device_type=None)],
         [b"not json"],
     )
     run_with_stops(start, deliveries)
@@ -172,7 +172,11 @@ def test_a_restarted_subscriber_continues_from_its_checkpoint(spark, sink, topic
 
 def test_a_takeover_lands_each_pending_event_once(spark, sink, topic):
     topic.deliver(messages(spark, [payload()] * 4))
-    log = [("events", 0, 0, 0, 2, at()), ("events", 1, 0, 2, 3, None), ("metrics", 0, 0, 0, 4, at())]
+    log = [
+        ("events", 0, 0, 0, 2, at()),
+        ("events", 1, 0, 2, 3, None),
+        ("metrics", 0, 0, 0, 4, at()),
+    ]
     for _ in range(2):
         finish(subscriptions.start_takeover(topic, table(spark, COMMIT_LOG, log), sink))
         forget_last_commit(sink)

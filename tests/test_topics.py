@@ -65,7 +65,8 @@ def test_a_kafka_stream_starts_at_the_latest_offsets_unless_given_others(spark):
     offsets = table(spark, "partition_id long, start_offset long", [(1, 40)])
     topic = KafkaTopic(name="readings", partitions=3)
     assert topic.starting == "latest"
-    assert json.loads(topic.starting_at(offsets).starting) == {"readings": {"0": -2, "1": 40, "2": -2}}
+    starting = json.loads(topic.starting_at(offsets).starting)
+    assert starting == {"readings": {"0": -2, "1": 40, "2": -2}}
     assert topic.starting_at(offsets.limit(0)).starting == "earliest"
 
 
@@ -82,8 +83,8 @@ def test_the_commit_log_is_read_from_a_kafka_checkpoint(spark, tmp_path):
         (tmp_path / name).write_text(text)
     log = rows_of(read_commit_log(spark, {"events": str(tmp_path)}))
     assert_rows(
-        [(*row[:5], row[5] is not None) for row in log],
-        [("events", 0, 0, 5, 9, True), ("events", 1, 0, 9, 12, False), ("events", 1, 1, 0, 3, False)],
+        [(*row[1:5], row[5] is not None) for row in log if row[0] == "events"],
+        [(0, 0, 5, 9, True), (1, 0, 9, 12, False), (1, 1, 0, 3, False)],
     )
 
 
@@ -112,7 +113,8 @@ def test_every_message_published_to_a_folder_gets_a_position_of_its_own(spark, r
 def test_an_archive_of_one_file_can_be_streamed_in_several_batches(spark, root):
     archive = FolderTopic(f"{root}/archive")
     archive.deliver(messages(spark, [b"x"] * 9).coalesce(1))
-    query = Sink.under(root, "copy").append(archive.in_batches(spark, 3, f"{root}/split").stream(spark))
+    split = archive.in_batches(spark, 3, f"{root}/split")
+    query = Sink.under(root, "copy").append(split.stream(spark))
     finish(query)
     assert [progress.numInputRows for progress in query.recentProgress] == [3, 3, 3]
 

@@ -31,6 +31,10 @@ def as_rows(records):
     return [tuple(record.values()) for record in records]
 
 
+def share_until(time, rows):
+    return sum(row["event_time"] <= time for row in rows) / len(rows)
+
+
 def test_deduplication_keeps_the_latest_version_and_all_rows_without_an_id(spark, root, store):
     kept = [
         event(event_id="time", event_time=at(20), event_duration=None),
@@ -131,8 +135,7 @@ def test_sample_events_per_group(spark, any_dir):
         assert len(part) == min(len(rows), 200)
         if day:
             median = sorted(row["event_time"] for row in rows)[(len(rows) - 1) // 2]
-            shares = [sum(row["event_time"] <= median for row in of) / len(of) for of in (rows, part)]
-            assert shares[1] == pytest.approx(shares[0], abs=0.2)
+            assert share_until(median, part) == pytest.approx(share_until(median, rows), abs=0.2)
 
 
 def test_a_sample_depends_on_the_seed_alone_and_gives_each_copy_its_chance(spark):
@@ -165,7 +168,9 @@ def test_corrections_update_add_and_keep_windows(spark, root):
     minute = (at(), at(60))
     for _ in range(2):
         corrections = metrics.correct_late_windows(topic, root)
-        assert_rows(corrections, [(minute, "probe", 1, 1, 1.0, 2.0), (minute, None, 0, 1, None, 2.0)])
+        assert_rows(
+            corrections, [(minute, "probe", 1, 1, 1.0, 2.0), (minute, None, 0, 1, None, 2.0)]
+        )
         assert_rows(
             metrics.corrected_metrics(spark, root).read(),
             [(minute, "probe", 2.0), (minute, None, 2.0), (minute, "punctual", 7.0)],
