@@ -14,6 +14,7 @@ from pulsemill.jobs.validate import run_validation
 from pulsemill.operators import windows
 from pulsemill.operators.offsets import EVENTS_SINK, METRICS_SINK
 from pulsemill.operators.report import STANDARD, ReportRules
+from pulsemill.operators.salvage import salvage_events
 from pulsemill.plans.catalog import all_queries
 from pulsemill.session import build_session
 from pulsemill.sources.checkpoints import read_commit_log
@@ -125,7 +126,7 @@ def _view(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     """Set the message stream against the stored events."""
-    messages, history = _topic(options).stream(spark), read_table(spark, _events(options))
+    messages, history = _topic(options).stream(spark), read_table(spark, options.events)
     sink = Sink.under(_root(options), options.name, options.every)
     start, read = _FOLLOWERS[options.name]
     finish(start(messages, history, sink))
@@ -146,6 +147,13 @@ def _take_over(spark: SparkSession, options: Namespace) -> None:
     finish(start_takeover(_topic(options), read_table(spark, options.commit_log), sink))
 
 
+def _salvage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the quarantined events that can be repaired, ready to be published again."""
+    quarantine = Ingest(_root(options)).quarantine.path
+    salvaged = salvage_events(read_table(spark, quarantine))
+    return write_table(salvaged, options.output, inputs=[quarantine])
+
+
 def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
     """Correct the window averages for events that arrived too late."""
     return metrics.correct_late_windows(_topic(options).read(spark), options.output)
@@ -240,14 +248,17 @@ def _parser() -> ArgumentParser:
     view = command("view", _view, _topic_options, _pace_options)
     view.add_argument("name", choices=_VIEWS)
 
-    follow = command("follow", _follow, _events_option, _topic_options, _pace_options)
+    follow = command("follow", _follow, _topic_options, _pace_options)
     follow.add_argument("name", choices=_FOLLOWERS)
+    follow.add_argument("--events", required=True, help="earlier events; the table must not grow")
 
     command("commit-log", _commit_log, _output_option)
 
     take_over = command("take-over", _take_over, _topic_options, _pace_options)
     take_over.add_argument("--commit-log", required=True, help="the stopped run's batches")
 
+    command("salvage", _salvage, _output_option)
+
     command("correct", _correct, _topic_options, _output_option)
 
     rewrite = command("rewrite", _rewrite, _events_option, _output_option)

@@ -46,3 +46,11 @@ def within_sigmas(number: Column, centre: Column, spread: Column, sigmas: float)
 def nearest_rank(share: float, size: Column) -> Column:
     """The rank ``ceil(share * size)``, in decimal arithmetic so that it is exact."""
     return F.greatest(F.ceil(F.lit(Decimal(str(share))) * size).cast("long"), F.lit(1))
+
+
+def doubling_bucket(number: Column) -> Column:
+    """The least of 1, 2, 4, 8 and so on that is at or above a finite number."""
+    # The logarithm is inexact next to a power of two, so it only proposes the nearest one.
+    exponent = F.greatest(F.rint(F.log2(number)), F.lit(0))
+    nearest = F.pow(F.lit(2.0), exponent)
+    return F.when(number <= nearest, nearest).otherwise(nearest * 2)

@@ -1,15 +1,14 @@
 """Views of the untrimmed duration distribution that extend the daily report."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemill.functions.measures import doubling_bucket
 from pulsemill.operators.report import STANDARD, ReportRules, measured_rows
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.groups import Groups
-from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import Running, first_rows, with_preceding_in_groups
+from pulsemill.skew.ordered import first_rows
 from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
-from pulsemill.workspace import materialize
 
 # A KLL sketch of this size is exact up to as many rows, and then errs by about 0.1% in rank.
 _SKETCH_SIZE = 4096
@@ -32,7 +31,7 @@ def slowest_devices(
 
 def doubling_histogram(events: DataFrame) -> DataFrame:
     """Each group's durations counted up to 1, 2, 4, 8 and so on, also cumulatively."""
-    upper_bound = _power_of_two_from(F.col("event_duration")).alias("upper_bound")
+    upper_bound = doubling_bucket(F.col("event_duration")).alias("upper_bound")
     buckets = measured_rows(events).groupBy(*DAY_AND_TYPE, upper_bound)
     # A double has only so many exponents, so a group has at most 1,025 buckets to accumulate.
     ascending = Window.partitionBy(*DAY_AND_TYPE).orderBy("upper_bound")
@@ -46,47 +45,6 @@ def doubling_histogram(events: DataFrame) -> DataFrame:
     )
 
 
-def _power_of_two_from(number: Column) -> Column:
-    # The logarithm is inexact next to a power of two, so it only proposes the nearest one.
-    exponent = F.greatest(F.rint(F.log2(number)), F.lit(0))
-    nearest = F.pow(F.lit(2.0), exponent)
-    return F.when(number <= nearest, nearest).otherwise(nearest * 2)
-
-
-def daily_drift(events: DataFrame) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance between each group and its type's day before."""
-    rows = measured_rows(events)
-    day, next_day = F.col("event_date"), F.date_add("event_date", 1)
-
-    def side(date: Column, today: int) -> Column:
-        return F.struct(date.alias("event_date"), F.lit(today).alias("today"))
-
-    # A row takes part in two comparisons: its own day's and the next day's.
-    sides = rows.select(
-        "device_type", "event_duration", F.inline(F.array(side(day, 1), side(next_day, 0)))
-    )
-    steps = materialize(
-        sides.groupBy(*DAY_AND_TYPE, "event_duration").agg(
-            F.sum("today").alias("now"), F.sum(1 - F.col("today")).alias("before")
-        )
-    )
-    sizes = steps.groupBy(*DAY_AND_TYPE).agg(
-        F.sum("now").alias("event_rows"), F.sum("before").alias("previous_rows")
-    )
-    comparable = sizes.where((F.col("event_rows") > 0) & (F.col("previous_rows") > 0))
-    below = {f"{name}_below": Running(F.sum, F.col(name)) for name in ("now", "before")}
-    pairs = Groups.measure(steps, DAY_AND_TYPE)
-    climbed = with_preceding_in_groups(pairs, ["event_duration"], below).fillna(0, list(below))
-    share_now = (F.col("now_below") + F.col("now")) / F.col("event_rows")
-    share_before = (F.col("before_below") + F.col("before")) / F.col("previous_rows")
-    return (
-        Lookup.of(comparable, DAY_AND_TYPE)
-        .attach(climbed)
-        .groupBy(*DAY_AND_TYPE, "event_rows", "previous_rows")
-        .agg(F.max(F.abs(share_now - share_before)).alias("distance"))
-    )
-
-
 def rolling_percentile(
     events: DataFrame, days: int = 7, rules: ReportRules = STANDARD
 ) -> DataFrame:

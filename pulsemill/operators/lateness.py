@@ -6,13 +6,15 @@ The functions take clean events that carry their ``broker_time``.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulsemill.functions.measures import doubling_bucket
 from pulsemill.functions.sketches import PERCENTILE_ACCURACY
 from pulsemill.functions.times import DAY, period_number, seconds_between
 from pulsemill.operators.report import percentile_label
 from pulsemill.operators.windows import tumbling_window
+from pulsemill.schema import SENSOR
 from pulsemill.skew.groups import Groups
 from pulsemill.skew.ordered import Running, with_preceding, with_preceding_in_groups
 from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
@@ -43,6 +45,27 @@ def delay_profile(
     )
 
 
+def redelivery_delays(arrivals: DataFrame) -> DataFrame:
+    """Per type, how long after an event's first copy its last one came, in doubling buckets.
+
+    Copies agree in id, sensor and time. ``covered_share`` is the share of redelivered events whose
+    copies are all recognised by a consumer that remembers events for ``within_seconds``.
+    """
+    delay = seconds_between(F.min("broker_time"), F.max("broker_time"))
+    so_far = Window.partitionBy("device_type").orderBy("within_seconds")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    events = F.sum("redelivered_events")
+    return (
+        arrivals.where(F.col("event_id").isNotNull())
+        .groupBy("event_id", *SENSOR, "event_time")
+        .agg((F.count("*") - 1).alias("extra_copies"), delay.alias("delay"))
+        .where(F.col("extra_copies") > 0)
+        .groupBy("device_type", doubling_bucket(F.col("delay")).alias("within_seconds"))
+        .agg(F.count("*").alias("redelivered_events"), F.sum("extra_copies").alias("extra_copies"))
+        .withColumn("covered_share", events.over(so_far) / events.over(whole))
+    )
+
+
 def watermark_losses(
     arrivals: DataFrame,
     delays: Sequence[int] = (30, 60, 120, 300, 900, 3600),

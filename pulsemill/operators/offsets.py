@@ -6,13 +6,14 @@ Ranges may overlap, be empty or be far wider than the topic, so none is ever exp
 with the messages in it: both are laid along the offsets and scanned in bounded slices.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.times import (
     DAY,
+    HOUR,
     MINUTE,
     instant,
     period_number,
@@ -88,6 +89,26 @@ def consumer_lag(messages: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def sink_stalls(log: DataFrame, patience: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """The pauses between a sink's commits beyond ``patience``, and the offsets that ended each."""
+    resumed = F.col("resumed_at")
+    taken = F.greatest(F.col("until_offset") - F.col("from_offset"), F.lit(0))
+    commits = committed(log).groupBy("sink_name", F.col("committed_at").alias("resumed_at"))
+    linked = with_preceding(
+        commits.agg(F.sum(taken).alias("backlog_offsets")),
+        ["sink_name"],
+        ["resumed_at"],
+        slices=[period_number(resumed, HOUR)],
+        totals={"stalled_since": Running(F.max, resumed)},
+    )
+    pause = seconds_between(F.col("stalled_since"), resumed)
+    return (
+        linked.where(pause > patience.total_seconds())
+        .withColumn("stalled_seconds", pause)
+        .select("sink_name", "stalled_since", "resumed_at", "stalled_seconds", "backlog_offsets")
+    )
+
+
 def sink_coverage(messages: DataFrame, log: DataFrame) -> DataFrame:
     """Per partition, how many messages both sinks of the ingest job took, one only, or neither.
 

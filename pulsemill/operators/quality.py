@@ -2,17 +2,15 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from pulsemill.functions import payloads
-from pulsemill.functions.measures import is_finite
 from pulsemill.functions.rows import once
 from pulsemill.functions.times import calendar_day
 from pulsemill.operators.events import has_positive_duration, has_time, is_clean, parse_messages
-from pulsemill.schema import EVENT_COLUMNS, NUMBER_FIELDS, SENSOR, TEXT_FIELDS
-from pulsemill.skew.groups import SLICE, Groups
+from pulsemill.schema import EVENT_COLUMNS, NUMBER_FIELDS, TEXT_FIELDS
 from pulsemill.skew.lookup import Lookup
 
 
@@ -91,66 +89,6 @@ def repeated_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def stuck_runs(events: DataFrame, min_readings: int = 10) -> DataFrame:
-    """The stretches in which a sensor reports one value at least ``min_readings`` times in a row.
-
-    Rows equal in sensor, time and value are one reading. Runs are found within slices of a
-    sensor's readings, and those that touch the edge of a slice are then joined up.
-    """
-    order = ["event_time", "value"]
-    readings = events.select(*SENSOR, *order).dropna().where(is_finite(F.col("value")))
-    pieces = _runs_within_slices(Groups.measure(readings, SENSOR).in_slices(order), order)
-    long_enough = F.col("readings") >= min_readings
-    return _join_pieces(pieces.where(long_enough | F.col("at_edge"))).where(long_enough)
-
-
-def _runs_within_slices(readings: DataFrame, order: Sequence[str]) -> DataFrame:
-    in_order = Window.partitionBy(*SENSOR, SLICE).orderBy(*order)
-    same_value = F.col("value").eqNullSafe(F.lag("value").over(in_order))
-    same_time = F.col("event_time").eqNullSafe(F.lag("event_time").over(in_order))
-    marked = readings.withColumns(
-        {
-            "starts_run": ~same_value,
-            "is_copy": same_value & same_time,
-            "ends_slice": F.lead("value").over(in_order).isNull(),
-        }
-    )
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        marked.withColumn("piece", F.count_if("starts_run").over(so_far))
-        .groupBy(*SENSOR, SLICE, "piece")
-        .agg(
-            F.min("event_time").alias("run_start"),
-            F.max("event_time").alias("run_end"),
-            F.min("value").alias("stuck_value"),
-            F.count_if(~F.col("is_copy")).alias("readings"),
-            ((F.col("piece") == 1) | F.bool_or("ends_slice")).alias("at_edge"),
-        )
-    )
-
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    # Only the two edge pieces of each slice meet in one lane; the others stay with their slice.
-    in_lanes = pieces.withColumn("lane", F.when(~F.col("at_edge"), F.col(SLICE)))
-    in_order = Window.partitionBy(*SENSOR, "lane").orderBy(SLICE, "piece")
-    same_value = F.col("stuck_value").eqNullSafe(F.lag("stuck_value").over(in_order))
-    continues = (F.col("piece") == 1) & same_value
-    # Copies of one reading may lie on both sides of a cut.
-    shared = continues & (F.col("run_start") == F.lag("run_end").over(in_order))
-    return (
-        in_lanes.withColumns({"starts_run": ~continues, "shares_reading": shared})
-        .withColumn("run", F.count_if("starts_run").over(in_order))
-        .groupBy(*SENSOR, "lane", "run")
-        .agg(
-            F.min("run_start").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.min("stuck_value").alias("stuck_value"),
-            (F.sum("readings") - F.count_if("shares_reading")).alias("readings"),
-        )
-        .drop("lane", "run")
-    )
-
-
 def reject_rates(messages: DataFrame) -> DataFrame:
     """Per device, how many messages cleaning rejects and why. Unnamed senders count as null."""
     total = F.count("*")

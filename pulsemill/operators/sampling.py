@@ -1,51 +1,33 @@
 """A small, repeatable sample that covers every device type and day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.rows import fingerprint
 from pulsemill.operators.events import with_event_date
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.ordered import first_rows
 
-_ROW = (*DAY_AND_TYPE, "row_hash")
+_DRAW_BITS = 53
 
 
-def sample_per_group(events: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
+def sample_per_group(table: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each type and day without replacement, or all of a smaller group.
 
-    Every row, and every copy of a row, waits a random time, and the first to finish are taken.
-    The waits derive from the seed and the row's contents, so the sample does not depend on how
-    the table is ordered or split into files.
+    ``table`` is read from Parquet. Each row draws a number from the seed and its place in its
+    file, so copies of a row draw separately and the sample does not depend on how the files are
+    split into tasks. The rows with the lowest numbers are taken.
     """
-    rows = with_event_date(events).withColumn("row_hash", fingerprint(events.columns, seed))
-    distinct = rows.groupBy(*_ROW).agg(F.count("*").alias("copies"))
-    waits = distinct.select(*_ROW, F.explode(_shortest_waits(size)).alias("wait"))
-    winners = first_rows(waits, DAY_AND_TYPE, ["wait", "row_hash"], size, "place")
-    drawn = Lookup.of(winners.groupBy(*_ROW).agg(F.count("*").alias("times")), _ROW)
-    return (
-        drawn.attach(rows)
-        .dropDuplicates(list(_ROW))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "times")))
-        .select(*events.columns)
-    )
-
-
-def _shortest_waits(count: int) -> Column:
-    """The ``count`` shortest of a row's ``copies`` independent exponential waits.
-
-    With ``m`` copies still waiting, the next finishes after an exponential time of rate ``m``
-    (Renyi's representation), so a row with a billion copies needs only ``count`` draws.
-    """
-    copies = F.col("copies")
-
-    def step(done: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("row_hash", done.cast("long")), 11)
-        return -F.log((bits + 1) / 2.0**53) / (copies - done)
-
-    def wait(done: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), done), F.lit(0.0), lambda sum_, i: sum_ + step(i))
-
-    several = F.transform(F.sequence(F.lit(0), F.least(copies, F.lit(count)) - 1), wait)
-    return F.when(copies == 1, F.array(step(F.lit(0)))).otherwise(several)
+    bits = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    rows = with_event_date(table.withColumn("draw", draw))
+    place = F.row_number().over(Window.partitionBy(*DAY_AND_TYPE).orderBy("draw"))
+    placed = _contenders(rows, size).withColumn("place", place)
+    return placed.where(F.col("place") <= size).select(*table.columns)
+
+
+def _contenders(rows: DataFrame, size: int) -> DataFrame:
+    """The rows whose draw is low enough to have a chance, which are the only ones shuffled."""
+    # With this many expected, the Chernoff bound on getting fewer than size is below exp(-100).
+    expected, count = 2 * size + 200, F.col("count")
+    large = Lookup.of(rows.groupBy(*DAY_AND_TYPE).count().where(count > expected), DAY_AND_TYPE)
+    return large.attach(rows, "left").where(count.isNull() | (F.col("draw") * count <= expected))

@@ -3,7 +3,9 @@
 Each has the report's groups, without NaN and infinite durations.
 """
 
+import math
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,31 @@ def trimmed_quantiles(
     return _describe(report.trim_outliers(_qualified(events, rules), rules), question, fields)
 
 
+def percentile_confidence(
+    events: DataFrame, confidence: float = 0.95, rules: ReportRules = STANDARD
+) -> DataFrame:
+    """The report's exact percentile between bounds that tell a real change from chance.
+
+    The number of durations below the true percentile is binomial whatever their distribution, so
+    the bounds are two observed durations. One is null if the group is too small to have it.
+    """
+    share, percentile = rules.percentile, rules.percentile_column
+    deviations = NormalDist().inv_cdf((1 + confidence) / 2)
+
+    def question(survivors: Distribution) -> dict[str, float]:
+        rank = share * survivors.size
+        reach = deviations * math.sqrt(rank * (1 - share))
+        return {
+            "surviving_rows": survivors.size,
+            "lower_bound": survivors.at_rank(math.floor(rank - reach)),
+            percentile: survivors.quantile(share),
+            "upper_bound": survivors.at_rank(math.ceil(rank + reach) + 1),
+        }
+
+    fields = f"surviving_rows long, lower_bound double, {percentile} double, upper_bound double"
+    return _describe(report.trim_outliers(_qualified(events, rules), rules), question, fields)
+
+
 def robust_percentile(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     """The exact daily percentile after a trim by medians, which huge durations cannot widen."""
     reach = rules.sigmas * _MEDIAN_DEVIATION_TO_SIGMA

@@ -25,6 +25,11 @@ def sink_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.sink_coverage(messages, commit_log)
 
 
+def sink_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a sink went more than ten minutes without a commit, and the backlog it then took."""
+    return offsets.sink_stalls(tables.sink_batches(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from the topic, as a sign of lost messages."""
     return offsets.offset_gaps(tables.positions(spark, data_dir))
@@ -35,6 +40,11 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.delay_profile(clean_messages(tables.messages(spark, data_dir)))
 
 
+def redelivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an event its copies arrive, and so how long it must be remembered."""
+    return lateness.redelivery_delays(clean_messages(tables.messages(spark, data_dir)))
+
+
 def watermark_delay_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each candidate lateness allowance would keep out of the metrics."""
     return lateness.watermark_losses(clean_messages(tables.messages(spark, data_dir)))

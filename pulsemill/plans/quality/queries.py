@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.validate import run_validation
-from pulsemill.operators import quality, series
+from pulsemill.operators import quality, sensors, series
 from pulsemill.operators.events import parse_messages
 from pulsemill.plans import tables
 from pulsemill.schema import EVENT_COLUMNS, POSITION
@@ -41,7 +41,12 @@ def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensors that keep reporting one value and so distort the averages."""
-    return quality.stuck_runs(tables.stored_events(spark, data_dir))
+    return sensors.stuck_runs(tables.stored_events(spark, data_dir))
+
+
+def sensor_peer_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor reads above or below its peers, to find those due for calibration."""
+    return sensors.peer_offsets(tables.stored_events(spark, data_dir))
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:

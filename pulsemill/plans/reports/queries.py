@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.report import run_daily_report
 from pulsemill.jobs.upkeep import sketch_table
-from pulsemill.operators import durations, report, trims, volumes
+from pulsemill.operators import drift, durations, report, trims, volumes
 from pulsemill.plans import tables
 from pulsemill.workspace import new_folder
 
@@ -51,6 +51,11 @@ def daily_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return trims.trimmed_quantiles(tables.stored_events(spark, data_dir))
 
 
+def daily_p95_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reported percentile with its 95% confidence bounds, to tell a change from chance."""
+    return trims.percentile_confidence(tables.stored_events(spark, data_dir))
+
+
 def robust_daily_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily percentile with an outlier limit based on medians."""
     return trims.robust_percentile(tables.stored_events(spark, data_dir))
@@ -78,7 +83,7 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each type's distribution of durations moved since the day before."""
-    return durations.daily_drift(tables.stored_events(spark, data_dir))
+    return drift.daily_drift(tables.stored_events(spark, data_dir))
 
 
 def rolling_week_p95(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -315,7 +315,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def ingest_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per type, the events that the ingest job stored and how many windows it has published."""
     closed = F.col("closed")
     return (

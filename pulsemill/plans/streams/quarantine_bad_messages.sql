@@ -1,14 +1 @@
-SELECT
-    partition_id,
-    message_offset,
-    broker_time,
-    CASE
-        WHEN payload_bytes = 0 THEN 'empty'
-        WHEN NOT is_object THEN 'malformed'
-        WHEN event_time IS NULL THEN 'bad_time'
-        WHEN event_duration IS NULL THEN 'no_duration'
-        ELSE 'non_positive_duration'
-    END AS reason,
-    payload_bytes
-FROM {{parsed}}
-WHERE NOT is_clean
+SELECT partition_id, message_offset, broker_time, reason, payload_bytes FROM {{rejected}}

@@ -5,6 +5,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs import metrics, upkeep
+from pulsemill.operators.events import rejected_messages
+from pulsemill.operators.salvage import salvage_events
 from pulsemill.operators.windows import flatten_window
 from pulsemill.plans import tables
 from pulsemill.workspace import new_folder
@@ -23,6 +25,11 @@ def merge_exported_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_export(spark, _events(data_dir), export, new_folder(spark, "merged"))
 
 
+def salvage_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected events that a safe repair recovers, such as quoted numbers and epoch times."""
+    return salvage_events(rejected_messages(tables.messages(spark, data_dir)))
+
+
 def repair_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair event times that are missing or were read in the wrong zone, and list the changes."""
     return upkeep.repair_table(spark, _events(data_dir), new_folder(spark, "repaired"))

@@ -9,6 +9,11 @@ import numpy as np
 
 BIN_COLUMNS = ("rows", "least", "most", "mean", "variance")
 
+# Which bins are divided along with a doubted one: those this near in rank, and a few more.
+_NEARBY_SHARE = 0.002
+_MOST_NEARBY_ROWS = 2000
+_NEARBY_BINS = 2
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -45,17 +50,24 @@ class Distribution:
         squares = (rows * (variances + (means - mean) ** 2)).sum()
         return float(mean), math.sqrt(squares / max(self.size - 1, 1))
 
-    def quantile(self, share: float) -> float:
-        """The number at ascending rank ``ceil(share * size)``."""
-        index = self._at_rank(self.rows, share)
+    def at_rank(self, rank: int) -> float | None:
+        """The number at an ascending rank counted from 1, or None if there is no such rank."""
+        if not 1 <= rank <= self.size:
+            return None
+        index = self.rows.cumsum().searchsorted(rank)
         self.doubted[index] = True
         return float(self.mean[index])
 
+    def quantile(self, share: float) -> float | None:
+        """The number at ascending rank ``ceil(share * size)``, or None if there is no number."""
+        return self.at_rank(math.ceil(Fraction(str(share)) * self.size))
+
     def median_distance(self, centre: float) -> float:
         """The median of the numbers' absolute distances from ``centre``."""
         distances = np.abs(self.mean - centre)
         outwards = distances.argsort()
-        median = float(distances[outwards[self._at_rank(self.rows[outwards], 0.5)]])
+        middle = self.rows[outwards].cumsum().searchsorted((self.size + 1) // 2)
+        median = float(distances[outwards[middle]])
         self._doubt_where_cut(centre, lambda distance: distance > median)
         self._doubt_where_cut(centre, lambda distance: distance >= median)
         return median
@@ -74,11 +86,13 @@ class Distribution:
         divisible = self.least < self.most
         if not (self.doubted & divisible).any():
             return np.zeros_like(divisible)
-        padded = np.pad(self.doubted, 2)
-        return divisible & (np.convolve(padded, np.ones(5), "valid") > 0)
-
-    def _at_rank(self, rows: np.ndarray, share: float) -> int:
-        return int(rows.cumsum().searchsorted(math.ceil(Fraction(str(share)) * self.size)))
+        ranks = self.rows.cumsum()
+        slack = min(self.size * _NEARBY_SHARE, _MOST_NEARBY_ROWS)
+        nearby = np.zeros_like(divisible)
+        for index in np.flatnonzero(self.doubted):
+            first, last = ranks.searchsorted([ranks[index] - slack, ranks[index] + slack])
+            nearby[max(first - _NEARBY_BINS, 0) : last + _NEARBY_BINS + 1] = True
+        return divisible & nearby
 
     def _distances(self, centre: float) -> tuple[np.ndarray, np.ndarray]:
         """Per bin, how near to ``centre`` a number can lie and how far the furthest does."""

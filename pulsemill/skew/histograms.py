@@ -47,14 +47,14 @@ def describe_groups(
         answer_schema: The names and types of those fields, in DDL.
     """
     numbers = rows.select(*keys, number.cast("double").alias("number"))
-    numbers = numbers.withColumn("band", _band(F.col("number")))
+    numbers = numbers.withColumn("band", band_of(F.col("number")))
     bins = _bins(numbers, keys, F.col("band"))
     answers = []
     while True:
         attempts = materialize(_attempt(bins, keys, question, answer_schema))
         answers.append(attempts.where(F.col("answer").isNotNull()).select(*keys, "answer.*"))
         open_bins = attempts.where(F.col("answer").isNull()).drop("answer")
-        coarse = open_bins.where("too_coarse").withColumn("band", _band(F.col("least")))
+        coarse = open_bins.where("too_coarse").withColumn("band", band_of(F.col("least")))
         coarse = Lookup(coarse.select(*keys, "band", "rows", "least", "most"), (*keys, "band"))
         if coarse.is_empty:
             return reduce(DataFrame.union, answers)
@@ -62,8 +62,11 @@ def describe_groups(
         bins = fine.unionByName(_divide(coarse, numbers, keys))
 
 
-def _band(number: Column) -> Column:
-    """A label shared by an interval of numbers. Zero, NaN and each infinity have their own."""
+def band_of(number: Column) -> Column:
+    """A label shared by a narrow interval of numbers, which rises with positive ones.
+
+    The quarter keeps the two signs apart. Zero, NaN and each infinity have a label of their own.
+    """
     magnitude = F.rint(F.log(F.abs(number)) * _BANDS_PER_FACTOR_E)
     return F.signum(number) * (magnitude + 0.25)
 

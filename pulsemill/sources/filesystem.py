@@ -4,7 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The file that marks a finished batch write, and the writer option that insists on it.
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def configure(spark: SparkSession, options: Mapping[str, str]) -> None:

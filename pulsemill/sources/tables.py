@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from pulsemill.sources.filesystem import SUCCESS_MARKER, Location
+from pulsemill.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, Location
 
 # RFC 4180 quoting, and no trimming: types that differ only in spaces must stay different.
 _CSV_OPTIONS = {
@@ -71,4 +71,5 @@ def _output_writer(rows: DataFrame, path: str, inputs: Sequence[str]) -> DataFra
     present = output.names()
     if present and _OUTPUT_MARKERS.isdisjoint(present):
         raise ValueError(f"{path} is neither empty nor the output of an earlier run.")
-    return rows.write.mode("overwrite")
+    writer = rows.write.mode("overwrite").option(MARK_SUCCESS, "true")
+    return writer.option("partitionOverwriteMode", "static")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.sources.filesystem import SUCCESS_MARKER, Location, OwnFolder
+from pulsemill.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, Location, OwnFolder
 
 VERSION = "_version"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -130,8 +130,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         folder = OwnFolder(self._spark, f"{self._root.uri}/{name}")
-        marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(folder.uri)
+        rows.write.option(MARK_SUCCESS, "true").parquet(folder.uri)
         self._written.append((version, folder))
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:

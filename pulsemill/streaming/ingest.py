@@ -61,15 +61,11 @@ class Ingest:
 
     def start_events(self, messages: DataFrame) -> StreamingQuery:
         """Append every clean event to the event table."""
-        events = clean_events(messages)
-        if self.by_day:
-            return self.events.append(with_event_date(events), partition_by=["event_date"])
-        return self.events.append(events)
+        return self._store(clean_events(messages))
 
     def start_metrics(self, messages: DataFrame) -> StreamingQuery:
         """Append each window's average to the metrics table when the window closes."""
-        events = windows.with_watermark(clean_events(messages), self.lateness)
-        return self.metrics.append(windows.window_average(events, self.window))
+        return self._average(clean_events(messages))
 
     def start_quarantine(self, messages: DataFrame) -> StreamingQuery:
         """Append every rejected message, with its reason and original bytes."""
@@ -77,10 +73,11 @@ class Ingest:
 
     def run(self, messages: DataFrame) -> None:
         """Feed all outputs until the input is used up, or until one of them stops or fails."""
-        outputs = [self.start_events, self.start_metrics]
+        events = clean_events(messages)
+        outputs = [partial(self._average, events), partial(self._store, events)]
         if self.keep_rejects:
-            outputs.append(self.start_quarantine)
-        run_together([partial(start, messages) for start in outputs], self.every is not None)
+            outputs.append(partial(self.start_quarantine, messages))
+        run_together(outputs, continuous=self.every is not None)
 
     def read_events(self, spark: SparkSession) -> DataFrame:
         """The committed events. The schema is given, as a table by day may have no file yet."""
@@ -96,3 +93,12 @@ class Ingest:
         state = spark.read.format("statestore").load(self.metrics.checkpoint)
         average = F.try_divide("value.sum", "value.count").alias("avg_value")
         return state.select("key.window", "key.device_type", average)
+
+    def _store(self, events: DataFrame) -> StreamingQuery:
+        if self.by_day:
+            return self.events.append(with_event_date(events), partition_by=["event_date"])
+        return self.events.append(events)
+
+    def _average(self, events: DataFrame) -> StreamingQuery:
+        watermarked = windows.with_watermark(events, self.lateness)
+        return self.metrics.append(windows.window_average(watermarked, self.window))

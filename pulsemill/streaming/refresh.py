@@ -26,6 +26,7 @@ def start_report_refresh(
     """Store the report of ``history``, then recompute each group that receives new events.
 
     The new events are kept beside the report, since a later batch may touch their day again.
+    ``history`` must not receive them as well, or they would weigh twice.
     """
     spark = messages.sparkSession
     report = _report_table(spark, sink)

@@ -22,6 +22,8 @@ _STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state, only for the progress report, costs a read before each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise every event of a chatty device is shuffled to the one task that holds its sessions.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -39,14 +39,14 @@ class DailyStatistics:
         return VersionedTable(spark, sink.path).read()
 
     def _totals(self, tallies: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("event_rows", "mean_duration", "std_duration"))
+        """Add up the ids, and take the newest moments, which are those of the most rows."""
         volume = F.sum("events_per_day")
         return tallies.groupBy(*DAY_AND_TYPE).agg(
-            newest["event_rows"].alias("event_rows"),
+            F.max("event_rows").alias("event_rows"),
             volume.alias("events_per_day"),
             (volume >= self.rules.min_events).alias("qualified"),
-            newest["mean_duration"].alias("mean_duration"),
-            newest["std_duration"].alias("std_duration"),
+            F.max_by("mean_duration", "event_rows").alias("mean_duration"),
+            F.max_by("std_duration", "event_rows").alias("std_duration"),
         )
 
 

@@ -47,6 +47,7 @@ def test_published_events_run_through_the_whole_flow(deployment, root):
         ("rewrite compact --root {root} --output {out}", "distinct_ids"),
         ("rewrite deduplicate --root {root} --output {out}", "dev-0"),
         ("expire --root {root} --output {out} --before 2999-01-01", "summary"),
+        ("salvage --root {root} --output {out}", "reason"),
         ("correct --topic-folder {root}/topic --output {out}", "corrected_avg"),
     ],
 )

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from pulsemill.operators import durations, trims, volumes
+from pulsemill.operators.drift import daily_drift
 from pulsemill.operators.report import ReportRules
 from pulsemill.plans import tables
 from pulsemill.plans.reports import queries
@@ -119,5 +120,16 @@ def test_histogram_buckets_are_exact_beside_powers_of_two(spark):
 def test_drift_compares_only_neighbouring_days(spark):
     days = {0: [1, 2], 1: [1, 1, 2, 2], 2: [3], 3: [1, 3, 3, 9], 5: [1]}
     rows = [row for day, shape in days.items() for row in lasting(shape, event_time=at(days=day))]
-    drift = durations.daily_drift(events(spark, rows)).drop("event_date", "device_type")
+    drift = daily_drift(events(spark, rows)).drop("event_date", "device_type")
     assert_rows(drift, [(4, 2, 0.0), (1, 4, 1.0), (4, 1, 0.25)])
+
+
+def test_drift_is_found_inside_one_crowded_band(spark, any_limits):
+    days = {0: range(300), 1: range(100, 400), 2: range(400, 500)}
+    rows = [
+        row
+        for day, steps in days.items()
+        for row in lasting([1000 + step / 1e6 for step in steps], event_time=at(days=day))
+    ]
+    drift = daily_drift(events(spark, rows)).drop("event_date", "device_type")
+    assert_rows(drift, [(300, 300, 1 / 3), (100, 300, 1.0)])

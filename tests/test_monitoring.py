@@ -4,7 +4,7 @@ import math
 import statistics
 from random import Random
 
-from pulsemill.operators import lateness, level_shifts, offsets, quality, series
+from pulsemill.operators import lateness, level_shifts, offsets, sensors, series
 from pulsemill.operators.events import clean_messages
 from pulsemill.plans import tables
 from pulsemill.plans.monitoring.queries import window_level_shifts
@@ -130,12 +130,26 @@ def test_stuck_runs_are_joined_across_slices(spark, any_limits):
     runs = [(1.0, 9), (2.0, 10), (3.0, 1), (2.0, 150), (0.0, 11), (1.0, 2)]
     values = [value for value, length in runs for _ in range(length)]
     rows = [event(event_time=at(second), value=value) for second, value in enumerate(values)]
-    found = quality.stuck_runs(events(spark, rows * 3)).drop("device_id", "device_type")
+    found = sensors.stuck_runs(events(spark, rows * 3)).drop("device_id", "device_type")
     assert_rows(
         found, [(at(9), at(18), 2.0, 10), (at(20), at(169), 2.0, 150), (at(170), at(180), 0.0, 11)]
     )
 
 
+def test_a_sensor_is_compared_with_the_others_however_much_it_sends(spark):
+    biases = {"a": 0, "b": 0, "c": 0, "chatty": 6}
+    rows = [
+        event(device_id=device, event_time=at(hours=hour), value=float(hour + bias))
+        for hour in range(12)
+        for device, bias in biases.items()
+        for _ in range(1 + bias)
+    ]
+    alike = [{**row, "device_type": "alike", "value": 0.1} for row in rows]
+    found = sensors.peer_offsets(events(spark, rows + alike)).where("miscalibrated")
+    expected = [("a", -2.0), ("b", -2.0), ("c", -2.0), ("chatty", 6.0)]
+    assert_rows(found.select("device_id", "mean_offset"), expected)
+
+
 def test_level_segments_with_ties_steps_and_noise(spark, any_limits):
     random = Random(4)
     levels = {

@@ -16,6 +16,7 @@ from pulsemill.operators.events import (
     parse_messages,
     rejected_messages,
 )
+from pulsemill.operators.salvage import salvage_events
 from pulsemill.schema import PAYLOAD_FIELDS
 from tests.builders import INFINITY, NAN, at, event, events, messages, payload, table
 from tests.comparison import assert_rows, rows_of
@@ -183,6 +184,29 @@ def test_every_message_is_clean_or_rejected_for_its_first_fault(spark):
     )
 
 
+def test_only_faults_with_one_meaning_are_repaired(spark):
+    decoy = '"event_duration": "7"'
+    repairable = [
+        b"[" + payload(device_id=decoy) + b"]",
+        payload(device_id=decoy, event_duration="1.5", value="2"),
+        payload(device_id=decoy).replace(b'"event_duration"', b'"Event_Duration"'),
+        payload(device_id=decoy, event_timestamp="1704067210"),
+        payload(device_id=decoy, event_timestamp=1704067210000),
+    ]
+    others = [
+        payload(),
+        payload()[:-1],
+        b"[" + payload() + b"," + payload() + b"]",
+        payload(event_duration="-1"),
+        payload(event_timestamp="01/02/2024 10:00"),
+    ]
+    salvaged = salvage_events(rejected_messages(messages(spark, repairable + others)))
+    assert_rows(
+        salvaged.select("message_offset", "device_id", "event_duration", "value", "event_time"),
+        [(offset, decoy, 1.5, 2.0, at(10)) for offset in range(len(repairable))],
+    )
+
+
 def test_event_time_is_derived_only_if_the_column_is_absent(spark):
     stored = events(spark, [event(event_time=None, event_timestamp="2024")])
     assert rows_of(ensure_event_time(stored).select("event_time")) == [(None,)]

@@ -102,7 +102,7 @@ def test_quantiles_are_exact(spark, any_limits, share):
     }
     rows = Groups.measure(numbers_by_key(spark, groups), ["key"])
     found = rows_of(exact_quantile(rows, F.col("number"), share, "quantile"))
-    expected = [(key, len(group), brute_force.quantile(group, share)) for key, group in groups.items()]
+    expected = [(key, len(own), brute_force.quantile(own, share)) for key, own in groups.items()]
     assert sorted(map(repr, found)) == sorted(map(repr, expected))
 
 

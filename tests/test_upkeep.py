@@ -14,7 +14,7 @@ from pulsemill.plans import tables
 from pulsemill.plans.upkeep.queries import compact_event_table, sample_events_per_group
 from pulsemill.sources.tables import read_table
 from tests.brute_force import day_and_type, distinct, grouped
-from tests.builders import NAN, at, event, events, lasting, messages, payload
+from tests.builders import NAN, at, event, events, lasting, messages, payload, settings
 from tests.comparison import assert_rows, records_of, rows_of
 
 
@@ -138,11 +138,12 @@ def test_sample_events_per_group(spark, any_dir):
             assert share_until(median, part) == pytest.approx(share_until(median, rows), abs=0.2)
 
 
-def test_a_sample_depends_on_the_seed_alone_and_gives_each_copy_its_chance(spark):
-    stored = events(spark, lasting([1.0] * 1000) + [event(event_id="copy")] * 1000)
+def test_a_sample_depends_on_the_seed_alone_and_gives_each_copy_its_chance(spark, store):
+    stored = read_table(spark, store(lasting([1.0] * 1000) + [event(event_id="copy")] * 1000))
     sample = sorted(rows_of(sample_per_group(stored)))
     assert 70 < sum(row[0] == "copy" for row in sample) < 130
-    assert sorted(rows_of(sample_per_group(stored.repartition(5)))) == sample
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert sorted(rows_of(sample_per_group(stored))) == sample
     assert sorted(rows_of(sample_per_group(stored, seed=1))) != sample
 
 
