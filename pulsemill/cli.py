@@ -1,8 +1,10 @@
 """The command line: one subcommand per job."""
 
+import logging
+import signal
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +26,8 @@ from pulsemill.sources.tables import read_table, write_table
 from pulsemill.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from pulsemill.streaming import alerts, refresh, upserts, views
 from pulsemill.streaming.ingest import EVENTS_FOLDER, METRICS_FOLDER, REPORT_FOLDER, Ingest
-from pulsemill.streaming.sinks import TRIGGER_INTERVAL, Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import TRIGGER_INTERVAL, Sink
 from pulsemill.streaming.subscriptions import start_takeover
 from pulsemill.workspace import temporary_steps
 
@@ -60,13 +63,20 @@ _REWRITES = {
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name and show the first rows of its result, if it has one."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pulsemill").setLevel(logging.INFO)
     spark = build_session(f"pulsemill {options.command}", dict(options.conf))
+    # PySpark's own handler calls the JVM, which breaks a call that is already under way.
+    signal.signal(signal.SIGINT, signal.default_int_handler)
     if store := ObjectStore.from_environment():
         store.connect(spark)
         options.root = options.root or store.root
-    with temporary_steps():
-        if (result := options.run(spark, options)) is not None:
-            result.show(truncate=False)
+    try:
+        with temporary_steps():
+            if (result := options.run(spark, options)) is not None:
+                result.show(truncate=False)
+    except KeyboardInterrupt:
+        raise SystemExit("Interrupted. A stream resumes from its checkpoint.") from None
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
@@ -85,7 +95,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Write the daily percentile report as one CSV file."""
     output = options.output or f"{_root(options)}/{REPORT_FOLDER}"
-    run_daily_report(spark, _events(options), output, _rules(options))
+    run_daily_report(spark, _events(options), output, _rules(options), options.day)
 
 
 def _validate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,16 +121,18 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
     """Publish synthetic events: a given number at once, or continuously."""
     fleet = Fleet(devices=options.devices, events_per_second=options.rate, seed=options.seed)
     if options.rows is None:
-        finish(start_publishing(fleet.stream(spark), _topic(options), _root(options), "1 second"))
+        query = start_publishing(fleet.stream(spark), _topic(options), _root(options), "1 second")
+        finish(query, continuous=True)
     else:
-        events = fleet.table(spark, options.rows, datetime.now(timezone.utc))
-        publish_events(events, _topic(options))
+        # The events end now. Later times would move the watermark past those of live devices.
+        start = datetime.now(timezone.utc) - timedelta(seconds=options.rows / options.rate)
+        publish_events(fleet.table(spark, options.rows, start), _topic(options))
 
 
 def _view(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a further table current from the message stream."""
     view, sink = _VIEWS[options.name], Sink.under(_root(options), options.name, options.every)
-    finish(view.start(_topic(options).stream(spark), sink))
+    finish(view.start(_topic(options).stream(spark), sink), sink.is_continuous)
     return view.read(spark, sink)
 
 
@@ -129,7 +141,7 @@ def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
     messages, history = _topic(options).stream(spark), read_table(spark, options.events)
     sink = Sink.under(_root(options), options.name, options.every)
     start, read = _FOLLOWERS[options.name]
-    finish(start(messages, history, sink))
+    finish(start(messages, history, sink), sink.is_continuous)
     return read(spark, sink)
 
 
@@ -144,7 +156,8 @@ def _commit_log(spark: SparkSession, options: Namespace) -> DataFrame:
 def _take_over(spark: SparkSession, options: Namespace) -> None:
     """Land the events that a stopped run had not committed."""
     sink = Sink.under(_root(options), "pending_events", options.every)
-    finish(start_takeover(_topic(options), read_table(spark, options.commit_log), sink))
+    commit_log = read_table(spark, options.commit_log)
+    finish(start_takeover(_topic(options), commit_log, sink), sink.is_continuous)
 
 
 def _salvage(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -230,6 +243,9 @@ def _parser() -> ArgumentParser:
 
     report = command("report", _report, _events_option, _rule_options)
     report.add_argument("--output", help=f"default: ROOT/{REPORT_FOLDER}")
+    report.add_argument(
+        "--day", type=date.fromisoformat, action="append", default=[], help="default: all days"
+    )
 
     validate = command("validate", _validate)
     validate.add_argument("--table", help=f"default: ROOT/{METRICS_FOLDER}")
@@ -289,7 +305,7 @@ def _topic_options(parser: ArgumentParser) -> None:
     parser.add_argument("--starting", default="latest", help="latest, earliest or JSON offsets")
     parser.add_argument("--partitions", type=int, default=0, help="how many the topic has")
     parser.add_argument("--batch-size", type=int, help="most messages, or files, per batch")
-    parser.add_argument("--topic-folder", help="use this message folder instead of Kafka")
+    parser.add_argument("--topic-folder", help="a folder, read whole, to use instead of Kafka")
     _settings_option(parser, "--kafka-option", "a connector option")
 
 

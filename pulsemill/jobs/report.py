@@ -1,7 +1,11 @@
 """The daily report job."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.operators.events import on_days
 from pulsemill.operators.report import STANDARD, ReportRules, daily_report, sort_report
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.sources.tables import read_table, write_csv_report
@@ -13,13 +17,16 @@ def run_daily_report(
     events_path: str,
     report_path: str,
     rules: ReportRules = STANDARD,
+    days: Sequence[date] = (),
     preview: int = 50,
 ) -> DataFrame:
     """Report on an event folder, show the first ``preview`` rows, and publish one sorted CSV file.
 
-    The report is computed once, and in full before the earlier file is replaced.
+    It covers the whole folder unless ``days`` are named. The report is computed once, and in full
+    before the earlier file is replaced.
     """
-    report = materialize(daily_report(read_table(spark, events_path), rules))
+    events = read_table(spark, events_path)
+    report = materialize(daily_report(on_days(events, days, rules.zone) if days else events, rules))
     if preview:
         report.printSchema()
         sort_report(report).show(preview, truncate=False)

@@ -1,11 +1,22 @@
 """From messages to clean events and back. Every function works on batches and on streams."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions import payloads
 from pulsemill.functions.rows import once
-from pulsemill.functions.times import UTC, calendar_day, format_event_time, parse_event_time
+from pulsemill.functions.times import (
+    UTC,
+    calendar_day,
+    day_start,
+    format_event_time,
+    parse_event_time,
+)
 from pulsemill.schema import ARRIVAL, EVENT_COLUMNS, POSITION
 
 
@@ -59,6 +70,18 @@ def with_event_date(events: DataFrame, zone: str = UTC) -> DataFrame:
     return events.withColumn("event_date", calendar_day(F.col("event_time"), zone))
 
 
+def on_days(events: DataFrame, days: Sequence[date], zone: str = UTC) -> DataFrame:
+    """The events of some calendar days, by a filter that lets the scan skip the other days."""
+    if zone == UTC and "event_date" in events.columns:
+        return events.where(F.col("event_date").isin(list(days)))
+    time = F.col("event_time")
+    spans = (
+        (time >= day_start(day, zone)) & (time < day_start(F.date_add(day, 1), zone))
+        for day in map(F.lit, days)
+    )
+    return ensure_event_time(events).where(reduce(or_, spans, F.lit(False)))
+
+
 def filter_valid_time(events: DataFrame) -> DataFrame:
     """Drop the events whose time is missing or was unreadable."""
     return events.where(has_time())

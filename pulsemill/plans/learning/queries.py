@@ -16,7 +16,8 @@ from pulsemill.plans import tables
 from pulsemill.schema import SENSOR
 from pulsemill.sources.tables import read_table
 from pulsemill.streaming.alerts import start_anomaly_scores
-from pulsemill.streaming.sinks import Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import new_folder
 
 # Models learn from the events before this UTC day.

@@ -20,7 +20,8 @@ from pulsemill.sources.tables import read_csv_report, read_table, write_csv_repo
 from pulsemill.sources.topics import FolderTopic, replay
 from pulsemill.sources.versioned import VersionedTable
 from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.sinks import Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import materialize, new_folder
 
 _MEASURED = (*DAY_AND_TYPE, "event_id", "event_duration")

@@ -18,7 +18,8 @@ from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic, KafkaTopic, replay
 from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
 from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.sinks import Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import new_folder
 
 SUBSCRIBED_AT = datetime(2025, 4, 3, tzinfo=timezone.utc)

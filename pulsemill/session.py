@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind each expression takes several calls to the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _JOB_DEFAULTS = {
     # Results never depend on the session's zone; this only fixes how previews print.
     "spark.sql.session.timeZone": "UTC",
@@ -18,7 +23,7 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
 
     Spark's web page stays off unless ``options`` turns it on.
     """
-    settings = {"spark.ui.enabled": "false", **(options or {})}
+    settings = {**_START_DEFAULTS, **(options or {})}
     spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     for key, value in _unset(spark, _JOB_DEFAULTS).items():
         spark.conf.set(key, value)

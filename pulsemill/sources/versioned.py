@@ -37,7 +37,10 @@ def newest_by(keys: Sequence[str]) -> Merge:
 
 
 class _Layer(NamedTuple):
+    """A complete folder, which holds the last ``span`` versions up to ``version``."""
+
     version: int
+    span: int
     kind: str
     folder: Location
 
@@ -54,12 +57,14 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, merge: Merge = keep_all, compact_every: int = 32
     ) -> None:
+        if compact_every < 2:
+            raise ValueError("It takes at least two versions to fold any together.")
         self._spark = spark
         self._root = Location(spark, path)
         self._merge = merge
         self._compact_every = compact_every
         self._complete: dict[str, _Layer] = {}
-        self._written: list[tuple[int, OwnFolder]] = []
+        self._written: dict[str, OwnFolder] = {}
 
     def version(self) -> int | None:
         """The newest complete version, or None if nothing has been written."""
@@ -81,61 +86,71 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if not self.holds(version):
-            self._write_snapshot(rows, version)
+            self._supersede(rows, version, version + 1, _SNAPSHOT)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
-        """Record ``changes``, and fold earlier ones into a snapshot once that pays off."""
+        """Record ``changes``, and now and then fold earlier folders together."""
         if self.holds(version):
             return
-        self._write(changes.withColumn(VERSION, F.lit(version).cast("long")), version, _CHANGES)
-        if self._is_due_for_compaction():
-            self.compact()
+        self._write(changes.withColumn(VERSION, F.lit(version).cast("long")), version, 1, _CHANGES)
+        if version and version % self._compact_every == 0:
+            self._fold(version)
 
     def compact(self) -> None:
         """Fold all changes into a new snapshot, so that reading needs no merge."""
         layers = self._live_layers()
         if any(layer.kind == _CHANGES for layer in layers):
-            self._write_snapshot(self.read(), layers[0].version)
+            self._supersede(self.read(), layers[0].version, layers[0].version + 1, _SNAPSHOT)
+
+    def _fold(self, version: int) -> None:
+        """Rewrite the snapshot for changes of a quarter of its size, else only gather the changes.
+
+        Gathered folders are gathered again in turn, so their number grows only logarithmically.
+        """
+        layers = self._live_layers()
+        changes = [layer for layer in layers if layer.kind == _CHANGES]
+        snapshot_bytes = sum(layer.folder.size() for layer in layers if layer.kind == _SNAPSHOT)
+        if 4 * sum(layer.folder.size() for layer in changes) >= snapshot_bytes:
+            self.compact()
+            return
+        span = self._compact_every
+        while version % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        recent = [layer for layer in changes if layer.version > version - span]
+        held = version - recent[-1].version + recent[-1].span
+        self._supersede(self._scan(recent, _CHANGES), version, held, _CHANGES)
 
     def _live_layers(self) -> list[_Layer]:
-        """The complete folders from the newest back to the last snapshot."""
+        """The complete folders that no other supersedes, newest first."""
         layers: list[_Layer] = []
-        for name in reversed(self._root.names()):
-            if layer := self._layer(name):
+        for layer in filter(None, map(self._layer, reversed(self._root.names()))):
+            if not layers or layer.version <= layers[-1].version - layers[-1].span:
                 layers.append(layer)
-                if layer.kind == _SNAPSHOT:
-                    break
+            if layer.kind == _SNAPSHOT:
+                break
         return layers
 
     def _layer(self, name: str) -> _Layer | None:
         """The named folder if it is complete, which is remembered to spare further requests."""
         if name not in self._complete and (self._root / name / SUCCESS_MARKER).exists():
-            version, kind, _ = name.split("-")
-            self._complete[name] = _Layer(int(version), kind, self._root / name)
+            version, span, kind, _ = name.split("-")
+            self._complete[name] = _Layer(int(version), int(span), kind, self._root / name)
         return self._complete.get(name)
 
     def _scan(self, layers: list[_Layer], kind: str) -> DataFrame | None:
         paths = [layer.folder.uri for layer in layers if layer.kind == kind]
         return self._spark.read.parquet(*paths) if paths else None
 
-    def _is_due_for_compaction(self) -> bool:
-        """A large snapshot is rewritten only for changes of at least a quarter of its size."""
-        layers = self._live_layers()
-        changes = [layer.folder for layer in layers if layer.kind == _CHANGES]
-        if len(changes) % self._compact_every:
-            return False
-        snapshot_bytes = sum(layer.folder.size() for layer in layers if layer.kind == _SNAPSHOT)
-        return 4 * sum(folder.size() for folder in changes) >= snapshot_bytes
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        folder = OwnFolder(self._spark, f"{self._root.uri}/{name}")
-        rows.write.option(MARK_SUCCESS, "true").parquet(folder.uri)
-        self._written.append((version, folder))
-
-    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
-        """Write a snapshot. The layers it supersedes stay until the next, for open readers."""
-        oldest_in_use = min((layer.version for layer in self._live_layers()), default=version)
-        self._write(rows, version, _SNAPSHOT)
-        while self._written[0][0] < oldest_in_use:
-            self._written.pop(0)[1].remove()
+    def _write(self, rows: DataFrame, version: int, span: int, kind: str) -> None:
+        name = f"{version:012d}-{span:012d}-{kind}-{uuid.uuid4().hex}"
+        self._written[name] = OwnFolder(self._spark, f"{self._root.uri}/{name}")
+        rows.write.option(MARK_SUCCESS, "true").parquet(self._written[name].uri)
+
+    def _supersede(self, rows: DataFrame, version: int, span: int, kind: str) -> None:
+        """Write a folder in place of others. Those stay until the next time, for open readers."""
+        in_use = self._live_layers()
+        for name in list(self._written):
+            if self._complete.get(name) not in in_use:
+                self._written.pop(name).remove()
+                self._complete.pop(name, None)
+        self._write(rows, version, span, kind)

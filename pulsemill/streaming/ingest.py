@@ -12,7 +12,8 @@ from pulsemill.operators import windows
 from pulsemill.operators.events import clean_events, rejected_messages, with_event_date
 from pulsemill.schema import EVENT_SCHEMA
 from pulsemill.sources.tables import read_table
-from pulsemill.streaming.sinks import Sink, run_together
+from pulsemill.streaming.running import run_together
+from pulsemill.streaming.sinks import Sink
 
 # The folders of a deployment, relative to its root.
 EVENTS_FOLDER = "raw_events"
@@ -77,7 +78,7 @@ class Ingest:
         outputs = [partial(self._average, events), partial(self._store, events)]
         if self.keep_rejects:
             outputs.append(partial(self.start_quarantine, messages))
-        run_together(outputs, continuous=self.every is not None)
+        run_together(outputs, self.events.is_continuous)
 
     def read_events(self, spark: SparkSession) -> DataFrame:
         """The committed events. The schema is given, as a table by day may have no file yet."""

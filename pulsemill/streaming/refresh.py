@@ -1,15 +1,12 @@
 """Keeping a stored daily report current without redoing the days that nothing touched."""
 
-from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.times import UTC, day_start
-from pulsemill.operators.events import clean_events, ensure_event_time
+from pulsemill.operators.events import clean_events, ensure_event_time, on_days
 from pulsemill.operators.report import STANDARD, ReportRules, daily_report, report_input
 from pulsemill.schema import DAY_AND_TYPE, EVENT_COLUMNS
 from pulsemill.skew.lookup import Lookup
@@ -59,17 +56,6 @@ def _rows_of(groups: Lookup, tables: list[DataFrame], zone: str) -> DataFrame:
     days = groups.table.select("event_date").distinct().take(_MOST_FILTERED_DAYS + 1)
     tables = [ensure_event_time(table) for table in tables]
     if len(days) <= _MOST_FILTERED_DAYS:
-        tables = [_on_days(table, [row["event_date"] for row in days], zone) for table in tables]
+        tables = [on_days(table, [row["event_date"] for row in days], zone) for table in tables]
     events = reduce(DataFrame.union, (table.select(*EVENT_COLUMNS) for table in tables))
     return groups.keep(report_input(events, zone))
-
-
-def _on_days(events: DataFrame, days: list[date], zone: str) -> DataFrame:
-    if zone == UTC and "event_date" in events.columns:
-        return events.where(F.col("event_date").isin(days))
-    time = F.col("event_time")
-    spans = (
-        (time >= day_start(day, zone)) & (time < day_start(F.date_add(day, 1), zone))
-        for day in map(F.lit, days)
-    )
-    return events.where(reduce(or_, spans, F.lit(False)))

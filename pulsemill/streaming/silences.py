@@ -3,51 +3,82 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions.times import seconds_between
 from pulsemill.operators.devices import SILENCE, contact_spans, merge_spans
 from pulsemill.operators.events import parse_event_json
-from pulsemill.sources.versioned import VersionedTable
+from pulsemill.sources.versioned import VersionedTable, newest_by
 from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import materialize
 
+_RETURN = ("device_id", "heard_again")
+
 
 @dataclass(frozen=True)
 class SilenceWatch:
     """Records each silence while it lasts and completes it when the device is heard again.
 
-    The clock is the newest arrival time of any message, never the wall clock. The table holds
-    each device's spans of contact and is also the job's memory. Spark's own timeouts would need a
-    watermark, and so would drop the messages of a partition that is read behind the others.
+    A row is a span of contact and the silence after it. One table has each device's last span and
+    is rewritten by every batch. The other has the ended silences, of which a batch reads only
+    those that its earliest message could still shorten.
+
+    The clock is the newest arrival time of any message, never the wall clock. Spark's own timeouts
+    would need a watermark, and so drop the messages of a partition that is read behind the others.
     """
 
     silence: timedelta = SILENCE
 
     def start(self, messages: DataFrame, sink: Sink) -> StreamingQuery:
         """Start or resume the watch."""
-        table = VersionedTable(messages.sparkSession, sink.path)
+        lasting, ended = _tables(messages.sparkSession, sink)
 
         def apply(contacts: DataFrame, version: int) -> None:
-            spans = contact_spans(contacts, self.silence)
-            if table.version() is not None:
-                spans = spans.unionByName(table.read().select(*spans.columns))
-            table.replace(_timed(materialize(merge_spans(spans, self.silence))), version)
+            spans, revised = contact_spans(contacts, self.silence), None
+            if lasting.version() is not None:
+                spans = materialize(spans)
+                earliest = _instant(spans, F.min("heard_from"))
+                revised = _standing(ended).where(F.col("heard_again") > earliest)
+                spans = spans.union(lasting.read().unionByName(revised).select(*spans.columns))
+            merged = _timed(materialize(merge_spans(spans, self.silence)))
+            # If the job stops between the two writes, merging the batch again gives the same spans.
+            ended.upsert(_in_place_of(revised, merged.dropna(subset=list(_RETURN))), version)
+            lasting.replace(merged.where(F.col("heard_again").isNull()), version)
 
         # Messages without a device stay in as a null device, since they too advance the clock.
         contacts = parse_event_json(messages).select("event.device_id", "broker_time")
-        return sink.update(table, contacts, apply)
+        return sink.update(lasting, contacts, apply)
 
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The silences so far; ``heard_again`` is null for those that still last."""
+        lasting, ended = _tables(spark, sink)
+        spans = lasting.read().unionByName(_standing(ended))
         lasted = F.col("silent_seconds") > self.silence.total_seconds()
-        spans = VersionedTable(spark, sink.path).read()
         return spans.where(F.col("device_id").isNotNull() & lasted).drop("heard_from")
 
 
+def _tables(spark: SparkSession, sink: Sink) -> tuple[VersionedTable, VersionedTable]:
+    lasting = VersionedTable(spark, f"{sink.path}/lasting")
+    return lasting, VersionedTable(spark, f"{sink.path}/ended", newest_by(_RETURN))
+
+
+def _in_place_of(revised: DataFrame | None, silences: DataFrame) -> DataFrame:
+    """``silences``, and an empty row to withdraw each of the ``revised`` that is not among them."""
+    if revised is None:
+        return silences
+    return silences.join(revised.select(*_RETURN), list(_RETURN), "full").select(*silences.columns)
+
+
+def _standing(ended: VersionedTable) -> DataFrame:
+    return ended.read().where(F.col("silent_since").isNotNull())
+
+
 def _timed(spans: DataFrame) -> DataFrame:
-    newest = spans.agg(F.max(F.unix_micros("silent_since"))).first()[0]
-    until = F.coalesce("heard_again", F.timestamp_micros(F.lit(newest).cast("long")))
+    until = F.coalesce("heard_again", _instant(spans, F.max("silent_since")))
     return spans.withColumn("silent_seconds", seconds_between(F.col("silent_since"), until))
+
+
+def _instant(rows: DataFrame, aggregate: Column) -> Column:
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))

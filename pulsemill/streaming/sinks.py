@@ -1,7 +1,6 @@
-"""Starting streaming queries and waiting for them."""
+"""Starting streaming queries, each with its own output and checkpoint."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from pulsemill.workspace import temporary_steps
 # How often a continuously running job takes new input.
 TRIGGER_INTERVAL = "20 seconds"
 
-_POLL_SECONDS = 0.2
 _STREAM_DEFAULTS = {
     # State grows with devices and event ids, so it is kept off the heap and saved incrementally.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,6 +53,11 @@ class Sink:
         """The sink ``root/name`` with its checkpoint in ``root/checkpoints/name``."""
         return cls(f"{root}/{name}", f"{root}/checkpoints/{name}", every)
 
+    @property
+    def is_continuous(self) -> bool:
+        """Whether a query into this sink runs until it is stopped."""
+        return self.every is not None
+
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append ``rows`` exactly once to a Parquet folder, which ``read_table`` reads."""
         writer = rows.writeStream.format("parquet").option("path", self.path)
@@ -97,32 +100,7 @@ class Sink:
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         if Location(spark, self.checkpoint).uri.startswith("file:"):
             defaults |= _LOCAL_DISK_DEFAULTS
-        pace = {"processingTime": self.every} if self.every else {"availableNow": True}
+        pace = {"processingTime": self.every} if self.is_continuous else {"availableNow": True}
         # A query copies the session's settings as it starts, so they can be restored at once.
         with default_settings(spark, defaults):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
-
-
-def finish(query: StreamingQuery) -> None:
-    """Wait until a query ends, raise its failure if any, and stop it if the wait is interrupted."""
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def run_together(starters: Sequence[Callable[[], StreamingQuery]], continuous: bool) -> None:
-    """Run queries side by side. If one fails or cannot start, all stop and the error is raised.
-
-    Continuous queries also all stop when one is stopped; bounded ones each run to their end.
-    """
-    with ExitStack() as started:
-        running = []
-        for start in starters:
-            running.append(start())
-            started.callback(running[-1].stop)
-        while running:
-            ended = [query for query in running if query.awaitTermination(_POLL_SECONDS)]
-            if ended and continuous:
-                return
-            running = [query for query in running if query not in ended]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from pulsemill.sources.topics import FolderTopic
 from pulsemill.streaming.ingest import Ingest
-from pulsemill.streaming.sinks import TRIGGER_INTERVAL, finish, run_together
+from pulsemill.streaming.running import finish, run_together
+from pulsemill.streaming.sinks import TRIGGER_INTERVAL
 from tests.builders import at, messages, payload
 from tests.comparison import assert_rows
 from tests.faults import forget_last_commit
@@ -59,7 +60,8 @@ def test_lateness_is_judged_by_the_watermark_of_the_batch_before(spark, root, to
     assert sum(state.numRowsDroppedByWatermark for state in states) == 1
 
 
-def test_restarts_carry_open_windows_and_store_late_events(spark, root, topic):
+def test_restarts_carry_open_windows_and_store_late_events(spark, root, topic, caplog):
+    caplog.set_level("INFO", "pulsemill")
     ingest = Ingest(root)
     runs = (
         (DELIVERIES[:1], 3, minutes()),
@@ -72,6 +74,7 @@ def test_restarts_carry_open_windows_and_store_late_events(spark, root, topic):
         ingest.run(topic.stream(spark))
         assert ingest.read_events(spark).count() == stored
         assert_rows(ingest.read_metrics(spark), published)
+    assert "raw_events]: batch 0 took 3 messages" in caplog.text
 
 
 def test_a_repeated_batch_and_leftover_files_add_nothing(spark, root, topic):

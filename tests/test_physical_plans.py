@@ -5,11 +5,13 @@ import re
 import pytest
 
 from pulsemill.operators import offsets, upkeep
-from pulsemill.operators.events import clean_events
+from pulsemill.operators.events import clean_events, on_days, with_event_date
 from pulsemill.operators.report import daily_report, flag_outliers
 from pulsemill.operators.windows import window_average
 from pulsemill.plans import tables
-from tests.builders import settings
+from pulsemill.sources.tables import write_table
+from tests.builders import at, event, events, settings
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -32,6 +34,21 @@ def test_the_report_pushes_filters_down_and_reads_ids_once(spark, data_dir, plan
     assert not re.search("Window|Expand|Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("layout", "pruning"),
+    [
+        (["event_date"], r"PartitionFilters: \[[^]]*2024-01-02"),
+        ([], r"PushedFilters: \[[^]]*LessThan\(event_time"),
+    ],
+)
+def test_choosing_days_lets_the_scan_skip_the_others(spark, root, plan_of, layout, pruning):
+    stored = events(spark, [event(event_time=at(days=day)) for day in range(3)])
+    dated = with_event_date(stored).select(*stored.columns, *layout)
+    chosen = on_days(write_table(dated, root, partition_by=layout), [at(days=1).date()])
+    assert re.search(pruning, plan_of(chosen))
+    assert_rows(chosen.select("event_time"), [(at(days=1),)])
+
+
 def test_flagging_shuffles_no_event(spark, data_dir, plan_of):
     plan = plan_of(flag_outliers(tables.stored_events(spark, data_dir)))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -70,6 +70,17 @@ def test_compaction_bounds_the_folders_and_removes_only_its_own(spark, root):
     assert {int(folder.name.split("-")[0]) for folder in Path(root).iterdir()} == {0, 6, 7, 8}
 
 
+def test_small_changes_are_gathered_without_rewriting_a_large_snapshot(spark, root):
+    stored = VersionedTable(spark, root, compact_every=2)
+    stored.replace(spark.range(100_000), version=0)
+    for version in range(1, 8):
+        stored.upsert(spark.range(-version, 1 - version), version)
+    current = VersionedTable(spark, root).read()
+    assert_rows(current.where("id <= 0"), [(-number,) for number in range(8)])
+    versions = {int(Path(file).parent.name.split("-")[0]) for file in current.inputFiles()}
+    assert versions == {0, 4, 6, 7}
+
+
 def test_a_folder_that_already_exists_cannot_be_claimed_for_removal(spark, root):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, root)

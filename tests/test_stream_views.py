@@ -15,7 +15,8 @@ from pulsemill.plans.streams import queries
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic
 from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
-from pulsemill.streaming.sinks import Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from tests import brute_force
 from tests.builders import COMMIT_LOG, at, event, events, lasting, messages, payload, table
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of
@@ -124,6 +125,27 @@ def test_a_silence_is_recorded_while_it_lasts_and_then_completed(spark, sink, ru
     assert seen == [[], [("d1", at(), None, 1860.0)], [("d1", at(), at(minutes=40), 2400.0)]]
 
 
+def test_delayed_messages_shorten_split_and_withdraw_ended_silences(spark, sink, run_with_stops):
+    def heard(**minutes):
+        return [
+            (at(minutes=minute), payload(device_id=device))
+            for device, times in minutes.items()
+            for minute in times
+        ]
+
+    deliveries = in_order(
+        spark,
+        heard(shortened=[0, 100], split=[0, 100], withdrawn=[0, 50, 100]),
+        heard(shortened=[90], split=[60], withdrawn=[75]),
+    )
+    run_with_stops(views.SILENCES.start, deliveries)
+    expected = [("shortened", 0, 90), ("split", 0, 60), ("split", 60, 100), ("withdrawn", 0, 50)]
+    assert_rows(
+        views.SILENCES.read(spark, sink).drop("silent_seconds"),
+        [(device, at(minutes=since), at(minutes=until)) for device, since, until in expected],
+    )
+
+
 def test_copies_are_recognised_across_a_restart(spark, sink, run_with_stops):
     anonymous = payload(event_id=None, value=3.0)
     deliveries = in_order(

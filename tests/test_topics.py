@@ -18,7 +18,8 @@ from pulsemill.schema import PAYLOAD_FIELDS, POSITION
 from pulsemill.sources.checkpoints import read_commit_log
 from pulsemill.sources.synthetic import Fleet
 from pulsemill.sources.topics import FolderTopic, KafkaTopic
-from pulsemill.streaming.sinks import Sink, finish
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from tests import stand_in_broker
 from tests.builders import at, event, events, lasting, messages, table
 from tests.comparison import assert_rows, records_of, rows_of
