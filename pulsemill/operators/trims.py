@@ -149,4 +149,5 @@ def _qualified(events: DataFrame, rules: ReportRules) -> DataFrame:
 
 
 def _describe(rows: DataFrame, question: Question, fields: str) -> DataFrame:
-    return describe_groups(rows, DAY_AND_TYPE, F.col("event_duration"), question, fields)
+    duration, group_rows = F.col("event_duration"), F.col("event_rows")
+    return describe_groups(rows, DAY_AND_TYPE, duration, question, fields, group_rows)

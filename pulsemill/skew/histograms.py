@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from pulsemill.skew import distribution
+from pulsemill.skew import distribution, limits
 from pulsemill.skew.distribution import BIN_COLUMNS, Distribution
 from pulsemill.skew.lookup import Lookup
 from pulsemill.workspace import materialize
@@ -35,7 +35,12 @@ _PARTS_PER_BIN = 4096
 
 
 def describe_groups(
-    rows: DataFrame, keys: Sequence[str], number: Column, question: Question, answer_schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    number: Column,
+    question: Question,
+    answer_schema: str,
+    group_rows: Column | None = None,
 ) -> DataFrame:
     """One row per group with the exact answer to ``question`` about its non-null ``number``.
 
@@ -45,10 +50,15 @@ def describe_groups(
         number: The value asked about. It must be finite, unless the question takes only ranks.
         question: Takes a group's :class:`Distribution` and returns the answer's fields by name.
         answer_schema: The names and types of those fields, in DDL.
+        group_rows: The size of a row's group, if known. A small group then starts with one bin
+            per value and needs no second pass.
     """
-    numbers = rows.select(*keys, number.cast("double").alias("number"))
+    is_small = F.lit(False)
+    if group_rows is not None:
+        is_small = group_rows <= limits.group_rows(rows.sparkSession)
+    numbers = rows.select(*keys, number.cast("double").alias("number"), is_small.alias("is_small"))
     numbers = numbers.withColumn("band", band_of(F.col("number")))
-    bins = _bins(numbers, keys, F.col("band"))
+    bins = _bins(numbers, keys, F.when(F.col("is_small"), F.col("number")).otherwise(F.col("band")))
     answers = []
     while True:
         attempts = materialize(_attempt(bins, keys, question, answer_schema))

@@ -71,6 +71,13 @@ def root(tmp_path: Path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture(scope="module")
+def few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Speeds up tests of many small batches, each of which commits one store per partition."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Makes a few rows take the methods meant for hot keys and large lookups."""

@@ -43,7 +43,7 @@ def shaped_events(spark):
     return events(spark, rows)
 
 
-def test_clipping_runs_to_the_end_whatever_the_shape(spark):
+def test_clipping_runs_to_the_end_whatever_the_shape(spark, any_limits):
     expected = [
         (FIRST_DAY, name, *brute_force.sigma_clip(shape)) for name, shape in shapes().items()
     ]
@@ -51,7 +51,7 @@ def test_clipping_runs_to_the_end_whatever_the_shape(spark):
     assert_rows(trims.sigma_clip(shaped_events(spark), ANY_VOLUME), expected)
 
 
-def test_the_median_trim_is_exact_whatever_the_shape(spark):
+def test_the_median_trim_is_exact_whatever_the_shape(spark, any_limits):
     expected = []
     for name, shape in shapes().items():
         median = quantile(shape, 0.5)

@@ -18,6 +18,8 @@ from tests.builders import at, messages, payload
 from tests.comparison import assert_rows
 from tests.faults import forget_last_commit
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 # Deliveries of (seconds after midnight, value). The values from 1000 up arrive very late.
 DELIVERIES = (
     [(10, 10), (50, 20), (60, 40)],

@@ -22,6 +22,8 @@ from tests.builders import COMMIT_LOG, at, event, events, lasting, messages, pay
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of
 from tests.faults import forget_last_commit
 
+pytestmark = pytest.mark.usefixtures("few_state_stores")
+
 
 @pytest.fixture
 def sink(root):
