@@ -9,6 +9,9 @@ _START_DEFAULTS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind each expression takes several calls to the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One class loader and a larger cache let streams and their batches share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _JOB_DEFAULTS = {
     # Results never depend on the session's zone; this only fixes how previews print.

@@ -1,11 +1,34 @@
 """Plain Python statements of what the distributed operators compute, for small inputs."""
 
+import json
 import math
 import statistics
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from fractions import Fraction
 
+from pulsemill.schema import NUMBER_FIELDS, TEXT_FIELDS
+
+
+def payload_fields(payload: bytes) -> list:
+    """The six fields of a payload, all null unless it is one JSON object."""
+    try:
+        document = json.loads(payload)
+    except ValueError:
+        document = None
+    fields = document if isinstance(document, dict) else {}
+
+    def text(value: object) -> str | None:
+        is_plain = value is None or isinstance(value, str)
+        return value if is_plain else json.dumps(value, separators=(",", ":"))
+
+    def number(value: object) -> float | None:
+        is_number = type(value) in (int, float) or value in ("NaN", "Infinity", "-Infinity")
+        return float(value) if is_number else None
+
+    texts = [text(fields.get(name)) for name in TEXT_FIELDS]
+    return texts + [number(fields.get(name)) for name in NUMBER_FIELDS]
+
 
 def grouped(rows: Iterable[dict], key: Callable[[dict], Hashable]) -> dict[Hashable, list[dict]]:
     """The rows of each key, in their given order."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from pulsemill.session import build_session
 from tests.builders import TIGHT_LIMITS, settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -18,7 +19,7 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and summer time, which no result may show."""
     options = {
-        "spark.ui.enabled": "false",
+        "spark.master": "local[*]",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "6g",
@@ -26,9 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
+    session = build_session("tests", options)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -18,6 +19,7 @@ from pulsemill.operators.events import (
 )
 from pulsemill.operators.salvage import salvage_events
 from pulsemill.schema import PAYLOAD_FIELDS
+from tests import brute_force
 from tests.builders import INFINITY, NAN, at, event, events, messages, payload, table
 from tests.comparison import assert_rows, rows_of
 
@@ -159,6 +161,22 @@ def test_anything_but_one_object_gives_six_nulls(spark):
     assert set(rows_of(parsed.select("is_object", *PAYLOAD_FIELDS))) == {(False, *[None] * 6)}
 
 
+def test_randomly_damaged_payloads_are_read_as_python_reads_them(spark):
+    random = Random(1)
+    scraps = [*'{}[]",:\\ \n.-e05x\0', "", "", "null", "NaN", '"value":', '{"a":1}', "1e999"]
+    texts = []
+    for _ in range(3000):
+        text = payload().decode()
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(scraps) + text[place + random.choice([0, 1, 3]) :]
+        texts.append(text.encode())
+    assert_rows(
+        parse_messages(messages(spark, texts)).select("payload", *PAYLOAD_FIELDS),
+        [(text, *brute_force.payload_fields(text)) for text in texts],
+    )
+
+
 def test_every_message_is_clean_or_rejected_for_its_first_fault(spark):
     cases = [
         (None, "empty"),
