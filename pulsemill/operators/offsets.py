@@ -11,24 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    instant,
-    period_number,
-    period_start,
-    seconds_between,
-)
+from pulsemill.functions.times import DAY, HOUR, MINUTE, instant, period_number, seconds_between
 from pulsemill.schema import POSITION
-from pulsemill.skew.lookup import Lookup
 from pulsemill.skew.ordered import Running, with_preceding
-from pulsemill.workspace import materialize
 
 EVENTS_SINK = "events"
 METRICS_SINK = "metrics"
 
-_CONSUMER = ("sink_name", "partition_id")
 _WORD_BITS = 64
 
 
@@ -51,20 +40,23 @@ def resume_offsets(log: DataFrame, sink: str = EVENTS_SINK) -> DataFrame:
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
-    offset, previous = F.col("message_offset"), F.col("previous.message_offset")
+    offset, previous = F.col("message_offset"), F.col("previous")
     linked = with_preceding(
         messages.select(*POSITION, "broker_time"),
         ["partition_id"],
         ["message_offset"],
-        slices=_offset_slices(offset),
-        totals={"previous": Running(F.max, F.struct("message_offset", "broker_time"))},
+        slices=offset_slices(offset),
+        totals={
+            "previous": Running(F.max, offset),
+            "time_before": Running.at_greatest("previous", F.col("broker_time")),
+        },
     )
     return linked.where(offset - previous > 1).select(
         "partition_id",
         (previous + 1).alias("first_missing"),
         (offset - 1).alias("last_missing"),
         (offset - previous - 1).alias("missing_offsets"),
-        F.col("previous.broker_time").alias("time_before"),
+        "time_before",
         F.col("broker_time").alias("time_after"),
     )
 
@@ -154,69 +146,7 @@ def sink_coverage(messages: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def processing_latency(messages: DataFrame, log: DataFrame) -> DataFrame:
-    """Per sink and minute of arrival, how long messages waited for their earliest commit."""
-    steps = materialize(_commit_steps(committed(log)))
-    consumers = Lookup.of(steps.select(*_CONSUMER).distinct(), ["partition_id"])
-    deliveries = consumers.attach(messages.select(*POSITION, "broker_time"))
-    step = F.struct("message_offset", "committed_at").alias("step")
-    # A step has no arrival time, so it sorts before a message at the same offset.
-    stamped = with_preceding(
-        deliveries.unionByName(steps.select(*_CONSUMER, "message_offset", step), True),
-        _CONSUMER,
-        ["message_offset", "broker_time"],
-        slices=_offset_slices(F.col("message_offset")),
-        totals={"step": Running(F.max, F.col("step"))},
-    )
-    latency = seconds_between(F.col("broker_time"), F.col("step.committed_at"))
-    return (
-        stamped.where(latency.isNotNull())
-        .groupBy("sink_name", period_start(F.col("broker_time"), MINUTE).alias("minute_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.avg(latency).alias("mean_seconds"),
-            F.max(latency).alias("max_seconds"),
-        )
-    )
-
-
-def _commit_steps(ranges: DataFrame) -> DataFrame:
-    """At each offset where a range starts or ends, the earliest commit that covers it, or null.
-
-    At every level, a range marks the first and the last aligned block of ``2**level`` offsets that
-    lie inside it, and these blocks cover it. An offset then consults one block per level, however
-    many ranges overlap there.
-    """
-    longest = ranges.agg(F.max(F.col("until_offset") - F.col("from_offset"))).first()[0] or 0
-    level = F.explode(F.sequence(F.lit(0), F.lit(max(longest, 1).bit_length() - 1)))
-
-    def block(offset: Column) -> Column:
-        return F.call_function("shiftright", offset, F.col("level"))
-
-    first, last = block(F.col("from_offset") - 1) + 1, block(F.col("until_offset")) - 1
-    marked = (
-        ranges.withColumn("level", level)
-        .where(first <= last)
-        .withColumn("block", F.explode(F.array(first, last)))
-        .groupBy(*_CONSUMER, "level", "block")
-        .agg(F.min("committed_at").alias("committed_at"))
-    )
-    edge = F.explode(F.array("from_offset", "until_offset")).alias("message_offset")
-    probes = (
-        ranges.select(*_CONSUMER, edge)
-        .distinct()
-        .withColumn("level", level)
-        .withColumn("block", block(F.col("message_offset")))
-    )
-    return (
-        Lookup.of(marked, (*_CONSUMER, "level", "block"))
-        .attach(probes, "left")
-        .groupBy(*_CONSUMER, "message_offset")
-        .agg(F.min("committed_at").alias("committed_at"))
-    )
-
-
-def _offset_slices(offset: Column) -> list[Column]:
+def offset_slices(offset: Column) -> list[Column]:
     """Slices of 4,096 offsets, gathered by the 65,536."""
     return [F.shiftright(offset, 28), F.shiftright(offset, 12)]
 

@@ -76,17 +76,18 @@ def daily_profile(events: DataFrame) -> DataFrame:
 
 def repeated_ids(events: DataFrame) -> DataFrame:
     """The ids that occur more than once. One version means redelivery, more mean a conflict."""
-    identified = events.where(F.col("event_id").isNotNull())
-    # Most ids are unique, so ids alone are counted first and whole rows compared only after that.
-    repeated = identified.groupBy("event_id").count().where(F.col("count") > 1).drop("count")
-    versions = Lookup.of(repeated, ["event_id"]).keep(identified).groupBy(*EVENT_COLUMNS).count()
-    return versions.groupBy("event_id").agg(
+    identified = events.dropna(subset="event_id").withColumn("id_hash", F.xxhash64("event_id"))
+    # Most ids are unique, so only their hashes are shuffled before whole rows are compared.
+    suspects = identified.groupBy("id_hash").count().where(F.col("count") > 1).drop("count")
+    versions = Lookup.of(suspects, ["id_hash"]).keep(identified).groupBy(*EVENT_COLUMNS).count()
+    ids = versions.groupBy("event_id").agg(
         F.sum("count").alias("copies"),
         F.count("*").alias("versions"),
         F.count_distinct("device_id").alias("devices"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
+    return ids.where(F.col("copies") > 1)
 
 
 def reject_rates(messages: DataFrame) -> DataFrame:

@@ -163,18 +163,23 @@ def trimmed_groups(rows: DataFrame, moments: DataFrame, rules: ReportRules = STA
 
 
 def _percentiles_by_size(survivors: DataFrame, moments: DataFrame, rules: ReportRules) -> DataFrame:
-    """One task merges all sketches of a group, so the very largest are read off histograms."""
-    is_huge = F.col("event_rows") > limits.sketch_rows(survivors.sparkSession)
-    if moments.where(is_huge).isEmpty():
+    """Sketch the groups, unless the large ones hold enough rows to be read off histograms.
+
+    That takes more scans, but costs less per row and leaves no task a group's sketches to merge.
+    """
+    spark = survivors.sparkSession
+    is_large = F.col("event_rows") > limits.group_rows(spark)
+    large_rows = moments.where(is_large).agg(F.sum("event_rows")).first()[0] or 0
+    if large_rows <= limits.sketch_rows(spark):
         return daily_percentile(survivors, rules)
-    huge = quantile_from_histograms(
-        survivors.where(is_huge),
+    large = quantile_from_histograms(
+        survivors.where(is_large),
         DAY_AND_TYPE,
         F.col("event_duration"),
         rules.percentile,
         rules.percentile_column,
     )
-    return daily_percentile(survivors.where(~is_huge), rules).unionByName(huge.drop(GROUP_ROWS))
+    return daily_percentile(survivors.where(~is_large), rules).unionByName(large.drop(GROUP_ROWS))
 
 
 def report_projection(groups: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:

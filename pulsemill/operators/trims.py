@@ -7,10 +7,9 @@ import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.sketches import sketched_percentile
 from pulsemill.operators import report
 from pulsemill.operators.report import STANDARD, ReportRules
 from pulsemill.schema import DAY_AND_TYPE
@@ -90,8 +89,7 @@ def robust_percentile(events: DataFrame, rules: ReportRules = STANDARD) -> DataF
 def sigma_clip(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     """What the report's trim removes and leaves when it is repeated until it removes nothing."""
     sigmas, share, percentile = rules.sigmas, rules.percentile, rules.percentile_column
-    if sigmas < 1:
-        raise ValueError("Clipping at less than one deviation can remove every row.")
+    _require_survivors(sigmas)
 
     def question(durations: Distribution) -> dict[str, float]:
         survivors, trims = durations, 0
@@ -120,27 +118,36 @@ def sigma_clip(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
 def trim_sensitivity(
     events: DataFrame, limits: Sequence[int] = (2, 3, 4, 5), rules: ReportRules = STANDARD
 ) -> DataFrame:
-    """What each outlier limit would remove and report, for all limits in one aggregation."""
-    duration = F.col("event_duration")
-    is_high = duration > F.col("mean_duration")
-
-    def outcome(sigmas: int) -> Column:
-        kept = report.survives(sigmas)
-        percentile = sketched_percentile(F.when(kept, duration), rules.percentile)
-        return F.struct(
-            F.lit(sigmas).alias("sigmas"),
-            F.count_if(~kept & ~is_high).alias("removed_low"),
-            F.count_if(~kept & is_high).alias("removed_high"),
-            F.count_if(kept).alias("surviving_rows"),
-            percentile.alias(rules.percentile_column),
-        )
-
-    return (
-        _qualified(events, rules)
-        .groupBy(*DAY_AND_TYPE)
-        .agg(F.array(*map(outcome, limits)).alias("outcomes"))
-        .select(*DAY_AND_TYPE, F.inline("outcomes"))
+    """What each outlier limit would remove, and the exact percentile that it would leave."""
+    share, percentile = rules.percentile, rules.percentile_column
+    _require_survivors(min(limits))
+
+    def outcome(durations: Distribution, sigmas: int) -> dict[str, float]:
+        mean, deviation = durations.moments()
+        survivors = durations.within(mean, sigmas * deviation)
+        removed_low = durations.rows_below(survivors)
+        return {
+            "sigmas": sigmas,
+            "removed_low": removed_low,
+            "removed_high": durations.size - survivors.size - removed_low,
+            "surviving_rows": survivors.size,
+            percentile: survivors.quantile(share),
+        }
+
+    def question(durations: Distribution) -> dict[str, list]:
+        return {"outcomes": [outcome(durations, sigmas) for sigmas in limits]}
+
+    fields = (
+        "outcomes array<struct<sigmas: int, removed_low: long, removed_high: long,"
+        f" surviving_rows: long, {percentile}: double>>"
     )
+    described = _describe(_qualified(events, rules), question, fields)
+    return described.select(*DAY_AND_TYPE, F.inline("outcomes"))
+
+
+def _require_survivors(sigmas: float) -> None:
+    if sigmas < 1:
+        raise ValueError("A trim at less than one deviation can remove every row.")
 
 
 def _qualified(events: DataFrame, rules: ReportRules) -> DataFrame:

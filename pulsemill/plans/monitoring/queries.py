@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.operators import lateness, level_shifts, offsets, series
+from pulsemill.operators import latency, lateness, level_shifts, offsets, series
 from pulsemill.operators.events import clean_messages
 from pulsemill.plans import tables
 
@@ -16,7 +16,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages waited between the broker and each sink's commit, minute by minute."""
     messages, commit_log = tables.positions(spark, data_dir), tables.sink_batches(spark, data_dir)
-    return offsets.processing_latency(messages, commit_log)
+    return latency.processing_latency(messages, commit_log)
 
 
 def sink_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ class Distribution:
         """How many numbers there are."""
         return int(self.rows.sum())
 
+    def rows_below(self, part: "Distribution") -> int:
+        """How many numbers lie below a non-empty ``part`` that :meth:`within` has kept."""
+        return int(self.rows[: np.argmax(part.rows > 0)].sum())
+
     def moments(self) -> tuple[float, float]:
         """The mean and the sample standard deviation, which is 0 if all numbers are equal."""
         filled = self.rows > 0

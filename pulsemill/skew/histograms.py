@@ -27,7 +27,7 @@ from pulsemill.workspace import materialize
 cloudpickle.register_pickle_by_value(distribution)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Question = Callable[[Distribution], Mapping[str, float]]
+Question = Callable[[Distribution], Mapping[str, object]]
 
 # The first bins are 1/256 of their values wide, which suits any unit and any length of tail.
 _BANDS_PER_FACTOR_E = 256

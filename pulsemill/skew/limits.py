@@ -18,8 +18,8 @@ def group_rows(spark: SparkSession) -> int:
 
 
 def sketch_rows(spark: SparkSession) -> int:
-    """The most rows of one group whose partial sketches a single task is left to merge."""
-    return int(spark.conf.get(SKETCH_ROWS, "20000000"))
+    """The most rows, of all large groups together, whose report percentiles are sketched."""
+    return int(spark.conf.get(SKETCH_ROWS, "10000000"))
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

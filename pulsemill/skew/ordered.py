@@ -22,6 +22,14 @@ class Running(NamedTuple):
     fold: Callable[[str], Column]
     of: Column
 
+    @classmethod
+    def at_greatest(cls, total: str, of: Column) -> "Running":
+        """The value in the row that gave the running maximum ``total``.
+
+        Unlike the maximum of a struct, this pair of aggregates needs no sort.
+        """
+        return cls(lambda name: F.max_by(name, total), of)
+
 
 def with_preceding(
     rows: DataFrame,

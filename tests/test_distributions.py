@@ -62,6 +62,17 @@ def test_the_median_trim_is_exact_whatever_the_shape(spark, any_limits):
     assert_rows(trims.robust_percentile(shaped_events(spark), ANY_VOLUME), expected)
 
 
+def test_each_outlier_limit_is_exact_whatever_the_shape(spark, tight_limits):
+    expected = []
+    for name, shape in shapes().items():
+        for sigmas in (1, 4):
+            kept = brute_force.trim(shape, sigmas)
+            least, most = min(kept), max(kept)
+            counts = sum(n < least for n in shape), sum(n > most for n in shape), len(kept)
+            expected.append((FIRST_DAY, name, sigmas, *counts, quantile(kept, 0.95)))
+    assert_rows(trims.trim_sensitivity(shaped_events(spark), (1, 4), ANY_VOLUME), expected)
+
+
 def test_iterative_sigma_clipping(spark, any_dir):
     expected = [
         (*key, *brute_force.sigma_clip(durations_of(rows)))

@@ -4,7 +4,7 @@ import math
 import statistics
 from random import Random
 
-from pulsemill.operators import lateness, level_shifts, offsets, sensors, series
+from pulsemill.operators import latency, lateness, level_shifts, offsets, sensors, series
 from pulsemill.operators.events import clean_messages
 from pulsemill.plans import tables
 from pulsemill.plans.monitoring.queries import window_level_shifts
@@ -86,7 +86,7 @@ def test_overlapping_empty_and_boundless_ranges(spark):
     )
     assert_rows(offsets.sink_coverage(held, log), [(0, 1, 2, 3, 1)])
     assert_rows(
-        offsets.processing_latency(held, log),
+        latency.processing_latency(held, log),
         [("events", at(), 3, 70 / 3, 30.0), ("metrics", at(), 4, -5.0, -5.0)],
     )
 
