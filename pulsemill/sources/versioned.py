@@ -75,9 +75,9 @@ class VersionedTable:
         newest = self.version()
         return newest is not None and version <= newest
 
-    def read(self) -> DataFrame:
-        """The table as of its newest complete version."""
-        layers = self._live_layers()
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table at its newest complete version, unless ``as_of`` names the one before."""
+        layers = self._live_layers(as_of)
         if not layers:
             raise FileNotFoundError(f"No complete version under {self._root.uri}.")
         table, changes = self._scan(layers, _SNAPSHOT), self._scan(layers, _CHANGES)
@@ -120,10 +120,12 @@ class VersionedTable:
         held = version - recent[-1].version + recent[-1].span
         self._supersede(self._scan(recent, _CHANGES), version, held, _CHANGES)
 
-    def _live_layers(self) -> list[_Layer]:
+    def _live_layers(self, as_of: int | None = None) -> list[_Layer]:
         """The complete folders that no other supersedes, newest first."""
         layers: list[_Layer] = []
         for layer in filter(None, map(self._layer, reversed(self._root.names()))):
+            if as_of is not None and layer.version > as_of:
+                continue
             if not layers or layer.version <= layers[-1].version - layers[-1].span:
                 layers.append(layer)
             if layer.kind == _SNAPSHOT:

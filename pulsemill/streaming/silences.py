@@ -40,10 +40,9 @@ class SilenceWatch:
             if lasting.version() is not None:
                 spans = materialize(spans)
                 earliest = _instant(spans, F.min("heard_from"))
-                revised = _standing(ended).where(F.col("heard_again") > earliest)
+                revised = _standing(ended, lasting).where(F.col("heard_again") > earliest)
                 spans = spans.union(lasting.read().unionByName(revised).select(*spans.columns))
             merged = _timed(materialize(merge_spans(spans, self.silence)))
-            # If the job stops between the two writes, merging the batch again gives the same spans.
             ended.upsert(_in_place_of(revised, merged.dropna(subset=list(_RETURN))), version)
             lasting.replace(merged.where(F.col("heard_again").isNull()), version)
 
@@ -54,7 +53,7 @@ class SilenceWatch:
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The silences so far; ``heard_again`` is null for those that still last."""
         lasting, ended = _tables(spark, sink)
-        spans = lasting.read().unionByName(_standing(ended))
+        spans = lasting.read().unionByName(_standing(ended, lasting))
         lasted = F.col("silent_seconds") > self.silence.total_seconds()
         return spans.where(F.col("device_id").isNotNull() & lasted).drop("heard_from")
 
@@ -71,8 +70,9 @@ def _in_place_of(revised: DataFrame | None, silences: DataFrame) -> DataFrame:
     return silences.join(revised.select(*_RETURN), list(_RETURN), "full").select(*silences.columns)
 
 
-def _standing(ended: VersionedTable) -> DataFrame:
-    return ended.read().where(F.col("silent_since").isNotNull())
+def _standing(ended: VersionedTable, lasting: VersionedTable) -> DataFrame:
+    """The ended silences. A batch counts only once it has also reached ``lasting``."""
+    return ended.read(as_of=lasting.version()).where(F.col("silent_since").isNotNull())
 
 
 def _timed(spans: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from pulsemill.cli import main
-from tests.builders import event, events
+from tests.builders import COMMIT_LOG, at, event, events, table
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +63,17 @@ def test_following_the_topic_again_updates_every_event(spark, deployment, root,
     assert "updated" in shown and "inserted" not in shown
 
 
+def test_a_takeover_skips_what_was_committed(spark, deployment, root):
+    table(spark, COMMIT_LOG, [("events", 0, 0, 0, 100, at())]).write.parquet(f"{root}/log")
+    run(f"take-over --root {root} --commit-log {root}/log --topic-folder {deployment}/topic --once")
+    assert spark.read.parquet(f"{root}/pending_events").count() == 2900
+
+
+def test_a_report_can_be_limited_to_chosen_days(deployment, root):
+    run(f"report --root {deployment} --output {root} --day 2001-01-01")
+    assert len(report_lines(root)) == 1
+
+
 def test_merge_adds_an_export(spark, deployment, root):
     events(spark, [event()]).drop("event_time").write.parquet(f"{root}/export")
     run(f"merge --root {deployment} --export {root}/export --output {root}/merged")

@@ -73,6 +73,20 @@ def test_each_outlier_limit_is_exact_whatever_the_shape(spark, tight_limits):
     assert_rows(trims.trim_sensitivity(shaped_events(spark), (1, 4), ANY_VOLUME), expected)
 
 
+def test_confidence_bounds_hold_the_true_percentile_and_are_null_without_enough_rows(spark):
+    random = Random(6)
+    rows = [
+        row
+        for group in range(60)
+        for row in lasting([random.uniform(0, 100) for _ in range(300)], device_type=str(group))
+    ]
+    rows += lasting(range(1, 21))
+    found = trims.percentile_confidence(events(spark, rows), rules=ANY_VOLUME)
+    bounds = {name: (lower, upper) for _, name, _, lower, _, upper in rows_of(found)}
+    assert bounds.pop("probe") == (17.0, None)
+    assert sum(lower <= 95 <= upper for lower, upper in bounds.values()) >= 0.9 * 60
+
+
 def test_iterative_sigma_clipping(spark, any_dir):
     expected = [
         (*key, *brute_force.sigma_clip(durations_of(rows)))

@@ -2,8 +2,10 @@
 
 import math
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pulsemill.operators.events import clean_events
@@ -14,6 +16,7 @@ from pulsemill.plans.sql import equivalent_sql
 from pulsemill.plans.streams import queries
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic
+from pulsemill.sources.versioned import VersionedTable
 from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
 from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import Sink
@@ -148,6 +151,21 @@ def test_delayed_messages_shorten_split_and_withdraw_ended_silences(spark, sink,
     )
 
 
+def test_a_stop_between_the_two_silence_tables_loses_no_contact(spark, sink, topic):
+    def hear(*minutes):
+        topic.deliver(messages(spark, [(at(minutes=minute), payload()) for minute in minutes]))
+        finish(views.SILENCES.start(topic.stream(spark), sink))
+
+    hear(20, 70)
+    with patch.object(VersionedTable, "replace", side_effect=OSError("made-up failure")):
+        with pytest.raises(StreamingQueryException):
+            hear(45)
+    before_the_stop = [("d1", at(minutes=20), at(minutes=70), 3000.0)]
+    assert_rows(views.SILENCES.read(spark, sink), before_the_stop)
+    hear(0)
+    assert_rows(views.SILENCES.read(spark, sink), [])
+
+
 def test_copies_are_recognised_across_a_restart(spark, sink, run_with_stops):
     anonymous = payload(event_id=None, value=3.0)
     deliveries = in_order(
