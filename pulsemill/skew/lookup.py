@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from pulsemill.skew import limits
 from pulsemill.workspace import materialize
@@ -102,6 +102,10 @@ def _bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         sizes = (_bytes(value[field.name], field.dataType) for field in data_type)
         return sum(sizes, F.lit(16).cast("long"))
+    if isinstance(data_type, ArrayType):
+        header, element = F.lit(16).cast("long"), data_type.elementType
+        total = F.aggregate(value, header, lambda done, one: done + _bytes(one, element))
+        return F.coalesce(total, header)
     if isinstance(data_type, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16
     if isinstance(data_type, AtomicType):
