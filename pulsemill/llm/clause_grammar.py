@@ -49,7 +49,7 @@ Arc = tuple[Hashable, Symbol, float]
 
 
 class Transducer(NamedTuple):
-    """A deterministic weighted transducer: ``step`` gives the next state, an output and a factor."""
+    """A deterministic weighted transducer. A ``step`` gives a state, an output and a factor."""
 
     start: Hashable
     step: Callable[[Hashable, Symbol], Arc]

@@ -27,7 +27,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it per array element."""
+    """``body(value)`` with ``value`` computed once, even if it is used per array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -112,7 +112,8 @@ def _weigh_branches(
     chance = nodes.mix(node, bit, 0.0)
     for level in range(depth - 1, _BRANCH_DEPTH - 1, -1):
         names, parent = np.unique(names & (256 ** (level + 1) - 1), return_inverse=True)
-        node, nodes = parent[node], _Nodes.weigh(*(np.bincount(parent, part) for part in nodes.sums))
+        nodes = _Nodes.weigh(*(np.bincount(parent, part) for part in nodes.sums))
+        node = parent[node]
         chance = nodes.mix(node, bit, chance)
     return names, nodes, chance
 

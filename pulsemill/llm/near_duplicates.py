@@ -2,8 +2,8 @@
 
 Fingerprints that differ in at most ``d`` bits agree in one of any ``d + 1`` blocks, so only those
 that share a block are compared. A bucket that is too large for that is split by the same argument
-on its remaining bits, and again if need be. No link is lost, a task compares a bounded number of
-fingerprints at once, and the keys grow longer by themselves as the corpus grows.
+on the bits in which its members differ, and again if need be. No link is lost, a task compares a
+bounded number of fingerprints at once, and the keys grow longer by themselves as the corpus grows.
 """
 
 from collections.abc import Iterator
@@ -33,7 +33,6 @@ from pulsemill.skew.lookup import Lookup
 from pulsemill.workspace import materialize
 
 _SEED = 42
-_BUCKET = ("mask", "block")
 _FINGERPRINTS_AT_ONCE = 2**14
 
 
@@ -53,9 +52,9 @@ class SimHashRules:
     bucket_size: int = 512
 
     def __post_init__(self) -> None:
-        # A larger bucket then has a free bit for each block, so that splitting it gains something.
+        # A larger bucket then differs in a bit of each block, so that all its parts are smaller.
         if self.bucket_size < 2**self.max_distance:
-            raise ValueError(f"This distance needs a bucket size of {2**self.max_distance} or more.")
+            raise ValueError(f"The bucket size must be at least {2**self.max_distance}.")
 
 
 def near_duplicate_groups(documents: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
@@ -109,20 +108,25 @@ def close_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -
 
     Each bucket gives at most one edge per member, however many of its pairs are close.
     """
-    crowded = materialize(fingerprints.select("fingerprint").distinct())
-    crowded = crowded.withColumn("mask", F.lit(0).cast("long"))
-    masks, settled = [0], []
-    while masks:
-        blocks = _split(crowded, masks, rules.max_distance + 1)
-        sizes = blocks.groupBy(*_BUCKET).count()
-        large = Lookup.of(sizes.where(F.col("count") > rules.bucket_size).drop("count"), _BUCKET)
+    parts, varying = rules.max_distance + 1, F.col("varying")
+    distinct = materialize(fingerprints.select("fingerprint").distinct())
+    crowded = distinct.withColumns({"bucket": F.lit(0), "masks": _masks(F.lit(-1), parts)})
+    settled = []
+    while True:
+        blocks = _in_blocks(crowded)
+        sizes = blocks.groupBy("bucket").agg(
+            F.count("*").alias("size"),
+            F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
+        )
+        too_large = sizes.where(F.col("size") > rules.bucket_size)
+        large = Lookup.of(too_large.select("bucket", _masks(varying, parts)), ["bucket"])
         settled.append(large.exclude(blocks))
-        crowded = large.keep(blocks)
-        # The masks come from splitting 64 bits, so their number does not depend on the corpus.
-        masks = [row["mask"] for row in large.table.select("mask").distinct().collect()]
+        if large.is_empty:
+            break
+        crowded = materialize(large.attach(blocks))
     buckets = (
-        reduce(DataFrame.unionByName, settled)
-        .groupBy(*_BUCKET)
+        reduce(DataFrame.union, settled)
+        .groupBy("bucket")
         .agg(F.collect_list("fingerprint").alias("members"))
         .where(F.size("members") > 1)
     )
@@ -156,24 +160,31 @@ def _fingerprints(texts: pa.Array, width: int) -> pa.Array:
     shingles = map(data.tobytes().__getitem__, spans)
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_SEED)), "<u8", len(owner))
     bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64)
-    votes = [of_text.sum(axis=0, dtype=np.uint32) for of_text in np.split(bits, counts.cumsum()[:-1])]
+    votes = [text.sum(axis=0, dtype=np.uint32) for text in np.split(bits, counts.cumsum()[:-1])]
     majority = np.array(votes) > counts[:, None] // 2
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
-def _split(rows: DataFrame, masks: list[int], parts: int) -> DataFrame:
-    """Each row once for each of ``parts`` blocks of the bits that its ``mask`` leaves free."""
+def _masks(bits: Column, parts: int) -> Column:
+    """The set ``bits`` dealt out in turn among that many masks."""
+    each_bit = F.transform(
+        F.sequence(F.lit(0), F.lit(63)),
+        lambda place: F.call_function("shiftleft", F.lit(1).cast("long"), place),
+    )
+    set_bits = F.filter(each_bit, lambda bit: bits.bitwiseAND(bit) != 0)
 
-    def finer(mask: int) -> list[int]:
-        bits = np.int64(1) << np.arange(64)
-        return [mask | int(block.sum()) for block in np.array_split(bits[bits & mask == 0], parts)]
+    def mask(part: int) -> Column:
+        share = F.filter(set_bits, lambda _, rank: rank % parts == part)
+        return F.aggregate(share, F.lit(0).cast("long"), lambda done, bit: done.bitwiseOR(bit))
 
-    refinements = pa.table({"mask": masks, "finer": [finer(mask) for mask in masks]})
-    return (
-        rows.join(F.broadcast(rows.sparkSession.createDataFrame(refinements)), "mask")
-        .select("fingerprint", F.explode("finer").alias("mask"))
-        .withColumn("block", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+    return F.array(*map(mask, range(parts))).alias("masks")
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """Each fingerprint once per mask, in the part of its ``bucket`` that shares that block."""
+    block = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    bucket = F.xxhash64("bucket", "mask", block).alias("bucket")
+    return rows.withColumn("mask", F.explode("masks")).select(bucket, "fingerprint")
 
 
 def _link_within_buckets(

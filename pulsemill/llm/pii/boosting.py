@@ -26,7 +26,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 50, depth: int = 5, rate: float = 0.4
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 50,
+        depth: int = 5,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Grow each tree level by level, from histograms of the loss's first two derivatives."""
         edges = np.array([_bin_edges(column) for column in rows.T])

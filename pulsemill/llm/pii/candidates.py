@@ -48,7 +48,10 @@ def has_octets(value: str) -> bool:
 
 # (*SKIP) gives up a run that has failed once, which keeps the search linear on very long runs.
 _CERTAIN: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
-    "email": (regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (
+        regex.compile(r"[A-Za-z0-9._%+-]++(*SKIP)@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+        lambda value: True,
+    ),
     "ip": (regex.compile(r"[0-9]++(*SKIP)(?:\.[0-9]++){3}"), has_octets),
     "card": (
         regex.compile(r"[0-9](?:[ -]?[0-9])++"),

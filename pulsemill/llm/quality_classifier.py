@@ -61,7 +61,9 @@ class QualityModel:
         return _chance(np.array(self.coefficients), features)
 
 
-def score_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 50_000) -> DataFrame:
+def score_quality(
+    documents: DataFrame, trusted: DataFrame, max_examples: int = 50_000
+) -> DataFrame:
     """For each row of ``documents`` its ``doc_id``, its ``score`` and the estimated ``prior``.
 
     Each text is read once and whole, and a score depends on nothing but the text. A null text is

@@ -105,7 +105,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         terms, text, term = _terms_by_text(chunk["text"])
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
-        toxic, clean = (np.bincount(term[kind], minlength=len(terms)) for kind in (is_toxic, ~is_toxic))
+        toxic, clean = (np.bincount(term[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic))
         yield pa.record_batch({"term": terms.cast(pa.string()), "toxic": toxic, "clean": clean})
 
 

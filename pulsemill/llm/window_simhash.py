@@ -92,7 +92,7 @@ class HammingBlocks:
         return F.flatten(F.transform(self.probe_keys(fingerprint), variants))
 
     def is_first_hit(self, key: Column, difference: Column) -> Column:
-        """Whether a pair that met under ``key`` is within the radius and met under no earlier key."""
+        """Whether a pair that met under ``key`` is within the radius and did not meet before."""
         number, slack = F.shiftright(key, self._bits), self.radius // self.blocks
         not_met_before = (
             (number <= earlier) | (F.bit_count(self._block(difference, earlier)) > slack)
