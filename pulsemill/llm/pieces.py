@@ -16,7 +16,7 @@ from pulsemill.llm.columns import whole_text
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _REMEMBERED_BYTES = 2**25
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 256
 
 
 def token_pieces(
@@ -44,10 +44,13 @@ def token_pieces(
         ``ids`` (little-endian unsigned 32-bit numbers).
     """
     context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        # A worker keeps its copy of a broadcast value, and so its known words, from task to task.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         encode = encoder.by_word if by_word else encoder.by_text
         for chunk in text_chunks(batches):
             ids, counts = encode(chunk["text"])
@@ -94,10 +97,10 @@ class _Encoder:
         return ids.take(place)
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
-        encoding = self._tokenizer.encode(
-            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        word_starts = bounds_of(pc.utf8_length(words).to_numpy() + 1)
+        token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        sizes = np.diff(token_starts.searchsorted(word_starts))
         return lists_of(np.array(encoding.ids, _ID), sizes)
 
 
