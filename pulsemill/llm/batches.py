@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from pulsemill.llm.columns import whole_text
 
@@ -98,6 +99,12 @@ class Words:
         encoded = self.values.dictionary_encode()
         return encoded.dictionary, encoded.indices.to_numpy()
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        distinct, numbers = self.encoded()
+        spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)[numbers]
+
 
 def _ranges(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     chunk = bounds_of(sizes.to_numpy())[:-1] // limit

@@ -1,7 +1,9 @@
 """Learning, from documents labelled toxic or clean, which words and stems are slurs."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,23 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.batches import (
-    Words,
-    lists_of,
-    per_text,
-    places_in_runs,
-    text_bytes,
-    text_chunks,
-    texts_between,
-)
+from pulsemill.llm.batches import Words, text_bytes, text_chunks, texts_between
 
 _CLAUSE_ENDS = list(b".!?;\n")
 _STEM_LETTERS = 5
-_CANDIDATES = 20_000
-_CANDIDATES_PER_EXAMPLE = 64
-_FITTING_STEPS = 100
-# Each term starts with this many imagined clean uses, which fades out those that others explain.
-_CLEAN_PRIOR = 1.0
+# Before any evidence, one term in this many is a slur, and this share of a slur's uses is toxic.
+_TERMS_PER_SLUR = 1000
+_TOXIC_SHARE = 0.9
 _LEAST_WEIGHT = 0.2
 
 
@@ -61,71 +53,74 @@ def terms_of(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return words, pc.utf8_replace_slice(stems, _STEM_LETTERS, _STEM_LETTERS, "*")
 
 
-def learn_slurs(examples: DataFrame) -> dict[str, float]:
-    """The terms that make a text toxic, each with the chance that it does.
+def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float]:
+    """The likeliest slurs in ``examples`` (``text`` and ``toxic``), each weighted by its chance.
 
-    Spark counts in how many toxic and clean texts each term occurs, and the most telling become
-    candidates. A noisy-or model then shares out the blame for each toxic text among its
-    candidates, which drops the words that merely keep company with slurs.
-
-    Args:
-        examples: A bounded sample with the columns ``text`` and ``toxic``, a boolean. Of each
-            toxic text, the numbers of its strongest candidates are collected.
+    A first scan finds the terms that are mostly in toxic texts. A second counts their independent
+    uses: the distinct pairs of words that lead up to their first use in a text. The rare words of
+    one much-copied toxic text are thus a single piece of evidence.
     """
-    toxic, clean = F.col("toxic"), F.col("clean")
-    strength = toxic / (toxic + clean + _CLEAN_PRIOR)
-    candidates = (
-        examples.mapInArrow(_count_terms, "term string, toxic long, clean long")
-        .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .where((toxic > 1) & (toxic > clean))
-        .orderBy((strength * F.log(toxic)).desc(), "term")
-        .limit(_CANDIDATES)
-        .toArrow()
+    toxic, clean, strongest = F.col("toxic"), F.col("clean"), F.col("log_odds").desc()
+    toxic_size, size = examples.agg(
+        F.sum(F.when(toxic, F.octet_length("text"))), F.sum(F.octet_length("text"))
+    ).first()
+    if not toxic_size or toxic_size / size >= _TOXIC_SHARE:
+        return {}
+    usual = toxic_size / size
+    log_odds = (
+        toxic * math.log(_TOXIC_SHARE / usual)
+        + clean * math.log((1 - _TOXIC_SHARE) / (1 - usual))
+        - math.log(_TERMS_PER_SLUR)
     )
-    terms = candidates["term"].combine_chunks().cast(pa.large_string())
-    found = per_text(lambda texts: _strongest_candidates(texts, terms), "array<int>")
-    suspects = examples.where(toxic).select(found).toArrow()[0].combine_chunks()
-    chances = _noisy_or(suspects, candidates["clean"].to_numpy())
-    kept = chances >= _LEAST_WEIGHT
-    return dict(zip(terms.filter(kept).to_pylist(), chances[kept].round(6).tolist()))
+    weight = F.round((0.5 + 0.5 * F.tanh(log_odds / 2)) * toxic / (toxic + clean), 6)
+
+    def likeliest(uses: DataFrame) -> pa.Table:
+        counts = uses.groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        judged = counts.select("term", weight.alias("weight"), log_odds.alias("log_odds"))
+        likely = judged.where(F.col("weight") >= _LEAST_WEIGHT)
+        return likely.orderBy(strongest, "term").limit(max_terms).toArrow()
 
+    schema = "term string, toxic long, clean long"
+    candidates = likeliest(examples.mapInArrow(_count_terms, schema))["term"]
+    in_context = partial(_uses_in_context, candidates=candidates.cast(pa.large_string()))
+    slurs = likeliest(examples.mapInArrow(in_context, f"{schema}, context long").distinct())
+    return dict(zip(slurs["term"].to_pylist(), slurs["weight"].to_pylist()))
 
-def _terms_by_text(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct terms, and for each distinct pair of text and term the numbers of both."""
-    clauses = Clauses.of(texts)
+
+def _terms(clauses: Clauses) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms, and for both terms of each word ``text number * 2**32 + term number``."""
     words, word_numbers = clauses.words.encoded()
     terms = pa.concat_arrays(terms_of(words)).dictionary_encode()
     term_numbers = terms.indices.to_numpy().reshape(2, -1)[:, word_numbers]
-    pairs = np.sort((clauses.owner[clauses.words.owner] << 32) | term_numbers, axis=None)
-    return terms.dictionary, *np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
+    return terms.dictionary, (clauses.owner[clauses.words.owner] << 32) | term_numbers
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        terms, text, term = _terms_by_text(chunk["text"])
+        terms, uses = _terms(Clauses.of(chunk["text"]))
+        uses = np.sort(uses, axis=None)
+        text, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
         is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
         toxic, clean = (np.bincount(term[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic))
         yield pa.record_batch({"term": terms.cast(pa.string()), "toxic": toxic, "clean": clean})
 
 
-def _strongest_candidates(texts: pa.Array, candidates: pa.Array) -> pa.Array:
-    terms, text, term = _terms_by_text(texts)
-    rank = pc.index_in(terms, candidates).fill_null(-1).to_numpy()[term]
-    text, rank = text[rank >= 0], rank[rank >= 0]
-    counts = np.bincount(text, minlength=len(texts))
-    is_strong = places_in_runs(counts)[1] < _CANDIDATES_PER_EXAMPLE
-    strongest = rank[np.lexsort([rank, text])][is_strong]
-    return lists_of(strongest, np.minimum(counts, _CANDIDATES_PER_EXAMPLE))
-
-
-def _noisy_or(suspects: pa.ListArray, clean: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation of each candidate's chance to make a text toxic by itself."""
-    term, text = suspects.flatten().to_numpy(), pc.list_parent_indices(suspects).to_numpy()
-    toxic = np.bincount(term, minlength=len(clean))
-    uses = toxic + clean + _CLEAN_PRIOR
-    chances = toxic / uses
-    for _ in range(_FITTING_STEPS):
-        explained = -np.expm1(np.bincount(text, np.log1p(-chances[term])))
-        chances = np.bincount(term, chances[term] / explained[text], len(clean)) / uses
-    return chances
+def _uses_in_context(
+    batches: Iterator[pa.RecordBatch], candidates: pa.ChunkedArray
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        clauses = Clauses.of(chunk["text"])
+        terms, uses = _terms(clauses)
+        is_wanted = pc.is_in(terms, candidates).to_numpy(zero_copy_only=False)[uses % 2**32]
+        first_uses, first = np.unique(uses[is_wanted], return_index=True)
+        (text, term), place = np.divmod(first_uses, 2**32), is_wanted.nonzero()[1][first]
+        hashes, owner = clauses.words.hashes(), clauses.owner[clauses.words.owner]
+        context = np.zeros(len(place), np.int64)
+        for back in (1, 2):
+            is_inside = (place >= back) & (owner.take(place - back, mode="clip") == text)
+            context = 31 * context + is_inside * hashes.take(place - back, mode="clip")
+        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text].astype(np.int64)
+        names = terms.take(term).cast(pa.string())
+        yield pa.record_batch(
+            {"term": names, "toxic": toxic, "clean": 1 - toxic, "context": context}
+        )

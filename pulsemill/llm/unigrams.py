@@ -5,7 +5,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from pulsemill.llm.batches import Words
 from pulsemill.llm.scoring import CountModel
@@ -25,10 +24,7 @@ def word_unigram_model() -> CountModel:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
-    distinct, numbers = words.encoded()
-    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)
-    return np.insert(hashes[numbers], words.counts.cumsum(), _END_OF_TEXT), words.counts + 1
+    return np.insert(words.hashes(), words.counts.cumsum(), _END_OF_TEXT), words.counts + 1
 
 
 def _evaluate(counts: DataFrame) -> DataFrame:
