@@ -6,6 +6,20 @@ from typing import NamedTuple
 import regex
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban", "secret")
+# Words that announce each kind of personal data, and words that announce look-alikes.
+CUES = {
+    "email": ("email", "mail", "contact", "write"),
+    "ip": ("ip", "address", "host", "client", "server"),
+    "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
+    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
+    "national_id": ("ssn", "social", "taxpayer", "passport"),
+    "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
+    "secret": ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer"),
+}
+DECOY_CUES = (
+    *("order", "invoice", "serial", "isbn", "tracking", "part", "ticket", "total", "date"),
+    *("version", "build", "commit", "sha", "checksum", "digest", "uuid"),
+)
 # Every pattern below needs one of these characters, so a text without any has no span.
 TRIGGER = r"[0-9@:=(\[]"
 
@@ -64,6 +78,10 @@ _CERTAIN: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 }
 
 _AT, _DOT = r"(?:@| ?[(\[]at[)\]] ?)", r"(?:\.| ?[(\[]dot[)\]] ?)"
+_UNQUOTED = r"""[^\s"',;]"""
+_SECRET_CUE = "|".join(CUES["secret"])
+# What leads up to a secret: an assignment, or a cue before a value with a digit.
+_ANNOUNCED = rf"""(?i)(?:[:=] ?|(?:{_SECRET_CUE})(?: is)? (?=\S{{0,40}}[0-9]))["']?\K"""
 _GENERATORS = [
     (kind, regex.compile(pattern))
     for kind, pattern in (
@@ -76,7 +94,8 @@ _GENERATORS = [
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
         ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
-        ("secret", r"""[:=] ?["']?\K[^\s"',;]{6,200}"""),
+        ("secret", rf"{_ANNOUNCED}{_UNQUOTED}{{5,200}}"),
+        ("secret", rf"{_ANNOUNCED}{_UNQUOTED}{{4,199}}[\w!]"),
     )
 ]
 _DIALLED = regex.compile(r"(?<![0-9])[+(]?[0-9][ ()./0-9-]{5,22}[0-9]")

@@ -7,8 +7,7 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.llm.pii.candidates import iban_remainder, luhn_remainder
-from pulsemill.llm.pii.features import CUES, DECOY_CUES
+from pulsemill.llm.pii.candidates import CUES, DECOY_CUES, iban_remainder, luhn_remainder
 
 # In a format, # is a digit, % a number up to 255, ^ a hexadecimal digit, * a letter or digit,
 # and ~ a word. These formats give their kind away.
@@ -33,13 +32,13 @@ _HARMLESS = (
     *("####-##-##", "##.##.####", "##/##/####", "##:##:##", "####-##-## ##:##", "####-####"),
     *("#.##.#.####", "9##.%.%.7##", "978-#-###-#####-#", "# ### ###", "###.###.###", "#.########"),
     *("^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "~/~/~-####/~", "https://~.com/~/####", "~_~_~_v#"),
-    *("~@#.#.#", "~@~", "% % % % % %", "(####) ##-###", "~", "~-~", "AB## #### ####", "#" * 13),
+    *("~@~", "% % % % % %", "(####) ##-###", "~", "~-~", "AB## #### ####", "#" * 13),
 )
 _JOINTS = (" ", " ", ": ", " = ", "=", ' = "', ': "', " is ", " number ")
 _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", "! ", "; ", ") ", "* ")
 
 
-def invented_annotations(spark: SparkSession, count: int = 3000, seed: int = 0) -> DataFrame:
+def invented_annotations(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans``: random personal data among look-alikes."""
 
     def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,6 +68,8 @@ def _mention(random: Random) -> tuple[str | None, str, str]:
     """A kind, or None for a look-alike; the word before the value, if any; and the value."""
     other_word = random.choice(("", _word(random), random.choice(DECOY_CUES)))
     formats = random.choice((_TELLING, _AMBIGUOUS, _AMBIGUOUS, None))
+    if formats is None and random.random() < 0.15:
+        return None, random.choice(CUES["secret"]), _word(random)
     if formats is None:
         return None, other_word, _filled(random.choice(_HARMLESS), random)
     kind, pattern = random.choice([(kind, one) for kind in formats for one in formats[kind]])

@@ -5,22 +5,16 @@ from collections import Counter
 
 import regex
 
-from pulsemill.llm.pii.candidates import KINDS, Span, has_octets, iban_remainder, luhn_remainder
-
-# Words that announce each kind of personal data, and words that announce look-alikes.
-CUES = {
-    "email": ("email", "mail", "contact", "write"),
-    "ip": ("ip", "address", "host", "client", "server"),
-    "card": ("card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
-    "national_id": ("ssn", "social", "taxpayer", "passport"),
-    "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
-    "secret": ("token", "key", "apikey", "secret", "password", "passwd", "pwd", "bearer"),
-}
-DECOY_CUES = (
-    *("order", "invoice", "serial", "isbn", "tracking", "part", "ticket", "total", "date"),
-    *("version", "build", "commit", "sha", "checksum", "digest", "uuid"),
+from pulsemill.llm.pii.candidates import (
+    CUES,
+    DECOY_CUES,
+    KINDS,
+    Span,
+    has_octets,
+    iban_remainder,
+    luhn_remainder,
 )
+
 _CONTEXT_CHARS = 40
 _CONTEXT_WORDS = 5
 _LETTERS, _DIGITS = regex.compile(r"\p{L}+"), regex.compile(r"[0-9]+")
@@ -50,13 +44,19 @@ def _format(kind: str, value: str) -> list[float]:
         max(groups),
         sum(map(str.isupper, value)),
         sum(map(str.islower, value)),
-        -sum(count * math.log2(count / len(value)) for count in counts.values()) / len(value),
+        _entropy(counts) if kind == "secret" else 0,
         value[0] == "0",
         kind in _CHECKS and _CHECKS[kind](value),
         *(counts[mark] for mark in " .-/:(+@["),
     ]
 
 
+def _entropy(counts: Counter) -> float:
+    """Bits per character. It tells keys from words, but says nothing about a number."""
+    size = counts.total()
+    return -sum(count / size * math.log2(count / size) for count in counts.values())
+
+
 def _context(kind: str, before: str, after: str) -> list[float]:
     nearest_first = _LETTERS.findall(before.lower())[::-1][:_CONTEXT_WORDS]
 
