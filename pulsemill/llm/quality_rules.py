@@ -151,11 +151,21 @@ def _repeated_words(words: Column, width: int) -> Column:
         covered = bind(bind(F.sort_array(windows), starts_of_repeats), words_covered)
         return F.when(_surplus(runs) > 0, covered).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    runs = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
+    runs = F.slice(_run_hashes(words, width), 1, F.size(words) - width + 1)
     return F.when(F.size(words) > width, bind(runs, in_repeats)).otherwise(0)
 
 
+def _run_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of the ``width`` words from each word on, made from those of its two halves."""
+    if width == 1:
+        return words
+
+    def paired(halves: Column) -> Column:
+        return F.transform(halves, lambda one, at: F.xxhash64(one, F.get(halves, at + width // 2)))
+
+    return bind(_run_hashes(words, width - width // 2), paired)
+
+
 def _hashed_lines(pages: DataFrame) -> DataFrame:
     """One row per line; ``line_hash`` is null for a line without letters."""
     lines = pages.select(*_PAGE, F.posexplode(F.split("text", "\n")).alias("place", "line"))
