@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Each stage works on all that the one before it kept. Its result is stored as Parquet in the shared
-folder that ``spark.checkpoint.dir`` names, so losing an executor never repeats a finished stage.
+Each stage works on all that the one before it kept. Its result is stored as Parquet, so it can be
+inspected, and losing an executor never repeats a finished stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from pulsemill.llm.queries import (
     standard_pii_detector,
     table,
 )
-from pulsemill.workspace import materialize
+from pulsemill.sources.tables import write_table
+from pulsemill.workspace import new_folder, temporary_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,14 +54,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces.
 
+    Each result stays in a folder named after its stage, under ``output`` or else under a new
+    folder in ``spark.checkpoint.dir``.
+
     A null text passes every stage as an empty one would, and all such documents form one group of
     duplicates. Of repeated rows one stays. Extra columns are carried up to the last stage, and an
     empty table gives no rows.
     """
-    docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, root = table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with temporary_steps():
+            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}", inputs=[sf_dir])
     return docs
