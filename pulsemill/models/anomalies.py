@@ -58,6 +58,10 @@ class AnomalyScorer:
         history = valid_events(events)
         return cls(Norm.fit(history, log_duration()), Norm.fit(history, F.col("value")))
 
+    def narrowed_to(self, events: DataFrame) -> "AnomalyScorer":
+        """A scorer that gives ``events`` the same scores, and is no larger than they need."""
+        return AnomalyScorer(self.durations.narrowed_to(events), self.values.narrowed_to(events))
+
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``duration_z``, ``value_z``, ``new_sensor`` and their ``anomaly_score``.
 

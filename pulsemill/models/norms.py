@@ -1,19 +1,20 @@
 """What is normal for an event, given its device type, device and time of day."""
 
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import finite
-from pulsemill.functions.sketches import sketched_percentile
+from pulsemill.functions.measures import finite, nearest_rank
 from pulsemill.functions.times import hour_of_day
 from pulsemill.models.daily_cycle import TYPE_AND_HOUR, daily_cycle, hourly_sums
 from pulsemill.models.shrinkage import shrunk_mean
 from pulsemill.schema import SENSOR
 from pulsemill.skew.lookup import Lookup
+from pulsemill.skew.ranks import values_at_ranks
 from pulsemill.workspace import materialize
 
 # How many events a group needs before its own offset or variance counts as much as its prior.
@@ -73,6 +74,10 @@ class Norm:
         variance = 1.0 if variance is None else variance
         return cls(measure, mean or 0.0, variance, cycles, Lookup.of(sensors, SENSOR))
 
+    def narrowed_to(self, events: DataFrame) -> "Norm":
+        """The model without the sensors that ``events`` lack, if that spares a shuffle of them."""
+        return replace(self, sensors=self.sensors.narrowed_to(events))
+
     def apply(self, events: DataFrame) -> DataFrame:
         """Add ``centre``, ``spread``, the measure's ``z_score`` and the ``sensor_rows`` seen."""
         known = self.sensors.attach(self.cycles.attach(_with_hour(events), "left"), "left")
@@ -119,8 +124,9 @@ class DurationLimits:
     def fit(cls, events: DataFrame, percentile: float = 0.95) -> "DurationLimits":
         """Learn limits that the share ``percentile`` of ``events`` stays within."""
         norm = Norm.fit(events, log_duration())
-        observed = norm.apply(events).agg(sketched_percentile(F.col("z_score"), percentile))
-        z_limit = observed.first()[0]
+        ranks = {"z_limit": partial(nearest_rank, percentile)}
+        observed = values_at_ranks(norm.apply(events), [], F.col("z_score"), ranks)
+        z_limit = observed.first()["z_limit"]
         return cls(norm, NormalDist().inv_cdf(percentile) if z_limit is None else z_limit)
 
     def apply(self, events: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pulsemill.operators.report import STANDARD, ReportRules, measured_rows
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.groups import Groups
 from pulsemill.skew.ordered import first_rows
-from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
+from pulsemill.skew.quantiles import exact_quantile
+from pulsemill.skew.ranks import GROUP_ROWS
 
 # A KLL sketch of this size is exact up to as many rows, and then errs by about 0.1% in rank.
 _SKETCH_SIZE = 4096

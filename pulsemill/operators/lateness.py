@@ -5,19 +5,21 @@ The functions take clean events that carry their ``broker_time``.
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import doubling_bucket
-from pulsemill.functions.sketches import PERCENTILE_ACCURACY
+from pulsemill.functions.measures import doubling_bucket, nearest_rank
 from pulsemill.functions.times import DAY, period_number, seconds_between
 from pulsemill.operators.report import percentile_label
 from pulsemill.operators.windows import tumbling_window
 from pulsemill.schema import SENSOR
 from pulsemill.skew.groups import Groups
+from pulsemill.skew.lookup import null_safe_join
 from pulsemill.skew.ordered import Running, with_preceding, with_preceding_in_groups
-from pulsemill.skew.quantiles import GROUP_ROWS, exact_quantile
+from pulsemill.skew.quantiles import exact_quantile
+from pulsemill.skew.ranks import GROUP_ROWS, values_at_ranks
 from pulsemill.workspace import materialize
 
 # The ingest job's defaults: how long a window waits, and how often new input is taken.
@@ -30,19 +32,18 @@ def delay_profile(
     allowance: timedelta = ALLOWANCE,
     shares: Sequence[float] = (0.5, 0.95, 0.99),
 ) -> DataFrame:
-    """Per type, how many seconds after their own time events reach the broker."""
-    delay = seconds_between(F.col("event_time"), F.col("broker_time"))
-    percentiles = F.percentile_approx(delay, list(shares), PERCENTILE_ACCURACY)
-    return arrivals.groupBy("device_type").agg(
+    """Per type, how many seconds after their own time events reach the broker, ranked exactly."""
+    waited, delay = seconds_between(F.col("event_time"), F.col("broker_time")), F.col("delay")
+    delays = materialize(arrivals.select("device_type", waited.alias("delay")))
+    counts = delays.groupBy("device_type").agg(
         F.count("*").alias("event_rows"),
         F.count_if(delay > allowance.total_seconds()).alias("over_allowance"),
         F.count_if(delay < 0).alias("ahead"),
         F.max(delay).alias("max_seconds"),
-        *(
-            percentiles[index].alias(f"{percentile_label(share)}_seconds")
-            for index, share in enumerate(shares)
-        ),
     )
+    ranks = {f"{percentile_label(share)}_seconds": partial(nearest_rank, share) for share in shares}
+    percentiles = values_at_ranks(delays, ["device_type"], delay, ranks).drop(GROUP_ROWS)
+    return null_safe_join(counts, percentiles, ["device_type"])
 
 
 def redelivery_delays(arrivals: DataFrame) -> DataFrame:

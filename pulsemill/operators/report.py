@@ -1,12 +1,13 @@
 """The daily report: a percentile of duration per device type and day, without outliers."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions import measures
-from pulsemill.functions.sketches import has_distinct, sketched_percentile
+from pulsemill.functions.sketches import has_distinct
 from pulsemill.functions.times import UTC, day_hours
 from pulsemill.operators.events import (
     ensure_event_time,
@@ -16,9 +17,12 @@ from pulsemill.operators.events import (
     with_event_date,
 )
 from pulsemill.schema import DAY_AND_TYPE
-from pulsemill.skew import limits
 from pulsemill.skew.lookup import Lookup
-from pulsemill.skew.quantiles import GROUP_ROWS, quantile_from_histograms
+from pulsemill.skew.ranks import GROUP_ROWS, values_at_ranks
+from pulsemill.workspace import materialize
+
+# All that the report needs of an event.
+REPORT_COLUMNS = (*DAY_AND_TYPE, "event_id", "event_duration")
 
 
 @dataclass(frozen=True)
@@ -129,9 +133,9 @@ def trim_outliers(rows_with_stats: DataFrame, rules: ReportRules = STANDARD) ->
 
 
 def daily_percentile(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The percentile of each group's durations."""
-    percentile = sketched_percentile(F.col("event_duration"), rules.percentile)
-    return rows.groupBy(*DAY_AND_TYPE).agg(percentile.alias(rules.percentile_column))
+    """The exact percentile of each group's durations: the one at rank ``ceil(share * rows)``."""
+    ranks = {rules.percentile_column: partial(measures.nearest_rank, rules.percentile)}
+    return values_at_ranks(rows, DAY_AND_TYPE, F.col("event_duration"), ranks).drop(GROUP_ROWS)
 
 
 def volumes_around_trim(rows_with_stats: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
@@ -151,37 +155,12 @@ def attach_daily_volume(percentiles: DataFrame, volumes: DataFrame) -> DataFrame
 
 
 def trimmed_groups(rows: DataFrame, moments: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
-    """The percentile and both counts of every group in ``moments``, before the volume gate.
-
-    The percentile has an aggregation of its own: beside a distinct count, Spark would build and
-    shuffle one sketch per event id.
-    """
-    groups = Lookup.of(moments, DAY_AND_TYPE)
-    judged = groups.attach(rows)
-    percentiles = _percentiles_by_size(trim_outliers(judged, rules), groups.table, rules)
+    """The percentile and both counts of every group in ``moments``, before the volume gate."""
+    judged = attach_daily_stats(rows, moments)
+    percentiles = daily_percentile(trim_outliers(judged, rules), rules)
     return attach_daily_volume(percentiles, volumes_around_trim(judged, rules))
 
 
-def _percentiles_by_size(survivors: DataFrame, moments: DataFrame, rules: ReportRules) -> DataFrame:
-    """Sketch the groups, unless the large ones hold enough rows to be read off histograms.
-
-    That takes more scans, but costs less per row and leaves no task a group's sketches to merge.
-    """
-    spark = survivors.sparkSession
-    is_large = F.col("event_rows") > limits.group_rows(spark)
-    large_rows = moments.where(is_large).agg(F.sum("event_rows")).first()[0] or 0
-    if large_rows <= limits.sketch_rows(spark):
-        return daily_percentile(survivors, rules)
-    large = quantile_from_histograms(
-        survivors.where(is_large),
-        DAY_AND_TYPE,
-        F.col("event_duration"),
-        rules.percentile,
-        rules.percentile_column,
-    )
-    return daily_percentile(survivors.where(~is_large), rules).unionByName(large.drop(GROUP_ROWS))
-
-
 def report_projection(groups: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     """The report's columns in their published order."""
     return groups.select(
@@ -200,7 +179,13 @@ def daily_report(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
     Trimming happens once, with the outliers inside the mean and deviation. Repeated rows and rows
     without an id weigh in the statistics and the percentile, but not in the two counts.
     """
-    rows = report_input(events, rules.zone)
+    rows = report_input(events, rules.zone).select(*REPORT_COLUMNS)
+    # The rows are scanned several times, so times that must be parsed are stored first.
+    return report_of_rows(rows if "event_time" in events.columns else materialize(rows), rules)
+
+
+def report_of_rows(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:
+    """:func:`daily_report` from the ``REPORT_COLUMNS`` of :func:`report_input`."""
     # A group with too few rows has too few ids, which keeps the long tail out of the lookup.
     candidates = daily_moments(rows).where(F.col("event_rows") >= rules.min_events)
     return report_projection(min_volume_gate(trimmed_groups(rows, candidates, rules), rules), rules)

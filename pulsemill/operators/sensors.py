@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import is_finite, mean
@@ -11,6 +11,7 @@ from pulsemill.operators.events import valid_events
 from pulsemill.schema import SENSOR
 from pulsemill.skew.groups import SLICE, Groups
 from pulsemill.skew.lookup import Lookup
+from pulsemill.skew.ranks import GROUP_ROWS, values_at_ranks
 from pulsemill.workspace import materialize
 
 _PEERS = ("device_type", "hour")
@@ -19,20 +20,31 @@ _PEERS = ("device_type", "hour")
 def peer_offsets(
     events: DataFrame, min_peers: int = 3, min_hours: int = 12, errors: float = 4
 ) -> DataFrame:
-    """How far each sensor reads above the other sensors of its type in the same hours.
+    """How far each sensor reads above the median of the others of its type in the same hours.
 
-    Sensors are compared by their hourly means, so a chatty one is a peer like any other. One is
-    ``miscalibrated`` if its mean offset exceeds ``errors`` standard errors.
+    Sensors are compared by their hourly means, so a chatty one is a peer like any other, and a
+    faulty one cannot move the median. A sensor is ``miscalibrated`` if its mean offset exceeds
+    ``errors`` standard errors.
     """
     readings = valid_events(events).dropna(subset=list(SENSOR)).where(is_finite(F.col("value")))
     hour = period_number(F.col("event_time"), HOUR).alias("hour")
     levels = materialize(readings.groupBy(*SENSOR, hour).agg(mean(F.col("value")).alias("level")))
-    level, sensors = F.col("level"), F.col("sensors")
-    fleets = levels.groupBy(*_PEERS).agg(F.count("*").alias("sensors"), mean(level).alias("common"))
-    # The factor takes a sensor's own level out of the common one.
-    offset = (level - F.col("common")) * sensors / (sensors - 1)
+    # The two middle ranks among a sensor's peers, and the rank after each.
+    ranks = {
+        "low": lambda sensors: F.floor(sensors / 2),
+        "above_low": lambda sensors: F.floor(sensors / 2) + 1,
+        "high": lambda sensors: F.ceil(sensors / 2),
+        "above_high": lambda sensors: F.ceil(sensors / 2) + 1,
+    }
+    level = F.col("level")
+
+    def among_peers(rank: str) -> Column:
+        return F.when(level <= F.col(rank), F.col(f"above_{rank}")).otherwise(F.col(rank))
+
+    fleets = values_at_ranks(levels, _PEERS, level, ranks)
+    offset = level - (among_peers("low") + among_peers("high")) / 2
     return (
-        Lookup.of(fleets.where(sensors > max(min_peers, 1)), _PEERS)
+        Lookup.of(fleets.where(F.col(GROUP_ROWS) > max(min_peers, 1)), _PEERS)
         .attach(levels)
         .groupBy(*SENSOR)
         .agg(

@@ -1,20 +1,22 @@
 """Audits of the daily report's outlier trim, and sturdier trims to compare it with.
 
-Each has the report's groups, without NaN and infinite durations.
+Each has the report's groups. All but the confidence bounds leave out NaN and infinite durations.
 """
 
-import math
 from collections.abc import Sequence
+from functools import partial
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.functions.measures import nearest_rank
 from pulsemill.operators import report
 from pulsemill.operators.report import STANDARD, ReportRules
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.distribution import Distribution
 from pulsemill.skew.histograms import Question, describe_groups
+from pulsemill.skew.ranks import GROUP_ROWS, values_at_ranks
 
 # Turns the median absolute deviation of normal data into its standard deviation.
 _MEDIAN_DEVIATION_TO_SIGMA = 1.4826
@@ -48,18 +50,19 @@ def percentile_confidence(
     share, percentile = rules.percentile, rules.percentile_column
     deviations = NormalDist().inv_cdf((1 + confidence) / 2)
 
-    def question(survivors: Distribution) -> dict[str, float]:
-        rank = share * survivors.size
-        reach = deviations * math.sqrt(rank * (1 - share))
-        return {
-            "surviving_rows": survivors.size,
-            "lower_bound": survivors.at_rank(math.floor(rank - reach)),
-            percentile: survivors.quantile(share),
-            "upper_bound": survivors.at_rank(math.ceil(rank + reach) + 1),
-        }
-
-    fields = f"surviving_rows long, lower_bound double, {percentile} double, upper_bound double"
-    return _describe(report.trim_outliers(_qualified(events, rules), rules), question, fields)
+    def reach(size: Column) -> Column:
+        return deviations * F.sqrt(share * size * (1 - share))
+
+    ranks = {
+        "lower_bound": lambda size: F.floor(share * size - reach(size)),
+        percentile: partial(nearest_rank, share),
+        "upper_bound": lambda size: F.ceil(share * size + reach(size)) + 1,
+    }
+    rows = report.report_input(events, rules.zone)
+    qualified = report.attach_daily_stats(rows, report.qualified_moments(rows, rules))
+    survivors = report.trim_outliers(qualified, rules)
+    bounded = values_at_ranks(survivors, DAY_AND_TYPE, F.col("event_duration"), ranks)
+    return bounded.withColumnRenamed(GROUP_ROWS, "surviving_rows")
 
 
 def robust_percentile(events: DataFrame, rules: ReportRules = STANDARD) -> DataFrame:

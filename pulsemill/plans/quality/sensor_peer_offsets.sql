@@ -5,7 +5,7 @@ WITH levels AS (
     GROUP BY ALL
 ),
 offsets AS (
-    SELECT *, level - avg(level) OVER peers AS distance
+    SELECT *, level - median(level) OVER peers AS distance
     FROM levels
     WINDOW peers AS (
         PARTITION BY device_type, hour_start

@@ -4,7 +4,6 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pulsemill.broadcastBytes"
 GROUP_ROWS = "spark.pulsemill.groupRows"
-SKETCH_ROWS = "spark.pulsemill.sketchRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -17,11 +16,6 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "50000"))
 
 
-def sketch_rows(spark: SparkSession) -> int:
-    """The most rows, of all large groups together, whose report percentiles are sketched."""
-    return int(spark.conf.get(SKETCH_ROWS, "10000000"))
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """Among how many tasks a shuffle can share its rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

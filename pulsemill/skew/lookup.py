@@ -61,6 +61,13 @@ class Lookup:
             return rows
         return self._join(rows, self.table.select(*self.keys), "left_anti")
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """This table, cut down to the keys of a few ``rows`` if it is too large to broadcast."""
+        if self.is_broadcast:
+            return self
+        wanted = Lookup.of(rows.select(*self.keys).distinct(), self.keys)
+        return Lookup.of(wanted.keep(self.table), self.keys)
+
     def found_in(self, rows: DataFrame) -> "Lookup":
         """Those of this table's keys that occur in ``rows``, of which only the keys are read.
 

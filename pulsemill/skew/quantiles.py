@@ -1,15 +1,14 @@
 """Exact nearest-rank quantiles where most groups are small and a few may be huge."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import nearest_rank
 from pulsemill.skew.groups import Groups
-from pulsemill.skew.histograms import describe_groups
-
-GROUP_ROWS = "group_rows"
+from pulsemill.skew.ranks import GROUP_ROWS, values_at_ranks
 
 
 def exact_quantile(groups: Groups, number: Column, share: float, name: str) -> DataFrame:
@@ -20,21 +19,8 @@ def exact_quantile(groups: Groups, number: Column, share: float, name: str) -> D
     quantiles = _by_sorting(groups.small, groups.keys, number.cast("double"), share, name)
     if groups.large is None:
         return quantiles
-    of_large_groups = quantile_from_histograms(groups.large, groups.keys, number, share, name)
-    return quantiles.unionByName(of_large_groups)
-
-
-def quantile_from_histograms(
-    rows: DataFrame, keys: Sequence[str], number: Column, share: float, name: str
-) -> DataFrame:
-    """:func:`exact_quantile` for groups known to be large. It shuffles none of their rows."""
-    return describe_groups(
-        rows,
-        keys,
-        number,
-        lambda numbers: {GROUP_ROWS: numbers.size, name: numbers.quantile(share)},
-        f"{GROUP_ROWS} long, {name} double",
-    )
+    ranks = {name: partial(nearest_rank, share)}
+    return quantiles.unionByName(values_at_ranks(groups.large, groups.keys, number, ranks))
 
 
 def _by_sorting(

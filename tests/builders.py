@@ -33,7 +33,6 @@ NAN, INFINITY = float("nan"), float("inf")
 TIGHT_LIMITS = {
     limits.BROADCAST_BYTES: "0",
     limits.GROUP_ROWS: "16",
-    limits.SKETCH_ROWS: "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
