@@ -6,10 +6,18 @@ from pyspark.sql import functions as F
 from pulsemill.functions.measures import is_finite
 from pulsemill.schema import NUMBER_FIELDS, PAYLOAD_FIELDS, TEXT_FIELDS
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
-# The only strings that count as numbers.
-_QUOTED_NUMBERS = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
+# The only words that count as numbers, quoted or not.
+_NUMBER_WORDS = ("NaN", "Infinity", "-Infinity")
+# Everything up to the next number outside a string, and that number if it ends a value.
+_UP_TO_NUMBER = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\dNI-]++)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
+_NEXT_NUMBER = rf"\G({_UP_TO_NUMBER})({_NUMBER})(?=\s*+[,}}\]])"
 
 # Members from the start of an object, one after the other, for as long as their values are plain.
 _UP_TO_VALUE = r'(?:[{,]\s*+"[^"\\]*+":\s*+(?:null|true|false)?)++'
@@ -52,36 +60,54 @@ def scan_typed(text: Column) -> Column:
 
 
 def typed_event(scan: Column) -> Column:
-    """The event, or null if the quick reading met a fault, a nested object, NaN or infinity."""
+    """The event, or null if the quick reading met a fault or anything that it may misread."""
     is_settled = _is_intact(scan)
     for name in NUMBER_FIELDS:
         is_settled &= scan[name].isNull() | is_finite(scan[name])
+    for name in TEXT_FIELDS:
+        is_settled &= scan[name].isNull() | ~_may_be_respelled(scan[name])
     return F.when(is_settled, F.struct(*(scan[name].alias(name) for name in PAYLOAD_FIELDS)))
 
 
 def scan_untyped(text: Column) -> Column:
-    """The careful reading of ``text``, which settles every payload; see :func:`untyped_event`."""
-    # As a variant, a value of the wrong type is no parser error. That leaves broken JSON as the
-    # only one, and the last of a repeated name always counts.
-    return _parse(F.when(is_one_object(text), text), _event_fields("variant"))
+    """The careful reading of ``text``, which settles every payload; see :func:`untyped_event`.
+
+    Each number becomes a string between two seals, and all fields are read as strings. Digits are
+    thus kept, and broken JSON is the only error. The text is read as the middle one of three
+    items, the others sealed, which exposes anything that follows it or closes the list early.
+    """
+    seal = _seal(text)
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, F.format_string('$1"%s$2%s"', seal, seal))
+    guard = F.format_string('{"event_id":"%s"}', seal)
+    items = F.concat(guard, F.lit(","), quoted, F.lit(","), guard)
+    envelope = F.concat(F.lit('{"items":['), items, F.lit("]}"))
+    return _parse(envelope, f"items array<struct<{_event_fields('string')}>>")
 
 
-def untyped_event(scan: Column) -> Column:
-    """The event, or null if the text was not exactly one JSON object.
+def untyped_event(scan: Column, text: Column) -> Column:
+    """The event, or null if ``text`` was not exactly one JSON object.
 
     A number field that holds anything but a number is null; the other fields are unaffected.
     """
-    fields = [scan[name].alias(name) for name in TEXT_FIELDS]
-    fields += [_number(scan[name]).alias(name) for name in NUMBER_FIELDS]
-    return F.when(_is_intact(scan), F.struct(*fields))
+    seal, event = F.get(scan["items"], 0)["event_id"], F.get(scan["items"], 1)
+
+    def as_text(value: Column) -> Column:
+        # Inside a nested value, a number's quotes go along with its seals.
+        opened = F.replace(value, F.concat(F.lit('"'), seal))
+        return F.replace(F.replace(opened, F.concat(seal, F.lit('"'))), seal)
+
+    def as_number(value: Column) -> Column:
+        is_number = value.startswith(seal) | value.isin(*_NUMBER_WORDS)
+        return F.when(is_number, F.replace(value, seal).try_cast("double"))
+
+    fields = [as_text(event[name]).alias(name) for name in TEXT_FIELDS]
+    fields += [as_number(event[name]).alias(name) for name in NUMBER_FIELDS]
+    return F.when(_holds_one_object(scan, text), F.struct(*fields))
 
 
 def is_one_object(text: Column) -> Column:
-    """Whether ``text`` is one complete JSON object and nothing else; null for null."""
-    # Inside this envelope, trailing text is an error and a second value is a second item.
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    outline = F.to_json(_parse(envelope, "items array<struct<>>, closed boolean"))
-    return outline == '{"items":[{}],"closed":true}'
+    """Whether ``text`` is one complete JSON object and nothing else."""
+    return F.exists(F.array(scan_untyped(text)), lambda scan: _holds_one_object(scan, text))
 
 
 def payload_shape(text: Column) -> Column:
@@ -130,10 +156,22 @@ def _parse(text: Column, fields: str) -> Column:
     return F.from_json(text, f"{fields}, unreadable string", _STRICT_JSON)
 
 
-def _number(variant: Column) -> Column:
-    text = F.to_json(variant)
-    quoted = F.create_map(*(F.lit(part) for pair in _QUOTED_NUMBERS.items() for part in pair))
-    return F.coalesce(text.try_cast("double"), F.try_element_at(quoted, text))
+def _may_be_respelled(value: Column) -> Column:
+    """Whether a text field may hold a number in the parser's spelling instead of the payload's."""
+    is_fraction = value.contains(".") & ~value.contains(":")
+    is_fraction &= F.btrim(value, F.lit("0123456789.E-")) == ""
+    return is_fraction | (value == "0") | value.endswith('Infinity"')
+
+
+def _seal(text: Column) -> Column:
+    """A mark that ``text`` does not hold, since it is made of the text's own hash."""
+    return F.concat(F.lit("<"), F.md5(text), F.lit(">"))
+
+
+def _holds_one_object(scan: Column, text: Column) -> Column:
+    first, event, last = (F.get(scan["items"], place) for place in range(3))
+    is_sealed = (first["event_id"] == last["event_id"]) & (last["event_id"] == _seal(text))
+    return _is_intact(scan) & (F.size(scan["items"]) == 3) & event.isNotNull() & is_sealed
 
 
 def _json_type(marked_value: Column) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from itertools import chain, pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ from pulsemill.functions.times import (
 )
 from pulsemill.schema import ARRIVAL, EVENT_COLUMNS, POSITION
 
+# The name under which a stream's progress counts the messages that cleaning dropped.
+REJECTS = "rejects"
+# A scan is given at most this many ranges of time to skip by.
+_SCAN_RANGES = 64
+
 
 def has_time() -> Column:
     """Whether a row has an event time."""
@@ -44,7 +50,7 @@ def parse_event_json(messages: DataFrame) -> DataFrame:
         .withColumn("scan", once(payloads.scan_typed(text)))
         .withColumn("event", payloads.typed_event(scan))
         .withColumn("scan", once(F.when(event.isNull(), payloads.scan_untyped(text))))
-        .withColumn("event", F.coalesce(event, payloads.untyped_event(scan)))
+        .withColumn("event", F.coalesce(event, payloads.untyped_event(scan, text)))
         .drop("scan")
     )
 
@@ -70,16 +76,40 @@ def with_event_date(events: DataFrame, zone: str = UTC) -> DataFrame:
     return events.withColumn("event_date", calendar_day(F.col("event_time"), zone))
 
 
+def days_of(rows: DataFrame) -> list[int]:
+    """The distinct ``event_date`` of ``rows``, counted from 1970. The calendar bounds them."""
+    return [day for (day,) in rows.select(F.unix_date("event_date")).distinct().collect()]
+
+
 def on_days(events: DataFrame, days: Sequence[date], zone: str = UTC) -> DataFrame:
     """The events of some calendar days, by a filter that lets the scan skip the other days."""
+    return on_day_numbers(events, [(day - date(1970, 1, 1)).days for day in days], zone)
+
+
+def on_day_numbers(events: DataFrame, days: Sequence[int], zone: str = UTC) -> DataFrame:
+    """:func:`on_days` for any number of days, counted from 1970."""
+
+    def dated(day: int) -> Column:
+        return F.date_from_unix_date(F.lit(day))
+
+    dates = [dated(day) for day in days]
     if zone == UTC and "event_date" in events.columns:
-        return events.where(F.col("event_date").isin(list(days)))
+        return events.where(F.col("event_date").isin(dates))
     time = F.col("event_time")
     spans = (
-        (time >= day_start(day, zone)) & (time < day_start(F.date_add(day, 1), zone))
-        for day in map(F.lit, days)
+        (time >= day_start(dated(first), zone)) & (time < day_start(dated(last + 1), zone))
+        for first, last in _covering_ranges(sorted(days))
     )
-    return ensure_event_time(events).where(reduce(or_, spans, F.lit(False)))
+    in_spans = ensure_event_time(events).where(reduce(or_, spans, F.lit(False)))
+    return in_spans.where(calendar_day(time, zone).isin(dates))
+
+
+def _covering_ranges(days: list[int]) -> list[tuple[int, int]]:
+    """Ranges that hold all the ascending ``days`` and leave out the widest gaps between them."""
+    gaps = sorted((last - first, last, first) for last, first in pairwise(days) if first > last + 1)
+    widest = sorted(gap[1:] for gap in gaps[: _SCAN_RANGES - 1])
+    bounds = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
+    return list(zip(bounds[::2], bounds[1::2]))
 
 
 def filter_valid_time(events: DataFrame) -> DataFrame:
@@ -112,6 +142,12 @@ def clean_events(messages: DataFrame) -> DataFrame:
     return parse_messages(messages).where(is_clean()).select(*EVENT_COLUMNS)
 
 
+def counted_clean_events(messages: DataFrame) -> DataFrame:
+    """:func:`clean_events`, with each batch's dropped messages observed under ``REJECTS``."""
+    parsed = parse_messages(messages).observe(REJECTS, F.count_if(~is_clean()).alias("messages"))
+    return parsed.where(is_clean()).select(*EVENT_COLUMNS)
+
+
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """The messages that cleaning drops, with the first reason that applies and their bytes."""
     size = payloads.payload_bytes(F.col("payload"))

@@ -8,13 +8,9 @@ from pulsemill.functions.times import format_event_time
 from pulsemill.operators import events
 from pulsemill.schema import EVENT_COLUMNS, POSITION
 
-# Patterns in a payload and their replacements, applied in this order.
-_REPAIRS = {
-    "wrapped in an array": (r"(?s)^\s*\[(.*)\]\s*\z", "$1"),
-    "time named in another case": (r'(?i)"event_timestamp"\s*:', '"event_timestamp":'),
-    "duration named in another case": (r'(?i)"event_duration"\s*:', '"event_duration":'),
-    "quoted number": (r'("(?:event_duration|value)"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?)"', "$1$2"),
-}
+_IN_AN_ARRAY = r"(?s)^\s*\[(.*)\]\s*\z"
+_QUOTED_NUMBER = r'("(?:event_duration|value)"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?)"'
+_REQUIRED_FIELDS = ("event_timestamp", "event_duration")
 # Ten digits are seconds and thirteen are milliseconds, which holds from 2001 to 2286.
 _EPOCH_NUMBER = r"^[1-9]\d{9}(?:\d{3})?\z"
 _MICROSECOND_DIGITS = 16
@@ -26,11 +22,12 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
     Nothing is guessed, so cut payloads, day-first dates and missing durations stay rejected. The
     result can be published to the topic again.
     """
-    text = decode_payload(F.col("payload"))
-    for pattern, replacement in _REPAIRS.values():
-        text = F.regexp_replace(text, pattern, replacement)
+    unwrapped = F.regexp_replace(decode_payload(F.col("payload")), _IN_AN_ARRAY, "$1")
+    texts = rejected.select(*POSITION, "reason", unwrapped.alias("value"))
+    for name in _REQUIRED_FIELDS:
+        texts = texts.withColumn("value", _with_exact_name(F.col("value"), name))
     return (
-        rejected.select(*POSITION, "reason", text.cast("binary").alias("value"))
+        texts.withColumn("value", F.regexp_replace("value", _QUOTED_NUMBER, "$1$2").cast("binary"))
         .transform(events.parse_event_json)
         .transform(events.flatten_event)
         .withColumn("event_timestamp", _spelled_out(F.col("event_timestamp")))
@@ -40,6 +37,13 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
     )
 
 
+def _with_exact_name(text: Column, name: str) -> Column:
+    """Rename a member that is ``name`` in another case, if it is the only spelling at the top."""
+    spellings = F.filter(F.json_object_keys(text), lambda key: F.lower(key) == name)
+    renamed = F.regexp_replace(text, rf'(?i)"{name}"\s*:', f'"{name}":')
+    return F.when(F.array_size(F.array_distinct(spellings)) == 1, renamed).otherwise(text)
+
+
 def _spelled_out(clock: Column) -> Column:
     micros = F.rpad(clock, _MICROSECOND_DIGITS, "0").try_cast("long")
     spelled_out = format_event_time(F.timestamp_micros(micros))

@@ -5,6 +5,24 @@ unwrapped AS (
     SELECT * REPLACE (regexp_replace(payload, '(?s)^\s*\[(.*)\]\s*$', '\1') AS payload)
     FROM rejected
 ),
+spelled AS (
+    SELECT *, list_distinct(json_keys(if(json_valid(payload), payload, NULL))) AS spellings
+    FROM unwrapped
+),
+time_renamed AS (
+    SELECT * REPLACE (if(
+        len(list_filter(spellings, lambda name: lower(name) = 'event_timestamp')) = 1,
+        regexp_replace(payload, '(?i)"event_timestamp"\s*:', '"event_timestamp":', 'g'),
+        payload) AS payload)
+    FROM spelled
+),
+renamed AS (
+    SELECT * REPLACE (if(
+        len(list_filter(spellings, lambda name: lower(name) = 'event_duration')) = 1,
+        regexp_replace(payload, '(?i)"event_duration"\s*:', '"event_duration":', 'g'),
+        payload) AS payload)
+    FROM time_renamed
+),
 repaired AS (
     SELECT
         partition_id,
@@ -12,12 +30,10 @@ repaired AS (
         broker_time,
         reason,
         (payload)
-            .regexp_replace('(?i)"event_timestamp"\s*:', '"event_timestamp":', 'g')
-            .regexp_replace('(?i)"event_duration"\s*:', '"event_duration":', 'g')
             .regexp_replace(
                 '("(?:event_duration|value)"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?)"', '\1\2', 'g')
             .encode() AS value
-    FROM unwrapped
+    FROM renamed
 ),
 read_again AS (
     WITH topic_messages AS (SELECT * FROM repaired)

@@ -69,6 +69,11 @@ NOT_ONE_OBJECT = (
     payload() + b"," + payload(),
     payload().replace(b'"', b"'"),
     ending_in('"value": "oops"')[:-1],
+    payload() + b'],"closed":true} junk',
+    payload() + b'],"items":[{},' + payload(),
+    payload() + b",{}]} junk",
+    *(ending_in(f'"other": {word}') for word in ("+INF", "-INF", "+Infinity", "01", "1.")),
+    ending_in("1: 2"),
 )
 
 
@@ -121,6 +126,8 @@ def test_a_number_field_takes_numbers_only_and_spoils_no_other_field(spark):
         "Infinity": INFINITY,
         '"-Infinity"': -INFINITY,
         **dict.fromkeys(['"1.5"', '""', '"oops"', "null", "true", "[1]", '{"value": 1}']),
+        **dict.fromkeys(['{"a":1,"a":2}', '"+INF"', '4, "value": "oops"']),
+        "0." + "3" * 2000: 1 / 3,
         '"oops", "value": 4': 4.0,
         '3, "Value": 4, "more": {"value": 5}': 3.0,
     }
@@ -133,7 +140,8 @@ def test_a_number_field_takes_numbers_only_and_spoils_no_other_field(spark):
 
 def test_a_text_field_keeps_text_and_spells_out_anything_else(spark):
     ids = {
-        "7": "7",
+        **{number: number for number in ("7", "12345678.5", "1.50", "-0", "1e2", "1e999", "NaN")},
+        '[1.50,"2",{"3":4e0}]': '[1.50,"2",{"3":4e0}]',
         "true": "true",
         '{"a":[1]}': '{"a":[1]}',
         "null": None,
@@ -210,12 +218,15 @@ def test_only_faults_with_one_meaning_are_repaired(spark):
         payload(device_id=decoy).replace(b'"event_duration"', b'"Event_Duration"'),
         payload(device_id=decoy, event_timestamp="1704067210"),
         payload(device_id=decoy, event_timestamp=1704067210000),
+        payload(device_id=decoy, event_timestamp="1704067210", EVENT_DURATION=9000),
     ]
     others = [
         payload(),
         payload()[:-1],
         b"[" + payload() + b"," + payload() + b"]",
         payload(event_duration="-1"),
+        payload(event_duration=-1, EVENT_DURATION=5),
+        payload(EVENT_DURATION=5).replace(b'"event_duration"', b'"Event_Duration"'),
         payload(event_timestamp="01/02/2024 10:00"),
     ]
     salvaged = salvage_events(rejected_messages(messages(spark, repairable + others)))
