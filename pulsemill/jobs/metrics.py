@@ -28,15 +28,18 @@ def correct_late_windows(
 ) -> DataFrame:
     """Upsert the true average of each window with late events, and return how far each was off.
 
-    An empty ``output`` first receives the metrics of the events that came in time. ``messages``
-    must hold all events of the windows they touch. :func:`corrected_metrics` reads the table.
+    An empty ``output`` first receives the metrics of the events that came in time; a later run
+    adds its new windows along with its corrections. ``messages`` must hold all events of the
+    windows they touch. :func:`corrected_metrics` reads the table.
     """
     table = corrected_metrics(messages.sparkSession, output)
     windows = materialize(window_timeliness(clean_messages(messages), allowance))
-    published = windows.where(F.col("on_time_events") > 0)
-    table.replace(published.select(*_WINDOW_KEY, F.col("published_avg").alias("avg_value")), 0)
-    corrections = windows.where(F.col("late_events") > 0)
-    averages = corrections.select(*_WINDOW_KEY, F.col("corrected_avg").alias("avg_value"))
+    corrections, changed = windows.where(F.col("late_events") > 0), windows
+    if table.version() is None:
+        published = windows.where(F.col("on_time_events") > 0)
+        table.replace(published.select(*_WINDOW_KEY, F.col("published_avg").alias("avg_value")), 0)
+        changed = corrections
+    averages = changed.select(*_WINDOW_KEY, F.col("corrected_avg").alias("avg_value"))
     table.upsert(averages, table.version() + 1)
     return corrections
 

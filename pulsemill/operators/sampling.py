@@ -1,6 +1,6 @@
 """A small, repeatable sample that covers every device type and day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.operators.events import with_event_date
@@ -8,26 +8,46 @@ from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.lookup import Lookup
 
 _DRAW_BITS = 53
+_CONTENT = (*DAY_AND_TYPE, "content")
 
 
 def sample_per_group(table: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each type and day without replacement, or all of a smaller group.
 
-    ``table`` is read from Parquet. Each row draws a number from the seed and its place in its
-    file, so copies of a row draw separately and the sample does not depend on how the files are
-    split into tasks. The rows with the lowest numbers are taken.
+    Each row draws a number from the seed, its content and which copy of that content it is, and
+    the lowest numbers win. The sample therefore does not depend on the order of the rows or on
+    the files that hold them. Only hashes are shuffled; a second scan fetches the winners.
     """
-    bits = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
-    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    rows = with_event_date(table.withColumn("draw", draw))
-    place = F.row_number().over(Window.partitionBy(*DAY_AND_TYPE).orderBy("draw"))
-    placed = _contenders(rows, size).withColumn("place", place)
-    return placed.where(F.col("place") <= size).select(*table.columns)
+    # As text, 0.0 and -0.0 differ. The hash skips nulls, so their places are hashed as well.
+    parts = (F.col(name).cast(kind.replace("double", "string")) for name, kind in table.dtypes)
+    content = F.xxhash64(F.lit(seed), *parts, *map(F.isnull, table.columns))
+    rows = with_event_date(table.withColumns({"content": content, "row": F.struct(*table.columns)}))
+    place = F.row_number().over(Window.partitionBy(*DAY_AND_TYPE).orderBy("draw", "content"))
+    winners = _contenders(rows, size).withColumn("place", place).where(F.col("place") <= size)
+    return (
+        Lookup.of(winners.groupBy(*_CONTENT).count(), _CONTENT)
+        .attach(rows.select(*_CONTENT, "row"))
+        .groupBy(*_CONTENT, "count")
+        .agg(F.first("row").alias("row"))
+        .select(F.inline(F.array_repeat("row", F.col("count").cast("int"))))
+    )
 
 
 def _contenders(rows: DataFrame, size: int) -> DataFrame:
-    """The rows whose draw is low enough to have a chance, which are the only ones shuffled."""
+    """The copies whose exponential ``draw`` is low enough to have a chance."""
     # With this many expected, the Chernoff bound on getting fewer than size is below exp(-100).
-    expected, count = 2 * size + 200, F.col("count")
+    expected, count, copy = 2 * size + 200, F.col("count"), F.col("copy")
     large = Lookup.of(rows.groupBy(*DAY_AND_TYPE).count().where(count > expected), DAY_AND_TYPE)
-    return large.attach(rows, "left").where(count.isNull() | (F.col("draw") * count <= expected))
+    contents = rows.groupBy(*_CONTENT).agg(F.count("*").alias("copies"))
+    return (
+        large.attach(contents, "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(size)))))
+        .withColumn("draw", F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), _next_draw))
+        .where(count.isNull() | (-F.expm1(-F.col("draw")) * count <= expected))
+    )
+
+
+def _next_draw(previous: Column, copy: Column) -> Column:
+    """The draws of a row's copies in ascending order, so that only the lowest need be made."""
+    bits = F.shiftrightunsigned(F.xxhash64("content", copy), 64 - _DRAW_BITS)
+    return previous - F.log1p(-bits / 2**_DRAW_BITS) / (F.col("copies") - copy + 1)

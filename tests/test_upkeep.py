@@ -147,6 +147,13 @@ def test_a_sample_depends_on_the_seed_alone_and_gives_each_copy_its_chance(spark
     assert sorted(rows_of(sample_per_group(stored, seed=1))) != sample
 
 
+def test_a_sample_survives_renaming_reordering_and_splitting_of_files(spark, root, store):
+    stored = read_table(spark, store(lasting([1.0] * 700) * 2 + [event()] * 300))
+    stored.repartition(7).sortWithinPartitions("event_id").write.parquet(f"{root}/elsewhere")
+    moved = read_table(spark, f"{root}/elsewhere")
+    assert_rows(sample_per_group(moved), rows_of(sample_per_group(stored)))
+
+
 def test_backfill_writes_the_layout_of_the_stream(spark, root, store):
     source = store([event(), event(value=4.0), event(event_time=at(60), value=None)])
     for _ in range(2):
@@ -178,6 +185,13 @@ def test_corrections_update_add_and_keep_windows(spark, root):
         )
 
 
+def test_a_later_correction_also_adds_the_windows_that_came_in_time(spark, root):
+    arrivals = [(at(11), payload()), (at(71), payload(event_time=at(70), value=5.0))]
+    for count in (1, 2):
+        metrics.correct_late_windows(messages(spark, arrivals[:count]), root)
+    assert_rows(metrics.corrected_metrics(spark, root).read().select("avg_value"), [(2.0,), (5.0,)])
+
+
 def test_validation_shows_values_uncut_and_counts_only_true_nulls(spark, store, capsys):
     source = store([event(device_id="x" * 100, device_type="", value=NAN), event(value=None)])
     nulls = {name: count for name, _, _, count in rows_of(run_validation(spark, source))}
