@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.report import run_daily_report
 from pulsemill.jobs.upkeep import sketch_table
-from pulsemill.operators import drift, durations, report, trims, volumes
+from pulsemill.operators import alignment, drift, durations, report, trims, volumes
 from pulsemill.plans import tables
 from pulsemill.workspace import new_folder
 
@@ -115,3 +115,15 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and devices per type, by day and overall, from stored daily sketches."""
     events = tables.path(data_dir, "stored_events")
     return sketch_table(spark, events, new_folder(spark, "sketches"))
+
+
+def motion_event_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each motion event beside the temperature and humidity that its device last reported."""
+    events = tables.stored_events(spark, data_dir)
+    readings = {"temperature": "thermo_probe", "humidity": "hygro_probe"}
+    return alignment.with_last_readings(events, "presence_beam", readings)
+
+
+def resample_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's readings on a one-minute grid, with pauses of up to five minutes bridged."""
+    return alignment.resample(tables.stored_events(spark, data_dir))

@@ -108,6 +108,8 @@ def _stored_events(random: Random) -> Iterator[dict]:
         yield from [stuck] * (1 + minute % 2)
     for _ in range(500):
         yield from [_odd_event(random, _during(random, random.randrange(8)))] * random.randint(1, 2)
+    for kind in ("presence_beam", "thermo_probe", "hygro_probe") * 60:
+        yield _event(random, _FIRST_DAY + timedelta(hours=random.randrange(30)), device_type=kind)
 
 
 def _exported_events(random: Random, stored: list[dict]) -> list[dict]:
