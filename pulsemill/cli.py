@@ -26,12 +26,14 @@ from pulsemill.sources.tables import read_table, write_table
 from pulsemill.sources.topics import DEFAULT_SERVERS, DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
 from pulsemill.streaming import alerts, refresh, upserts, views
 from pulsemill.streaming.ingest import EVENTS_FOLDER, METRICS_FOLDER, REPORT_FOLDER, Ingest
+from pulsemill.streaming.metrics import start_metrics_takeover
 from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import TRIGGER_INTERVAL, Sink
 from pulsemill.streaming.subscriptions import start_takeover
 from pulsemill.workspace import temporary_steps
 
 _VIEWS: dict[str, views.View] = {
+    "corrected_metrics": views.CORRECTED_METRICS,
     "deduplicated_averages": views.DEDUPLICATED_AVERAGES,
     "sliding_averages": views.SLIDING_AVERAGES,
     "window_percentiles": views.WINDOW_PERCENTILES,
@@ -44,11 +46,12 @@ _VIEWS: dict[str, views.View] = {
 }
 # How to start each job that needs the stored events, and how to read the table that it keeps.
 _FOLLOWERS = {
-    "outlier_alerts": (alerts.start_outlier_alerts, alerts.read_judged_events),
-    "anomaly_scores": (alerts.start_anomaly_scores, alerts.read_judged_events),
+    "outlier_alerts": (alerts.start_outlier_alerts, alerts.read_outlier_alerts),
+    "anomaly_scores": (alerts.start_anomaly_scores, alerts.read_anomaly_scores),
     "upserted_events": (upserts.start_event_upserts, upserts.read_upserted_events),
     "refreshed_report": (refresh.start_report_refresh, refresh.read_refreshed_report),
 }
+_TAKEOVERS = {EVENTS_SINK: start_takeover, METRICS_SINK: start_metrics_takeover}
 _REWRITES = {
     "backfill": metrics.backfill_metrics,
     "compact": upkeep.compact_table,
@@ -154,10 +157,10 @@ def _commit_log(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _take_over(spark: SparkSession, options: Namespace) -> None:
-    """Land the events that a stopped run had not committed."""
-    sink = Sink.under(_root(options), "pending_events", options.every)
+    """Land the events, or publish the windows, that a stopped run still owed."""
+    sink = Sink.under(_root(options), f"pending_{options.sink}", options.every)
     commit_log = read_table(spark, options.commit_log)
-    finish(start_takeover(_topic(options), commit_log, sink), sink.is_continuous)
+    finish(_TAKEOVERS[options.sink](_topic(options), commit_log, sink), sink.is_continuous)
 
 
 def _salvage(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -272,6 +275,7 @@ def _parser() -> ArgumentParser:
 
     take_over = command("take-over", _take_over, _topic_options, _pace_options)
     take_over.add_argument("--commit-log", required=True, help="the stopped run's batches")
+    take_over.add_argument("--sink", choices=_TAKEOVERS, default=EVENTS_SINK)
 
     command("salvage", _salvage, _output_option)
 

@@ -1,8 +1,9 @@
 """Reading, writing and bucketing instants, the same way in every session time zone."""
 
+import re
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = "UTC"
@@ -103,6 +104,22 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(micros(aware - _EPOCH)))
 
 
+def aggregate_instant(rows: DataFrame, aggregate: Column) -> Column:
+    """The instant that ``aggregate`` gives over all ``rows``, computed now, as a literal."""
+    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))
+
+
+def moved(time: Column, by: timedelta) -> Column:
+    """The instant that much later, whatever the clocks of the session's zone do in between."""
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
+
+
+def interval(text: str) -> timedelta:
+    """A length of time as Spark's windows take it, such as ``1 minute 30 seconds``."""
+    parts = re.findall(r"([\d.]+)\s*([a-z]+?)s?\b", text.lower())
+    return timedelta(**{f"{unit}s": float(amount) for amount, unit in parts})
+
+
 def seconds(length: timedelta) -> int:
     """A length of time in whole seconds."""
     return length // timedelta(seconds=1)

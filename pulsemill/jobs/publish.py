@@ -1,5 +1,9 @@
 """Publishing events to a topic, to feed or replay it."""
 
+import logging
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,18 +13,29 @@ from pulsemill.sources.topics import Topic
 from pulsemill.streaming.ingest import Ingest
 from pulsemill.streaming.sinks import Sink
 
+_LOG = logging.getLogger(__name__)
+
 
 class DeliveryError(RuntimeError):
     """Some messages were not acknowledged. Others may have been, and a retry sends those again."""
 
 
-def publish_events(events: DataFrame, topic: Topic) -> None:
-    """Send every row as one keyless JSON message. Nothing is left unsent when this returns."""
+def publish_events(events: DataFrame, topic: Topic, pauses: Sequence[float] = (0.5, 2)) -> None:
+    """Send every row as one keyless JSON message. Nothing is left unsent when this returns.
+
+    A send that breaks off is repeated in full, once after each of the ``pauses`` in seconds. The
+    messages that had got through then arrive twice.
+    """
     payloads = encode_events(events)
-    try:
-        topic.publish(payloads)
-    except Exception as error:
-        raise DeliveryError(f"Not all messages reached {topic}.") from error
+    for pause in (*pauses, None):
+        try:
+            topic.publish(payloads)
+            return
+        except Exception as error:
+            if pause is None:
+                raise DeliveryError(f"Not all messages reached {topic}.") from error
+            _LOG.warning("Sending to %s broke off, and is repeated in %g s.", topic, pause)
+            time.sleep(pause)
 
 
 def start_publishing(

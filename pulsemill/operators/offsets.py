@@ -11,7 +11,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.times import DAY, HOUR, MINUTE, instant, period_number, seconds_between
+from pulsemill.functions.times import (
+    DAY,
+    HOUR,
+    MINUTE,
+    aggregate_instant,
+    instant,
+    period_number,
+    seconds_between,
+)
 from pulsemill.schema import POSITION
 from pulsemill.skew.ordered import Running, with_preceding
 
@@ -38,6 +46,22 @@ def resume_offsets(log: DataFrame, sink: str = EVENTS_SINK) -> DataFrame:
     return done.groupBy("partition_id").agg(F.max("until_offset").alias("start_offset"))
 
 
+def taken_by(messages: DataFrame, log: DataFrame, sink: str) -> DataFrame:
+    """The rows of ``messages`` whose position a committed range of ``sink`` covers, each once."""
+    offset, ranges = F.col("message_offset"), committed(log).where(F.col("sink_name") == sink)
+    starts = ranges.select("partition_id", "from_offset", "until_offset", F.lit(False))
+    timeline = with_preceding(
+        messages.withColumn("is_message", F.lit(True)).unionByName(
+            starts.toDF(*POSITION, "reach", "is_message"), allowMissingColumns=True
+        ),
+        ["partition_id"],
+        ["message_offset", "is_message"],
+        slices=offset_slices(offset),
+        totals={"reach": Running(F.max, F.col("reach"))},
+    )
+    return timeline.where(F.col("is_message") & (offset < F.col("reach"))).select(*messages.columns)
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between two messages of a partition."""
     offset, previous = F.col("message_offset"), F.col("previous")
@@ -81,8 +105,14 @@ def consumer_lag(messages: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def sink_stalls(log: DataFrame, patience: timedelta = timedelta(minutes=10)) -> DataFrame:
-    """The pauses between a sink's commits beyond ``patience``, and the offsets that ended each."""
+def sink_stalls(
+    messages: DataFrame, log: DataFrame, patience: timedelta = timedelta(minutes=10)
+) -> DataFrame:
+    """The pauses between a sink's commits beyond ``patience``, and the offsets that ended each.
+
+    A pause that still lasts is measured up to the newest message. Its ``resumed_at`` and
+    ``backlog_offsets`` are null.
+    """
     resumed = F.col("resumed_at")
     taken = F.greatest(F.col("until_offset") - F.col("from_offset"), F.lit(0))
     commits = committed(log).groupBy("sink_name", F.col("committed_at").alias("resumed_at"))
@@ -93,9 +123,12 @@ def sink_stalls(log: DataFrame, patience: timedelta = timedelta(minutes=10)) ->
         slices=[period_number(resumed, HOUR)],
         totals={"stalled_since": Running(F.max, resumed)},
     )
-    pause = seconds_between(F.col("stalled_since"), resumed)
+    lasting = committed(log).groupBy("sink_name").agg(F.max("committed_at").alias("stalled_since"))
+    until = F.coalesce(resumed, aggregate_instant(messages, F.max("broker_time")))
+    pause = seconds_between(F.col("stalled_since"), until)
     return (
-        linked.where(pause > patience.total_seconds())
+        linked.unionByName(lasting, allowMissingColumns=True)
+        .where(pause > patience.total_seconds())
         .withColumn("stalled_seconds", pause)
         .select("sink_name", "stalled_since", "resumed_at", "stalled_seconds", "backlog_offsets")
     )

@@ -1,14 +1,18 @@
 """Aggregates over event-time windows.
 
-On a batch they cover every window. On a stream that has passed through :func:`with_watermark`,
-an append sink receives each window once, when the watermark reaches its end.
+On a batch they cover every window. On a stream that a :class:`StreamClock` has watermarked, an
+append sink receives each window once, when the watermark reaches its end.
 """
 
+from dataclasses import dataclass
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import finite
 from pulsemill.functions.sketches import distinct_sketch, sketched_percentile
+from pulsemill.functions.times import interval, moved
 from pulsemill.operators.report import STANDARD, ReportRules
 from pulsemill.schema import POSITION
 from pulsemill.skew.lookup import null_safe_join
@@ -16,11 +20,45 @@ from pulsemill.skew.lookup import null_safe_join
 # The published metrics have one window per minute, which waits two minutes for stragglers.
 WINDOW = "1 minute"
 LATENESS = "2 minutes"
+# Longer than from the earliest readable time to 1970.
+_LEAST_HEAD_START = timedelta(days=720_000)
+
+
+@dataclass(frozen=True)
+class StreamClock:
+    """Closes a stream's windows once the greatest event time of any device is well past them.
+
+    Spark's watermark starts at 1970 and would drop everything before, such as the events of a
+    reset clock east of Greenwich. Inside the stream, time therefore runs a fixed span ahead.
+
+    Attributes:
+        lateness: How long a window stays open for late events.
+        step: A length that the windows' starts repeat after, so that the span moves none of them.
+    """
+
+    lateness: str = LATENESS
+    step: str = "1 day"
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """``events`` ready to be aggregated. Pass the aggregate to :meth:`in_true_time`."""
+        ahead = events.withColumn("event_time", moved(F.col("event_time"), self._head_start))
+        return ahead.withWatermark("event_time", self.lateness)
+
+    def in_true_time(self, aggregate: DataFrame) -> DataFrame:
+        """``aggregate`` with its ``window`` and its other instants moved back."""
+
+        def restored(name: str) -> Column:
+            return moved(F.col(name), -self._head_start)
 
+        columns = {name: restored(name) for name, kind in aggregate.dtypes if kind == "timestamp"}
+        if "window" in aggregate.columns:
+            bounds = (restored(f"window.{bound}").alias(bound) for bound in ("start", "end"))
+            columns["window"] = F.struct(*bounds)
+        return aggregate.withColumns(columns)
 
-def with_watermark(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Let windows close once the greatest event time of any device is ``lateness`` past them."""
-    return events.withWatermark("event_time", lateness)
+    @property
+    def _head_start(self) -> timedelta:
+        return _LEAST_HEAD_START + -_LEAST_HEAD_START % interval(self.step)
 
 
 def tumbling_window(size: str = WINDOW) -> Column:

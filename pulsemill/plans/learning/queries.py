@@ -14,8 +14,7 @@ from pulsemill.operators.events import has_time
 from pulsemill.operators.report import measured_rows
 from pulsemill.plans import tables
 from pulsemill.schema import SENSOR
-from pulsemill.sources.tables import read_table
-from pulsemill.streaming.alerts import start_anomaly_scores
+from pulsemill.streaming.alerts import read_anomaly_scores, start_anomaly_scores
 from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import new_folder
@@ -60,4 +59,4 @@ def score_event_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     sink = Sink.under(new_folder(spark, "stream"), "anomaly_scores")
     messages, history = tables.topic(data_dir).stream(spark), tables.stored_events(spark, data_dir)
     finish(start_anomaly_scores(messages, history, sink))
-    return read_table(spark, sink.path)
+    return read_anomaly_scores(spark, sink)

@@ -26,8 +26,9 @@ def sink_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When a sink went more than ten minutes without a commit, and the backlog it then took."""
-    return offsets.sink_stalls(tables.sink_batches(spark, data_dir))
+    """When a sink went, or still goes, over ten minutes without a commit, and what it then took."""
+    commit_log = tables.sink_batches(spark, data_dir)
+    return offsets.sink_stalls(tables.positions(spark, data_dir), commit_log)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from pulsemill.plans import tables
 from pulsemill.plans.streams.queries import RESTARTED_AT, SUBSCRIBED_AT, stream_ingest
 from pulsemill.schema import DAY_AND_TYPE, PAYLOAD_FIELDS, POSITION
 from pulsemill.skew.lookup import null_safe_join
-from pulsemill.sources.synthetic import Fleet
 from pulsemill.sources.tables import read_csv_report, read_table, write_csv_report, write_table
 from pulsemill.sources.topics import FolderTopic, replay
 from pulsemill.sources.versioned import VersionedTable
@@ -24,8 +23,6 @@ from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import materialize, new_folder
 
-_MEASURED = (*DAY_AND_TYPE, "event_id", "event_duration")
-
 
 # Sources and sinks
 
@@ -80,11 +77,6 @@ def store_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.flatten_window(stored)
 
 
-def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Synthetic events with the peaks and lulls of the stored ones, to share as a load test."""
-    return Fleet().paced_like(tables.stored_events(spark, data_dir))
-
-
 def validate_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job on the event table."""
     return run_validation(spark, tables.path(data_dir, "stored_events"), preview=0)
@@ -190,13 +182,13 @@ def absolute_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     distance = measures.absolute_deviation(F.col("event_duration"), F.col("mean_duration"))
     allowed = report.STANDARD.sigmas * F.col("std_duration")
     return attach_daily_stats(spark, data_dir).select(
-        *_MEASURED, distance.alias("deviation"), allowed.alias("allowed_deviation")
+        *report.REPORT_COLUMNS, distance.alias("deviation"), allowed.alias("allowed_deviation")
     )
 
 
 def trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The durations that survive the trim, in groups of any volume."""
-    return report.trim_outliers(attach_daily_stats(spark, data_dir)).select(*_MEASURED)
+    return report.trim_outliers(attach_daily_stats(spark, data_dir)).select(*report.REPORT_COLUMNS)
 
 
 def daily_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +324,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report.report_input(tables.stored_events(spark, data_dir)).select(*_MEASURED)
+    return report.report_input(tables.stored_events(spark, data_dir)).select(*report.REPORT_COLUMNS)
 
 
 def _deliveries(

@@ -2,6 +2,7 @@
 
 import os
 import uuid
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pulsemill.operators.events import parse_event_json
 from pulsemill.operators.offsets import latest_offsets
 from pulsemill.operators.windows import flatten_window, reconcile_windows
 from pulsemill.plans import tables
+from pulsemill.skew.lookup import null_safe_join
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic, KafkaTopic, replay
-from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
+from pulsemill.streaming import alerts, metrics, refresh, subscriptions, upserts, views
 from pulsemill.streaming.ingest import Ingest
 from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import Sink
@@ -24,6 +26,7 @@ from pulsemill.workspace import new_folder
 
 SUBSCRIBED_AT = datetime(2025, 4, 3, tzinfo=timezone.utc)
 RESTARTED_AT = datetime(2025, 4, 3, 2, 0, 30, tzinfo=timezone.utc)
+FILES_PER_BATCH = 256
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +46,39 @@ def stream_ingest_restart(
     return _reconciled(spark, ingest).drop("window_end").withColumnRenamed("closed", "in_metrics")
 
 
-def stream_clean_events(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Land every valid event in the event table over several batches, and read the table back."""
+def stream_corrected_metrics(
+    spark: SparkSession, data_dir: str, restarted_at: datetime = RESTARTED_AT
+) -> DataFrame:
+    """Keep the averages right over two runs, and show what the second added or corrected."""
+    view, root, published = views.CORRECTED_METRICS, new_folder(spark, "stream"), []
+    sink = Sink.under(root, "metrics")
+    for topic in replay(tables.messages(spark, data_dir), f"{root}/topic", [restarted_at]):
+        finish(view.start(topic.stream(spark), sink))
+        published.append(view.read(spark, sink))
+    key, first_rows = ("window", "device_type"), F.col("first_rows")
+    first = published[0].toDF(*key, "first_rows", "first_avg")
+    status = (
+        F.when(first_rows.isNull(), "added")
+        .when(F.col("event_rows") > first_rows, "corrected")
+        .otherwise("kept")
+    )
+    compared = null_safe_join(published[-1], first, key, "left").withColumn("status", status)
+    return flatten_window(compared).drop("window_end", "first_rows")
+
+
+def take_over_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue the averages of a run whose checkpoint is lost, and show the windows it owed."""
+    sink, commit_log = _new_sink(spark, "metrics"), tables.sink_batches(spark, data_dir)
+    finish(metrics.start_metrics_takeover(tables.topic(data_dir), commit_log, sink))
+    return flatten_window(read_table(spark, sink.path)).drop("window_end")
+
+
+def stream_clean_events(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Land every valid event in the event table in bounded batches, and read the table back."""
     ingest = Ingest(new_folder(spark, "ingest"))
-    topic = tables.topic(data_dir).in_batches(spark, batches, f"{ingest.root}/topic")
+    topic = replace(tables.topic(data_dir), files_per_batch=files_per_batch)
     finish(ingest.start_events(topic.stream(spark)))
     return ingest.read_events(spark)
 

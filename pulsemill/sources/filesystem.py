@@ -1,6 +1,7 @@
 """Folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -35,16 +36,27 @@ class Location:
         """Whether this is a single file."""
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries of this folder; none if it does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names that begin with ``prefix`` in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        wanted = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(f"{prefix}*")
+        entries = self._system.listStatus(self._path, wanted)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """The bytes stored here and below."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def touch(self) -> None:
+        """Make an empty file here, unless there is one."""
+        self._system.createNewFile(self._path)
+
     def overlaps(self, other: "Location") -> bool:
         """Whether the two are the same or one lies inside the other."""
         mine, theirs = self.uri.rstrip("/") + "/", other.uri.rstrip("/") + "/"
@@ -62,3 +74,7 @@ class OwnFolder(Location):
     def remove(self) -> None:
         """Delete the folder and what this run wrote into it."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder, which must exist by now, deleted when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -30,11 +30,6 @@ class Fleet:
         time = F.timestamp_micros(F.unix_micros(instant(start)) + elapsed)
         return self._events(spark.range(rows).select("id", time.alias("event_time")))
 
-    def paced_like(self, events: DataFrame) -> DataFrame:
-        """One event at each ``event_time`` of real ``events``: their load without their data."""
-        times = events.select("event_time").dropna()
-        return self._events(times.withColumn("id", F.monotonically_increasing_id()))
-
     def stream(self, spark: SparkSession) -> DataFrame:
         """An endless stream of events stamped with the current time."""
         ticks = spark.readStream.format("rate").option("rowsPerSecond", self.events_per_second)

@@ -5,7 +5,6 @@ unchanged on either.
 """
 
 import json
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.functions.times import instant
-from pulsemill.schema import ARRIVAL, MESSAGE_SCHEMA, POSITION
+from pulsemill.schema import ARRIVAL, MESSAGE_SCHEMA
 from pulsemill.skew.lookup import Lookup
 from pulsemill.sources.filesystem import Location
 
@@ -33,9 +32,6 @@ _PRODUCER_OPTIONS = {
 _EARLIEST_OFFSET = -2
 # monotonically_increasing_id numbers the rows of a task in its lower 33 bits.
 _ROWS_PER_TASK = 2**33
-# Spark gives a task at least the first amount of a file, but the second is worth one to parse.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_PARSING_TASK_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -47,8 +43,9 @@ class KafkaTopic:
         name: The topic.
         starting: Where a stream without a checkpoint begins: ``latest``, ``earliest`` or JSON.
         messages_per_batch: The most messages that one micro-batch takes.
-        partitions: The topic's number of partitions, if :meth:`starting_at` may miss the last.
+        partitions: The topic's number of partitions, if known. It lets :meth:`starting_at` seek.
         options: Further connector options, such as those for authentication.
+        start_offsets: Set by :meth:`starting_at`.
     """
 
     connector: ClassVar[str] = "kafka"
@@ -59,9 +56,16 @@ class KafkaTopic:
     messages_per_batch: int | None = None
     partitions: int = 0
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    start_offsets: Lookup | None = None
 
     def starting_at(self, offsets: DataFrame) -> "KafkaTopic":
-        """Begin each ``partition_id`` at its ``start_offset``, and any other at its earliest."""
+        """Begin each ``partition_id`` at its ``start_offset``, and any other at its earliest.
+
+        The connector seeks only if every partition is named. Unless their number is known, all are
+        read from the beginning instead, and the earlier messages are passed over.
+        """
+        if not self.partitions:
+            return replace(self, starting="earliest", start_offsets=_start_lookup(offsets))
         # The connector takes its start as an option, which has one entry per topic partition.
         starts = dict(offsets.select("partition_id", "start_offset").collect())
         if not starts:
@@ -75,12 +79,12 @@ class KafkaTopic:
         options = {"startingOffsets": self.starting, **self._reading_options(spark)}
         if self.messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return _as_messages(spark.readStream.format(self.connector).options(**options).load())
+        return self._messages(spark.readStream.format(self.connector).options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
         options = self._reading_options(spark)
-        return _as_messages(spark.read.format(self.connector).options(**options).load())
+        return self._messages(spark.read.format(self.connector).options(**options).load())
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each ``value`` without a key. Returns once all are acknowledged, or raises."""
@@ -95,14 +99,14 @@ class KafkaTopic:
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **specific, **self.options}
 
-
-def _as_messages(records: DataFrame) -> DataFrame:
-    return records.select(
-        F.col("partition").cast("long").alias("partition_id"),
-        F.col("offset").alias("message_offset"),
-        F.col("timestamp").alias("broker_time"),
-        "value",
-    )
+    def _messages(self, records: DataFrame) -> DataFrame:
+        messages = records.select(
+            F.col("partition").cast("long").alias("partition_id"),
+            F.col("offset").alias("message_offset"),
+            F.col("timestamp").alias("broker_time"),
+            "value",
+        )
+        return _from_start(messages, self.start_offsets)
 
 
 @dataclass(frozen=True)
@@ -121,21 +125,7 @@ class FolderTopic:
 
     def starting_at(self, offsets: DataFrame) -> "FolderTopic":
         """Begin each ``partition_id`` at its ``start_offset``, and any other at its earliest."""
-        starts = offsets.select("partition_id", "start_offset")
-        return replace(self, start_offsets=Lookup(starts, ["partition_id"]))
-
-    def in_batches(self, spark: SparkSession, batches: int, spare_folder: str) -> "FolderTopic":
-        """The same messages in about ``batches`` micro-batches.
-
-        A batch takes whole files, so an archive of too few is first split into ``spare_folder``.
-        """
-        topic, messages = self, self.read(spark)
-        if len(messages.inputFiles()) < batches:
-            per_file = math.ceil(self.positions(spark).count() / batches)
-            messages.write.option("maxRecordsPerFile", per_file).parquet(spare_folder)
-            topic = FolderTopic(spare_folder)
-        files = len(topic.positions(spark).inputFiles())
-        return replace(topic, files_per_batch=math.ceil(files / batches))
+        return replace(self, start_offsets=_start_lookup(offsets))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Subscribe. A restarted query skips the files that its checkpoint lists."""
@@ -146,15 +136,15 @@ class FolderTopic:
         # The file source takes folders and patterns only, so a file is named by a pattern.
         parent, _, name = location.uri.rpartition("/")
         source = f"{parent}/{{{name}}}" if location.is_file() else self.path
-        return self._on_all_cores(self._from_start(reader.parquet(source)))
+        return _from_start(reader.parquet(source), self.start_offsets)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
-        return self._on_all_cores(self._scan(spark))
+        return _from_start(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path), self.start_offsets)
 
     def positions(self, spark: SparkSession) -> DataFrame:
         """The position and arrival time of all messages, without reading their payloads."""
-        return self._scan(spark).select(*ARRIVAL)
+        return self.read(spark).select(*ARRIVAL)
 
     def publish(self, payloads: DataFrame) -> None:
         """Add each ``value`` at a new position. A folder takes one publisher at a time."""
@@ -176,27 +166,20 @@ class FolderTopic:
         """Add messages that already have a position, as when archiving or replaying a topic."""
         messages.select(*MESSAGE_SCHEMA.names).write.mode("append").parquet(self.path)
 
-    def _scan(self, spark: SparkSession) -> DataFrame:
-        return self._from_start(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
-    def _from_start(self, messages: DataFrame) -> DataFrame:
-        if self.start_offsets is None:
-            return messages
-        start = F.col("start_offset")
-        pending = start.isNull() | (F.col("message_offset") >= start)
-        return self.start_offsets.attach(messages, "left").where(pending).drop("start_offset")
+Topic = KafkaTopic | FolderTopic
 
-    def _on_all_cores(self, messages: DataFrame) -> DataFrame:
-        """Share out a single file that is too small for Spark to split among the cores."""
-        location = Location(messages.sparkSession, self.path)
-        cores = messages.sparkSession.sparkContext.defaultParallelism
-        size = location.size() if location.is_file() else 0
-        if not 2 * _PARSING_TASK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
-            return messages
-        return messages.repartition(min(cores, size // _PARSING_TASK_BYTES), *POSITION)
 
+def _start_lookup(offsets: DataFrame) -> Lookup:
+    return Lookup(offsets.select("partition_id", "start_offset"), ["partition_id"])
 
-Topic = KafkaTopic | FolderTopic
+
+def _from_start(messages: DataFrame, start_offsets: Lookup | None) -> DataFrame:
+    if start_offsets is None:
+        return messages
+    start = F.col("start_offset")
+    pending = start.isNull() | (F.col("message_offset") >= start)
+    return start_offsets.attach(messages, "left").where(pending).drop("start_offset")
 
 
 def replay(messages: DataFrame, path: str, pauses: Sequence[datetime]) -> Iterator[FolderTopic]:

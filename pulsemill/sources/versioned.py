@@ -52,10 +52,17 @@ class VersionedTable:
     Spark has marked it complete, so an interrupted write is invisible, and writing a version that
     is already there does nothing. With batch numbers as versions, a stream that repeats a batch
     after a stop changes nothing. A table has one writer and belongs to that writer's checkpoint.
+
+    Files are sorted by the columns in ``order``, so that a filter on those skips most rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, merge: Merge = keep_all, compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        merge: Merge = keep_all,
+        compact_every: int = 32,
+        order: Sequence[str] = (),
     ) -> None:
         if compact_every < 2:
             raise ValueError("It takes at least two versions to fold any together.")
@@ -63,6 +70,7 @@ class VersionedTable:
         self._root = Location(spark, path)
         self._merge = merge
         self._compact_every = compact_every
+        self._order = order
         self._complete: dict[str, _Layer] = {}
         self._written: dict[str, OwnFolder] = {}
 
@@ -146,6 +154,8 @@ class VersionedTable:
     def _write(self, rows: DataFrame, version: int, span: int, kind: str) -> None:
         name = f"{version:012d}-{span:012d}-{kind}-{uuid.uuid4().hex}"
         self._written[name] = OwnFolder(self._spark, f"{self._root.uri}/{name}")
+        if self._order:
+            rows = rows.sortWithinPartitions(*self._order)
         rows.write.option(MARK_SUCCESS, "true").parquet(self._written[name].uri)
 
     def _supersede(self, rows: DataFrame, version: int, span: int, kind: str) -> None:

@@ -7,7 +7,9 @@ from pulsemill.models.anomalies import AnomalyScorer, DurationBaselines
 from pulsemill.operators.events import clean_messages
 from pulsemill.schema import POSITION, SENSOR
 from pulsemill.sources.tables import read_table
+from pulsemill.sources.versioned import VersionedTable
 from pulsemill.streaming.sinks import Sink
+from pulsemill.workspace import materialize
 
 _TRACEABLE = (*POSITION, "event_id", *SENSOR, "event_time", "event_duration")
 
@@ -20,12 +22,25 @@ def start_outlier_alerts(
     return sink.append(DurationBaselines.fit(history).outliers(events, sigmas))
 
 
+def read_outlier_alerts(spark: SparkSession, sink: Sink) -> DataFrame:
+    """The alerts appended so far."""
+    return read_table(spark, sink.path)
+
+
 def start_anomaly_scores(messages: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append every clean event with a score of how unusual it is."""
-    events = clean_messages(messages).select(*_TRACEABLE, "value")
-    return sink.append(AnomalyScorer.fit(history).score(events))
+    """Append every clean event with a score of how unusual it is.
 
+    Each batch first picks its own sensors from the model, so a large model is never shuffled.
+    """
+    scorer, scores = AnomalyScorer.fit(history), VersionedTable(messages.sparkSession, sink.path)
 
-def read_judged_events(spark: SparkSession, sink: Sink) -> DataFrame:
-    """The alerts or scores appended so far."""
-    return read_table(spark, sink.path)
+    def apply(batch: DataFrame, version: int) -> None:
+        events = materialize(batch)
+        scores.upsert(scorer.narrowed_to(events).score(events), version)
+
+    return sink.update(scores, clean_messages(messages).select(*_TRACEABLE, "value"), apply)
+
+
+def read_anomaly_scores(spark: SparkSession, sink: Sink) -> DataFrame:
+    """The events scored so far."""
+    return VersionedTable(spark, sink.path).read()

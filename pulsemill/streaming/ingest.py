@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from pulsemill.operators import windows
-from pulsemill.operators.events import clean_events, rejected_messages, with_event_date
+from pulsemill.operators.events import counted_clean_events, rejected_messages, with_event_date
 from pulsemill.schema import EVENT_SCHEMA
 from pulsemill.sources.tables import read_table
 from pulsemill.streaming.running import run_together
@@ -28,6 +28,7 @@ class Ingest:
 
     Each output is a query with its own checkpoint. The event table takes every clean event,
     however late; the metrics take each window once and leave out events that come after that.
+    The messages that cleaning drops are counted in the progress of every batch.
 
     Attributes:
         root: The folder or bucket for the outputs and checkpoints.
@@ -62,11 +63,11 @@ class Ingest:
 
     def start_events(self, messages: DataFrame) -> StreamingQuery:
         """Append every clean event to the event table."""
-        return self._store(clean_events(messages))
+        return self._store(counted_clean_events(messages))
 
     def start_metrics(self, messages: DataFrame) -> StreamingQuery:
         """Append each window's average to the metrics table when the window closes."""
-        return self._average(clean_events(messages))
+        return self._average(counted_clean_events(messages))
 
     def start_quarantine(self, messages: DataFrame) -> StreamingQuery:
         """Append every rejected message, with its reason and original bytes."""
@@ -74,7 +75,7 @@ class Ingest:
 
     def run(self, messages: DataFrame) -> None:
         """Feed all outputs until the input is used up, or until one of them stops or fails."""
-        events = clean_events(messages)
+        events = counted_clean_events(messages)
         outputs = [partial(self._average, events), partial(self._store, events)]
         if self.keep_rejects:
             outputs.append(partial(self.start_quarantine, messages))
@@ -93,7 +94,11 @@ class Ingest:
         """The averages so far of the windows not yet closed, read from the metrics checkpoint."""
         state = spark.read.format("statestore").load(self.metrics.checkpoint)
         average = F.try_divide("value.sum", "value.count").alias("avg_value")
-        return state.select("key.window", "key.device_type", average)
+        return self._clock.in_true_time(state.select("key.window", "key.device_type", average))
+
+    @property
+    def _clock(self) -> windows.StreamClock:
+        return windows.StreamClock(self.lateness, self.window)
 
     def _store(self, events: DataFrame) -> StreamingQuery:
         if self.by_day:
@@ -101,5 +106,5 @@ class Ingest:
         return self.events.append(events)
 
     def _average(self, events: DataFrame) -> StreamingQuery:
-        watermarked = windows.with_watermark(events, self.lateness)
-        return self.metrics.append(windows.window_average(watermarked, self.window))
+        averages = windows.window_average(self._clock.watermarked(events), self.window)
+        return self.metrics.append(self._clock.in_true_time(averages))

@@ -1,20 +1,23 @@
 """Keeping a stored daily report current without redoing the days that nothing touched."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.operators.events import clean_events, ensure_event_time, on_days
-from pulsemill.operators.report import STANDARD, ReportRules, daily_report, report_input
-from pulsemill.schema import DAY_AND_TYPE, EVENT_COLUMNS
+from pulsemill.operators.events import clean_events, days_of, on_day_numbers
+from pulsemill.operators.report import (
+    REPORT_COLUMNS,
+    STANDARD,
+    ReportRules,
+    daily_report,
+    report_input,
+    report_of_rows,
+)
+from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.lookup import Lookup
 from pulsemill.sources.versioned import VersionedTable, newest_by
 from pulsemill.streaming.sinks import Sink
-
-# Up to this many days are named in a filter that lets the scan skip files and row groups.
-_MOST_FILTERED_DAYS = 64
+from pulsemill.workspace import materialize
 
 
 def start_report_refresh(
@@ -22,24 +25,26 @@ def start_report_refresh(
 ) -> StreamingQuery:
     """Store the report of ``history``, then recompute each group that receives new events.
 
-    The new events are kept beside the report, since a later batch may touch their day again.
-    ``history`` must not receive them as well, or they would weigh twice.
+    The new events are kept beside the report, by day, since a later batch may touch their day
+    again. ``history`` must not receive them as well, or they would weigh twice. A batch reads
+    only the days that it touches, and those once.
     """
     spark = messages.sparkSession
     report = _report_table(spark, sink)
-    arrivals = VersionedTable(spark, f"{sink.path}/arrivals")
+    arrivals = VersionedTable(spark, f"{sink.path}/arrivals", order=["event_date"])
     if not report.holds(0):
         report.replace(daily_report(history, rules).withColumn("refreshed", F.lit(False)), 0)
 
-    def apply(events: DataFrame, version: int) -> None:
-        arrivals.upsert(events.withColumn("batch", F.lit(version).cast("long")), version)
-        arrived = arrivals.read()
-        fresh = report_input(arrived.where(F.col("batch") == version), rules.zone)
+    def apply(batch: DataFrame, version: int) -> None:
+        fresh = materialize(batch)
+        arrivals.upsert(fresh, version)
         touched = Lookup.of(fresh.select(*DAY_AND_TYPE).distinct(), DAY_AND_TYPE)
-        rows = _rows_of(touched, [history, arrived], rules.zone)
-        report.upsert(daily_report(rows, rules).withColumn("refreshed", F.lit(True)), version)
+        days = days_of(touched.table)
+        stored = _report_rows(on_day_numbers(history, days, rules.zone), rules)
+        rows = materialize(touched.keep(stored.union(on_day_numbers(arrivals.read(), days))))
+        report.upsert(report_of_rows(rows, rules).withColumn("refreshed", F.lit(True)), version)
 
-    return sink.update(report, clean_events(messages), apply)
+    return sink.update(report, _report_rows(clean_events(messages), rules), apply)
 
 
 def read_refreshed_report(spark: SparkSession, sink: Sink) -> DataFrame:
@@ -51,11 +56,5 @@ def _report_table(spark: SparkSession, sink: Sink) -> VersionedTable:
     return VersionedTable(spark, f"{sink.path}/report", newest_by(DAY_AND_TYPE))
 
 
-def _rows_of(groups: Lookup, tables: list[DataFrame], zone: str) -> DataFrame:
-    """The events of ``groups``. The join decides; the filter on days only spares reading."""
-    days = groups.table.select("event_date").distinct().take(_MOST_FILTERED_DAYS + 1)
-    tables = [ensure_event_time(table) for table in tables]
-    if len(days) <= _MOST_FILTERED_DAYS:
-        tables = [on_days(table, [row["event_date"] for row in days], zone) for table in tables]
-    events = reduce(DataFrame.union, (table.select(*EVENT_COLUMNS) for table in tables))
-    return groups.keep(report_input(events, zone))
+def _report_rows(events: DataFrame, rules: ReportRules) -> DataFrame:
+    return report_input(events, rules.zone).select(*REPORT_COLUMNS)

@@ -51,16 +51,21 @@ def _stop_between_batches(query: StreamingQuery) -> None:
 
 
 def _log_progress(queries: Sequence[StreamingQuery], logged: dict[str, int]) -> None:
-    """Log each query's newest batch of messages once. Late rows are counted after aggregation."""
+    """Log each batch of messages once, with the counts observed in it, such as its rejects."""
     for query in queries:
-        progress = query.lastProgress
-        if progress and progress.numInputRows and logged.get(query.id) != progress.batchId:
-            logged[query.id] = progress.batchId
-            _LOG.info(
-                "%s: batch %d took %d messages in %d ms and dropped %d late rows",
-                progress.sink.description,
-                progress.batchId,
-                progress.numInputRows,
-                progress.batchDuration,
-                sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
-            )
+        newest = query.lastProgress
+        if not newest or newest.batchId == logged.get(query.id):
+            continue
+        for progress in query.recentProgress:
+            if progress.numInputRows and progress.batchId > logged.get(query.id, -1):
+                logged[query.id] = progress.batchId
+                # Late rows are counted after aggregation.
+                _LOG.info(
+                    "%s: batch %d took %d messages in %d ms and dropped %d late rows%s",
+                    progress.sink.description,
+                    progress.batchId,
+                    progress.numInputRows,
+                    progress.batchDuration,
+                    sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+                    "".join(f"; {n} {name}" for name, (n,) in progress.observedMetrics.items()),
+                )

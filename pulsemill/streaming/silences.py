@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.functions.times import seconds_between
+from pulsemill.functions.times import aggregate_instant, seconds_between
 from pulsemill.operators.devices import SILENCE, contact_spans, merge_spans
 from pulsemill.operators.events import parse_event_json
+from pulsemill.skew.lookup import Lookup
 from pulsemill.sources.versioned import VersionedTable, newest_by
 from pulsemill.streaming.sinks import Sink
 from pulsemill.workspace import materialize
@@ -21,9 +22,9 @@ _RETURN = ("device_id", "heard_again")
 class SilenceWatch:
     """Records each silence while it lasts and completes it when the device is heard again.
 
-    A row is a span of contact and the silence after it. One table has each device's last span and
-    is rewritten by every batch. The other has the ended silences, of which a batch reads only
-    those that its earliest message could still shorten.
+    A row is a span of contact and the silence after it. One table has each device's last span, the
+    other the ended silences. A batch writes only the rows of the devices that it hears, and of the
+    ended silences reads only those that its earliest message could still shorten.
 
     The clock is the newest arrival time of any message, never the wall clock. Spark's own timeouts
     would need a watermark, and so drop the messages of a partition that is read behind the others.
@@ -36,15 +37,16 @@ class SilenceWatch:
         lasting, ended = _tables(messages.sparkSession, sink)
 
         def apply(contacts: DataFrame, version: int) -> None:
-            spans, revised = contact_spans(contacts, self.silence), None
+            spans, revised = materialize(contact_spans(contacts, self.silence)), None
             if lasting.version() is not None:
-                spans = materialize(spans)
-                earliest = _instant(spans, F.min("heard_from"))
-                revised = _standing(ended, lasting).where(F.col("heard_again") > earliest)
-                spans = spans.union(lasting.read().unionByName(revised).select(*spans.columns))
-            merged = _timed(materialize(merge_spans(spans, self.silence)))
+                heard = Lookup.of(spans.select("device_id").distinct(), ["device_id"])
+                in_reach = F.col("heard_again") > aggregate_instant(spans, F.min("heard_from"))
+                revised = heard.keep(_standing(ended, lasting).where(in_reach))
+                known = heard.keep(lasting.read()).unionByName(revised)
+                spans = spans.union(known.select(*spans.columns))
+            merged = materialize(merge_spans(spans, self.silence))
             ended.upsert(_in_place_of(revised, merged.dropna(subset=list(_RETURN))), version)
-            lasting.replace(merged.where(F.col("heard_again").isNull()), version)
+            lasting.upsert(merged.where(F.col("heard_again").isNull()), version)
 
         # Messages without a device stay in as a null device, since they too advance the clock.
         contacts = parse_event_json(messages).select("event.device_id", "broker_time")
@@ -54,13 +56,17 @@ class SilenceWatch:
         """The silences so far; ``heard_again`` is null for those that still last."""
         lasting, ended = _tables(spark, sink)
         spans = lasting.read().unionByName(_standing(ended, lasting))
+        until = F.coalesce("heard_again", aggregate_instant(lasting.read(), F.max("silent_since")))
+        spans = spans.withColumn("silent_seconds", seconds_between(F.col("silent_since"), until))
         lasted = F.col("silent_seconds") > self.silence.total_seconds()
         return spans.where(F.col("device_id").isNotNull() & lasted).drop("heard_from")
 
 
 def _tables(spark: SparkSession, sink: Sink) -> tuple[VersionedTable, VersionedTable]:
-    lasting = VersionedTable(spark, f"{sink.path}/lasting")
-    return lasting, VersionedTable(spark, f"{sink.path}/ended", newest_by(_RETURN))
+    return (
+        VersionedTable(spark, f"{sink.path}/lasting", newest_by(["device_id"])),
+        VersionedTable(spark, f"{sink.path}/ended", newest_by(_RETURN), order=["heard_again"]),
+    )
 
 
 def _in_place_of(revised: DataFrame | None, silences: DataFrame) -> DataFrame:
@@ -73,12 +79,3 @@ def _in_place_of(revised: DataFrame | None, silences: DataFrame) -> DataFrame:
 def _standing(ended: VersionedTable, lasting: VersionedTable) -> DataFrame:
     """The ended silences. A batch counts only once it has also reached ``lasting``."""
     return ended.read(as_of=lasting.version()).where(F.col("silent_since").isNotNull())
-
-
-def _timed(spans: DataFrame) -> DataFrame:
-    until = F.coalesce("heard_again", _instant(spans, F.max("silent_since")))
-    return spans.withColumn("silent_seconds", seconds_between(F.col("silent_since"), until))
-
-
-def _instant(rows: DataFrame, aggregate: Column) -> Column:
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(aggregate)).first()[0]).cast("long"))

@@ -1,5 +1,6 @@
 """Starting streaming queries, each with its own output and checkpoint."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from pulsemill.workspace import temporary_steps
 
 # How often a continuously running job takes new input.
 TRIGGER_INTERVAL = "20 seconds"
+# An empty file of this name, followed by a query's id, marks an output as that query's.
+_OWNER_MARK = "_stream-"
 
 _STREAM_DEFAULTS = {
     # State grows with devices and event ids, so it is kept off the heap and saved incrementally.
@@ -34,13 +37,17 @@ _LOCAL_DISK_DEFAULTS = {
 }
 
 
+class CheckpointMismatchError(RuntimeError):
+    """An output was written under another checkpoint, whose batch numbers would hide new ones."""
+
+
 @dataclass(frozen=True)
 class Sink:
     """Where one streaming query writes, where it records its progress, and at what pace.
 
     Attributes:
         path: The output folder.
-        checkpoint: The checkpoint folder. It and the output belong together.
+        checkpoint: The checkpoint folder. An output refuses any but the one it began with.
         every: The trigger interval of a continuous run. None takes what has arrived and stops.
     """
 
@@ -61,7 +68,8 @@ class Sink:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Append ``rows`` exactly once to a Parquet folder, which ``read_table`` reads."""
         writer = rows.writeStream.format("parquet").option("path", self.path)
-        return self._start(rows.sparkSession, writer.partitionBy(*partition_by))
+        spark = rows.sparkSession
+        return self._as_owner(spark, lambda: self._start(spark, writer.partitionBy(*partition_by)))
 
     def update(
         self, table: VersionedTable, rows: DataFrame, apply: Callable[[DataFrame, int], None]
@@ -79,7 +87,7 @@ class Sink:
             else:
                 apply(batch, number + 1)
 
-        return self.for_each_batch(rows, apply_once)
+        return self._as_owner(rows.sparkSession, lambda: self.for_each_batch(rows, apply_once))
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, int], None]
@@ -93,6 +101,19 @@ class Sink:
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
         return self._start(rows.sparkSession, writer)
 
+    def _as_owner(self, spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+        output, metadata = Location(spark, self.path), Location(spark, self.checkpoint) / "metadata"
+        if marks := output.names(_OWNER_MARK):
+            resumed = json.loads(metadata.read_text())["id"] if metadata.exists() else None
+            if marks != [f"{_OWNER_MARK}{resumed}"]:
+                raise CheckpointMismatchError(
+                    f"{self.path} was not written under the checkpoint {self.checkpoint}."
+                    " Restore its checkpoint, or continue in a new output."
+                )
+        query = start()
+        (output / f"{_OWNER_MARK}{query.id}").touch()
+        return query
+
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         defaults = dict(_STREAM_DEFAULTS)
         if is_local(spark):

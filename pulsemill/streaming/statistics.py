@@ -2,72 +2,96 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsemill.operators.events import clean_events
-from pulsemill.operators.report import STANDARD, ReportRules, duration_moments, measured_rows
+from pulsemill.functions.times import day_start
+from pulsemill.operators.events import clean_events, days_of, on_day_numbers
+from pulsemill.operators.report import STANDARD, ReportRules, daily_moments, measured_rows
 from pulsemill.schema import DAY_AND_TYPE
-from pulsemill.sources.versioned import VersionedTable
+from pulsemill.skew.lookup import Lookup
+from pulsemill.sources.versioned import VersionedTable, keep_all
 from pulsemill.streaming.sinks import Sink
+from pulsemill.workspace import materialize
+
+_ID = (*DAY_AND_TYPE, "event_id")
 
 
 @dataclass(frozen=True)
 class DailyStatistics:
     """The untrimmed size, mean, deviation and exact distinct ids of each type and day so far.
 
-    No event is too late to count, so the state keeps one entry for every id of every group.
+    A batch writes only its own moments and new ids. For the most ``recent`` days, the stream's
+    state tells which ids are new, with one counter per id. Older days leave the state, and an
+    event that late is checked against the stored ids of its day, so none is too late to count.
     """
 
     rules: ReportRules = STANDARD
+    recent: str = "3 days"
 
     def start(self, messages: DataFrame, sink: Sink) -> StreamingQuery:
         """Start or resume the statistics; no message is counted twice."""
-        table = VersionedTable(messages.sparkSession, sink.path)
+        totals = _totals(messages.sparkSession, sink)
+        known = VersionedTable(messages.sparkSession, f"{sink.path}/ids", order=["event_date"])
 
-        def apply(tallies: DataFrame, version: int) -> None:
-            if table.version() is not None:
-                tallies = tallies.unionByName(table.read().drop("qualified"))
-            table.replace(self._totals(tallies), version)
+        def apply(batch: DataFrame, version: int) -> None:
+            batch = materialize(batch)
+            new_ids = _new_ids(batch, known, version)
+            known.upsert(new_ids, version)
+            volumes = new_ids.groupBy(*DAY_AND_TYPE).agg(F.count("*").alias("events_per_day"))
+            moments = daily_moments(batch.where(F.col("event_duration").isNotNull()))
+            totals.upsert(moments.join(volumes, list(DAY_AND_TYPE), "left"), version)
 
-        rows = measured_rows(clean_events(messages), self.rules.zone)
-        return sink.update(table, _tallies(rows), apply)
+        rows = measured_rows(clean_events(messages), self.rules.zone).select(*_ID, "event_duration")
+        # Unlike dropDuplicates, an aggregate merges the copies of a hot id before the shuffle.
+        tallies = (
+            rows.dropna(subset="event_id")
+            .withColumn("day", day_start(F.col("event_date")))
+            .withWatermark("day", self.recent)
+            .groupBy("day", *_ID)
+            .agg(F.count("*").alias("copies_so_far"))
+            .drop("day")
+        )
+        return sink.update(totals, rows.unionByName(tallies, allowMissingColumns=True), apply)
 
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The statistics as of the last complete batch."""
-        return VersionedTable(spark, sink.path).read()
-
-    def _totals(self, tallies: DataFrame) -> DataFrame:
-        """Add up the ids, and take the newest moments, which are those of the most rows."""
-        volume = F.sum("events_per_day")
-        return tallies.groupBy(*DAY_AND_TYPE).agg(
-            F.max("event_rows").alias("event_rows"),
-            volume.alias("events_per_day"),
-            (volume >= self.rules.min_events).alias("qualified"),
-            F.max_by("mean_duration", "event_rows").alias("mean_duration"),
-            F.max_by("std_duration", "event_rows").alias("std_duration"),
-        )
+        qualified = (F.col("events_per_day") >= self.rules.min_events).alias("qualified")
+        counts, moments = ("event_rows", "events_per_day"), ("mean_duration", "std_duration")
+        return _totals(spark, sink).read().select(*DAY_AND_TYPE, *counts, qualified, *moments)
 
 
-def _tallies(rows: DataFrame) -> DataFrame:
-    """For each batch, the running moments of its groups and a count of 1 for each new id.
+def _totals(spark: SparkSession, sink: Sink) -> VersionedTable:
+    return VersionedTable(spark, f"{sink.path}/totals", _pooled)
 
-    A row is tallied under a null id for the moments and under its own id to be remembered. Unlike
-    ``dropDuplicates``, an aggregate merges the copies of a much-used id before they are shuffled.
-    """
-    tally = F.explode(F.array_distinct(F.array(F.lit(None), "event_id")))
-    is_group = F.col("event_id").isNull()
-    entries = rows.withColumn("event_id", tally).withColumns(
-        {
-            "event_duration": F.when(is_group, F.col("event_duration")),
-            # In a stream this is the start of the batch, which a repeated batch keeps.
-            "batch_time": F.current_timestamp(),
-        }
-    )
-    is_new_id = ~is_group & (F.min("batch_time") == F.max("batch_time"))
+
+def _new_ids(batch: DataFrame, known: VersionedTable, version: int) -> DataFrame:
+    """An id is new if all its copies so far are in this batch. A late one has no such count."""
+    is_new = F.max("copies_so_far") == F.count("event_duration")
+    ids = materialize(batch.dropna(subset="event_id").groupBy(*_ID).agg(is_new.alias("is_new")))
+    late = ids.where(F.col("is_new").isNull()).select(*_ID)
+    if version > 1 and (days := days_of(late)):
+        stored = on_day_numbers(known.read(as_of=version - 1), days)
+        late = Lookup(late, _ID).found_in(stored).exclude(late)
+    return ids.where("is_new").select(*_ID).union(late)
+
+
+def _pooled(table: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Combine the moments of batches, measured from their least mean to keep the precision."""
+    rows, total = F.col("event_rows"), F.sum("event_rows")
+    excess = F.col("mean_duration") - F.col("least_mean")
+    mean_excess = F.sum(rows * excess) / total
+    within = F.zeroifnull(F.sum((rows - 1) * F.col("std_duration") ** 2))
+    between = F.greatest(F.sum(rows * excess**2) - total * mean_excess**2, F.lit(0.0))
     return (
-        entries.groupBy(*DAY_AND_TYPE, "event_id")
-        .agg(*duration_moments(), is_new_id.cast("long").alias("events_per_day"))
-        .drop("event_id")
+        keep_all(table, changes)
+        .withColumn("least_mean", F.min("mean_duration").over(Window.partitionBy(*DAY_AND_TYPE)))
+        .groupBy(*DAY_AND_TYPE)
+        .agg(
+            total.alias("event_rows"),
+            (F.min("least_mean") + mean_excess).alias("mean_duration"),
+            F.sqrt(F.try_divide(within + between, total - 1)).alias("std_duration"),
+            F.zeroifnull(F.sum("events_per_day")).alias("events_per_day"),
+        )
     )

@@ -1,48 +1,60 @@
 """Merging the message stream into the event table by event id."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.operators.events import clean_messages
-from pulsemill.schema import ARRIVAL, EVENT_COLUMNS, MESSAGE_SCHEMA
+from pulsemill.schema import ARRIVAL, EVENT_COLUMNS
 from pulsemill.skew.lookup import Lookup
-from pulsemill.sources.versioned import VERSION, VersionedTable
+from pulsemill.sources.versioned import VersionedTable, keep_all
 from pulsemill.streaming.sinks import Sink
+from pulsemill.workspace import materialize
 
 
 def start_event_upserts(messages: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
     """Maintain a table that starts as ``history`` and in which each id's last arrival wins.
 
-    A batch writes only its own events. They are set against the stored rows when the table is
-    read or compacted, so the cost of a batch does not grow with the table.
+    The history is stored once and never rewritten. A batch writes only its own events, and
+    compaction folds only streamed rows together. It also notes which of them replace stored rows,
+    so that a later read need not search the history for their ids again.
     """
-    target = event_target(messages.sparkSession, sink)
-    no_arrival = (F.lit(None).cast(MESSAGE_SCHEMA[name].dataType).alias(name) for name in ARRIVAL)
-    stored = history.select(*no_arrival, *EVENT_COLUMNS, F.lit("stored").alias("origin"))
-    target.replace(stored, version=0)
+    spark = messages.sparkSession
+    _stored(spark, sink).replace(history.select(*EVENT_COLUMNS), version=0)
+    target = event_target(spark, sink)
     return sink.update(target, clean_messages(messages), target.upsert)
 
 
 def read_upserted_events(spark: SparkSession, sink: Sink) -> DataFrame:
     """The current events, each with its ``origin``: stored, updated or inserted."""
-    return event_target(spark, sink).read().select(*EVENT_COLUMNS, "origin")
+    stored = _stored(spark, sink).read().withColumn("origin", F.lit("stored"))
+    target = event_target(spark, sink)
+    if target.version() is None:
+        return stored
+    streamed = materialize(target.read().select(*stored.columns))
+    # Few arrivals replay a stored id, so the stored rows are seldom shuffled to be rid of those.
+    replaced = Lookup(streamed.where(F.col("origin") == "updated").select("event_id"), ["event_id"])
+    return replaced.exclude(stored).unionByName(streamed)
 
 
 def event_target(spark: SparkSession, sink: Sink) -> VersionedTable:
-    """The table behind ``sink``, for instance to compact it."""
-    return VersionedTable(spark, sink.path, _merge_by_id)
+    """The streamed rows behind ``sink``, for instance to compact them."""
+    merge = partial(_merge_by_id, _stored(spark, sink))
+    return VersionedTable(spark, f"{sink.path}/streamed", merge)
+
 
+def _stored(spark: SparkSession, sink: Sink) -> VersionedTable:
+    return VersionedTable(spark, f"{sink.path}/stored")
 
-def _merge_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
+
+def _merge_by_id(stored: VersionedTable, table: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Rows keep their arrival, so the winner does not depend on how messages were batched."""
-    has_id, is_stored = F.col("event_id").isNotNull(), F.col("origin") == "stored"
-    stored = table.where(is_stored)
-    arrivals = changes.drop(VERSION).withColumn("origin", F.lit("inserted"))
-    streamed = table.where(~is_stored).unionByName(arrivals)
-    # Few arrivals replay a stored id, so the stored rows are seldom shuffled to be rid of those.
-    arrived_ids = Lookup.of(arrivals.where(has_id).select("event_id").distinct(), ["event_id"])
-    replayed = arrived_ids.found_in(stored)
+    has_id = F.col("event_id").isNotNull()
+    streamed = keep_all(table, changes.withColumn("origin", F.lit("inserted")))
+    arrived_ids = Lookup.of(changes.where(has_id).select("event_id").distinct(), ["event_id"])
+    replayed = arrived_ids.found_in(stored.read())
     marks = replayed.table.withColumn("origin", F.lit("updated"))
     contents = F.struct(*ARRIVAL, *(name for name in EVENT_COLUMNS if name != "event_id"))
     was_stored = F.bool_or(F.col("origin") == "updated")
@@ -56,4 +68,4 @@ def _merge_by_id(table: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .select("event_id", "last.*", "origin")
     )
-    return replayed.exclude(stored).unionByName(winners).unionByName(streamed.where(~has_id))
+    return winners.unionByName(streamed.where(~has_id))

@@ -12,6 +12,7 @@ from pulsemill.operators.events import clean_messages
 from pulsemill.schema import SENSOR
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.versioned import VersionedTable, newest_by
+from pulsemill.streaming.metrics import CorrectedMetrics
 from pulsemill.streaming.silences import SilenceWatch
 from pulsemill.streaming.sinks import Sink
 from pulsemill.streaming.statistics import DailyStatistics
@@ -34,12 +35,12 @@ class WindowedView:
     """An aggregate of clean events over event-time windows, each appended once when it closes."""
 
     aggregate: Operator
-    lateness: str = windows.LATENESS
+    clock: windows.StreamClock = windows.StreamClock()
 
     def start(self, messages: DataFrame, sink: Sink) -> StreamingQuery:
         """Start or resume the view; open windows carry over from the checkpoint."""
-        events = windows.with_watermark(clean_messages(messages), self.lateness)
-        return sink.append(self.aggregate(events))
+        events = self.clock.watermarked(clean_messages(messages))
+        return sink.append(self.clock.in_true_time(self.aggregate(events)))
 
     def read(self, spark: SparkSession, sink: Sink) -> DataFrame:
         """The windows closed so far."""
@@ -75,5 +76,6 @@ PARTITION_TOTALS = RunningView(traffic.partition_totals, ("partition_id",))
 INGEST_RATES = RunningView(traffic.ingest_rates, ("minute_start",))
 LATEST_READINGS = RunningView(devices.latest_readings, SENSOR)
 
+CORRECTED_METRICS = CorrectedMetrics()
 DAILY_STATISTICS = DailyStatistics()
 SILENCES = SilenceWatch()

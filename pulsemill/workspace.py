@@ -42,14 +42,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the result.
 
-    This cuts the lineage, and unlike a cache the result survives the loss of executors.
+    This cuts the lineage, and unlike a cache the result survives the loss of executors. It is
+    removed when the enclosing :func:`temporary_steps` ends, or else when the application does.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
-    if (steps := _steps_in_scope.get()) is not None:
-        steps.append(OwnFolder(spark, path))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    step, steps = OwnFolder(spark, new_folder(spark, "step")), _steps_in_scope.get()
+    try:
+        rows.write.parquet(step.uri)
+    finally:
+        if steps is None:
+            step.remove_at_exit()
+        else:
+            steps.append(step)
+    return spark.read.schema(rows.schema).parquet(step.uri)
 
 
 @contextmanager

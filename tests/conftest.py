@@ -35,16 +35,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of the medium-sized tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """The folder of the largest tables, whose groups outgrow the sketches."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    """The folder of the largest tables."""
+    return _given_tables("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def damaged_dir() -> str:
+    """The folder of the tables with scattered nulls and repeated rows."""
+    return _given_tables("odd")
 
 
 @pytest.fixture(scope="session")

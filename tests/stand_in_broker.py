@@ -22,7 +22,8 @@ class StandInBroker(DataSource):
         return "key binary, value binary, partition int, offset long, timestamp timestamp"
 
     def writer(self, schema, overwrite):
-        return _Producer(self._folder("producer", columns=schema.names))
+        folder = self._folder("producer", columns=schema.names)
+        return _Producer(folder, int(self.options.get("disconnect.once.after", -1)))
 
     def reader(self, schema):
         return _Consumer(self._folder("consumer"))
@@ -37,11 +38,14 @@ class StandInBroker(DataSource):
 
 
 class _Producer(DataSourceWriter):
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, folder, disconnect_after):
+        self.folder, self.disconnect_after = folder, disconnect_after
 
     def write(self, iterator):
-        for row in iterator:
+        for sent, row in enumerate(iterator):
+            if sent == self.disconnect_after and not (self.folder / "disconnected").exists():
+                (self.folder / "disconnected").touch()
+                raise ConnectionError("made-up failure")
             (self.folder / f"{uuid.uuid4().hex}.message").write_bytes(row.value)
         return WriterCommitMessage()
 

@@ -71,6 +71,15 @@ def test_lag_counts_arrivals_up_to_the_commit_in_any_offset_order(spark):
     assert_rows(lag, [(0, None, 0), (1, 10, 4), (2, 10, 4), (3, 21, 15)])
 
 
+def test_a_stall_that_still_lasts_runs_to_the_newest_message(spark):
+    commits = [("events", 0, 2, 0), ("events", 2, 7, 601), ("events", 7, 9, None)]
+    log = commit_log(spark, [*commits, ("metrics", 0, 9, 1400)])
+    assert_rows(
+        offsets.sink_stalls(topic(spark, [(0, 0), (9, 2000)]), log),
+        [("events", at(0), at(601), 601.0, 5), ("events", at(601), None, 1399.0, None)],
+    )
+
+
 def test_overlapping_empty_and_boundless_ranges(spark):
     held = topic(spark, [(offset, 0) for offset in (0, 62, 63, 64, 65, 200, 2**45)])
     log = commit_log(
@@ -136,7 +145,7 @@ def test_stuck_runs_are_joined_across_slices(spark, any_limits):
     )
 
 
-def test_a_sensor_is_compared_with_the_others_however_much_it_sends(spark):
+def test_only_the_biased_sensor_is_flagged_however_much_it_sends(spark):
     biases = {"a": 0, "b": 0, "c": 0, "chatty": 6}
     rows = [
         event(device_id=device, event_time=at(hours=hour), value=float(hour + bias))
@@ -146,7 +155,7 @@ def test_a_sensor_is_compared_with_the_others_however_much_it_sends(spark):
     ]
     alike = [{**row, "device_type": "alike", "value": 0.1} for row in rows]
     found = sensors.peer_offsets(events(spark, rows + alike)).where("miscalibrated")
-    expected = [("a", -2.0), ("b", -2.0), ("c", -2.0), ("chatty", 6.0)]
+    expected = [("chatty", 6.0)]
     assert_rows(found.select("device_id", "mean_offset"), expected)
 
 

@@ -49,6 +49,18 @@ def test_choosing_days_lets_the_scan_skip_the_others(spark, root, plan_of, layou
     assert_rows(chosen.select("event_time"), [(at(days=1),)])
 
 
+def test_hundreds_of_scattered_days_still_prune_the_scan(spark, root, plan_of):
+    stored = events(spark, [event(event_time=at(days=day)) for day in range(700)])
+    chosen = on_days(write_table(stored, root), [at(days=day).date() for day in range(0, 600, 3)])
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(event_time", plan_of(chosen))
+    assert_rows(chosen.select("event_time"), [(at(days=day),) for day in range(0, 600, 3)])
+
+
+def test_parsing_shuffles_nothing_at_any_size(spark, data_dir, large_dir, plan_of):
+    for folder in (data_dir, large_dir):
+        assert "Exchange" not in plan_of(clean_events(tables.messages(spark, folder)))
+
+
 def test_flagging_shuffles_no_event(spark, data_dir, plan_of):
     plan = plan_of(flag_outliers(tables.stored_events(spark, data_dir)))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

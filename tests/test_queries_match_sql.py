@@ -1,6 +1,6 @@
 """Every ready-made query runs, and returns what DuckDB makes of its SQL statement if it has one.
 
-Each runs on ordinary tables, on empty ones, and on awkward ones with the methods for hot keys.
+Each runs on ordinary, damaged and empty tables, and on awkward ones with the methods for hot keys.
 """
 
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +13,7 @@ from tests.builders import TIGHT_LIMITS, settings
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
-SETTINGS = {"data_dir": {}, "odd_dir": TIGHT_LIMITS, "empty_dir": {}}
+SETTINGS = {"data_dir": {}, "damaged_dir": {}, "odd_dir": TIGHT_LIMITS, "empty_dir": {}}
 
 
 def checked_rows(spark, query, folder, options):

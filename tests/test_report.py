@@ -1,13 +1,22 @@
 """The daily report: its rules on small groups, its accuracy on large ones, and its CSV file."""
 
 import csv
+import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from pulsemill.functions.times import instant
 from pulsemill.jobs.report import run_daily_report
+from pulsemill.operators.events import encode_events, on_days
 from pulsemill.operators.report import ReportRules, daily_report, exclusions, flag_outliers
+from pulsemill.operators.trims import percentile_confidence
 from pulsemill.plans import tables
+from pulsemill.sources.topics import FolderTopic
+from pulsemill.streaming import refresh
+from pulsemill.streaming.running import finish
+from pulsemill.streaming.sinks import Sink
 from tests import brute_force
 from tests.builders import FIRST_DAY, INFINITY, NAN, at, event, events, lasting
 from tests.comparison import assert_rows, records_of, rows_of
@@ -84,7 +93,7 @@ def test_exclusions_account_for_every_row(stored):
     assert totals == {"no_time": 500, "bad_duration": 3, "no_type": 500, "outlier": 3}
 
 
-def test_the_percentile_of_large_groups_is_within_one_rank_in_ten_thousand(spark, large_dir):
+def test_the_percentile_of_large_groups_is_exact(spark, large_dir):
     stored = tables.stored_events(spark, large_dir).repartition(7)
     rows = filter(brute_force.is_reportable, records_of(stored))
     groups = brute_force.grouped(rows, brute_force.day_and_type)
@@ -93,10 +102,34 @@ def test_the_percentile_of_large_groups_is_within_one_rank_in_ten_thousand(spark
     for day, device_type, percentile, volume, _ in report:
         group = groups[day, device_type]
         survivors = brute_force.trim([row["event_duration"] for row in group])
-        assert percentile in brute_force.near_quantile(survivors, 0.95)
+        assert percentile == sorted(survivors)[math.ceil(95 * len(survivors) / 100) - 1]
         assert volume == brute_force.distinct(group, "event_id")
 
 
+def test_a_large_group_has_one_percentile_whatever_surrounds_it(spark, root, any_limits):
+    def day_of(day, size):
+        return spark.range(1, size + 1).select(
+            F.col("id").cast("string").alias("event_id"),
+            *(F.lit("probe").alias(name) for name in ("device_id", "device_type")),
+            *((1000 + F.col("id") / 2**20).alias(name) for name in ("event_duration", "value")),
+            instant(at(days=day)).alias("event_time"),
+        )
+
+    group, topic, sink = day_of(0, 30_000), FolderTopic(f"{root}/topic"), Sink.under(root, "report")
+    everything, is_new = group.union(day_of(1, 200_000)), F.col("event_id").endswith("7")
+    topic.publish(encode_events(group.where(is_new)))
+    finish(refresh.start_report_refresh(topic.stream(spark), everything.where(~is_new), sink))
+    reports = map(daily_report, (group, everything, on_days(everything, [FIRST_DAY])))
+    for report in (*reports, refresh.read_refreshed_report(spark, sink)):
+        assert min(rows_of(report))[2] == 1000 + 28_500 / 2**20
+
+
+def test_confidence_bounds_surround_the_reported_percentile_of_an_untrimmed_group(spark):
+    stored = events(spark, lasting([*up_to(474), *[1e6] * 25, NAN]))
+    assert_rows(daily_report(stored), [(FIRST_DAY, "probe", 1e6, 500, 500)])
+    assert_rows(percentile_confidence(stored), [(FIRST_DAY, "probe", 500, 465.0, 1e6, 1e6)])
+
+
 def test_the_job_previews_and_replaces_one_sorted_csv_file(spark, root, capsys):
     types = ["z", 'a,"b"', " padded ", "", "Z", "débit"]
     rows = [

@@ -1,7 +1,8 @@
 """Tables kept by a stream do not depend on batch sizes, restarts or a repeated batch."""
 
 import math
-from datetime import timedelta
+from dataclasses import replace
+from datetime import datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -17,9 +18,10 @@ from pulsemill.plans.streams import queries
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic
 from pulsemill.sources.versioned import VersionedTable
-from pulsemill.streaming import alerts, refresh, subscriptions, upserts, views
+from pulsemill.streaming import alerts, metrics, refresh, subscriptions, upserts, views
+from pulsemill.streaming.ingest import Ingest
 from pulsemill.streaming.running import finish
-from pulsemill.streaming.sinks import Sink
+from pulsemill.streaming.sinks import CheckpointMismatchError, Sink
 from tests import brute_force
 from tests.builders import COMMIT_LOG, at, event, events, lasting, messages, payload, table
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of
@@ -156,8 +158,14 @@ def test_a_stop_between_the_two_silence_tables_loses_no_contact(spark, sink, top
         topic.deliver(messages(spark, [(at(minutes=minute), payload()) for minute in minutes]))
         finish(views.SILENCES.start(topic.stream(spark), sink))
 
+    def upsert_one_table_only(table, changes, version):
+        if written:
+            raise OSError("made-up failure")
+        written.append(upsert(table, changes, version))
+
     hear(20, 70)
-    with patch.object(VersionedTable, "replace", side_effect=OSError("made-up failure")):
+    written, upsert = [], VersionedTable.upsert
+    with patch.object(VersionedTable, "upsert", upsert_one_table_only):
         with pytest.raises(StreamingQueryException):
             hear(45)
     before_the_stop = [("d1", at(minutes=20), at(minutes=70), 3000.0)]
@@ -225,6 +233,83 @@ def test_a_takeover_lands_each_pending_event_once(spark, sink, topic):
     assert_rows(read_table(spark, sink.path), [(0, offset, *event().values()) for offset in (2, 3)])
 
 
+def test_a_metrics_takeover_completes_only_the_open_windows(spark, sink, topic, run_with_stops):
+    taken = [(0, 1.0), (70, 2.0), (190, 3.0)]
+    skipped, retaken, pending = (70, 100.0), (75, 4.0), [(5, 100.0), (80, 6.0), (240, 7.0)]
+    deliveries = (
+        [payload(event_time=at(second), value=value) for second, value in delivery]
+        for delivery in ([*taken, skipped, retaken, *pending], [(360, 8.0)])
+    )
+    ranges = [(0, 3, at()), (1, 2, at()), (4, 5, at()), (5, 7, None)]
+    log = table(spark, COMMIT_LOG, [("metrics", n, 0, *one) for n, one in enumerate(ranges)])
+    run_with_stops(
+        lambda _, sink: metrics.start_metrics_takeover(topic, log, sink),
+        in_order(spark, *deliveries),
+    )
+    expected = [((at(60), at(120)), "probe", 2, 1, 4.0), ((at(180), at(240)), "probe", 1, 0, 3.0)]
+    assert_rows(read_table(spark, sink.path), expected)
+
+
+def test_one_read_gives_corrected_untouched_and_new_windows(spark, sink, run_with_stops):
+    first = [(0, 1.0), (60, 5.0), (120, None), (299, 0.0)]
+    deliveries = (
+        [payload(event_time=at(second), value=value) for second, value in delivery]
+        for delivery in (first, [(59, 3.0), (300, 0.0)], [])
+    )
+    view, seen = views.CORRECTED_METRICS, []
+
+    def look():
+        seen.append(sorted(rows_of(view.read(spark, sink).select("window.start", "avg_value"))))
+
+    run_with_stops(view.start, in_order(spark, *deliveries), look)
+    corrected = [(at(0), 2.0), (at(60), 5.0), (at(120), None)]
+    assert seen == [[(at(0), 1.0), (at(60), 5.0)], corrected, corrected]
+
+
+@pytest.mark.parametrize("view", [views.PARTITION_TOTALS, views.SLIDING_AVERAGES])
+def test_an_output_refuses_a_new_or_foreign_checkpoint(spark, root, sink, topic, view):
+    topic.deliver(messages(spark, [payload()] * 3))
+    other = Sink.under(root, "other")
+    for used in (sink, other):
+        finish(view.start(topic.stream(spark), used))
+    for checkpoint in (f"{root}/new", other.checkpoint):
+        with pytest.raises(CheckpointMismatchError):
+            view.start(topic.stream(spark), replace(sink, checkpoint=checkpoint))
+
+
+def reset_clocks(spark):
+    """Made-up events from before 1970, which a later delivery closes."""
+    stamps = ("1970-01-01T00:00:00+01:00", "0002-01-01T00:00:00Z")
+    return in_order(spark, [payload(event_timestamp=stamp) for stamp in stamps], [payload()])
+
+
+@pytest.mark.parametrize(
+    ("view", "start", "windows"),
+    [
+        (views.DEDUPLICATED_AVERAGES, "window.start", 1),
+        (views.SLIDING_AVERAGES, "window.start", 5),
+        (views.WINDOW_PERCENTILES, "window.start", 1),
+        (views.DEVICE_SESSIONS, "session_start", 1),
+    ],
+)
+def test_windows_before_1970_are_written_once(spark, sink, run_with_stops, view, start, windows):
+    run_with_stops(view.start, reset_clocks(spark))
+    times = (datetime(1969, 12, 31, 23), datetime(2, 1, 1))
+    expected = [(time - timedelta(minutes=back),) for time in times for back in range(windows)]
+    assert_rows(view.read(spark, sink).select(start), expected)
+
+
+def test_metrics_of_any_window_length_stay_aligned_before_1970(spark, root, topic):
+    ingest = Ingest(root, window="17 minutes")
+    epoch, size = datetime(1970, 1, 1), timedelta(minutes=17)
+    for delivery in reset_clocks(spark):
+        topic.deliver(delivery)
+        ingest.run(topic.stream(spark))
+    times = (datetime(1969, 12, 31, 23), datetime(2, 1, 1))
+    expected = [(time - (time - epoch) % size, 2.0) for time in times]
+    assert_rows(ingest.read_metrics(spark).select("window.start", "avg_value"), expected)
+
+
 def test_stream_window_p95(spark, any_dir):
     def window_and_type(row):
         return row["event_time"] - (row["event_time"] - at()) % size, row["device_type"]

@@ -1,7 +1,6 @@
 """Publishing to topics and reading from them, and the synthetic events that can feed one."""
 
 import json
-import re
 import uuid
 from pathlib import Path
 
@@ -12,7 +11,6 @@ from pulsemill.jobs.publish import DeliveryError, check_delivery, publish_events
 from pulsemill.operators.events import clean_events
 from pulsemill.operators.traffic import delivery_balance
 from pulsemill.plans import tables
-from pulsemill.plans.steps.queries import generate_events
 from pulsemill.plans.streams import queries
 from pulsemill.schema import PAYLOAD_FIELDS, POSITION
 from pulsemill.sources.checkpoints import read_commit_log
@@ -54,6 +52,22 @@ def test_events_pass_through_the_kafka_adapter_with_the_safe_options(spark, root
     assert json.loads(Path(root, "subscriber.json").read_text()).items() >= wanted.items()
 
 
+def test_a_send_that_breaks_off_halfway_is_repeated_and_loses_nothing(spark, root, broker):
+    sent = events(spark, lasting([1.0] * 10)).coalesce(1)
+    topic = StandInTopic(root, starting="earliest", options={"disconnect.once.after": "4"})
+    assert_rows(check_delivery(sent, topic, root), [("probe", 10, 14, 0, 4)])
+
+
+def test_a_kafka_takeover_needs_no_partition_count(spark, root, broker):
+    topic = StandInTopic(root)
+    publish_events(events(spark, lasting([1.0] * 3)), topic)
+    for partition, expected in ((0, [2]), (1, [0, 1, 2])):
+        offsets = table(spark, "partition_id long, start_offset long", [(partition, 2)])
+        sink = Sink.under(root, f"from{partition}")
+        finish(sink.append(topic.starting_at(offsets).stream(spark)))
+        assert_rows(FolderTopic(sink.path).read(spark).select("message_offset"), zip(expected))
+
+
 def test_a_failed_delivery_is_reported_without_the_connector_options(spark, root, broker):
     # The password is made up for the test.
     topic = StandInTopic(f"{root}/unreachable", options={"kafka.ssl.key.password": "made-up"})
@@ -111,13 +125,13 @@ def test_every_message_published_to_a_folder_gets_a_position_of_its_own(spark, r
     assert topic.read(spark).select(*POSITION).distinct().count() == 14
 
 
-def test_an_archive_of_one_file_can_be_streamed_in_several_batches(spark, root):
-    archive = FolderTopic(f"{root}/archive")
-    archive.deliver(messages(spark, [b"x"] * 9).coalesce(1))
-    split = archive.in_batches(spark, 3, f"{root}/split")
-    query = Sink.under(root, "copy").append(split.stream(spark))
+def test_an_archive_is_streamed_in_batches_of_bounded_size(spark, root):
+    archive = FolderTopic(f"{root}/archive", files_per_batch=2)
+    for first_offset in range(0, 15, 3):
+        archive.deliver(messages(spark, [b"x"] * 3, first_offset).coalesce(1))
+    query = Sink.under(root, "copy").append(archive.stream(spark))
     finish(query)
-    assert [progress.numInputRows for progress in query.recentProgress] == [3, 3, 3]
+    assert [progress.numInputRows for progress in query.recentProgress] == [6, 6, 3]
 
 
 def test_the_balance_tells_losses_from_repeats(spark):
@@ -138,11 +152,3 @@ def test_synthetic_events_cover_the_fleet_and_repeat_for_a_seed(spark):
     assert (times[1], stamps[1]) == (at(0.2), "2024-01-01T00:00:00.200000+00:00")
     assert rows_of(Fleet().table(spark, 3000, at())) == made
     assert rows_of(Fleet(seed=1).table(spark, 3000, at())) != made
-
-
-def test_generate_events_keeps_the_pace_but_none_of_the_data(spark, odd_dir):
-    stored = tables.stored_events(spark, odd_dir)
-    made = rows_of(generate_events(spark, odd_dir))
-    assert_rows([row[-1:] for row in made], rows_of(stored.select("event_time").dropna()))
-    assert len({row[0] for row in made}) == len(made)
-    assert all(re.fullmatch(r"dev-\d{3}", row[1]) for row in made)
