@@ -117,7 +117,7 @@ def qualified_moments(rows: DataFrame, rules: ReportRules = STANDARD) -> DataFra
 
 def attach_daily_stats(rows: DataFrame, statistics: DataFrame) -> DataFrame:
     """Put each group's statistics on its rows, and drop the rows of other groups."""
-    return Lookup.of(statistics, DAY_AND_TYPE).attach(rows)
+    return Lookup.of(statistics, DAY_AND_TYPE, sizes="event_rows").attach(rows)
 
 
 def survives(sigmas: float) -> Column:

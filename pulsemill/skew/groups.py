@@ -32,11 +32,12 @@ class Groups:
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Count the rows of each group, which takes one scan of the key columns."""
         spark, size = rows.sparkSession, F.col("count")
-        large = Lookup.of(rows.groupBy(*keys).count().where(size > limits.group_rows(spark)), keys)
+        counted = rows.groupBy(*keys).count()
+        large = Lookup.of(counted.where(size > limits.group_rows(spark)), keys)
         if not large.is_empty:
             # Cutting up a group gains nothing if every task gets as many rows anyway.
             task_rows = large.table.agg(F.sum(size)).first()[0] / limits.shuffle_tasks(spark)
-            large = Lookup(large.table.where(size >= task_rows), keys)
+            large = Lookup(large.table.where(size >= task_rows), keys, sizes="count")
         if large.is_empty:
             return cls(tuple(keys), rows, None)
         return cls(tuple(keys), large.exclude(rows), large.keep(rows))

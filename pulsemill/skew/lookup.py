@@ -25,17 +25,22 @@ class Lookup:
     salted. A null key matches a null key, as it does in a grouping.
     """
 
-    def __init__(self, stored: DataFrame, keys: Sequence[str]) -> None:
-        """Measure a table that is cheap to scan again; :meth:`of` takes any other."""
+    def __init__(self, stored: DataFrame, keys: Sequence[str], sizes: str | None = None) -> None:
+        """Measure a table that is cheap to scan again; :meth:`of` takes any other.
+
+        ``sizes`` may name a column that counts each key's rows on the other side of the join. It
+        spares a shuffled join the scan of that side for hot keys.
+        """
         self.table = stored
         self.keys = tuple(keys)
+        self._sizes = sizes
         row_bytes = _bytes(F.struct(*stored.columns), stored.schema) + _HASH_ENTRY_BYTES
         self.bytes = stored.agg(F.sum(row_bytes)).first()[0] or 0
 
     @classmethod
-    def of(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def of(cls, table: DataFrame, keys: Sequence[str], sizes: str | None = None) -> "Lookup":
         """Compute ``table`` once, then measure it."""
-        return cls(materialize(table), keys)
+        return cls(materialize(table), keys, sizes)
 
     @property
     def is_empty(self) -> bool:
@@ -92,7 +97,12 @@ class Lookup:
         if rows.isStreaming:
             return F.lit(_STREAM_SALTS)
         key = F.xxhash64(*self.keys)
-        hot = rows.select(key.alias("key")).freqItems(["key"], 1 / _HOT_SALTS).first()[0]
+        if self._sizes:
+            total = self.table.agg(F.sum(self._sizes)).first()[0]
+            large = self.table.where(F.col(self._sizes) > total / _HOT_SALTS)
+            hot = [hashed for (hashed,) in large.select(key).collect()]
+        else:
+            hot = rows.select(key.alias("key")).freqItems(["key"], 1 / _HOT_SALTS).first()[0]
         return F.when(key.isin(hot), _HOT_SALTS).otherwise(1)
 
 
