@@ -91,6 +91,11 @@ class VersionedTable:
         table, changes = self._scan(layers, _SNAPSHOT), self._scan(layers, _CHANGES)
         return table if changes is None else self._merge(table, changes)
 
+    def stream_snapshot(self) -> DataFrame:
+        """The rows of the newest snapshot, as a stream that delivers them once."""
+        folder = self._live_layers()[-1].folder.uri
+        return self._spark.readStream.schema(self.read().schema).parquet(folder)
+
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         if not self.holds(version):

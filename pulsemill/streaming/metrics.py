@@ -11,8 +11,6 @@ from pulsemill.operators.events import clean_events, clean_messages
 from pulsemill.operators.offsets import METRICS_SINK, resume_offsets, taken_by
 from pulsemill.operators.windows import LATENESS, WINDOW, StreamClock, tumbling_window
 from pulsemill.schema import POSITION
-from pulsemill.sources.filesystem import SUCCESS_MARKER, Location
-from pulsemill.sources.tables import read_table, write_table
 from pulsemill.sources.topics import Topic
 from pulsemill.sources.versioned import VersionedTable, keep_all
 from pulsemill.streaming.sinks import Sink
@@ -65,13 +63,13 @@ def start_metrics_takeover(
     that its commit log covers. They are saved with the new checkpoint, and enter the stream once
     beside the pending messages. Pending events of windows that the run had closed are left out.
     """
-    spark, saved = commit_log.sparkSession, f"{sink.checkpoint}/open_windows"
-    if not (Location(spark, saved) / SUCCESS_MARKER).exists():
+    spark = commit_log.sparkSession
+    saved = VersionedTable(spark, f"{sink.checkpoint}/open_windows")
+    if not saved.holds(0):
         events = _tallies(clean_messages(topic.read(spark)), *POSITION)
         taken = materialize(_per_window(taken_by(events, commit_log, METRICS_SINK), window))
-        write_table(_in_open_windows(taken, taken, window, lateness), saved)
-    left_open = read_table(spark, saved)
-    recovered = spark.readStream.schema(left_open.schema).parquet(saved)
+        saved.replace(_in_open_windows(taken, taken, window, lateness), 0)
+    left_open, recovered = saved.read(), saved.stream_snapshot()
     pending = clean_events(stream_from(topic, resume_offsets(commit_log, METRICS_SINK), sink))
     tallies = recovered.withColumn("recovered_rows", F.col("event_rows")).unionByName(
         _in_open_windows(_tallies(pending), left_open, window, lateness), allowMissingColumns=True

@@ -79,6 +79,14 @@ def test_restarts_carry_open_windows_and_store_late_events(spark, root, topic, c
     assert "raw_events]: batch 0 took 3 messages" in caplog.text
 
 
+def test_rejected_messages_are_counted_even_if_they_are_not_kept(spark, root, topic, caplog):
+    caplog.set_level("INFO", "pulsemill")
+    too_deep = payload()[:-1] + b', "extra": ' + b"[" * 2000 + b"]" * 2000 + b"}"
+    topic.deliver(messages(spark, [payload(), too_deep, None]))
+    Ingest(root).run(topic.stream(spark))
+    assert "took 3 messages" in caplog.text and "; 2 rejects" in caplog.text
+
+
 def test_a_repeated_batch_and_leftover_files_add_nothing(spark, root, topic):
     ingest = Ingest(root, keep_rejects=True)
     topic.deliver(messages(spark, [payload(), payload(event_time=at(999)), b"\xff"]).coalesce(1))
