@@ -110,7 +110,8 @@ def close_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -
     """
     parts, varying = rules.max_distance + 1, F.col("varying")
     distinct = materialize(fingerprints.select("fingerprint").distinct())
-    crowded = distinct.withColumns({"bucket": F.lit(0), "masks": _masks(F.lit(-1), parts)})
+    (masks,) = distinct.sparkSession.range(1).select(_masks(F.lit(-1), parts)).first()
+    crowded = distinct.withColumns({"bucket": F.lit(0), "masks": F.lit(masks)})
     settled = []
     while True:
         blocks = _in_blocks(crowded)
