@@ -3,29 +3,37 @@
 A text is never cut, so a chunk holds about ``CHUNK_BYTES`` plus at most one longer text.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pulsemill.llm.columns import whole_text
 
 CHUNK_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+Batches = Iterator[pa.RecordBatch]
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches``, cut by the size of their column ``text``."""
-    for batch in batches:
-        for start, rows in _ranges(pc.binary_length(batch["text"]), CHUNK_BYTES):
-            yield batch.slice(start, rows)
+
+def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` with batches that are cut by the size of their column ``text``."""
+
+    def chunks(batches: Batches) -> Batches:
+        for batch in batches:
+            for start, count in _ranges(pc.binary_length(batch["text"]), CHUNK_BYTES):
+                yield batch.slice(start, count)
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(chunks(batches)), schema)
 
 
-def list_chunks(batches: Iterable[pa.RecordBatch], name: str, size: int) -> Iterator[pa.ListArray]:
+def list_chunks(batches: Batches, name: str, size: int) -> Iterator[pa.ListArray]:
     """The lists of one column, in runs of about ``size`` elements."""
     for batch in batches:
         for start, rows in _ranges(pc.list_value_length(batch[name]), size):
@@ -39,6 +47,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
         ranges = _ranges(pc.binary_length(texts), CHUNK_BYTES)
         return pa.concat_arrays([function(texts.slice(start, rows)) for start, rows in ranges])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, result_type)(whole_text())
 
 
@@ -106,6 +115,15 @@ class Words:
         return np.fromiter(map(xxh64_intdigest, spellings), np.uint64).view(np.int64)[numbers]
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, have Spark send about one chunk at a time.
+
+    Batches lie outside the JVM's heap, where Spark's own size costs an executor hundreds of MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def _ranges(sizes: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     chunk = bounds_of(sizes.to_numpy())[:-1] // limit
     starts = np.flatnonzero(np.diff(chunk, prepend=-1))

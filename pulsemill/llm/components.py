@@ -1,12 +1,11 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.llm.batches import Batches
 from pulsemill.skew.lookup import Lookup
 from pulsemill.workspace import materialize
 
@@ -53,7 +52,7 @@ def _renamed(rows: DataFrame, name: str, leaders: Lookup) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Batches) -> Batches:
         held = []
         for batch in batches:
             held.append(batch)

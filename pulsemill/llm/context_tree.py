@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.batches import list_chunks, text_bytes
+from pulsemill.llm.batches import Batches, list_chunks, text_bytes
 from pulsemill.llm.scoring import CountModel
 from pulsemill.workspace import materialize
 
@@ -118,7 +118,7 @@ def _weigh_branches(
     return names, nodes, chance
 
 
-def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def _whole_branches(batches: Batches) -> Iterator[list[np.ndarray]]:
     for branches in list_chunks(batches, "grams", _GRAMS_AT_ONCE):
         yield [column.to_numpy() for column in branches.flatten().flatten()]
 
@@ -127,7 +127,7 @@ def _weigh_crown(branches: DataFrame, depth: int) -> tuple[_Nodes, _Nodes]:
     """The nodes of depths 1 and 0, indexed by their names."""
     parts = ("zeros", "ones", "log_weighted")
 
-    def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def roots(batches: Batches) -> Batches:
         for grams, trained, _ in _whole_branches(batches):
             for place in range(8):
                 names, nodes, _ = _weigh_branches(grams, trained, place, depth)
@@ -147,7 +147,7 @@ def _evaluate(counts: DataFrame, depth: int) -> DataFrame:
     branches = materialize(counts.groupBy(branch).agg(members).select("grams"))
     first, top = _weigh_crown(branches, depth)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Batches) -> Batches:
         for grams, trained, seen in _whole_branches(batches):
             score = np.zeros(len(grams))
             for place in range(8):

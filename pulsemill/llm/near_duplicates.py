@@ -6,7 +6,6 @@ on the bits in which its members differ, and again if need be. No link is lost,
 bounded number of fingerprints at once, and the keys grow longer by themselves as the corpus grows.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import repeat
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pulsemill.llm.batches import (
+    Batches,
     Words,
     bounds_of,
     list_chunks,
@@ -188,9 +188,7 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("mask", F.explode("masks")).select(bucket, "fingerprint")
 
 
-def _link_within_buckets(
-    batches: Iterator[pa.RecordBatch], max_distance: int
-) -> Iterator[pa.RecordBatch]:
+def _link_within_buckets(batches: Batches, max_distance: int) -> Batches:
     for buckets in list_chunks(batches, "members", _FINGERPRINTS_AT_ONCE):
         members = buckets.flatten().to_numpy()
         bits, sizes = members.view(np.uint64), pc.list_value_length(buckets).to_numpy()

@@ -1,6 +1,5 @@
 """Turning documents into token pieces that fit a training sequence."""
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsemill.llm.batches import Words, bounds_of, lists_of, places_in_runs, text_chunks
+from pulsemill.llm.batches import Batches, Words, bounds_of, lists_of, map_texts, places_in_runs
 from pulsemill.llm.columns import whole_text
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
@@ -46,19 +45,19 @@ def token_pieces(
     context = documents.sparkSession.sparkContext
     shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Batches) -> Batches:
         # A worker keeps its copy of a broadcast value, and so its known words, from task to task.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
         encode = encoder.by_word if by_word else encoder.by_text
-        for chunk in text_chunks(batches):
+        for chunk in batches:
             ids, counts = encode(chunk["text"])
             ended = np.insert(ids, counts.cumsum(), end_id)
             yield _pieces(chunk["doc_id"], ended, counts + 1, piece_tokens)
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, _PIECE_SCHEMA)
+    return map_texts(texts, cut, _PIECE_SCHEMA)
 
 
 class _Encoder:

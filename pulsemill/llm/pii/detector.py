@@ -1,6 +1,5 @@
 """Generators propose spans, boosted trees judge them, and calibrated thresholds select them."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.batches import per_text, text_chunks
+from pulsemill.llm.batches import Batches, map_texts, per_text
 from pulsemill.llm.columns import boxed, unboxed, whole_text
 from pulsemill.llm.logistic import fit_logistic, sigmoid, with_intercept
 from pulsemill.llm.pii.boosting import BoostedTrees
@@ -66,7 +65,7 @@ class PiiDetector:
         """
         texts = annotated.select(whole_text().alias("text"), "spans")
         schema = "kind string, features array<float>, is_true boolean, draw long"
-        candidates = texts.withColumn("draw", F.xxhash64("text")).mapInArrow(_labelled, schema)
+        candidates = map_texts(texts.withColumn("draw", F.xxhash64("text")), _labelled, schema)
         sample = candidates.orderBy("draw", "features", "is_true").limit(max_candidates).toArrow()
         held_out = sample["draw"].to_numpy() % 4 == 0
         if held_out.all() or not held_out.any():
@@ -129,10 +128,10 @@ class PiiDetector:
         ]
 
 
-def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _labelled(batches: Batches) -> Batches:
     features = pa.list_(pa.float32())
     fields = {"kind": pa.string(), "features": features, "is_true": pa.bool_(), "draw": pa.int64()}
-    for chunk in text_chunks(batches):
+    for chunk in batches:
         rows = []
         for text, spans, draw in zip(*chunk.to_pydict().values()):
             truth = {Span(span["kind"], span["start"], span["end"]) for span in spans or ()}

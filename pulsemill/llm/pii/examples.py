@@ -1,12 +1,12 @@
 """Invented sentences with annotated spans, to train a detector where no annotated corpus exists."""
 
 import string
-from collections.abc import Iterator
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.llm.batches import Batches
 from pulsemill.llm.pii.candidates import CUES, DECOY_CUES, iban_remainder, luhn_remainder
 
 # In a format, # is a digit, % a number up to 255, ^ a hexadecimal digit, * a letter or digit,
@@ -41,7 +41,7 @@ _ENDINGS = (" ", " ", " ", ". ", ", ", "\n", "! ", "; ", ") ", "* ")
 def invented_annotations(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans``: random personal data among look-alikes."""
 
-    def invent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def invent(batches: Batches) -> Batches:
         span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
         schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
         for batch in batches:

@@ -6,7 +6,7 @@ there is a fixed greatest number, are looked up in a broadcast table. All others
 shuffle, and since they are the rare ones, none of them is a hot key.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.batches import bounds_of, lists_of, text_chunks
+from pulsemill.llm.batches import Batches, bounds_of, lists_of, map_texts
 from pulsemill.llm.columns import whole_text
 from pulsemill.workspace import materialize
 
@@ -79,8 +79,8 @@ def score_corpus(
 
 
 def _count_units(texts: DataFrame, cutters: Sequence[Cutter]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def count(batches: Batches) -> Batches:
+        for chunk in batches:
             held_out = ~chunk["training"].to_numpy(zero_copy_only=False)
             for number, cut in enumerate(cutters):
                 units, sizes = cut(chunk["text"])
@@ -93,7 +93,7 @@ def _count_units(texts: DataFrame, cutters: Sequence[Cutter]) -> DataFrame:
                     {"model": model, "unit": distinct, "trained": trained, "seen": seen}
                 )
 
-    counts = texts.mapInArrow(count, "model int, unit long, trained long, seen long")
+    counts = map_texts(texts, count, "model int, unit long, trained long, seen long")
     totals = (F.sum(name).alias(name) for name in ("trained", "seen"))
     return counts.groupBy("model", "unit").agg(*totals)
 
@@ -147,8 +147,8 @@ def _sum_frequent(
 
     shared = texts.sparkSession.sparkContext.broadcast([in_memory(table) for table in tables])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+    def add_up(batches: Batches) -> Batches:
+        for chunk in batches:
             columns, rare = {name: chunk[name] for name in ("doc_id", "training")}, {}
             for number, (cut, (index, values)) in enumerate(zip(cutters, shared.value)):
                 units, sizes = cut(chunk["text"])
@@ -161,4 +161,4 @@ def _sum_frequent(
 
     sums = ", ".join(f"{name} double" for table in tables for name in _value_names(table))
     lists = ", ".join(f"`{number}`: array<long>" for number in range(len(tables)))
-    return texts.mapInArrow(add_up, f"doc_id long, training boolean, {sums}, rare struct<{lists}>")
+    return map_texts(texts, add_up, f"doc_id long, training boolean, {sums}, rare struct<{lists}>")

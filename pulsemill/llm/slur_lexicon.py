@@ -1,7 +1,6 @@
 """Learning, from documents labelled toxic or clean, which words and stems are slurs."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.batches import Words, text_bytes, text_chunks, texts_between
+from pulsemill.llm.batches import Batches, Words, map_texts, text_bytes, texts_between
 
 _CLAUSE_ENDS = list(b".!?;\n")
 _STEM_LETTERS = 5
@@ -81,9 +80,9 @@ def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float
         return likely.orderBy(strongest, "term").limit(max_terms).toArrow()
 
     schema = "term string, toxic long, clean long"
-    candidates = likeliest(examples.mapInArrow(_count_terms, schema))["term"]
+    candidates = likeliest(map_texts(examples, _count_terms, schema))["term"]
     in_context = partial(_uses_in_context, candidates=candidates.cast(pa.large_string()))
-    slurs = likeliest(examples.mapInArrow(in_context, f"{schema}, context long").distinct())
+    slurs = likeliest(map_texts(examples, in_context, f"{schema}, context long").distinct())
     return dict(zip(slurs["term"].to_pylist(), slurs["weight"].to_pylist()))
 
 
@@ -95,8 +94,8 @@ def _terms(clauses: Clauses) -> tuple[pa.Array, np.ndarray]:
     return terms.dictionary, (clauses.owner[clauses.words.owner] << 32) | term_numbers
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _count_terms(batches: Batches) -> Batches:
+    for chunk in batches:
         terms, uses = _terms(Clauses.of(chunk["text"]))
         uses = np.sort(uses, axis=None)
         text, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
@@ -105,10 +104,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms.cast(pa.string()), "toxic": toxic, "clean": clean})
 
 
-def _uses_in_context(
-    batches: Iterator[pa.RecordBatch], candidates: pa.ChunkedArray
-) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+def _uses_in_context(batches: Batches, candidates: pa.ChunkedArray) -> Batches:
+    for chunk in batches:
         clauses = Clauses.of(chunk["text"])
         terms, uses = _terms(clauses)
         is_wanted = pc.is_in(terms, candidates).to_numpy(zero_copy_only=False)[uses % 2**32]

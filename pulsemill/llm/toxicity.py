@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.rows import once
 from pulsemill.llm.batches import lists_of, per_text
 from pulsemill.llm.clause_grammar import WORDS, Grammar, Symbol
-from pulsemill.llm.columns import boxed, unboxed, whole_text
+from pulsemill.llm.columns import DOCUMENT_KEY, boxed, document_key, unboxed, whole_text
 from pulsemill.llm.logistic import fit_logistic
 from pulsemill.llm.slur_lexicon import Clauses, learn_slurs, terms_of
 from pulsemill.workspace import materialize
@@ -94,18 +94,21 @@ def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(size)
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
     # Both broadcast tables have at most one row per drawn id.
-    chosen = (
-        texts.join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "toxic")
-        .agg(F.min("text_hash").alias("text_hash"))
+    texts = documents.select(*document_key(), whole_text().alias("text"))
+    sample = materialize(texts.join(F.broadcast(drawn), "doc_id"))
+    chosen = materialize(
+        sample.groupBy("doc_id", "toxic")
+        .agg(F.min("text_hash").alias("text_hash"), F.count("*").alias("rows"))
         .groupBy("text_hash")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .agg(*(F.max(name).alias(name) for name in ("doc_id", "toxic", "rows")))
     )
-    examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"])
-    return materialize(examples.select("text", "toxic").distinct())
+    # Only the texts of repeated rows have to be shuffled to be rid of their copies.
+    single, repeated = (
+        sample.drop("toxic").join(F.broadcast(chosen.where(condition)), list(DOCUMENT_KEY))
+        for condition in ("rows = 1", "rows > 1")
+    )
+    return single.union(repeated.distinct()).select("text", "toxic")
 
 
 def _match(
