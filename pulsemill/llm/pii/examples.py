@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.llm.batches import Batches
 from pulsemill.llm.pii.candidates import CUES, DECOY_CUES, iban_remainder, luhn_remainder
+from pulsemill.workspace import materialize
 
 # In a format, # is a digit, % a number up to 255, ^ a hexadecimal digit, * a letter or digit,
 # and ~ a word. These formats give their kind away.
@@ -49,7 +50,8 @@ def invented_annotations(spark: SparkSession, count: int = 8000, seed: int = 0)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
-    return spark.range(count, numPartitions=4).mapInArrow(invent, schema)
+    # Stored, because two Python steps in one task would double the workers that executors keep.
+    return materialize(spark.range(count, numPartitions=4).mapInArrow(invent, schema))
 
 
 def _sentence(random: Random) -> dict:
