@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -56,8 +57,8 @@ def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float
     """The likeliest slurs in ``examples`` (``text`` and ``toxic``), each weighted by its chance.
 
     A first scan finds the terms that are mostly in toxic texts. A second counts their independent
-    uses: the distinct pairs of words that lead up to their first use in a text. The rare words of
-    one much-copied toxic text are thus a single piece of evidence.
+    uses: the distinct pairs of words that lead up to a word's first use in a text. The rare words
+    of one much-copied toxic text are thus a single piece of evidence.
     """
     toxic, clean, strongest = F.col("toxic"), F.col("clean"), F.col("log_odds").desc()
     toxic_size, size = examples.agg(
@@ -81,43 +82,49 @@ def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float
 
     schema = "term string, toxic long, clean long"
     candidates = likeliest(map_texts(examples, _count_terms, schema))["term"]
-    in_context = partial(_uses_in_context, candidates=candidates.cast(pa.large_string()))
+    in_context = partial(_uses_in_context, candidates=candidates)
     slurs = likeliest(map_texts(examples, in_context, f"{schema}, context long").distinct())
     return dict(zip(slurs["term"].to_pylist(), slurs["weight"].to_pylist()))
 
 
-def _terms(clauses: Clauses) -> tuple[pa.Array, np.ndarray]:
-    """The distinct terms, and for both terms of each word ``text number * 2**32 + term number``."""
-    words, word_numbers = clauses.words.encoded()
-    terms = pa.concat_arrays(terms_of(words)).dictionary_encode()
-    term_numbers = terms.indices.to_numpy().reshape(2, -1)[:, word_numbers]
-    return terms.dictionary, (clauses.owner[clauses.words.owner] << 32) | term_numbers
+def _first_uses(clauses: Clauses, among: np.ndarray | slice, numbers: np.ndarray) -> np.ndarray:
+    """The places, ``among`` all words, where a text first uses the word of each number."""
+    places = np.arange(len(numbers))[among]
+    uses = (clauses.owner[clauses.words.owner[places]] << 32) | numbers[places]
+    return places[~pd.Index(uses).duplicated()]
 
 
 def _count_terms(batches: Batches) -> Batches:
     for chunk in batches:
-        terms, uses = _terms(Clauses.of(chunk["text"]))
-        uses = np.sort(uses, axis=None)
-        text, term = np.divmod(uses[np.diff(uses, prepend=-1) > 0], 2**32)
-        is_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text]
-        toxic, clean = (np.bincount(term[of], minlength=len(terms)) for of in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": terms.cast(pa.string()), "toxic": toxic, "clean": clean})
+        clauses = Clauses.of(chunk["text"])
+        words, numbers = clauses.words.encoded()
+        places = _first_uses(clauses, slice(None), numbers)
+        toxic = np.bincount(numbers[places], _labels_at(chunk, clauses, places)).astype(np.int64)
+        clean = np.bincount(numbers[places]) - toxic
+        for terms in terms_of(words.cast(pa.string())):
+            yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
 
 
 def _uses_in_context(batches: Batches, candidates: pa.ChunkedArray) -> Batches:
     for chunk in batches:
         clauses = Clauses.of(chunk["text"])
-        terms, uses = _terms(clauses)
-        is_wanted = pc.is_in(terms, candidates).to_numpy(zero_copy_only=False)[uses % 2**32]
-        first_uses, first = np.unique(uses[is_wanted], return_index=True)
-        (text, term), place = np.divmod(first_uses, 2**32), is_wanted.nonzero()[1][first]
-        hashes, owner = clauses.words.hashes(), clauses.owner[clauses.words.owner]
-        context = np.zeros(len(place), np.int64)
-        for back in (1, 2):
-            is_inside = (place >= back) & (owner.take(place - back, mode="clip") == text)
-            context = 31 * context + is_inside * hashes.take(place - back, mode="clip")
-        toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[text].astype(np.int64)
-        names = terms.take(term).cast(pa.string())
-        yield pa.record_batch(
-            {"term": names, "toxic": toxic, "clean": 1 - toxic, "context": context}
-        )
+        (words, numbers), contexts = clauses.words.encoded(), _contexts(clauses)
+        for terms in terms_of(words.cast(pa.string())):
+            is_candidate = pc.is_in(terms, candidates).to_numpy(zero_copy_only=False)
+            places = _first_uses(clauses, is_candidate[numbers], numbers)
+            toxic = _labels_at(chunk, clauses, places)
+            counts = {"toxic": toxic, "clean": 1 - toxic, "context": contexts[places]}
+            yield pa.record_batch({"term": terms.take(numbers[places]), **counts})
+
+
+def _labels_at(chunk: pa.RecordBatch, clauses: Clauses, places: np.ndarray) -> np.ndarray:
+    return chunk["toxic"].cast(pa.int64()).to_numpy()[clauses.owner[clauses.words.owner[places]]]
+
+
+def _contexts(clauses: Clauses) -> np.ndarray:
+    """For each word, a hash of the two words before it in its text."""
+    hashes, text = clauses.words.hashes(), clauses.owner[clauses.words.owner]
+    contexts = np.zeros_like(hashes)
+    for back in (1, 2):
+        contexts[back:] = 31 * contexts[back:] + hashes[:-back] * (text[back:] == text[:-back])
+    return contexts
