@@ -22,6 +22,7 @@ from pulsemill.llm.pii.candidates import (
     in_text_order,
 )
 from pulsemill.llm.pii.features import span_features
+from pulsemill.llm.samples import bounded_sample
 
 _SPANS = "array<struct<kind: string, start: long, end: long, chance: double, certain: boolean>>"
 _SPAN_FIELDS = {
@@ -66,7 +67,7 @@ class PiiDetector:
         texts = annotated.select(whole_text().alias("text"), "spans")
         schema = "kind string, features array<float>, is_true boolean, draw long"
         candidates = map_texts(texts.withColumn("draw", F.xxhash64("text")), _labelled, schema)
-        sample = candidates.orderBy("draw", "features", "is_true").limit(max_candidates).toArrow()
+        sample = bounded_sample(candidates, max_candidates).toArrow()
         held_out = sample["draw"].to_numpy() % 4 == 0
         if held_out.all() or not held_out.any():
             raise ValueError("The annotated texts hold too few candidate spans to learn from.")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.logistic import fit_logistic, sigmoid, with_intercept
+from pulsemill.llm.samples import bounded_sample
 from pulsemill.llm.text_features import FEATURES, text_features
 from pulsemill.skew.lookup import Lookup
 from pulsemill.workspace import materialize
@@ -104,10 +105,7 @@ def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
 
 
 def _sample(rows: DataFrame, size: int) -> np.ndarray:
-    draw = F.pmod(F.xxhash64("doc_id", "features"), F.lit(2**40)) / 2**40
-    # Thinning first spares the sort all but a few times the sample.
-    thinned = rows.where(draw * rows.count() < 2 * size)
-    features = thinned.orderBy(draw, "features").limit(size).select("features").toArrow()[0]
+    features = bounded_sample(rows.select("doc_id", "features"), size).toArrow()["features"]
     values = features.combine_chunks().flatten().to_numpy()
     return values.astype(float).reshape(-1, len(FEATURES))
 

@@ -15,6 +15,7 @@ from pulsemill.llm.batches import lists_of, per_text
 from pulsemill.llm.clause_grammar import WORDS, Grammar, Symbol
 from pulsemill.llm.columns import DOCUMENT_KEY, boxed, document_key, unboxed, whole_text
 from pulsemill.llm.logistic import fit_logistic
+from pulsemill.llm.samples import bounded_sample
 from pulsemill.llm.slur_lexicon import Clauses, learn_slurs, terms_of
 from pulsemill.workspace import materialize
 
@@ -40,10 +41,9 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn slurs and calibrate the score on at most ``max_examples`` labelled documents.
 
-        ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The examples are drawn by a hash of the
-        id. Null ids and labels are ignored, an id with both labels is toxic, an id with several
-        texts lends one of them, and copies of a text count once. Without examples, the result is
-        the default model.
+        ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The examples are drawn by a hash. Null
+        ids and labels are ignored, an id with both labels is toxic, an id with several texts lends
+        one of them, and copies of a text count once. Without examples, the result is the default.
         """
         examples = _examples(documents, labels, max_examples)
         model = cls(learn_slurs(examples))
@@ -93,7 +93,7 @@ def _inputs(matches: Column) -> list[Column]:
 def _examples(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic") == 1).alias("toxic")).dropna()
     verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = verdicts.orderBy(F.xxhash64("doc_id")).limit(size)
+    drawn = bounded_sample(verdicts, size)
     # Both broadcast tables have at most one row per drawn id.
     texts = documents.select(*document_key(), whole_text().alias("text"))
     sample = materialize(texts.join(F.broadcast(drawn), "doc_id"))
