@@ -25,7 +25,7 @@ from pulsemill.workspace import materialize
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 # Weights are whole numbers up to this, so that sums do not depend on their order.
 _FULL_WEIGHT = 1000
-_TILE = (*DOCUMENT_KEY, "tile_start")
+_PLACE = (*DOCUMENT_KEY, "tile_start")
 
 
 @dataclass(frozen=True)
@@ -37,14 +37,14 @@ class LeakRules:
         similarity: The least weighted Jaccard similarity. A shingle weighs less the more items
             have it, so the template of a benchmark does not make a leak.
         radius: The most bits in which the fingerprints may differ. At a similarity of 0.8 they
-            differ in 10 bits on average, and in 20 or fewer more than 999 times in 1,000.
+            differ in 10 bits on average, and in 17 or fewer more than 99 times in 100.
         blocks: The number of Hamming blocks. Fewer make the index larger and more selective.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    radius: int = 20
-    blocks: int = 8
+    radius: int = 17
+    blocks: int = 6
 
     def __post_init__(self) -> None:
         if not 0 < self.similarity <= 1:
@@ -72,8 +72,9 @@ def find_leaks(
         tied) its ``similarity``, ``start_word`` (from 0) and the Hamming ``distance``.
     """
     items = _Items.of(benchmark, rules)
-    windows = _windows(_suspect_tiles(documents, items, rules), items, rules)
-    verified = _verified(_candidates(windows, items, rules), items, rules)
+    tiles = materialize(_suspect_tiles(documents, items, rules))
+    candidates = _candidates(_windows(tiles, items, rules), items, rules)
+    verified = _verified(candidates.join(tiles, "tile"), items, rules)
     best = F.min(F.struct(-F.col("similarity"), "start_word", "distance", "similarity"))
     return (
         verified.groupBy(*DOCUMENT_KEY, "item_id")
@@ -166,7 +167,7 @@ def _suspect_tiles(documents: DataFrame, items: _Items, rules: LeakRules) -> Dat
         .where("is_known")
         .withColumn("tile_start", F.explode(F.array(latest_start - stride, latest_start)))
         .where(F.col("tile_start") >= 0)
-        .groupBy(*_TILE, "size")
+        .groupBy(*_PLACE, "size")
         .count()
         .where(F.col("count") / F.least("size", F.lit(items.sizes[0])) >= rules.similarity)
     )
@@ -177,10 +178,9 @@ def _suspect_tiles(documents: DataFrame, items: _Items, rules: LeakRules) -> Dat
         suspects.withColumn("words", _words())
         .withColumn("text_size", _shingle_count(rules))
         .withColumn("tile_start", F.explode("starts"))
-        .select(*_TILE, "text_size", tile_words.alias("words"))
-        # All later steps group within a tile, so this is their only shuffle.
-        .repartition(*_TILE)
+        .select(*_PLACE, "text_size", tile_words.alias("words"))
         .distinct()
+        .withColumn("tile", F.xxhash64(*_PLACE))
     )
 
 
@@ -192,14 +192,14 @@ def _windows(tiles: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
         "known": F.col("weight").isNotNull().cast("long"),
         "weight": F.coalesce("weight", F.lit(_FULL_WEIGHT)),
     }
-    so_far = Window.partitionBy(*_TILE).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("tile").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     running = [F.sum(addend).over(so_far).alias(name) for name, addend in addends.items()]
     summed = (
-        items.weights.attach(_shingled(tiles, rules), "left")
-        .select(*_TILE, "text_size", "place", "shingle", *running)
-        .groupBy(*_TILE, "text_size")
+        items.weights.attach(_shingled(tiles.repartition("tile"), rules), "left")
+        .select("tile", "text_size", "place", *running)
+        .groupBy("tile", "text_size")
         .agg(
-            F.sort_array(F.collect_list(F.struct("place", "shingle", *addends))).alias("sums"),
+            F.sort_array(F.collect_list(F.struct("place", *addends))).alias("sums"),
             F.max("known").alias("known_in_tile"),
         )
     )
@@ -212,15 +212,14 @@ def _windows(tiles: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
     fingerprint = votes.fingerprint([in_window(lane) for lane in lanes], length)
     last_start = F.least(F.size("sums") - length, F.lit(stride - 1))
     return (
-        summed.withColumn("shingles", F.col("sums.shingle"))
-        .withColumn("size", F.explode(F.lit(items.sizes)))
+        summed.withColumn("size", F.explode(F.lit(items.sizes)))
         .withColumn("length", F.least("size", "text_size"))
         .where((last_start >= 0) & (F.col("known_in_tile") / length >= rules.similarity))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .where(in_window("known") / length >= rules.similarity)
         .withColumn("window_weight", in_window("weight"))
         .withColumn("fingerprint", once(fingerprint))
-        .select(*_TILE, "shingles", "size", "start", "length", "window_weight", "fingerprint")
+        .select("tile", "size", "start", "length", "window_weight", "fingerprint")
     )
 
 
@@ -241,12 +240,12 @@ def _candidates(windows: DataFrame, items: _Items, rules: LeakRules) -> DataFram
 
 def _verified(candidates: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
     """The candidates whose shingles, as multisets, are similar enough to their item's."""
-    pair = (*_TILE, "start", "item", "item_id", "distance", "window_weight", "item_weight")
-    shingle = F.explode(F.slice("shingles", F.col("start") + 1, F.col("length")))
+    pair = ("tile", *_PLACE, "start", "item", "item_id", "distance", "window_weight", "item_weight")
+    words = F.slice("words", F.col("start") + 1, F.col("length") + rules.shingle_words - 1)
     shared = F.col("shared_weight")
     return (
         Lookup.of(items.shingles, ["item", "shingle"])
-        .attach(candidates.select(*pair, shingle.alias("shingle")))
+        .attach(_shingled(candidates.select(*pair, words.alias("words")), rules))
         .groupBy(*pair, "shingle", "weight", "item_copies")
         .count()
         .groupBy(*pair)

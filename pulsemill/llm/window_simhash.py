@@ -66,39 +66,42 @@ class HammingBlocks:
     blocks: int
 
     def __post_init__(self) -> None:
-        if self.blocks < 2 or 64 % self.blocks:
-            raise ValueError(f"64 bits cannot be split into {self.blocks} equal blocks.")
-
-    @property
-    def _bits(self) -> int:
-        return 64 // self.blocks
+        if not 2 <= self.blocks <= 64:
+            raise ValueError(f"64 bits cannot be split into {self.blocks} blocks.")
 
     def probe_keys(self, fingerprint: Column) -> Column:
-        """The blocks of a fingerprint, each tagged with its number."""
-        numbers = range(self.blocks)
-        return F.array(*(self._block(fingerprint, at) + (at << self._bits) for at in numbers))
+        """The blocks of a fingerprint, each with its number in the upper half."""
+        return F.array(*(self._key(fingerprint, number) for number in range(self.blocks)))
 
     def index_keys(self, fingerprint: Column) -> Column:
         """Every probe key under which ``fingerprint`` must be found."""
-        flips = [
-            sum(1 << bit for bit in bits)
-            for count in range(self.radius // self.blocks + 1)
-            for bits in combinations(range(self._bits), count)
-        ]
 
-        def variants(key: Column) -> Column:
-            return F.transform(F.lit(flips), lambda flip: key.bitwiseXOR(flip))
+        def variants(number: int) -> Column:
+            flips = (
+                sum(1 << bit for bit in bits)
+                for count in range(self.radius // self.blocks + 1)
+                for bits in combinations(range(len(self._bits(number))), count)
+            )
+            key, listed = self._key(fingerprint, number), ", ".join(map(str, flips))
+            return F.transform(F.expr(f"array({listed})"), lambda flip: key.bitwiseXOR(flip))
 
-        return F.flatten(F.transform(self.probe_keys(fingerprint), variants))
+        return F.concat(*map(variants, range(self.blocks)))
 
     def is_first_hit(self, key: Column, difference: Column) -> Column:
         """Whether a pair that met under ``key`` is within the radius and did not meet before."""
-        number, slack = F.shiftright(key, self._bits), self.radius // self.blocks
+        number, slack = F.shiftright(key, _HALF), self.radius // self.blocks
         not_met_before = (
             (number <= earlier) | (F.bit_count(self._block(difference, earlier)) > slack)
             for earlier in range(self.blocks - 1)
         )
         return reduce(operator.and_, not_met_before, F.bit_count(difference) <= self.radius)
 
-    def _block(self, bits: Column, number: int) -> Column:
-        return F.shiftright(bits, number * self._bits).bitwiseAND(2**self._bits - 1)
+    def _bits(self, number: int) -> range:
+        return range(64 * number // self.blocks, 64 * (number + 1) // self.blocks)
+
+    def _block(self, value: Column, number: int) -> Column:
+        bits = self._bits(number)
+        return F.shiftright(value, bits.start).bitwiseAND(2 ** len(bits) - 1)
+
+    def _key(self, fingerprint: Column, number: int) -> Column:
+        return self._block(fingerprint, number) + (number << _HALF)

@@ -116,10 +116,10 @@ def test_packed_counters_give_the_majority_of_every_bit(spark, longest):
         assert [bits >> bit & 1 for bit in range(64)] == majorities
 
 
-@pytest.mark.parametrize(("radius", "count"), [(3, 4), (20, 8), (23, 8)])
+@pytest.mark.parametrize(("radius", "count"), [(3, 4), (17, 6), (20, 8), (23, 8)])
 def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, radius, count):
     random, blocks = Random(radius), HammingBlocks(radius, count)
-    evenly = [at % count * (64 // count) + at // count for at in range(radius)]
+    evenly = [at % count * 64 // count + at // count for at in range(radius)]
     flips = [evenly, *(random.sample(range(64), n) for n in [*range(radius + 4)] * 20)]
     probes = [(at, sum(1 << bit for bit in bits) - 2**63) for at, bits in enumerate(flips)]
     index = table(spark, "item long", [(-(2**63),)])
