@@ -30,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every task merges what its own edges connect, the nodes are replaced by their leaders, and the
     edges that still join two leaders go to the next step. Leaders are drawn afresh each time, so
     the graph shrinks by a constant factor whatever its shape. Each step is stored, and no task
-    holds more than a fixed number of edges, even around a node that touches them all.
+    holds more than a fixed number of edges, even around a node that touches them all. ``edges``
+    are scanned twice.
     """
-    edges, steps = materialize(edges.select("left", "right")), []
+    edges, steps = edges.select("left", "right"), []
     while not steps or not edges.isEmpty():
         steps.append(Lookup.of(_leaders(edges, seed=len(steps)), ["node"]))
         for end in ("left", "right"):

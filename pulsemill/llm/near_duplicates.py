@@ -70,7 +70,7 @@ def near_duplicate_groups(documents: DataFrame, rules: SimHashRules = SimHashRul
     groups = members.groupBy("component").agg(
         F.min("doc_id").alias("least_id"), F.count("*").alias("rows")
     )
-    named = Lookup.of(groups.where("rows > 1").drop("rows"), ["component"]).attach(members, "left")
+    named = Lookup.of(groups.where("rows > 1"), ["component"], "rows").attach(members, "left")
     component_id = F.coalesce("least_id", "doc_id").alias("component_id")
     return named.select("doc_id", "fingerprint", component_id)
 
@@ -87,16 +87,16 @@ def drop_near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRule
         F.min(precedence).alias("first"), F.count("*").alias("rows")
     )
     contested = (
-        Lookup.of(groups.where("rows > 1").drop("rows"), ["component"])
+        Lookup.of(groups.where("rows > 1"), ["component"], "rows")
         .attach(members)
         .groupBy(*DOCUMENT_KEY, (precedence == F.col("first")).alias("is_first"))
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    surplus = Lookup.of(contested.drop("count"), DOCUMENT_KEY)
+    surplus = Lookup.of(contested, DOCUMENT_KEY, "count")
     rows = boxed(documents, *document_key())
     kept = surplus.exclude(rows).select(ROW)
-    repeated = Lookup(surplus.table.where("is_first"), DOCUMENT_KEY)
+    repeated = Lookup(surplus.table.where("is_first"), DOCUMENT_KEY, "count")
     if not repeated.is_empty:
         one = F.min_by(ROW, F.xxhash64(F.col(ROW).cast("string"))).alias(ROW)
         kept = kept.union(repeated.keep(rows).groupBy(*DOCUMENT_KEY).agg(one).select(ROW))
@@ -120,11 +120,11 @@ def close_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -
             F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
         )
         too_large = sizes.where(F.col("size") > rules.bucket_size)
-        large = Lookup.of(too_large.select("bucket", _masks(varying, parts)), ["bucket"])
+        large = Lookup.of(too_large.withColumn("masks", _masks(varying, parts)), ["bucket"], "size")
         settled.append(large.exclude(blocks))
         if large.is_empty:
             break
-        crowded = materialize(large.attach(blocks))
+        crowded = materialize(large.attach(blocks).select(*blocks.columns, "masks"))
     buckets = (
         reduce(DataFrame.union, settled)
         .groupBy("bucket")
@@ -132,7 +132,8 @@ def close_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -
         .where(F.size("members") > 1)
     )
     link = partial(_link_within_buckets, max_distance=rules.max_distance)
-    return buckets.select("members").mapInArrow(link, "left long, right long").distinct()
+    # A repeated task may choose other edges to the same effect, so they are stored unshuffled.
+    return materialize(buckets.select("members").mapInArrow(link, "left long, right long"))
 
 
 def simhash(shingle_words: int) -> Column:
@@ -178,7 +179,7 @@ def _masks(bits: Column, parts: int) -> Column:
         share = F.filter(set_bits, lambda _, rank: rank % parts == part)
         return F.aggregate(share, F.lit(0).cast("long"), lambda done, bit: done.bitwiseOR(bit))
 
-    return F.array(*map(mask, range(parts))).alias("masks")
+    return F.array(*map(mask, range(parts)))
 
 
 def _in_blocks(rows: DataFrame) -> DataFrame:
