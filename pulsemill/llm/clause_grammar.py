@@ -2,7 +2,7 @@
 
 Words are read as symbols. Five small transducers each rewrite the symbols that pass through them
 and weigh them by a factor. They are composed into one machine, so a clause is scored in one pass
-of table look-ups. A word counts if it leaves the cascade as an ``INSULT`` or an ``ATTACK``.
+of table look-ups. A word counts if it leaves the cascade as one of ``COUNTED``.
 """
 
 from collections.abc import Callable, Hashable
@@ -16,7 +16,7 @@ import numpy as np
 
 
 class Symbol(IntEnum):
-    """What a word is to the grammar. The last three exist only between transducers."""
+    """What a word is to the grammar. The last four exist only between transducers."""
 
     OTHER = 0
     BREAK = 1
@@ -29,8 +29,10 @@ class Symbol(IntEnum):
     INSULT = 8
     THREAT = 9
     ATTACK = 10
+    DENIAL = 11
 
 
+COUNTED = (Symbol.INSULT, Symbol.ATTACK, Symbol.DENIAL)
 # The English words of each class, without apostrophes. Slurs in any language are also learned.
 WORDS = {
     Symbol.BREAK: "but however although though yet",
@@ -87,7 +89,7 @@ def _negation(negation: int, symbol: Symbol) -> Arc:
     if negation and symbol == Symbol.THREAT:
         return 0, Symbol.OTHER, 1.0
     if negation and symbol == Symbol.INSULT:
-        return 1, Symbol.ATTACK, _DENIED
+        return 1, Symbol.DENIAL, _DENIED
     # A person after the negation starts a new statement: "no you idiot".
     left = 0 if symbol == Symbol.TARGET else negation
     return _countdown(left, symbol == Symbol.NEGATION), symbol, 1.0
@@ -142,8 +144,7 @@ class Grammar:
                     numbers[reached] = len(states)
                     states.append(reached)
             next_state.append([numbers[reached] for reached, _, _ in arcs])
-            counted = (Symbol.INSULT, Symbol.ATTACK)
-            factors.append([factor * (output in counted) for _, output, factor in arcs])
+            factors.append([factor * (output in COUNTED) for _, output, factor in arcs])
         return cls(next_state, np.array(factors))
 
     def weigh(self, symbols: np.ndarray, clause: np.ndarray) -> np.ndarray:

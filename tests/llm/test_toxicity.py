@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 from pyspark.sql import functions as F
 
-from pulsemill.llm.clause_grammar import CASCADE, Grammar, Symbol
+from pulsemill.llm.clause_grammar import CASCADE, COUNTED, Grammar, Symbol
 from pulsemill.llm.toxicity import ToxicityModel
 from tests.builders import table
 from tests.comparison import assert_rows, rows_of
@@ -59,7 +59,7 @@ def test_the_composed_machine_equals_its_transducers_in_turn():
                 state, output, factor = step(state, symbol)
                 symbols.append(output)
                 factors[place] *= factor
-        expected.extend(factors * np.isin(symbols, [Symbol.INSULT, Symbol.ATTACK]))
+        expected.extend(factors * np.isin(symbols, COUNTED))
     numbers = np.repeat(range(len(clauses)), [len(clause) for clause in clauses])
     assert np.allclose(Grammar.compose().weigh(np.concatenate(clauses), numbers), expected)
 
