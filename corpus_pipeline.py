@@ -15,7 +15,6 @@ from pulsemill.llm.queries import (
     standard_pii_detector,
     table,
 )
-from pulsemill.sources.tables import write_table
 from pulsemill.workspace import new_folder, temporary_steps
 
 
@@ -57,8 +56,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the packed pieces.
 
-    Each result stays in a folder named after its stage, under ``output`` or else under a new
-    folder in ``spark.checkpoint.dir``.
+    Each result stays in a new folder named after its stage, under ``output`` or else in
+    ``spark.checkpoint.dir``.
 
     A null text passes every stage as an empty one would, and all such documents form one group of
     duplicates. Of repeated rows one stays. Extra columns are carried up to the last stage, and an
@@ -67,5 +66,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     docs, root = table(spark, sf_dir, "documents"), output or new_folder(spark, "corpus")
     for name, stage in STAGES:
         with temporary_steps():
-            docs = write_table(stage(spark, docs, sf_dir), f"{root}/{name}", inputs=[sf_dir])
+            stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
+        docs = spark.read.parquet(f"{root}/{name}")
     return docs
