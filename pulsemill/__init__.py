@@ -1,3 +1,3 @@
 """Device-telemetry ingestion, reporting and monitoring on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
