@@ -85,47 +85,60 @@ def check_texts(documents: DataFrame, limits: TextLimits = TextLimits()) -> Data
     return unboxed(judged, *measured.schema["counts"].dataType.names, "base_failed")
 
 
-def remove_frequent_lines(
-    documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
-) -> DataFrame:
-    """Remove the lines that many documents of a host share, such as menus and footers.
+@dataclass(frozen=True)
+class Boilerplate:
+    """The lines that many documents of a host share, such as menus and footers.
 
     Lines are compared by a hash of their letters in lower case, so counters, dates and punctuation
     do not tell them apart; lines without a letter stay. Documents with the same text count as one,
-    since copies are for deduplication to settle. Only hashes are shuffled for the count, and they
-    are summed up in each task first, so a hot host or line is harmless.
-
-    A null host is a host of its own, and a null text is empty and never depleted. Every row is
-    returned, repeated or not, and the new columns replace any of their name.
+    since copies are for deduplication to settle. A null host is a host of its own.
 
-    Returns:
-        ``documents`` with ``clean_text``, ``n_removed_lines`` and ``depleted``.
+    Attributes:
+        host: The column that names a document's host.
+        limits: The limits that apply.
+        found: For each document that has such lines, their ``places`` and ``lost`` characters.
     """
-    page = [F.xxhash64(F.col(host)).alias("host"), *document_key()]
-    lines = materialize(_hashed_lines(documents.select(*page, whole_text().alias("text"))))
-    removed = (
-        Lookup.of(_frequent_lines(lines, limits), _HOST_LINE)
-        .keep(lines)
-        .groupBy(*_PAGE)
-        .agg(F.collect_set(F.struct("place", "chars")).alias("lines"))
-        .select(
-            *_PAGE,
-            F.col("lines.place").alias("places"),
-            F.aggregate("lines.chars", F.lit(0), lambda done, chars: done + chars).alias("lost"),
+
+    host: str
+    limits: LineLimits
+    found: Lookup
+
+    @classmethod
+    def find(
+        cls, documents: DataFrame, host: str = "source", limits: LineLimits = LineLimits()
+    ) -> "Boilerplate":
+        """Scan ``documents`` once. Only hashes are shuffled, each task's summed up first."""
+        lines = materialize(_hashed_lines(documents.select(*_page_columns(host))))
+        lost = F.aggregate("lines.chars", F.lit(0), lambda done, chars: done + chars)
+        found = (
+            Lookup.of(_frequent_lines(lines, limits), _HOST_LINE)
+            .keep(lines)
+            .groupBy(*_PAGE)
+            .agg(F.collect_set(F.struct("place", "chars")).alias("lines"))
+            .select(*_PAGE, F.col("lines.place").alias("places"), lost.alias("lost"))
         )
-    )
-    pages = boxed(documents, *page, whole_text().alias("text"))
-    rows = Lookup.of(removed, _PAGE).attach(pages.withColumn("chars", F.length("text")), "left")
-    lost, chars = F.col("lost"), F.col("chars")
-    depleted = (lost > limits.max_removed_share * chars) | (
-        chars - lost < limits.min_remaining_chars
-    )
-    results = {
-        "clean_text": _without_lines(F.col("text"), F.col("places")),
-        "n_removed_lines": F.zeroifnull(F.array_size("places")).cast("long"),
-        "depleted": lost.isNotNull() & depleted,
-    }
-    return unboxed(rows.withColumns(results), *results)
+        return cls(host, limits, Lookup.of(found, _PAGE))
+
+    def remove(self, documents: DataFrame) -> DataFrame:
+        """The searched ``documents`` with ``clean_text``, ``n_removed_lines`` and ``depleted``.
+
+        A null text is empty and never depleted. Every row is returned, repeated or not, and the
+        new columns replace any of their name.
+        """
+        pages = boxed(documents, *_page_columns(self.host)).withColumn("chars", F.length("text"))
+        lost, chars = F.col("lost"), F.col("chars")
+        lost_too_much = lost > self.limits.max_removed_share * chars
+        kept_too_little = chars - lost < self.limits.min_remaining_chars
+        results = {
+            "clean_text": _without_lines(F.col("text"), F.col("places")),
+            "n_removed_lines": F.zeroifnull(F.array_size("places")).cast("long"),
+            "depleted": lost.isNotNull() & (lost_too_much | kept_too_little),
+        }
+        return unboxed(self.found.attach(pages, "left").withColumns(results), *results)
+
+
+def _page_columns(host: str) -> list[Column]:
+    return [F.xxhash64(F.col(host)).alias("host"), *document_key(), whole_text().alias("text")]
 
 
 def _surplus(values: Column) -> Column:

@@ -18,7 +18,7 @@ from pulsemill.llm.pieces import token_pieces
 from pulsemill.llm.pii.detector import PiiDetector
 from pulsemill.llm.pii.examples import invented_annotations
 from pulsemill.llm.quality_classifier import score_quality
-from pulsemill.llm.quality_rules import check_texts, remove_frequent_lines
+from pulsemill.llm.quality_rules import Boilerplate, check_texts
 from pulsemill.llm.scoring import score_corpus
 from pulsemill.llm.toxicity import ToxicityModel
 from pulsemill.llm.unigrams import word_unigram_model
@@ -89,7 +89,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's statistics, and whether it is kept once its source's boilerplate is removed."""
-    judged = remove_frequent_lines(check_texts(table(spark, data_dir, "documents")))
+    documents = table(spark, data_dir, "documents")
+    judged = Boilerplate.find(documents).remove(check_texts(documents))
     return judged.select(
         "doc_id",
         "n_words",

@@ -3,7 +3,7 @@
 from collections import Counter
 from random import Random
 
-from pulsemill.llm.quality_rules import LineLimits, check_texts, remove_frequent_lines
+from pulsemill.llm.quality_rules import Boilerplate, LineLimits, check_texts
 from tests.comparison import assert_rows
 from tests.llm.builders import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 
@@ -52,7 +52,8 @@ def test_lines_above_the_limit_go_and_depleted_documents_are_marked(spark, any_l
     ]
     elsewhere = [(20 + n, f"{menu}\n{body[n]}") for n in range(3)]
     corpus = documents(spark, [case[:2] for case in cases], None).union(documents(spark, elsewhere))
-    cleaned = remove_frequent_lines(with_clashing_columns(corpus, "host"), limits=ABOVE_THREE)
+    corpus = with_clashing_columns(corpus, "host", "depleted")
+    cleaned = Boilerplate.find(corpus, limits=ABOVE_THREE).remove(corpus)
     expected = [(case[0], *case[2:]) for case in cases] + [(*row, 0, False) for row in elsewhere]
     assert_rows(cleaned.select(*RESULTS), expected)
 
@@ -62,9 +63,11 @@ def test_on_a_small_host_a_share_of_the_documents_is_enough(spark):
         rows = [(n, prose(n, 30) + "\nfooter" * (n < 5)) for n in range(size)]
         return documents(spark, rows, name)
 
-    cleaned = remove_frequent_lines(host("small", 249).union(host("large", 250)))
+    corpus = host("small", 249).union(host("large", 250))
+    cleaned = Boilerplate.find(corpus).remove(corpus)
     assert_rows(cleaned.groupBy("source").sum("n_removed_lines"), [("small", 5), ("large", 0)])
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert remove_frequent_lines(check_texts(documents(spark, []))).isEmpty()
+    corpus = documents(spark, [])
+    assert Boilerplate.find(corpus).remove(check_texts(corpus)).isEmpty()
