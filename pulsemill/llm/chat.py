@@ -98,6 +98,37 @@ def read_loss_texts(transcript: Column, loss_mask: Column) -> Column:
     )
 
 
+def transcript_digests(transcripts: DataFrame) -> DataFrame:
+    """Per conversation, counts and digests of the turns and learned texts that are read back.
+
+    They let an audit compare transcripts with their source. A SHA-256 digest cannot be made from
+    those of the parts, so here, and only here, one task holds a whole conversation.
+    """
+
+    def line(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    transcript = F.col("transcript")
+    part = F.struct(
+        "part",
+        F.transform(read_turns(transcript), line).alias("turns"),
+        F.array_join(read_loss_texts(transcript, F.col("loss_mask")), "").alias("loss"),
+    )
+    whole = transcripts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.length(transcript)).alias("formatted_chars"),
+    )
+    turns, loss = F.flatten("parts.turns"), F.array_join("parts.loss", "")
+    return whole.select(
+        "conv_id",
+        F.size(turns).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def _merged(turns: Column) -> Column:
     def add(blocks: Column, turn: Column) -> Column:
         def ending_in(earlier: Column, texts: Column) -> Column:

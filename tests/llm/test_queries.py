@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsemill.llm import queries
+from pulsemill.llm.__main__ import main
 from pulsemill.llm.chat import format_conversations
 from pulsemill.llm.urls import judge_urls
 from pulsemill.workspace import materialize
@@ -110,3 +111,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, odd_corpus):
 
 def test_the_pipeline_on_empty_tables(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, odd_corpus, root):
+    main(["packed_pieces", "--tables", odd_corpus, "--output", f"{root}/pieces"])
+    pieces = spark.read.parquet(f"{root}/pieces")
+    assert pieces.where("piece = 0").count() == len(PLANTED + ODD_ROWS)
