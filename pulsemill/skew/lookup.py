@@ -1,5 +1,6 @@
 """Joining a large table with a derived one whose size is not known in advance."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, Strin
 from pulsemill.skew import limits
 from pulsemill.workspace import materialize
 
-# A key with more than 1/_HOT_SALTS of the rows is spread over this many salts, so that neither a
-# salted key nor an unsalted one brings more than that share to a task.
-_HOT_SALTS = 1000
+# Keys are counted in cells, by their hash. A cell gets one salt for each such share of the rows,
+# so that no key brings more than that share to a task.
+_CELLS = 4096
+_SHARE_PER_SALT = 0.001
 # A stream cannot be searched for hot keys beforehand, so all of its keys are spread, less widely.
 _STREAM_SALTS = 32
 _SALT = "_salt"
@@ -96,14 +98,15 @@ class Lookup:
     def _salts_per_key(self, rows: DataFrame) -> Column:
         if rows.isStreaming:
             return F.lit(_STREAM_SALTS)
-        key = F.xxhash64(*self.keys)
-        if self._sizes:
-            total = self.table.agg(F.sum(self._sizes)).first()[0]
-            large = self.table.where(F.col(self._sizes) > total / _HOT_SALTS)
-            hot = [hashed for (hashed,) in large.select(key).collect()]
-        else:
-            hot = rows.select(key.alias("key")).freqItems(["key"], 1 / _HOT_SALTS).first()[0]
-        return F.when(key.isin(hot), _HOT_SALTS).otherwise(1)
+        cell = F.pmod(F.xxhash64(*self.keys), F.lit(_CELLS)).cast("int")
+        counted, size = (self.table, F.sum(self._sizes)) if self._sizes else (rows, F.count("*"))
+        sizes = dict(counted.groupBy(cell).agg(size).collect())
+        per_salt = max(_SHARE_PER_SALT * sum(sizes.values()), limits.group_rows(rows.sparkSession))
+        hot = {number: math.ceil(n / per_salt) for number, n in sizes.items() if n > per_salt}
+        if not hot:
+            return F.lit(1)
+        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        return F.when(cell.isin(list(hot)), F.element_at(salts, cell)).otherwise(1)
 
 
 def null_safe_join(
