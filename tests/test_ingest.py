@@ -82,7 +82,7 @@ def test_restarts_carry_open_windows_and_store_late_events(spark, root, topic, c
 def test_rejected_messages_are_counted_even_if_they_are_not_kept(spark, root, topic, caplog):
     caplog.set_level("INFO", "pulsemill")
     too_deep = payload()[:-1] + b', "extra": ' + b"[" * 2000 + b"]" * 2000 + b"}"
-    topic.deliver(messages(spark, [payload(), too_deep, None]))
+    topic.deliver(messages(spark, [payload(), too_deep, None]).coalesce(1))
     Ingest(root).run(topic.stream(spark))
     assert "took 3 messages" in caplog.text and "; 2 rejects" in caplog.text
 
