@@ -28,6 +28,8 @@ def map_texts(rows: DataFrame, function: Callable[[Batches], Batches], schema: s
         for batch in batches:
             for start, count in _ranges(pc.binary_length(batch["text"]), CHUNK_BYTES):
                 yield batch.slice(start, count)
+        # The worker outlives the task, and Arrow's allocator would keep what it has freed.
+        pa.default_memory_pool().release_unused()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: function(chunks(batches)), schema)

@@ -67,8 +67,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
@@ -84,16 +83,16 @@ class _Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. Those met first, and so the frequent ones, are remembered."""
-        wanted_as = pc.index_in(self._known, words).fill_null(-1).to_numpy()
-        place = np.full(len(words), -1)
-        place[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._known) + np.arange(len(new))
-        calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._known_ids, *map(self._encode, calls)])
-        if self._known.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
-        return ids.take(place)
+        wanted_as = pc.index_in(self._known["word"], words)
+        old = wanted_as.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        calls = np.array_split(new, len(new) // _WORDS_PER_CALL + 1)
+        new_ids = pa.concat_arrays([self._encode(words.take(call)) for call in calls])
+        ids = pa.concat_arrays([*self._known["ids"].filter(wanted_as.is_valid()).chunks, new_ids])
+        if len(new) and self._known.nbytes < _REMEMBERED_BYTES:
+            learned = pa.table([words.take(new), new_ids], schema=self._known.schema)
+            self._known = pa.concat_tables([self._known, learned])
+        return ids.take(np.concatenate([old, new]).argsort())
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
