@@ -110,14 +110,16 @@ class Boilerplate:
         """Scan ``documents`` once. Only hashes are shuffled, each task's summed up first."""
         lines = materialize(_hashed_lines(documents.select(*_page_columns(host))))
         lost = F.aggregate("lines.chars", F.lit(0), lambda done, chars: done + chars)
+        copies = (F.col("rows") / F.size("lines")).alias("copies")
+        distinct_lines = F.collect_set(F.struct("place", "chars"))
         found = (
             Lookup.of(_frequent_lines(lines, limits), _HOST_LINE)
             .keep(lines)
             .groupBy(*_PAGE)
-            .agg(F.collect_set(F.struct("place", "chars")).alias("lines"))
-            .select(*_PAGE, F.col("lines.place").alias("places"), lost.alias("lost"))
+            .agg(distinct_lines.alias("lines"), F.count("*").alias("rows"))
+            .select(*_PAGE, F.col("lines.place").alias("places"), lost.alias("lost"), copies)
         )
-        return cls(host, limits, Lookup.of(found, _PAGE))
+        return cls(host, limits, Lookup.of(found, _PAGE, sizes="copies"))
 
     def remove(self, documents: DataFrame) -> DataFrame:
         """The searched ``documents`` with ``clean_text``, ``n_removed_lines`` and ``depleted``.
