@@ -46,6 +46,11 @@ class Clauses:
         clauses = texts_between(np.frombuffer(data.tobytes().translate(blanked), np.uint8), bounds)
         return cls(clauses, text_bounds.searchsorted(bounds[:-1], "right") - 1, Words.of(clauses))
 
+    @property
+    def text_of_word(self) -> np.ndarray:
+        """For each word, the number of its text."""
+        return self.owner[self.words.owner]
+
 
 def terms_of(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     """The two terms under which each word may be listed: itself, and its stem as in ``idiot*``."""
@@ -58,7 +63,8 @@ def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float
 
     A first scan finds the terms that are mostly in toxic texts. A second counts their independent
     uses: the distinct pairs of words that lead up to a word's first use in a text. The rare words
-    of one much-copied toxic text are thus a single piece of evidence.
+    of one much-copied toxic text are thus a single piece of evidence. Nothing can be learned if
+    none or nearly all of the text is toxic.
     """
     toxic, clean, strongest = F.col("toxic"), F.col("clean"), F.col("log_odds").desc()
     toxic_size, size = examples.agg(
@@ -90,7 +96,7 @@ def learn_slurs(examples: DataFrame, max_terms: int = 50_000) -> dict[str, float
 def _first_uses(clauses: Clauses, among: np.ndarray | slice, numbers: np.ndarray) -> np.ndarray:
     """The places, ``among`` all words, where a text first uses the word of each number."""
     places = np.arange(len(numbers))[among]
-    uses = (clauses.owner[clauses.words.owner[places]] << 32) | numbers[places]
+    uses = (clauses.text_of_word[places] << 32) | numbers[places]
     return places[~pd.Index(uses).duplicated()]
 
 
@@ -118,12 +124,12 @@ def _uses_in_context(batches: Batches, candidates: pa.ChunkedArray) -> Batches:
 
 
 def _labels_at(chunk: pa.RecordBatch, clauses: Clauses, places: np.ndarray) -> np.ndarray:
-    return chunk["toxic"].cast(pa.int64()).to_numpy()[clauses.owner[clauses.words.owner[places]]]
+    return chunk["toxic"].cast(pa.int64()).to_numpy()[clauses.text_of_word[places]]
 
 
 def _contexts(clauses: Clauses) -> np.ndarray:
     """For each word, a hash of the two words before it in its text."""
-    hashes, text = clauses.words.hashes(), clauses.owner[clauses.words.owner]
+    hashes, text = clauses.words.hashes(), clauses.text_of_word
     contexts = np.zeros_like(hashes)
     for back in (1, 2):
         contexts[back:] = 31 * contexts[back:] + hashes[:-back] * (text[back:] == text[:-back])
