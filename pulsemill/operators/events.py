@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
+from heapq import nlargest
 from itertools import chain, pairwise
 from operator import or_
 
@@ -106,8 +107,8 @@ def on_day_numbers(events: DataFrame, days: Sequence[int], zone: str = UTC) -> D
 
 def _covering_ranges(days: list[int]) -> list[tuple[int, int]]:
     """Ranges that hold all the ascending ``days`` and leave out the widest gaps between them."""
-    gaps = sorted((last - first, last, first) for last, first in pairwise(days) if first > last + 1)
-    widest = sorted(gap[1:] for gap in gaps[: _SCAN_RANGES - 1])
+    gaps = [(before, after) for before, after in pairwise(days) if after - before > 1]
+    widest = sorted(nlargest(_SCAN_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
     bounds = [*days[:1], *chain.from_iterable(widest), *days[-1:]]
     return list(zip(bounds[::2], bounds[1::2]))
 

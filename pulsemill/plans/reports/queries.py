@@ -47,7 +47,7 @@ def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact trimmed percentiles for the report's groups, to audit the sketched figure."""
+    """Exact trimmed percentiles for the report's groups, from the median to the maximum."""
     return trims.trimmed_quantiles(tables.stored_events(spark, data_dir))
 
 
