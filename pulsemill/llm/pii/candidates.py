@@ -20,8 +20,21 @@ DECOY_CUES = (
     *("order", "invoice", "serial", "isbn", "tracking", "part", "ticket", "total", "date"),
     *("version", "build", "commit", "sha", "checksum", "digest", "uuid"),
 )
-# Every pattern below needs one of these characters, so a text without any has no span.
-TRIGGER = r"[0-9@:=(\[]"
+# The beginning and the rest of credentials whose format is published: cloud access keys, tokens of
+# code hosts and of chat and payment services, JSON web tokens, and private keys.
+_CREDENTIALS = {
+    "A[KS]IA": r"[A-Z0-9]{16}\b",
+    "AIza": r"[\w-]{35}",
+    "gh[oprsu]_": r"[A-Za-z0-9]{36,}+",
+    "glpat-": r"[\w-]{20,}+",
+    "xox[abp]-": r"[\w-]{20,}+",
+    "[rs]k_live_": r"[A-Za-z0-9]{24,}+",
+    "eyJ": r"[\w-]{10,}+(?:\.[\w-]{10,}+){2}",
+    "-----BEGIN ": r"[A-Z ]{0,20}PRIVATE KEY-----[\w\s+/=\\]++-----END [A-Z ]{0,31}-----",
+}
+CREDENTIAL = regex.compile(rf"(?a)(?<![\w-])(?:{'|'.join(map(''.join, _CREDENTIALS.items()))})")
+# Every pattern here needs one of these, so a text without any has no span.
+TRIGGER = "|".join((r"[0-9@:=(\[]", *_CREDENTIALS))
 
 
 class Span(NamedTuple):
@@ -93,6 +106,7 @@ _GENERATORS = [
         ("phone", r"(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"),
         ("national_id", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
         ("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
+        ("secret", CREDENTIAL.pattern),
         ("secret", r"(?a)(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{20,}+={0,2}"),
         ("secret", rf"{_ANNOUNCED}{_UNQUOTED}{{5,200}}"),
         ("secret", rf"{_ANNOUNCED}{_UNQUOTED}{{4,199}}[\w!]"),

@@ -34,6 +34,8 @@ _SPAN_FIELDS = {
 }
 _CANDIDATES_AT_ONCE = 10_000
 _THRESHOLDS = np.arange(0.2, 0.85, 0.05)
+# What may hold a character of a text, other than a candidate with the number of its kind.
+_FREE, _CERTAIN = -1, -2
 
 
 @dataclass(frozen=True)
@@ -88,9 +90,11 @@ class PiiDetector:
 
         A span has its ``kind``, its ``start`` and ``end`` in code points, its ``chance``, and
         whether it is ``certain`` by its format. Certain spans always stay and may overlap each
-        other. Candidates are taken from the likeliest down, the longer first if tied, unless they
-        overlap a span already taken. A null or empty text has no span. Every row is returned,
-        repeated or not, and ``pii`` replaces a column of that name.
+        other. Candidates are taken from the likeliest down, the longer first if tied. One that
+        overlaps a taken span is left out, unless it encloses it and that span is certain or of
+        another kind: a key is found whole even if its digits pass for a card number. A null or
+        empty text has no span. Every row is returned, repeated or not, and ``pii`` replaces a
+        column of that name.
         """
 
         def spans(texts: pa.Array) -> pa.Array:
@@ -153,12 +157,20 @@ def _cheapest_threshold(chances: np.ndarray, truths: np.ndarray, recall_weight:
 
 def _selected(text: str, likely: dict[Span, float]) -> list[tuple]:
     chosen = {span: (1.0, True) for span in certain_spans(text)}
-    is_taken = np.zeros(len(text), bool)
+    holders = np.full(len(text), _FREE, np.int8)
+    cuts_a_span = np.zeros(len(text) + 1, bool)
+
+    def hold(span: Span, holder: int) -> None:
+        holders[span.start : span.end] = holder
+        cuts_a_span[span.start + 1 : span.end] = True
+
     for span in chosen:
-        is_taken[span.start : span.end] = True
+        hold(span, _CERTAIN)
     for span in sorted(likely, key=lambda span: (-likely[span], span.start - span.end)):
-        if not is_taken[span.start : span.end].any():
-            is_taken[span.start : span.end] = True
+        kind, held_by = KINDS.index(span.kind), holders[span.start : span.end]
+        crosses = cuts_a_span[span.start] or cuts_a_span[span.end]
+        if not crosses and _FREE in held_by and kind not in held_by:
+            hold(span, kind)
             chosen[span] = likely[span], False
     return [(*span, *chosen[span]) for span in sorted(chosen, key=in_text_order)]
 

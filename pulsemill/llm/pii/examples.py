@@ -11,7 +11,7 @@ from pulsemill.llm.pii.candidates import CUES, DECOY_CUES, iban_remainder, luhn_
 from pulsemill.workspace import materialize
 
 # In a format, # is a digit, % a number up to 255, ^ a hexadecimal digit, * a letter or digit,
-# and ~ a word. These formats give their kind away.
+# & a capital or digit, and ~ a word. These formats give their kind away.
 _TELLING = {
     "email": ("~.~@~.com", "~ [at] ~ [dot] org", "~(at)~.net", "~é##@~.de", "~ (at) ~ (dot) com"),
     "ip": ("%.%.%.%", "%[.]%[.]%[.]%", "^^^^:" * 7 + "^^^^", "2001:^^^::^^^^:^^^", "fe80::^^^^:^^"),
@@ -20,7 +20,11 @@ _TELLING = {
     + ("(###) ###-####", "###-###-####", "###.###.####", "+## ### #######", "+#-###-###-####"),
     "national_id": ("###-##-####",),
     "iban": ("DE00" + "#" * 18, "GB00 WEST #### #### #### ##", "ES00 #### #### #### #### ####"),
-    "secret": ("sk_live_" + "*" * 24, "ghp_" + "*" * 36),
+    "secret": (
+        *("AKIA" + "&" * 16, "AIza" + "*" * 35, "ghp_" + "*" * 36, "sk_live_" + "*" * 24),
+        "eyJ" + ".".join(["*" * 30] * 3),
+        "\n".join(["-----BEGIN PRIVATE KEY-----", "*" * 64, "*" * 64, "-----END PRIVATE KEY-----"]),
+    ),
 }
 # These formats are personal data after a cue, and harmless without one.
 _AMBIGUOUS = {
@@ -58,29 +62,31 @@ def _sentence(random: Random) -> dict:
     text, spans = "", []
     for _ in range(random.randint(1, 3)):
         text += "".join(_word(random) + random.choice(_ENDINGS) for _ in range(random.randrange(7)))
-        kind, cue, value = _mention(random)
+        kind, cue, values = _mention(random)
         text += cue and cue + random.choice(_JOINTS)
-        if kind:
-            spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-        text += value + '"' * text.endswith('"') + random.choice(_ENDINGS)
+        for value in values:
+            if kind:
+                spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += value + '"' * text.endswith('"') + random.choice(_ENDINGS)
     return {"text": text.upper() if random.random() < 0.1 else text, "spans": spans}
 
 
-def _mention(random: Random) -> tuple[str | None, str, str]:
-    """A kind, or None for a look-alike; the word before the value, if any; and the value."""
+def _mention(random: Random) -> tuple[str | None, str, list[str]]:
+    """A kind, or None for a look-alike; the word that leads up, if any; and a value or a list."""
     other_word = random.choice(("", _word(random), random.choice(DECOY_CUES)))
     formats = random.choice((_TELLING, _AMBIGUOUS, _AMBIGUOUS, None))
     if formats is None and random.random() < 0.15:
-        return None, random.choice(CUES["secret"]), _word(random)
+        return None, random.choice(CUES["secret"]), [_word(random)]
     if formats is None:
-        return None, other_word, _filled(random.choice(_HARMLESS), random)
+        return None, other_word, [_filled(random.choice(_HARMLESS), random)]
     kind, pattern = random.choice([(kind, one) for kind in formats for one in formats[kind]])
     cue, value = random.choice(CUES[kind]), _filled(pattern, random)
     if formats is _TELLING:
-        return kind, random.choice(("", cue)), _with_check_digits(kind, value)
+        values = [value, *(_filled(pattern, random) for _ in range(random.choice((0, 0, 1, 2))))]
+        return kind, random.choice(("", cue)), [_with_check_digits(kind, one) for one in values]
     if random.random() < 0.4 or (kind == "card" and luhn_remainder(value) == 0):
-        return kind, cue, value
-    return None, other_word, value
+        return kind, cue, [value]
+    return None, other_word, [value]
 
 
 def _word(random: Random) -> str:
@@ -93,6 +99,7 @@ def _filled(pattern: str, random: Random) -> str:
         "%": lambda: str(random.randrange(256)),
         "^": lambda: random.choice("0123456789abcdef"),
         "*": lambda: random.choice(string.ascii_letters + string.digits),
+        "&": lambda: random.choice(string.ascii_uppercase + string.digits),
         "~": lambda: _word(random),
     }
     return "".join(draws[mark]() if mark in draws else mark for mark in pattern)

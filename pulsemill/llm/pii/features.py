@@ -6,6 +6,7 @@ from collections import Counter
 import regex
 
 from pulsemill.llm.pii.candidates import (
+    CREDENTIAL,
     CUES,
     DECOY_CUES,
     KINDS,
@@ -22,6 +23,7 @@ _CHECKS = {
     "card": lambda value: luhn_remainder(value) == 0,
     "iban": lambda value: iban_remainder(value) == 1,
     "ip": lambda value: has_octets(value.replace("[.]", ".")),
+    "secret": lambda value: CREDENTIAL.fullmatch(value) is not None,
 }
 
 
@@ -44,10 +46,12 @@ def _format(kind: str, value: str) -> list[float]:
         max(groups),
         sum(map(str.isupper, value)),
         sum(map(str.islower, value)),
+        len(value) - sum(map(str.isalnum, value)),
+        value[-1].isalnum(),
         _entropy(counts) if kind == "secret" else 0,
         value[0] == "0",
         kind in _CHECKS and _CHECKS[kind](value),
-        *(counts[mark] for mark in " .-/:(+@["),
+        *(counts[mark] for mark in " .-/:(+@[!"),
     ]
 
 

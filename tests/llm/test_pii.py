@@ -1,6 +1,7 @@
 """Finding and redacting personal data. Every address, number and credential here is made up."""
 
 import re
+from base64 import b32encode
 from random import Random
 
 import numpy as np
@@ -11,8 +12,11 @@ from pulsemill.llm.pii.candidates import certain_spans
 from pulsemill.llm.pii.detector import PiiDetector
 from pulsemill.llm.pii.examples import invented_annotations
 from tests.comparison import assert_rows
-from tests.llm.builders import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.builders import ODD_ROWS, documents, prose, with_clashing_columns
 
+PRIVATE_KEY = "\n".join(
+    ["-----BEGIN RSA PRIVATE KEY-----", *["MadeUp+0" * 8] * 25, "-----END RSA PRIVATE KEY-----"]
+)
 REDACTIONS = {
     "😀 write to ann.lee@mail.example.com.": "😀 write to [EMAIL].",
     "or to ann [at] example [dot] org instead": "or to [EMAIL] instead",
@@ -26,6 +30,12 @@ REDACTIONS = {
     "ssn 078-05-1120 on file": "ssn [NATIONAL_ID] on file",
     "pay GB82 WEST 1234 5698 7654 32 soon": "pay [IBAN] soon",
     'token = "f32ab9ba2834a0d390df92664b1272635dbc0ec6"': 'token = "[SECRET]"',
+    'token = "f32ab4111111111111111d664b1272635dbc0ec6"': 'token = "[SECRET]"',
+    "ask renée.li@example.fr first": "ask [EMAIL] first",
+    f"with AKIA{'MADEUPKY' * 2} we": "with [SECRET] we",
+    f"sent xoxb-{'made-up-' * 4}x along": "sent [SECRET] along",
+    f"got eyJ{'.'.join(['MadeUp0' * 4] * 3)} back": "got [SECRET] back",
+    f"see\n{PRIVATE_KEY}\nabove": "see\n[SECRET]\nabove",
 }
 HARMLESS = (
     "order 4111111111111112 shipped",
@@ -33,6 +43,7 @@ HARMLESS = (
     "on 2024-03-10 at 10:11:12, for 1 200 000 people",
     "build 999.1.2.700 of tool@latest, Version 2.0.",
     "invoice 5550104477 and isbn 978-3-161-48410-0",
+    "ASIA and ASIANDEVELOPMENTBANKING, or a -----BEGIN PRIVATE KEY----- line",
 )
 
 
@@ -100,6 +111,16 @@ def test_held_out_examples_are_found_with_honest_chances(spark, detector):
     assert np.mean(chances) == pytest.approx(np.mean(hits), abs=0.03)
 
 
+def test_no_part_of_a_random_credential_survives(spark, detector):
+    random, given, expected = Random(5), [], []
+    for number in range(2000):
+        text = f'{prose(number, 6)} token = "{{}}" {prose(-number, 9)} {{}} {prose(number, 2)}'
+        token, key = random.randbytes(20).hex(), "AKIA" + b32encode(random.randbytes(10)).decode()
+        given.append((number, text.format(token, key)))
+        expected.append((number, text.format("[SECRET]", "[SECRET]")))
+    assert_rows(detector.redact(documents(spark, given)).select("doc_id", "text"), expected)
+
+
 def test_trees_learn_what_no_single_feature_tells():
     rows = np.random.default_rng(0).integers(0, 6, (2000, 4)).astype(float)
     labels = (rows[:, 0] > 1) ^ (rows[:, 2] > 3)
