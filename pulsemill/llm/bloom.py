@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.skew.lookup import Lookup
 from pulsemill.workspace import materialize
 
 # A block is one cache line: eight words, in each of which a key sets one bit.
 _WORDS = tuple(f"_bloom_word{number}" for number in range(8))
 _BLOCK_BITS = 64 * len(_WORDS)
-_BLOCK = "_bloom_block"
+_BLOCK, _KEY, _MAY_MATCH = "_bloom_block", "_bloom_key", "_bloom_may_match"
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,36 @@ class BlockedBloomFilter:
         )
 
 
+class SparseLookup(Lookup):
+    """A lookup that few rows match.
+
+    If it is too large to broadcast, a Bloom filter of its keys is sent in its place, and only the
+    rows that pass the filter are shuffled.
+    """
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        if self.is_broadcast:
+            return super().attach(rows, how)
+        possible, others = self._sift(rows)
+        joined = super().attach(possible, how)
+        return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)
+
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        if self.is_broadcast:
+            return super().exclude(rows)
+        possible, others = self._sift(rows)
+        return super().exclude(possible).union(others)
+
+    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have a match, and those that surely have none."""
+        key = F.xxhash64(*self.keys).alias(_KEY)
+        probed = BlockedBloomFilter.of(self.table.select(key), _KEY).probe(
+            rows.select("*", key), _KEY, _MAY_MATCH
+        )
+        may_match = F.col(_MAY_MATCH)
+        return tuple(probed.where(side).drop(_KEY, _MAY_MATCH) for side in (may_match, ~may_match))
+
+
 def _position(key: str, blocks: int) -> tuple[Column, list[Column]]:
     """A key's block, and its bit in each word."""
     hashed, one = F.xxhash64(key), F.lit(1).cast("long")

@@ -7,7 +7,7 @@ the exact weighted Jaccard similarity of their shingles decides.
 Windows that cannot pass are not fingerprinted. A shingle that no item has weighs as much as any,
 so a window needs at least the share ``similarity`` of its shingles to occur in the benchmark. A
 Bloom filter of fixed greatest size finds the few stretches where that is possible, so the corpus
-is scanned but its shingles are never shuffled.
+is scanned but its shingles are never shuffled. A stretch that many copies share is judged once.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.rows import once
-from pulsemill.llm.bloom import BlockedBloomFilter
+from pulsemill.llm.bloom import BlockedBloomFilter, SparseLookup
 from pulsemill.llm.columns import DOCUMENT_KEY, boxed, document_key, unboxed, whole_text
 from pulsemill.llm.window_simhash import BitVotes, HammingBlocks
 from pulsemill.skew.lookup import Lookup
@@ -71,15 +71,8 @@ def find_leaks(
         ``doc_id``, ``text_hash`` and ``item_id``, and of the most similar window (the first, if
         tied) its ``similarity``, ``start_word`` (from 0) and the Hamming ``distance``.
     """
-    items = _Items.of(benchmark, rules)
-    tiles = materialize(_suspect_tiles(documents, items, rules))
-    candidates = _candidates(_windows(tiles, items, rules), items, rules)
-    verified = _verified(candidates.join(tiles, "tile"), items, rules)
-    best = F.min(F.struct(-F.col("similarity"), "start_word", "distance", "similarity"))
-    return (
-        verified.groupBy(*DOCUMENT_KEY, "item_id")
-        .agg(best.alias("best"))
-        .select(*DOCUMENT_KEY, "item_id", "best.similarity", "best.start_word", "best.distance")
+    return _leaks(documents, benchmark, rules).select(
+        *DOCUMENT_KEY, "item_id", "best.similarity", "best.start_word", "best.distance"
     )
 
 
@@ -87,8 +80,26 @@ def decontaminate(
     documents: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
     """The rows of ``documents``, unchanged, in which :func:`find_leaks` finds no item."""
-    leaked = find_leaks(documents, benchmark, rules).select(*DOCUMENT_KEY).distinct()
-    return unboxed(Lookup.of(leaked, DOCUMENT_KEY).exclude(boxed(documents, *document_key())))
+    leaks = _leaks(documents, benchmark, rules)
+    leaked = leaks.groupBy(*DOCUMENT_KEY).agg(F.max("hits").alias("hits"))
+    rows = boxed(documents, *document_key())
+    return unboxed(SparseLookup.of(leaked, DOCUMENT_KEY, "hits").exclude(rows))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Per document and item the ``best`` window, and ``hits``, which grow with repeated rows."""
+    items = _Items.of(benchmark, rules)
+    suspects = materialize(_suspect_tiles(documents, items, rules))
+    tiles = materialize(suspects.drop(*_PLACE).distinct())
+    candidates = _candidates(_windows(tiles, items, rules), items, rules)
+    verified = Lookup.of(_verified(candidates.join(tiles, "tile"), items, rules), ["tile"])
+    best = F.min(F.struct(-F.col("similarity"), "start_word", "distance", "similarity"))
+    return (
+        verified.attach(suspects.select(*_PLACE, "tile"))
+        .withColumn("start_word", (F.col("tile_start") + F.col("start")).cast("long"))
+        .groupBy(*DOCUMENT_KEY, "item_id")
+        .agg(best.alias("best"), F.count("*").alias("hits"))
+    )
 
 
 @dataclass(frozen=True)
@@ -156,7 +167,8 @@ def _suspect_tiles(documents: DataFrame, items: _Items, rules: LeakRules) -> Dat
     """The ``words`` of each tile that has enough benchmark shingles to hold a leak.
 
     Tiles are twice as long as the longest item and overlap by half, so each window lies whole in
-    the tile in whose first half it starts.
+    the tile in whose first half it starts. ``tile`` is a hash of the words and of the ``longest``
+    window that their text has room for, so copies share it.
     """
     stride, place = items.sizes[-1], F.col("place")
     known = BlockedBloomFilter.of(items.weights.table, "shingle")
@@ -171,16 +183,18 @@ def _suspect_tiles(documents: DataFrame, items: _Items, rules: LeakRules) -> Dat
         .count()
         .where(F.col("count") / F.least("size", F.lit(items.sizes[0])) >= rules.similarity)
     )
-    starts = tiles.groupBy(*DOCUMENT_KEY).agg(F.collect_list("tile_start").alias("starts"))
-    suspects = Lookup.of(starts, DOCUMENT_KEY).attach(documents.select(*document_key(), "text"))
+    starts = tiles.groupBy(*DOCUMENT_KEY).agg(
+        F.collect_list("tile_start").alias("starts"), F.max("count").alias("hits")
+    )
+    texts = documents.select(*document_key(), "text")
+    suspects = SparseLookup.of(starts, DOCUMENT_KEY, "hits").attach(texts)
     tile_words = F.slice("words", F.col("tile_start") + 1, 2 * stride + rules.shingle_words - 1)
     return (
         suspects.withColumn("words", _words())
-        .withColumn("text_size", _shingle_count(rules))
+        .withColumn("longest", F.least(_shingle_count(rules), F.lit(stride)))
         .withColumn("tile_start", F.explode("starts"))
-        .select(*_PLACE, "text_size", tile_words.alias("words"))
-        .distinct()
-        .withColumn("tile", F.xxhash64(*_PLACE))
+        .select(*_PLACE, "longest", tile_words.alias("words"))
+        .withColumn("tile", F.xxhash64("longest", "words"))
     )
 
 
@@ -196,8 +210,8 @@ def _windows(tiles: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
     running = [F.sum(addend).over(so_far).alias(name) for name, addend in addends.items()]
     summed = (
         items.weights.attach(_shingled(tiles.repartition("tile"), rules), "left")
-        .select("tile", "text_size", "place", *running)
-        .groupBy("tile", "text_size")
+        .select("tile", "longest", "place", *running)
+        .groupBy("tile", "longest")
         .agg(
             F.sort_array(F.collect_list(F.struct("place", *addends))).alias("sums"),
             F.max("known").alias("known_in_tile"),
@@ -213,7 +227,7 @@ def _windows(tiles: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
     last_start = F.least(F.size("sums") - length, F.lit(stride - 1))
     return (
         summed.withColumn("size", F.explode(F.lit(items.sizes)))
-        .withColumn("length", F.least("size", "text_size"))
+        .withColumn("length", F.least("size", "longest"))
         .where((last_start >= 0) & (F.col("known_in_tile") / length >= rules.similarity))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
         .where(in_window("known") / length >= rules.similarity)
@@ -240,7 +254,7 @@ def _candidates(windows: DataFrame, items: _Items, rules: LeakRules) -> DataFram
 
 def _verified(candidates: DataFrame, items: _Items, rules: LeakRules) -> DataFrame:
     """The candidates whose shingles, as multisets, are similar enough to their item's."""
-    pair = ("tile", *_PLACE, "start", "item", "item_id", "distance", "window_weight", "item_weight")
+    pair = ("tile", "start", "item", "item_id", "distance", "window_weight", "item_weight")
     words = F.slice("words", F.col("start") + 1, F.col("length") + rules.shingle_words - 1)
     shared = F.col("shared_weight")
     return (
@@ -252,5 +266,5 @@ def _verified(candidates: DataFrame, items: _Items, rules: LeakRules) -> DataFra
         .agg(F.sum(F.col("weight") * F.least("count", "item_copies")).alias("shared_weight"))
         .withColumn("similarity", shared / (F.col("window_weight") + F.col("item_weight") - shared))
         .where(F.col("similarity") >= rules.similarity)
-        .withColumn("start_word", (F.col("tile_start") + F.col("start")).cast("long"))
+        .select("tile", "start", "item_id", "distance", "similarity")
     )

@@ -83,7 +83,7 @@ def test_leaks_match_brute_force(spark, any_limits):
     assert {row[0] for row in expected} == {1, 2, 3, 5, 7, 8, None, 165, 166, 167, 231, 232, 9004}
 
 
-def test_only_leaking_rows_are_dropped(spark):
+def test_only_leaking_rows_are_dropped(spark, any_limits):
     clean = [(None, "harmless"), (1, "same id, other text"), (2, None), (2, None)]
     corpus = with_clashing_columns(documents(spark, clean + PLANTED[8:10]))
     kept = decontaminate(corpus, table(spark, BENCHMARK, ITEMS[:1]))
@@ -91,6 +91,14 @@ def test_only_leaking_rows_are_dropped(spark):
     assert_rows(kept, rows_of(with_clashing_columns(documents(spark, clean))))
 
 
+def test_texts_that_share_a_stretch_each_get_their_own_place(spark):
+    # The item has ten shingles, so leads of 30 and 50 words cut the stretch into the same tiles.
+    stretch = f"{prose('g', 25)} {prose(1, 14)} {prose('h', 25)}"
+    rows = [(n, f"{prose(100 + n % 4, 30 + n % 2 * 20)} {stretch}") for n in range(300)]
+    leaks = find_leaks(documents(spark, rows), table(spark, BENCHMARK, ITEMS[:1]))
+    assert_rows(leaks.select("doc_id", "start_word"), [(n, 55 + n % 2 * 20) for n in range(300)])
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (PLANTED, [])])
 def test_empty_tables_have_no_leaks(spark, rows, items):
     assert find_leaks(documents(spark, rows), table(spark, BENCHMARK, items)).isEmpty()
