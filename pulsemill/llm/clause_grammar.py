@@ -26,10 +26,11 @@ class Symbol(IntEnum):
     TARGET = 5
     NEGATION = 6
     REPORT = 7
-    INSULT = 8
-    THREAT = 9
-    ATTACK = 10
-    DENIAL = 11
+    SPEAKER = 8
+    INSULT = 9
+    THREAT = 10
+    ATTACK = 11
+    DENIAL = 12
 
 
 COUNTED = (Symbol.INSULT, Symbol.ATTACK, Symbol.DENIAL)
@@ -37,11 +38,12 @@ COUNTED = (Symbol.INSULT, Symbol.ATTACK, Symbol.DENIAL)
 WORDS = {
     Symbol.BREAK: "but however although though yet",
     Symbol.SLUR: "idiot idiots moron morons imbecile cretin jerk loser losers stupid dumb scum",
-    Symbol.HARM: "kill murder shoot stab strangle hurt beat punch burn destroy torture",
-    Symbol.INTENT: "will ill shall gonna going wanna want should must lets",
+    Symbol.HARM: "kill murder shoot stab strangle hurt punch burn destroy torture",
+    Symbol.INTENT: "will ill shall go gonna going wanna want should must lets",
     Symbol.TARGET: "you your youre yourself yourselves u him her them",
     Symbol.NEGATION: "not no never nobody neither nor isnt arent wasnt werent dont doesnt wont",
     Symbol.REPORT: "said says wrote writes called claimed quoted reported shouted posted according",
+    Symbol.SPEAKER: "i ive we weve",
 }
 # How many words after it a word still bears on.
 _REACH = 4
@@ -79,7 +81,7 @@ def _insult(after_slur: bool, symbol: Symbol) -> Arc:
 
 
 def _threat(intent: int, symbol: Symbol) -> Arc:
-    """A verb of harm is a threat only if intended: "will hurt", but not "knees hurt"."""
+    """A verb of harm is a threat only if intended or ordered: "will hurt", not "knees hurt"."""
     output = Symbol.THREAT if symbol == Symbol.HARM and intent else symbol
     return _countdown(intent, symbol == Symbol.INTENT), output, 1.0
 
@@ -110,17 +112,22 @@ def _target(state: tuple[Symbol, int], symbol: Symbol) -> Arc:
     return (recent, left - 1) if left > 1 else (Symbol.OTHER, 0), symbol, 1.0
 
 
-def _reported_speech(is_reported: bool, symbol: Symbol) -> Arc:
-    """After a verb of saying, the rest of the clause is someone else's words."""
-    return is_reported or symbol == Symbol.REPORT, symbol, _REPORTED if is_reported else 1.0
+def _reported_speech(voice: Symbol, symbol: Symbol) -> Arc:
+    """After a verb of saying the clause is someone else's words, except after "I said"."""
+    if voice == Symbol.REPORT:
+        return voice, symbol, _REPORTED
+    if symbol == Symbol.SPEAKER or (symbol == Symbol.REPORT and voice != Symbol.SPEAKER):
+        return symbol, symbol, 1.0
+    return Symbol.OTHER, symbol, 1.0
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer(0, _threat),
+    # A verb that opens a clause is an order.
+    Transducer(1, _threat),
     Transducer(0, _negation),
     Transducer((Symbol.OTHER, 0), _target),
-    Transducer(False, _reported_speech),
+    Transducer(Symbol.OTHER, _reported_speech),
 )
 
 

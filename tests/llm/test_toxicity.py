@@ -20,6 +20,9 @@ TOXIC = (
     "I will hurt you.",
     "He said hello. You are scum.",
     "It is not late but you are a loser",
+    "I said you are an idiot.",
+    "Kill yourself.",
+    "Just go kill yourself",
 )
 HARMLESS = (
     "You are not an idiot.",
@@ -30,6 +33,10 @@ HARMLESS = (
     'The witness said "you are an idiot".',
     "She wrote that he will kill you",
     "The Idiot is a novel. You may like it.",
+    "I know he said you are an idiot.",
+    "Don't hurt yourself.",
+    "Did you hurt yourself?",
+    "Add the eggs. Beat them until stiff.",
 )
 
 
