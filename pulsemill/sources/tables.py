@@ -1,11 +1,12 @@
 """Reading and writing tables that are folders of Parquet or CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from pulsemill.sources.filesystem import MARK_SUCCESS, SUCCESS_MARKER, Location
+from pulsemill.sources.filesystem import MARK_SUCCESS, Location
 
 # RFC 4180 quoting, and no trimming: types that differ only in spaces must stay different.
 _CSV_OPTIONS = {
@@ -14,8 +15,8 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# What a finished and an interrupted batch write leave in their output folder.
-_OUTPUT_MARKERS = {SUCCESS_MARKER, "_temporary"}
+# An empty file that tells the output of one of these jobs from any other folder that Spark wrote.
+_OUTPUT_MARK = "_pulsemill-output"
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +40,8 @@ def write_table(
 
     ``inputs`` names the locations that ``rows`` are read from, which the output must not touch.
     """
-    _output_writer(rows, path, inputs).partitionBy(*partition_by).parquet(path)
+    with _output_writer(rows, path, inputs) as writer:
+        writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,7 +53,8 @@ def write_csv_report(
     One task writes the file, so pass a stored summary and not a table of events.
     """
     in_order = report.coalesce(1).sortWithinPartitions(*order)
-    _output_writer(in_order, path, inputs).options(**_CSV_OPTIONS).csv(path)
+    with _output_writer(in_order, path, inputs) as writer:
+        writer.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -61,15 +64,19 @@ def read_csv_report(spark: SparkSession, path: str, schema: StructType) -> DataF
     return reader.csv(path, schema=schema)
 
 
-def _output_writer(rows: DataFrame, path: str, inputs: Sequence[str]) -> DataFrameWriter:
-    """A writer that may overwrite only the output of a batch job, and never its own input."""
+@contextmanager
+def _output_writer(rows: DataFrame, path: str, inputs: Sequence[str]) -> Iterator[DataFrameWriter]:
+    """A writer that may overwrite only what such a writer left, and never its own input."""
     spark = rows.sparkSession
     output = Location(spark, path)
     for source in inputs:
         if output.overlaps(Location(spark, source)):
             raise ValueError(f"The output {path} overlaps the input {source}.")
-    present = output.names()
-    if present and _OUTPUT_MARKERS.isdisjoint(present):
+    mark = output / _OUTPUT_MARK
+    if not mark.exists() and output.names():
         raise ValueError(f"{path} is neither empty nor the output of an earlier run.")
     writer = rows.write.mode("overwrite").option(MARK_SUCCESS, "true")
-    return writer.option("partitionOverwriteMode", "static")
+    try:
+        yield writer.option("partitionOverwriteMode", "static")
+    finally:
+        mark.touch()

@@ -40,6 +40,22 @@ def test_only_the_output_of_an_earlier_run_is_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_that_another_spark_job_wrote_is_not_replaced(spark, root):
+    spark.range(3).write.parquet(f"{root}/theirs")
+    for _ in range(2):
+        with pytest.raises(ValueError, match="earlier run"):
+            write_table(spark.range(1), f"{root}/theirs")
+    assert spark.read.parquet(f"{root}/theirs").count() == 3
+
+
+def test_a_run_replaces_what_a_finished_or_failed_one_left(spark, root):
+    write_table(spark.range(3), root)
+    assert_rows(write_table(spark.range(2), root), [(0,), (1,)])
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(spark.range(1).select(F.raise_error("made-up failure").cast("long")), root)
+    assert_rows(write_table(spark.range(1), root), [(0,)])
+
+
 def test_an_upsert_replaces_by_key_and_a_repeated_version_is_ignored(spark, root):
     stored = VersionedTable(spark, root, newest_by(["key"]))
     stored.replace(pairs(spark, ("a", 1), (None, 1)), version=0)
