@@ -27,6 +27,7 @@ from pulsemill.llm.batches import (
     places_in_runs,
     text_bytes,
 )
+from pulsemill.llm.bloom import SparseLookup
 from pulsemill.llm.columns import DOCUMENT_KEY, ROW, boxed, document_key, unboxed
 from pulsemill.llm.components import connected_components, least_reachable
 from pulsemill.skew.lookup import Lookup
@@ -93,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, rules: SimHashRules = SimHashRule
         .count()
         .where(~F.col("is_first") | (F.col("count") > 1))
     )
-    surplus = Lookup.of(contested, DOCUMENT_KEY, "count")
+    surplus = SparseLookup.of(contested, DOCUMENT_KEY, "count")
     rows = boxed(documents, *document_key())
     kept = surplus.exclude(rows).select(ROW)
     repeated = Lookup(surplus.table.where("is_first"), DOCUMENT_KEY, "count")

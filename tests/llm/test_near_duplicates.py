@@ -88,7 +88,7 @@ def test_long_chains_and_large_stars_are_connected_across_tasks(spark):
     assert partition_of(connected_components(scattered)) == {frozenset(chain), frozenset(star)}
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, any_limits):
     text, other, third = (prose(seed, 50) for seed in "abc")
     kept = [(2, text), (3, other), (None, third), (4, None), (2, "same id, other text")]
     dropped = [(5, text), (None, text), (3, other), (None, third), (6, " ")]
