@@ -17,6 +17,7 @@ _SHARE_PER_SALT = 0.001
 # A stream cannot be searched for hot keys beforehand, so all of its keys are spread, less widely.
 _STREAM_SALTS = 32
 _SALT = "_salt"
+_IN_TABLE, _IN_ROWS = "_in_table", "_in_rows"
 _HASH_ENTRY_BYTES = 64
 
 
@@ -78,13 +79,22 @@ class Lookup:
     def found_in(self, rows: DataFrame) -> "Lookup":
         """Those of this table's keys that occur in ``rows``, of which only the keys are read.
 
-        Where few keys match, the result can be broadcast even if this table cannot.
+        Each is listed once, however often either side repeats it. Where few keys match, the result
+        can be broadcast even if this table cannot.
         """
         keys = rows.select(*self.keys)
         if self.is_broadcast:
             return Lookup.of(self.keep(keys).distinct(), self.keys)
-        found = null_safe_join(keys.distinct(), self.table, self.keys, "left_semi")
-        return Lookup.of(found, self.keys)
+        # Grouping drops repeats and matches keys in one shuffle; a null-safe join needs a second.
+        # With texts as marks Spark groups by sorting, which takes less memory than hashing.
+        found = (
+            self.table.select(*self.keys, F.lit("").alias(_IN_TABLE))
+            .unionByName(keys.withColumn(_IN_ROWS, F.lit("")), allowMissingColumns=True)
+            .groupBy(*self.keys)
+            .agg(F.max(_IN_TABLE).alias(_IN_TABLE), F.max(_IN_ROWS).alias(_IN_ROWS))
+            .dropna(subset=[_IN_TABLE, _IN_ROWS])
+        )
+        return Lookup.of(found.select(*self.keys), self.keys)
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if self.is_broadcast:

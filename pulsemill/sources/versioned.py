@@ -85,11 +85,15 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table at its newest complete version, unless ``as_of`` names the one before."""
+        table, changes = self.parts(as_of)
+        return table if changes is None else self._merge(table, changes)
+
+    def parts(self, as_of: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+        """What :meth:`read` merges: the snapshot and the changes since. One may be None."""
         layers = self._live_layers(as_of)
         if not layers:
             raise FileNotFoundError(f"No complete version under {self._root.uri}.")
-        table, changes = self._scan(layers, _SNAPSHOT), self._scan(layers, _CHANGES)
-        return table if changes is None else self._merge(table, changes)
+        return self._scan(layers, _SNAPSHOT), self._scan(layers, _CHANGES)
 
     def stream_snapshot(self) -> DataFrame:
         """The rows of the newest snapshot, as a stream that delivers them once."""

@@ -1,7 +1,5 @@
 """Merging the message stream into the event table by event id."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,8 @@ from pulsemill.schema import ARRIVAL, EVENT_COLUMNS
 from pulsemill.skew.lookup import Lookup
 from pulsemill.sources.versioned import VersionedTable, keep_all
 from pulsemill.streaming.sinks import Sink
-from pulsemill.workspace import materialize
+
+_ID = ("event_id",)
 
 
 def start_event_upserts(messages: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
@@ -33,15 +32,20 @@ def read_upserted_events(spark: SparkSession, sink: Sink) -> DataFrame:
     target = event_target(spark, sink)
     if target.version() is None:
         return stored
-    streamed = materialize(target.read().select(*stored.columns))
+    table, changes = target.parts()
     # Few arrivals replay a stored id, so the stored rows are seldom shuffled to be rid of those.
-    replaced = Lookup(streamed.where(F.col("origin") == "updated").select("event_id"), ["event_id"])
-    return replaced.exclude(stored).unionByName(streamed)
+    replaced = _replaced_ids(stored, table, changes)
+    streamed = table if changes is None else _merge_by_id(replaced, table, changes)
+    return replaced.exclude(stored).unionByName(streamed.select(*stored.columns))
 
 
 def event_target(spark: SparkSession, sink: Sink) -> VersionedTable:
     """The streamed rows behind ``sink``, for instance to compact them."""
-    merge = partial(_merge_by_id, _stored(spark, sink))
+    stored = _stored(spark, sink)
+
+    def merge(table: DataFrame | None, changes: DataFrame) -> DataFrame:
+        return _merge_by_id(_replayed_ids(stored.read(), changes), table, changes)
+
     return VersionedTable(spark, f"{sink.path}/streamed", merge)
 
 
@@ -49,12 +53,29 @@ def _stored(spark: SparkSession, sink: Sink) -> VersionedTable:
     return VersionedTable(spark, f"{sink.path}/stored")
 
 
-def _merge_by_id(stored: VersionedTable, table: DataFrame | None, changes: DataFrame) -> DataFrame:
+def _replaced_ids(stored: DataFrame, table: DataFrame | None, changes: DataFrame | None) -> Lookup:
+    """The stored ids that a compaction has noted as replaced, or that have arrived since."""
+    if table is None:
+        return _replayed_ids(stored, changes)
+    replaced = table.where(F.col("origin") == "updated").select(*_ID)
+    if changes is not None:
+        replaced = replaced.union(_replayed_ids(stored, changes).table).distinct()
+    return Lookup.of(replaced, _ID)
+
+
+def _replayed_ids(stored: DataFrame, changes: DataFrame) -> Lookup:
+    """The stored ids that occur in ``changes``."""
+    arrived = Lookup(changes.select(*_ID).dropna(), _ID)
+    if arrived.is_broadcast:
+        # Repeats would only swell a broadcast. A shuffled search drops them by itself.
+        arrived = Lookup.of(arrived.table.distinct(), _ID)
+    return arrived.found_in(stored.select(*_ID).dropna())
+
+
+def _merge_by_id(replayed: Lookup, table: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Rows keep their arrival, so the winner does not depend on how messages were batched."""
     has_id = F.col("event_id").isNotNull()
     streamed = keep_all(table, changes.withColumn("origin", F.lit("inserted")))
-    arrived_ids = Lookup.of(changes.where(has_id).select("event_id").distinct(), ["event_id"])
-    replayed = arrived_ids.found_in(stored.read())
     marks = replayed.table.withColumn("origin", F.lit("updated"))
     contents = F.struct(*ARRIVAL, *(name for name in EVENT_COLUMNS if name != "event_id"))
     was_stored = F.bool_or(F.col("origin") == "updated")

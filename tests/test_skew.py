@@ -15,6 +15,7 @@ from pulsemill.skew.quantiles import exact_quantile
 from tests import brute_force
 from tests.builders import INFINITY, NAN, TIGHT_LIMITS, settings, table
 from tests.comparison import assert_rows, rows_of
+from tests.costs import counted_work
 
 
 def numbers_by_key(spark, groups):
@@ -36,6 +37,18 @@ def test_lookup_joins_match_null_keys_and_keep_repeats(spark, any_limits):
     assert_rows(lookup.found_in(rows).table, [("hot",), ("cold",), (None,)])
 
 
+def test_a_shuffled_search_moves_each_key_once_and_no_repeats(spark, tight_limits):
+    def keys(first):
+        numbers = [*range(first, first + 100), *[-1, None] * 50]
+        return table(spark, "key long", [(number,) for number in numbers])
+
+    lookup = Lookup(keys(0), ["key"])
+    with counted_work(spark) as work:
+        found = lookup.found_in(keys(99))
+    assert_rows(found.table, [(99,), (-1,), (None,)])
+    assert 200 < work.rows_shuffled < 230
+
+
 def test_lookup_is_measured_by_its_bytes_and_not_its_rows(spark):
     short, long = (Lookup(table(spark, "key string", [("x" * n,)]), ["key"]) for n in (5, 5000))
     with settings(spark, {limits.BROADCAST_BYTES: "1000"}):

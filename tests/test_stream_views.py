@@ -15,6 +15,7 @@ from pulsemill.operators.report import ReportRules
 from pulsemill.plans import tables
 from pulsemill.plans.sql import equivalent_sql
 from pulsemill.plans.streams import queries
+from pulsemill.skew import limits
 from pulsemill.sources.tables import read_table
 from pulsemill.sources.topics import FolderTopic
 from pulsemill.sources.versioned import VersionedTable
@@ -23,8 +24,19 @@ from pulsemill.streaming.ingest import Ingest
 from pulsemill.streaming.running import finish
 from pulsemill.streaming.sinks import CheckpointMismatchError, Sink
 from tests import brute_force
-from tests.builders import COMMIT_LOG, at, event, events, lasting, messages, payload, table
+from tests.builders import (
+    COMMIT_LOG,
+    at,
+    event,
+    events,
+    lasting,
+    messages,
+    payload,
+    settings,
+    table,
+)
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of
+from tests.costs import counted_work
 from tests.faults import forget_last_commit
 
 pytestmark = pytest.mark.usefixtures("few_state_stores")
@@ -90,6 +102,44 @@ def test_upserts_across_a_compaction(spark, odd_dir, sink, run_with_stops, laggi
     assert_matches_sql(upserts.read_upserted_events(spark, sink), statement, odd_dir)
 
 
+def test_upserts_keep_repeats_and_rows_without_an_id(spark, sink, topic, any_limits):
+    history = events(spark, [event(event_id=name) for name in ("a", "b", "kept", None) * 2])
+    untouched = [("kept", 2.0, "stored"), (None, 2.0, "stored")] * 2
+
+    def deliver_twice(names, value, first_offset):
+        arrivals = [payload(event_id=name, value=value) for name in names]
+        delivery = messages(spark, arrivals + [None], first_offset)
+        topic.deliver(delivery.union(delivery))
+        finish(upserts.start_event_upserts(topic.stream(spark), history, sink))
+
+    def current():
+        return upserts.read_upserted_events(spark, sink).select("event_id", "value", "origin")
+
+    deliver_twice([], None, 0)
+    assert_rows(current(), untouched + [("a", 2.0, "stored"), ("b", 2.0, "stored")] * 2)
+    deliver_twice(["a", "new", None, None], 3.0, 100)
+    lasts = [*untouched, ("a", 3.0, "updated"), *[(None, 3.0, "inserted")] * 4]
+    expected = [*lasts, ("new", 3.0, "inserted"), *[("b", 2.0, "stored")] * 2]
+    assert_rows(current(), expected)
+    upserts.event_target(spark, sink).compact()
+    assert_rows(current(), expected)
+    deliver_twice(["b", "new", None], 4.0, 200)
+    later = [("b", 4.0, "updated"), ("new", 4.0, "inserted"), *[(None, 4.0, "inserted")] * 2]
+    assert_rows(current(), lasts + later)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "passes"), [("1000", 4), ("1000000", 6)])
+def test_reading_upserts_takes_few_passes(spark, sink, topic, broadcast_bytes, passes):
+    stored, arrived = 500, 300
+    names = ["e0", *(f"new{number}" if number % 50 else None for number in range(1, arrived))]
+    topic.deliver(messages(spark, [payload(event_id=name) for name in names]))
+    history = events(spark, lasting([1.0] * stored))
+    finish(upserts.start_event_upserts(topic.stream(spark), history, sink))
+    with settings(spark, {limits.BROADCAST_BYTES: broadcast_bytes}), counted_work(spark) as work:
+        assert len(rows_of(upserts.read_upserted_events(spark, sink))) == stored + arrived - 1
+    assert stored + arrived < work.rows_read < 2 * stored + (passes + 0.1) * arrived
+
+
 def test_a_refresh_redoes_only_groups_with_new_events(spark, sink, run_with_stops):
     history = [row for day in range(3) for row in lasting([1.0, 2.0], event_time=at(days=day))]
     start = against(events(spark, history), refresh.start_report_refresh, ReportRules(min_events=2))
