Verify a compacted table on the scans it needs anyway

Symptom: compact_event_table read 8.0 million rows to rewrite a table of 1.6 million.
Evidence: The source was scanned twice, to write and to verify, and the copy three times, to verify, to describe each day and to count its files.
Fix: Take the source's row count and hash sum while it is written and the copy's while it is described, and count the files from the folder's listing. If the two sums differ, as after a repeated task, both tables are compared in full as before. The day summary is stored, so a cluster needs spark.checkpoint.dir for this job too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 441 -> 342 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.69 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1290 -> 1175 s, shuffle 12.21 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 18.32 -> 10.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 433 -> 404 s, shuffle 2.04 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.69 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ the first. Readers are pointed at the new table once a job has finished.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.operators import upkeep, volumes
@@ -15,6 +15,7 @@ from pulsemill.operators.sampling import sample_per_group
 from pulsemill.schema import DAY_AND_TYPE
 from pulsemill.skew.lookup import null_safe_join
 from pulsemill.sources.tables import read_table, write_table
+from pulsemill.workspace import materialize
 
 
 def copy_table(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -74,20 +75,33 @@ def merge_export(spark: SparkSession, source: str, export: str, output: str) ->
 def compact_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Rewrite the table as few files in one folder per UTC day, verify it and describe each day."""
     events = read_table(spark, source)
+    of_source, of_copy = Observation(), Observation()
+    dated = with_event_date(upkeep.with_checksum(events, events.columns, of_source))
     # Rebalancing gathers a small day into one file but splits a large one over many tasks.
-    by_day = with_event_date(events).hint("rebalance", "event_date")
+    by_day = dated.hint("rebalance", "event_date")
     copy = write_table(by_day, output, inputs=[source], partition_by=["event_date"])
-    if not upkeep.same_rows(events, copy):
-        raise RuntimeError(f"{output} does not hold the same rows as {source}.")
-    files = copy.select("event_date", "_metadata.file_path").distinct()
-    days = copy.groupBy("event_date").agg(
-        F.count("*").alias("event_rows"),
-        F.count_distinct("event_id").alias("distinct_ids"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
+    days = materialize(
+        upkeep.with_checksum(copy, events.columns, of_copy)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("event_rows"),
+            F.count_distinct("event_id").alias("distinct_ids"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
     )
-    file_counts = files.groupBy("event_date").agg(F.count("*").alias("files"))
-    return null_safe_join(days, file_counts, ["event_date"])
+    # Spark drops a stage without rows from its plan, and with it what the stage observed.
+    checksums = None if days.isEmpty() else (of_source, of_copy)
+    if not upkeep.same_rows(events, copy, checksums):
+        raise RuntimeError(f"{output} does not hold the same rows as {source}.")
+    return null_safe_join(days, _files_per_day(spark, output), ["event_date"])
+
+
+def _files_per_day(spark: SparkSession, path: str) -> DataFrame:
+    """The number of data files in each day's folder, none of which is opened."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    day = F.regexp_extract("path", "/event_date=([^/]+)/[^/]+$", 1).try_cast("date")
+    return files.groupBy(day.alias("event_date")).agg(F.count("*").alias("files"))
 
 
 def expire_events(

@@ -1,8 +1,9 @@
 """Transformations that keep the event table correct and its size in check."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import finite
@@ -84,12 +85,29 @@ def hourly_view(summaries: DataFrame, retained: DataFrame) -> DataFrame:
     return tiers.select("hour_start", "device_type", "tier", "event_rows", "value_rows", mean)
 
 
-def same_rows(table: DataFrame, copy: DataFrame) -> bool:
-    """Whether ``copy`` holds the rows of ``table``, by their count and the sum of their hashes."""
+def with_checksum(rows: DataFrame, columns: Sequence[str], checksum: Observation) -> DataFrame:
+    """``rows``, whose first action leaves their count and sum of hashes in ``checksum``."""
+    return rows.observe(checksum, F.count("*").alias("rows"), F.sum(_hash(columns)).alias("hashes"))
+
+
+def same_rows(
+    table: DataFrame, copy: DataFrame, checksums: tuple[Observation, Observation] | None = None
+) -> bool:
+    """Whether ``copy`` holds the rows of ``table``, by their count and the sum of their hashes.
+
+    Neither is read again if finished scans of both left equal ``checksums``. Unequal ones prove
+    nothing, since a task that Spark repeats adds its rows twice.
+    """
+    if checksums and checksums[0].get == checksums[1].get:
+        return True
 
     def signed(rows: DataFrame, sign: int) -> DataFrame:
-        row_hash = fingerprint(table.columns).cast("decimal(19, 0)")
+        row_hash = _hash(table.columns)
         return rows.select(F.lit(sign).alias("sign"), (row_hash * sign).alias("hash"))
 
     differences = signed(table, 1).union(signed(copy, -1)).agg(F.sum("sign"), F.sum("hash"))
     return not any(differences.first())
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    return fingerprint(columns).cast("decimal(19, 0)")

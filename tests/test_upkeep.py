@@ -2,20 +2,24 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pulsemill.jobs import metrics, upkeep
 from pulsemill.jobs.validate import run_validation
 from pulsemill.operators.sampling import sample_per_group
-from pulsemill.operators.upkeep import same_rows
+from pulsemill.operators.upkeep import same_rows, with_checksum
 from pulsemill.plans import tables
 from pulsemill.plans.upkeep.queries import compact_event_table, sample_events_per_group
-from pulsemill.sources.tables import read_table
+from pulsemill.sources.tables import read_table, write_table
 from tests.brute_force import day_and_type, distinct, grouped
 from tests.builders import NAN, at, event, events, lasting, messages, payload, settings
 from tests.comparison import assert_rows, records_of, rows_of
+from tests.costs import counted_work
 
 
 @pytest.fixture
@@ -125,6 +129,65 @@ def test_a_faulty_copy_is_noticed(spark, copy):
     assert not same_rows(events(spark, [event(device_id=None)] * 2), events(spark, copy))
 
 
+def test_compaction_reads_the_source_and_the_copy_once_each(spark, root, store):
+    source = store(lasting([1.0] * 1000))
+    with counted_work(spark) as work:
+        days = rows_of(upkeep.compact_table(spark, source, f"{root}/copy"))
+    assert days == [(at().date(), 1000, 1000, at(10), at(10), 1)]
+    assert 2000 <= work.rows_read < 2010
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.distinct(),
+        lambda rows: rows.withColumn("value", F.col("value") + 1),
+        lambda rows: rows.where(F.col("value") < 0),
+    ],
+    ids=["lost repeat", "changed value", "all lost"],
+)
+def test_compaction_fails_if_its_write_goes_wrong(spark, root, store, damage):
+    # The damage is made up for the test.
+    def faulty_write(rows, path, **options):
+        return write_table(damage(rows), path, **options)
+
+    source = store([event(), event(), event(event_time=None)])
+    with patch.object(upkeep, "write_table", faulty_write):
+        with pytest.raises(RuntimeError, match="does not hold the same rows"):
+            upkeep.compact_table(spark, source, f"{root}/copy")
+
+
+def test_a_checksum_that_counted_rows_twice_does_not_fail_a_good_copy(spark):
+    stored, checksums = events(spark, lasting([1.0, 2.0])), (Observation(), Observation())
+    for rows, checksum in zip((stored.union(stored), stored), checksums):
+        with_checksum(rows, stored.columns, checksum).collect()
+    assert same_rows(stored, stored, checksums)
+
+
+@pytest.mark.parametrize(
+    ("rows", "expected"),
+    [([], []), ([dict.fromkeys(event())] * 2, [(None, 2, 0, None, None, 1)])],
+    ids=["no rows", "only nulls"],
+)
+def test_compaction_of_a_table_without_values(spark, root, store, rows, expected):
+    assert_rows(upkeep.compact_table(spark, store(rows), f"{root}/copy"), expected)
+
+
+def test_compaction_counts_the_files_of_any_day(spark, root):
+    sizes = {-800_000: 1, 0: 5, 3_000_000: 3, None: 4}
+    stored = events(spark, lasting(day for day, size in sizes.items() for _ in range(size)))
+    time = F.timestamp_seconds(F.col("event_duration") * 86_400)
+    source = f"{root}/events"
+    stored.withColumn("event_time", time).write.parquet(source)
+    # The second run takes a source that is laid out by day already.
+    for output in (f"{root}/a copy", f"{root}/event_date=2024-01-01"):
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+            days = upkeep.compact_table(spark, source, output)
+        found = days.select(F.unix_date("event_date"), "event_rows", "files")
+        assert_rows(found, [(day, size, (size + 1) // 2) for day, size in sizes.items()])
+        source = output
+
+
 def test_sample_events_per_group(spark, any_dir):
     stored = records_of(tables.stored_events(spark, any_dir))
     sample = records_of(sample_events_per_group(spark, any_dir))
