Shuffle each reading once when resampling

Symptom: resample_sensor_readings wrote and read 151 MB of shuffle for 0.07 GB of input.
Evidence: Dropping repeated values, averaging each instant and finding each minute's first and last reading shuffled nearly all rows three times over (37, 42 and 41 MB), because each step grouped by a different key.
Fix: Partition once by sensor and minute, and do all three steps on one sort. A counting scan first finds minutes too crowded for one task, as under a stuck clock, and those keep the staged aggregation. An instant's values are now summed in ascending order, so the last bit of a mean no longer varies with the partitioning outside crowded minutes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 440 s, shuffle 1.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.60 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 1812 -> 1161 s, shuffle 10.63 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 3.64 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 466 -> 367 s, shuffle 1.62 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.59 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -3,17 +3,21 @@
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import is_finite
 from pulsemill.functions.times import DAY, MINUTE, period_number, seconds, seconds_between
 from pulsemill.operators.events import filter_valid_time
 from pulsemill.schema import SENSOR
+from pulsemill.skew import limits
 from pulsemill.skew.groups import Groups
 from pulsemill.skew.ordered import Running, with_preceding, with_preceding_in_groups
 from pulsemill.workspace import materialize
 
+# Periods are counted in cells, by their hash: a count of each would shuffle nearly every row.
+_CELLS_PER_TASK = 16
+
 
 def with_last_readings(
     events: DataFrame, event_type: str, readings: Mapping[str, str]
@@ -59,18 +63,10 @@ def resample(
 
     Values in a gap lie on the straight line between its ends. Rows of one sensor and instant are
     one reading, the mean of their distinct finite values. Only the first and last reading of each
-    step can matter, so a chatty sensor is reduced to those before anything is sorted.
+    step can matter, so a chatty sensor is reduced to those before its steps are put in order.
     """
-    reading, period = F.struct("event_time", "value"), F.col("period")
-    periods = materialize(
-        events.select(*SENSOR, "event_time", "value")
-        .dropna()
-        .where(is_finite(F.col("value")))
-        .groupBy(*SENSOR, "event_time")
-        .agg(F.expr("avg(DISTINCT value)").alias("value"))
-        .groupBy(*SENSOR, period_number(F.col("event_time"), step).alias("period"))
-        .agg(F.min(reading).alias("after"), F.max(reading).alias("last"))
-    )
+    usable = events.select(*SENSOR, "event_time", "value").dropna().where(is_finite(F.col("value")))
+    periods, period = materialize(_period_ends(usable, step)), F.col("period")
     previous = {"before": Running(F.max, F.col("last"))}
     day = period_number(F.col("after.event_time"), DAY)
     start, end, time = F.col("before.event_time"), F.col("after.event_time"), F.col("grid_time")
@@ -91,3 +87,37 @@ def resample(
             F.when(is_reading, 0.0).otherwise(gap).alias("gap_seconds"),
         )
     )
+
+
+def _period_ends(rows: DataFrame, step: timedelta) -> DataFrame:
+    """Each sensor's first reading (``after``) and ``last`` reading in each ``period``.
+
+    One shuffle and one sort serve to drop repeats, average each instant and find both ends. A
+    period too crowded for one task, as under a stuck clock, is aggregated in stages instead.
+    """
+    period, value = period_number(F.col("event_time"), step), F.col("value")
+
+    def ends_of(readings: DataFrame) -> DataFrame:
+        reading = F.struct("event_time", "value")
+        by_period = readings.groupBy(*SENSOR, "period")
+        return by_period.agg(F.min(reading).alias("after"), F.max(reading).alias("last"))
+
+    cells = _CELLS_PER_TASK * limits.shuffle_tasks(rows.sparkSession)
+    cell = F.pmod(F.xxhash64(*SENSOR, period), F.lit(cells))
+    groups = Groups.measure(rows.withColumn("cell", cell), ["cell"])
+    instant = Window.partitionBy(*SENSOR, "period", "event_time")
+    ends = ends_of(
+        groups.small.repartition(*SENSOR, period)
+        .withColumn("period", period)
+        .withColumn("is_repeat", value.eqNullSafe(F.lag(value).over(instant.orderBy(value))))
+        .where(~F.col("is_repeat"))
+        .withColumn("value", F.avg(value).over(instant))
+    )
+    if groups.large is None:
+        return ends
+    crowded = (
+        groups.large.groupBy(*SENSOR, "event_time")
+        .agg(F.expr("avg(DISTINCT value)").alias("value"))
+        .withColumn("period", period)
+    )
+    return ends.unionByName(ends_of(crowded))

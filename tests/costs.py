@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The rows that tasks read from files and wrote to shuffles."""
+    """The rows read from files, written to shuffles, and taken from shuffles by one task."""
 
     rows_read: int = 0
     rows_shuffled: int = 0
+    busiest_task: int = 0
 
 
 @contextmanager
@@ -29,6 +30,9 @@ def counted_work(spark: SparkSession) -> Iterator[Work]:
     inner.listenerBus().waitUntilEmpty()
     jobs = inner.statusTracker().getJobIdsForTag(tag)
     for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        stage = inner.statusStore().lastStageAttempt(number)
-        work.rows_read += stage.inputRecords()
-        work.rows_shuffled += stage.shuffleWriteRecords()
+        tasks = inner.statusStore().taskList(number, 0, tracker.getStageInfo(number).numTasks)
+        for index in range(tasks.size()):
+            task = tasks.apply(index).taskMetrics().get()
+            work.rows_read += task.inputMetrics().recordsRead()
+            work.rows_shuffled += task.shuffleWriteMetrics().recordsWritten()
+            work.busiest_task = max(work.busiest_task, task.shuffleReadMetrics().recordsRead())

@@ -1,8 +1,10 @@
 """As-of readings and resampling at their boundaries."""
 
 from pulsemill.operators.alignment import resample, with_last_readings
-from tests.builders import NAN, at, event, events
-from tests.comparison import assert_rows
+from pulsemill.skew import limits
+from tests.builders import INFINITY, NAN, TIGHT_LIMITS, at, event, events, settings
+from tests.comparison import assert_rows, rows_of
+from tests.costs import counted_work
 
 
 def test_an_event_gets_the_greatest_of_the_latest_finite_readings(spark, any_limits):
@@ -29,3 +31,35 @@ def test_a_gap_of_five_minutes_is_bridged_over_midnight_and_a_longer_one_is_not(
     expected = [(at(60 * minute), 3.0 + 2 * minute, 300.0) for minute in range(-1, 4)]
     found = resample(events(spark, rows)).drop("device_id", "device_type")
     assert_rows(found, [*expected, (at(540), 7.0, 0.0)])
+
+
+def test_resampling_ignores_repeats_and_unusable_rows(spark, any_limits):
+    readings = [(0, 0.0), (0, -0.0), (0, 3.0), (0, 3.0), (0, 6.0), (10, 9.0), (30, 6.0), (90, 8.0)]
+    rows = [
+        event(device_id=device, event_time=at(second), value=value)
+        for device in ["calm"] + ["chatty"] * 20
+        for second, value in readings
+    ]
+    unusable = [event(event_time=at(), value=value) for value in (None, NAN, INFINITY, -INFINITY)]
+    unusable += [event(event_time=at(), **{name: None}) for name in ("device_id", "device_type")]
+    unusable += [event(event_time=None)]
+    grid = [(at(), 3.0, 0.0), (at(60), 7.0, 60.0)]
+    expected = [(device, "probe", *point) for device in ("calm", "chatty") for point in grid]
+    assert_rows(resample(events(spark, rows + unusable)), expected)
+    assert_rows(resample(events(spark, unusable)), [])
+    assert_rows(resample(events(spark, [])), [])
+
+
+def test_resampling_shuffles_each_reading_once(spark):
+    stored = events(spark, [event(event_time=at(second)) for second in range(1200)])
+    with counted_work(spark) as work:
+        assert len(rows_of(resample(stored))) == 20
+    assert 1200 <= work.rows_shuffled < 1400
+
+
+def test_resampling_spreads_the_readings_of_a_stuck_clock(spark):
+    stuck = events(spark, [event(event_time=at(), value=float(value)) for value in range(1001)])
+    options = {**TIGHT_LIMITS, limits.BROADCAST_BYTES: "1000"}
+    with settings(spark, options), counted_work(spark) as work:
+        assert_rows(resample(stuck), [("d1", "probe", at(), 500.0, 0.0)])
+    assert 0 < work.busiest_task < 250
